@@ -12,7 +12,7 @@ from tripkit.plans import load_log
 from tripkit.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, TIME, schema
 from tripkit.sources.tables import BatchTable, KeyedTable
 from tripkit.streaming.runner import Batch, Schedule, drop_repeats
-from tripkit.workspace import cached
+from tripkit.workspace import cached, checkpoint
 
 
 class RunStatus(KeyedTable):
@@ -80,15 +80,14 @@ class Alerts:
         return schedule.start(load_log.alert_candidates(lines), self._update, mode="update")
 
     def _update(self, batch: Batch) -> None:
-        key = list(self.KEY)
-        with cached(batch.rows) as changed:
-            waiting = self._waiting.read_batches([f"after-{batch.number - 1}"]).drop("batch")
-            candidates = changed.unionByName(waiting.join(changed, key, "left_anti"))
-            clock = candidates.agg(F.max("logged_at").cast("string")).first()[0]
-            is_due = F.isnull("due_at") | (F.col("due_at") < F.lit(clock).cast(TIME))
-            judged = candidates.withColumn("is_raised", is_due & ~F.col("is_disproved"))
-
-            standing = self._alerts.read(before=batch.number).where("is_raised")
-            withdrawn = judged.where("NOT is_raised").join(standing, key, "left_semi")
-            self._alerts.upsert(judged.where("is_raised").unionByName(withdrawn), batch.number)
-            self._waiting.put(candidates.where(~is_due), f"after-{batch.number}")
+        key, changed = list(self.KEY), checkpoint(batch.rows)
+        waiting = self._waiting.read_batches([f"after-{batch.number - 1}"]).drop("batch")
+        candidates = changed.unionByName(waiting.join(changed, key, "left_anti"))
+        clock = candidates.agg(F.max("logged_at").cast("string")).first()[0]
+        is_due = F.isnull("due_at") | (F.col("due_at") < F.lit(clock).cast(TIME))
+        judged = candidates.withColumn("is_raised", is_due & ~F.col("is_disproved"))
+
+        standing = self._alerts.read(before=batch.number).where("is_raised")
+        withdrawn = judged.where("NOT is_raised").join(standing, key, "left_semi")
+        self._alerts.upsert(judged.where("is_raised").unionByName(withdrawn), batch.number)
+        self._waiting.put(candidates.where(~is_due), f"after-{batch.number}")
