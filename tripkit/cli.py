@@ -167,7 +167,7 @@ def regions(spark, trips, datasource):
 
 def resample(spark, input, output, rows, seed=0):
     """Write any number of trips as CSV files, drawn field by field from those of the input."""
-    write_trip_files(resampling.resample(read_trip_files(spark, input), rows, seed), output)
+    write_trip_files(resampling.Resampler(read_trip_files(spark, input)).draw(rows, seed), output)
 
 
 def measure_load(spark, input, gazetteer, sizes, seed=0):

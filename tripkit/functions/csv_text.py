@@ -68,6 +68,11 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def field_value(field: Column) -> Column:
+    """The text that a field stands for, or null if that is empty."""
+    return F.when(~field.isin("", '""'), unquote(field))
+
+
 def header_names(header: Column) -> Column:
     """The names in a header record, with A to Z in lower case and ``departure_time`` read as ``datetime``."""
 

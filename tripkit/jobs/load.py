@@ -14,13 +14,13 @@ from pyspark.sql.types import DataType
 
 from tripkit import schemas
 from tripkit.functions import csv_text
-from tripkit.operators.joins import as_lookup, hinted, total_bytes
+from tripkit.operators.joins import as_lookup, measured_lookup
 from tripkit.plans.enrichment import Geocoder
 from tripkit.plans.validation import with_faults
 from tripkit.sources.tables import BatchTable, Ledger
-from tripkit.sources.trip_files import read_trip_files
-from tripkit.sources.uploads import read_uploads, with_header
-from tripkit.workspace import cached, checkpoint, checkpoint_measuring
+from tripkit.sources.trip_files import read_trip_files, with_header
+from tripkit.sources.uploads import read_uploads
+from tripkit.workspace import cached, checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -108,9 +108,9 @@ def load_new_uploads(uploads: DataFrame, target: str, geocoder: Geocoder) -> Dat
     digests = checkpoint(uploads.select("upload_id", "received_at", F.sha2("csv_text", 256).alias("digest")))
     earliest = digests.groupBy("digest").agg(F.expr("min_by(upload_id, struct(received_at, upload_id)) AS loaded_upload_id"))
     new = earliest.join(ledger.read(), "digest", "left_anti")
-    new, found = checkpoint_measuring(new, size=total_bytes(new.schema), count=F.count("*"))
+    new, found = measured_lookup(new, count=F.count("*"))
     if found["count"]:
-        wanted = hinted(new.selectExpr("loaded_upload_id AS upload_id"), found["size"])
+        wanted = new.selectExpr("loaded_upload_id AS upload_id")
         records = read_uploads(uploads.join(wanted, "upload_id", "left_semi"))
         table.put(geocoder.enrich(records, keep=["upload_id"]), ledger.open_batch())
         ledger.record(new)
@@ -137,10 +137,10 @@ class ResumableLoad:
         """Finish all unrecorded loads of ``landed``, and return the number of rows written."""
         sizes = landed.groupBy("load_id").agg(F.count("*").alias("rows"))
         pending = sizes.join(self.ledger.read(), "load_id", "left_anti")
-        pending, found = checkpoint_measuring(pending, size=total_bytes(pending.schema), rows=F.sum("rows"))
+        pending, found = measured_lookup(pending, rows=F.sum("rows"))
         if not found["rows"]:
             return 0
-        rows = landed.join(hinted(pending, found["size"]), "load_id", "left_semi")
+        rows = landed.join(pending, "load_id", "left_semi")
         written = 0
         for in_group in _load_ranges(rows, math.ceil(found["rows"] / rows_per_commit)):
             written += self.write(rows.where(in_group))

@@ -6,26 +6,23 @@ cannot restore from the trip table.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tripkit import schemas
-from tripkit.functions.times import midnight, monday_of
+from tripkit.functions.times import per_day
 from tripkit.jobs.load import LoadReport, load_files, trip_table
-from tripkit.operators.joins import hinted, total_bytes
+from tripkit.operators.joins import join_matching_nulls, measured_lookup
 from tripkit.plans.enrichment import Geocoder
 from tripkit.plans.marts import ROUTE_KEY, route_counts, staged, weekly_counts
+from tripkit.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema
 from tripkit.sources.tables import BatchTable, Ledger, Table
-from tripkit.workspace import checkpoint_measuring, literal_rows
+from tripkit.workspace import checkpoint, literal_rows
 
 STAGING_VIEW = "stg_trips"
-WEEKLY_MART = "mart_city_weekly_avg"
-ROUTE_MART = "mart_trip_by_city_and_tod"
-
-# A scan is given at most this many time ranges to skip by; beyond that, the closest ranges are bridged.
-MAX_SCAN_RANGES = 16
 
 
 def create_staging_view(trips: DataFrame) -> DataFrame:
@@ -34,109 +31,127 @@ def create_staging_view(trips: DataFrame) -> DataFrame:
     return trips.sparkSession.table(STAGING_VIEW)
 
 
-class WeeklyMart:
-    """Trips and their daily average per region and week, stored with one partition per week."""
-
-    COLUMNS = schemas.schema(region=schemas.TEXT, week=schemas.TIME, trip_count=schemas.LONG, avg_trips_per_day=schemas.DOUBLE)
-
-    def __init__(self, spark: SparkSession, marts: str):
-        stored = schemas.schema(self.COLUMNS, refreshed=schemas.BOOLEAN, monday=schemas.DATE)
-        self.table = Table(spark, f"{marts}/{WEEKLY_MART}", stored, partition_by=["monday"])
-
-    def read(self, *extra: str) -> DataFrame:
-        """The mart. The extra column ``refreshed`` marks the weeks replaced since the last rebuild."""
-        return self.table.read().select(*self.COLUMNS.names, *extra)
-
-    def rebuild(self, trips: DataFrame) -> None:
-        self.table.replace(self._rows(trips, refreshed=False))
-
-    def refresh(self, trips: DataFrame, new_trips: DataFrame) -> None:
-        """Recount from ``trips``, which include ``new_trips``, only the weeks that the new ones fall in."""
-        # One row per calendar week, whatever the number of trips.
-        mondays = [row[0] for row in new_trips.select(monday_of("departure_time")).distinct().collect()]
-        if mondays:
-            self.table.replace_partitions(self._rows(trips.where(in_weeks(mondays)), refreshed=True))
-
-    @staticmethod
-    def _rows(trips: DataFrame, refreshed: bool) -> DataFrame:
-        rows = weekly_counts(trips).withColumns({"refreshed": F.lit(refreshed), "monday": F.to_date("week")})
-        return rows.hint("rebalance", "monday")
-
-
-def in_weeks(mondays: list[date | None]) -> Column:
-    """Whether ``departure_time`` falls in one of these weeks, ``None`` being that of null times.
+class CountMart(ABC):
+    """A stored ``trip_count`` per key, which can be rebuilt from all trips or have new ones merged in.
 
-    The condition is spelled as time ranges too, because those let a scan skip row groups.
+    Beside its ``COLUMNS`` each row stores ``added_count``, the trips merged in since the last rebuild, and the
+    name and size of the last merge that rewrote it.
     """
-    time = F.col("departure_time")
-    weeks = sorted(monday for monday in mondays if monday)
-    gaps = [(earlier, later) for earlier, later in zip(weeks, weeks[1:]) if later - earlier > timedelta(weeks=1)]
-    gaps = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_SCAN_RANGES - 1])
-    firsts, lasts = weeks[:1] + [later for _, later in gaps], [earlier for earlier, _ in gaps] + weeks[-1:]
-    in_ranges = F.lit(False)
-    for first, last in zip(firsts, lasts):
-        in_ranges |= (time >= midnight(first)) & (time < midnight(last) + F.lit(timedelta(weeks=1)))
-    wanted = in_ranges & monday_of(time).isin([F.to_date(midnight(week)) for week in weeks])
-    return wanted | time.isNull() if None in mondays else wanted
-
-
-class RouteMart:
-    """Trips per origin city, destination city and time of day."""
 
-    COLUMNS = schemas.schema(
-        origin_city=schemas.TEXT, destination_city=schemas.TEXT, time_of_day=schemas.TEXT, trip_count=schemas.LONG
-    )
+    NAME: str
+    COLUMNS: StructType
+    KEY: list[str]
+    PARTITION: StructType
 
     def __init__(self, spark: SparkSession, marts: str):
-        stored = schemas.schema(self.COLUMNS, added_count=schemas.LONG, last_merge=schemas.TEXT, last_added=schemas.LONG)
-        self.table = Table(spark, f"{marts}/{ROUTE_MART}", stored, partition_by=["time_of_day"])
-        self.loads = Ledger(spark, self.table.path, "loads", schemas.schema(load_id=schemas.LONG))
-        self.batches = Ledger(spark, self.table.path, "batches", schemas.schema(trip_batch=schemas.TEXT))
+        self.partition = self.PARTITION.names[0]
+        columns = StructType([field for field in self.COLUMNS if field.name != self.partition])
+        stored = schema(columns, schema(added_count=LONG, last_merge=TEXT, last_added=LONG), self.PARTITION)
+        self.table = Table(spark, f"{marts}/{self.NAME}", stored, partition_by=[self.partition])
+        self._loads = Ledger(spark, self.table.path, "loads", schema(load_id=LONG))
+        self._batches = Ledger(spark, self.table.path, "batches", schema(trip_batch=TEXT))
+
+    @abstractmethod
+    def count(self, trips: DataFrame) -> DataFrame:
+        """The ``trip_count`` of every key."""
+
+    def complete(self, counts: DataFrame) -> DataFrame:
+        """Add the stored columns that follow from the key and the count."""
+        return counts
 
     def read(self, *extra: str) -> DataFrame:
-        """The mart. The extra column ``added_count`` has the trips merged in since the last rebuild."""
-        return self.table.read().select(*self.COLUMNS.names, *extra)
+        """The mart, and on request ``added_count`` or ``refreshed``: whether a merge replaced the row's partition."""
+        rows = self.table.read().where("trip_count > 0").withColumn("refreshed", F.isnotnull("last_merge"))
+        return rows.select(*self.COLUMNS.names, *extra)
 
     def rebuild(self, trips: DataFrame) -> None:
         """Replace the mart, and with it the record of what was merged in."""
         unmerged = ["0L AS added_count", "string(NULL) AS last_merge", "0L AS last_added"]
-        self.table.replace(self._in_order(route_counts(trips).selectExpr("*", *unmerged)))
+        self.table.replace(self._arranged(self.count(trips).selectExpr("*", *unmerged)))
 
     def merge(self, trips: DataFrame, name: str) -> None:
-        """Add ``trips``: matching groups are updated, new ones inserted and the rest kept.
+        """Add ``trips``: matching rows are updated and new ones inserted. Untouched partitions stay as they are.
 
-        Each group remembers the name and size of the last merge that reached it. Repeating the latest merge
-        under the same ``name`` first takes that back, so nothing counts twice however far the first try got.
+        Repeating the latest merge under the same ``name`` first takes back what it added, so nothing counts
+        twice however far the first attempt got.
         """
-        taken_back = F.when(F.col("last_merge") == name, F.col("last_added")).otherwise(0)
+        sums = ["trip_count", "added_count", "last_added"]
+        added = checkpoint(self.count(trips)).selectExpr(
+            *self.KEY, *(f"trip_count AS {column}" for column in sums), "true AS is_touched"
+        )
+        is_repeated = F.col("last_merge").eqNullSafe(name)
+        taken_back = F.when(is_repeated, F.col("last_added")).otherwise(0)
         stored = self.table.read().select(
-            *ROUTE_KEY, F.col("trip_count") - taken_back, F.col("added_count") - taken_back, F.lit(0)
+            *self.KEY, F.col("trip_count") - taken_back, F.col("added_count") - taken_back, F.lit(0), is_repeated
         )
-        added = route_counts(trips).selectExpr("*", "trip_count AS added_count", "trip_count AS last_added")
-        sums = (F.sum(column).alias(column) for column in ("trip_count", "added_count", "last_added"))
-        merged = added.union(stored).groupBy(*ROUTE_KEY).agg(*sums).where("trip_count > 0")
-        self.table.replace_partitions(self._in_order(merged.withColumn("last_merge", F.lit(name))))
+        rows = self.complete(added.union(stored))
+        touched = rows.where("is_touched").select(self.partition).distinct()
+        merged = (
+            join_matching_nulls(rows, touched, [self.partition], "left_semi")
+            .groupBy(*self.KEY)
+            .agg(*(F.sum(column).alias(column) for column in sums), F.lit(name).alias("last_merge"))
+        )
+        self.table.replace_partitions(self._arranged(merged))
 
-    def merge_loads(self, landed: DataFrame, geocoder: Geocoder) -> int:
+    def merge_loads(self, landed: DataFrame, to_trips: Callable[[DataFrame], DataFrame]) -> int:
         """Merge in those loads of ``landed`` that the mart has not had yet, and return how many they were."""
-        pending = landed.select("load_id").distinct().join(self.loads.read(), "load_id", "left_anti")
-        pending, found = checkpoint_measuring(pending, size=total_bytes(pending.schema), count=F.count("*"))
+        pending = landed.select("load_id").distinct().join(self._loads.read(), "load_id", "left_anti")
+        pending, found = measured_lookup(pending, count=F.count("*"))
         if found["count"]:
-            rows = landed.join(hinted(pending, found["size"]), "load_id", "left_semi")
-            self.merge(geocoder.enrich(rows), self.loads.open_batch())
-            self.loads.record(pending)
+            self.merge(to_trips(landed.join(pending, "load_id", "left_semi")), self._loads.open_batch())
+            self._loads.record(pending)
         return found["count"]
 
-    @staticmethod
-    def _in_order(rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions("time_of_day", "origin_city", "destination_city")
+    def catch_up(self, trips: BatchTable) -> None:
+        """Merge in the batches of a trip table that are not counted yet. Without a record of those, rebuild."""
+        counted = {row.trip_batch for row in self._batches.read().collect()}
+        pending = [batch for batch in trips.batches() if batch not in counted]
+        if not counted:
+            self.rebuild(staged(trips.read_batches(pending)))
+        elif pending:
+            self.merge(staged(trips.read_batches(pending)), self._batches.open_batch())
+        if pending:
+            self._batches.record(literal_rows(trips.spark, [(batch,) for batch in pending], self._batches.schema))
+
+    def _arranged(self, counts: DataFrame) -> DataFrame:
+        return self.complete(counts).hint("rebalance", self.partition).sortWithinPartitions(self.partition, *self.KEY)
+
+
+class WeeklyMart(CountMart):
+    """Trips and their daily average per region and week, with one partition per week."""
+
+    NAME = "mart_city_weekly_avg"
+    COLUMNS = schema(region=TEXT, week=TIME, trip_count=LONG, avg_trips_per_day=DOUBLE)
+    KEY = ["region", "week"]
+    PARTITION = schema(monday=DATE)
+
+    def count(self, trips: DataFrame) -> DataFrame:
+        return weekly_counts(trips)
+
+    def complete(self, counts: DataFrame) -> DataFrame:
+        return counts.withColumns({"avg_trips_per_day": per_day("trip_count"), "monday": F.to_date("week")})
+
+
+class RouteMart(CountMart):
+    """Trips per origin city, destination city and time of day."""
+
+    NAME = "mart_trip_by_city_and_tod"
+    COLUMNS = schema(origin_city=TEXT, destination_city=TEXT, time_of_day=TEXT, trip_count=LONG)
+    KEY = ROUTE_KEY
+    PARTITION = schema(time_of_day=TEXT)
+
+    def count(self, trips: DataFrame) -> DataFrame:
+        return route_counts(trips)
+
+
+MARTS = (WeeklyMart, RouteMart)
 
 
 def build_marts(trips: DataFrame, marts: str) -> None:
     """Build the staging view and then both marts in the folder ``marts``, replacing what was there."""
     view = create_staging_view(trips)
-    WeeklyMart(trips.sparkSession, marts).rebuild(view)
-    RouteMart(trips.sparkSession, marts).rebuild(view)
+    for mart in MARTS:
+        mart(trips.sparkSession, marts).rebuild(view)
 
 
 def describe_models(spark: SparkSession, marts: str) -> DataFrame:
@@ -146,30 +161,16 @@ def describe_models(spark: SparkSession, marts: str) -> DataFrame:
         totals = ["count(*) AS row_count", "coalesce(sum(trip_count), 0) AS trip_total"]
         return rows.selectExpr(f"'{model}' AS model", f"'{materialized}' AS materialized", *totals)
 
-    return (
-        measure(STAGING_VIEW, "view", spark.table(STAGING_VIEW).selectExpr("1 AS trip_count"))
-        .union(measure(WEEKLY_MART, "table", WeeklyMart(spark, marts).read()))
-        .union(measure(ROUTE_MART, "table", RouteMart(spark, marts).read()))
-    )
+    models = measure(STAGING_VIEW, "view", spark.table(STAGING_VIEW).selectExpr("1 AS trip_count"))
+    for mart in MARTS:
+        models = models.union(measure(mart.NAME, "table", mart(spark, marts).read()))
+    return models
 
 
-def update_marts(table: BatchTable, marts: str) -> None:
-    """Bring both marts up to date with the batches of the trip table that they have not counted yet.
-
-    Marts that are new, or were last built by :func:`build_marts`, are built in full.
-    """
-    spark = table.spark
-    weekly, routes = WeeklyMart(spark, marts), RouteMart(spark, marts)
-    batches = table.batches()
-    counted = {row.trip_batch for row in routes.batches.read().collect()}
-    pending = [batch for batch in batches if batch not in counted]
-    if not counted:
-        build_marts(table.read_batches(batches), marts)
-    elif pending:
-        weekly.refresh(create_staging_view(table.read_batches(batches)), table.read_batches(pending))
-        routes.merge(table.read_batches(pending), routes.batches.open_batch())
-    if pending:
-        routes.batches.record(literal_rows(spark, [(batch,) for batch in pending], routes.batches.schema))
+def update_marts(trips: BatchTable, marts: str) -> None:
+    """Bring both marts up to date with a trip table. After a failure, calling it again finishes the work."""
+    for mart in MARTS:
+        mart(trips.spark, marts).catch_up(trips)
 
 
 def load_and_update_marts(spark: SparkSession, path: str, target: str, marts: str, geocoder: Geocoder) -> LoadReport:

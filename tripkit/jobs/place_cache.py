@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit import schemas
-from tripkit.operators.joins import hinted, total_bytes
+from tripkit.operators.joins import as_lookup
 from tripkit.plans.enrichment import Geocoder, known_places
 from tripkit.sources.tables import BatchTable, new_batch_name
-from tripkit.workspace import checkpoint_measuring
 
 POINT = ["latitude", "longitude"]
 
@@ -27,12 +26,10 @@ class PlaceCache:
 
     def look_up(self, points: DataFrame, geocoder: Geocoder) -> DataFrame:
         """The place of every distinct point, whether it ``was_cached``, and its ``lookups``. New points are added."""
-        wanted = points.groupBy(*POINT).agg(F.count("*").alias("lookups"))
-        wanted, found = checkpoint_measuring(wanted, size=total_bytes(wanted.schema))
+        wanted = as_lookup(points.groupBy(*POINT).agg(F.count("*").alias("lookups")))
         # Probing the cache with the wanted points, and not the other way, leaves a large cache unshuffled.
-        probe = hinted(wanted, found["size"])
-        new = wanted.join(self.table.read().join(probe, POINT, "left_semi"), POINT, "left_anti")
+        new = wanted.join(self.table.read().join(wanted, POINT, "left_semi"), POINT, "left_anti")
         batch = new_batch_name()
         self.table.put(geocoder.locate(new), batch)
-        answers = self.table.read_with_batch().join(probe, POINT)
+        answers = self.table.read_with_batch().join(wanted, POINT)
         return answers.select(*self.table.schema.names, (F.col("batch") != batch).alias("was_cached"), "lookups")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tripkit import schemas
 from tripkit.jobs.load import load_files
 from tripkit.plans.enrichment import Geocoder
-from tripkit.plans.resampling import resample
+from tripkit.plans.resampling import Resampler
 from tripkit.sources.trip_files import write_trip_files
 from tripkit.workspace import literal_rows, scratch_folder
 
@@ -23,11 +23,11 @@ def measure_loads(source: DataFrame, geocoder: Geocoder, sizes: Sequence[int], s
 
     The files and the table of each size are removed before the next size starts.
     """
-    spark = source.sparkSession
+    spark, resampler = source.sparkSession, Resampler(source)
     measurements = []
     for records in sizes:
         with scratch_folder(spark, "load-test") as folder:
-            write_trip_files(resample(source, records, seed), f"{folder}/files")
+            write_trip_files(resampler.draw(records, seed), f"{folder}/files")
             report = load_files(spark, f"{folder}/files", f"{folder}/trips", geocoder)
         measurements.append((records, report.rows_written, report.seconds, report.rows_written / report.seconds))
     return literal_rows(spark, measurements, MEASUREMENT)

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions.geometry import Point, is_finite
-from tripkit.operators.joins import hinted, total_bytes
+from tripkit.operators.joins import measured_lookup
 from tripkit.schemas import BOX
-from tripkit.workspace import checkpoint_measuring
 
 # Grid level 0 has cells of this many degrees, and each further level four times that.
 FINEST_CELL = 1 / 1024
@@ -48,14 +47,11 @@ class BoxIndex:
             .withColumn("lon_cell", F.explode(F.sequence(_cell("lon_min"), _cell("lon_max"))))
         )
         is_corner = (F.col("lat_cell") == _cell("lat_min")) & (F.col("lon_cell") == _cell("lon_min"))
-        cells, found = checkpoint_measuring(
-            cells, size=total_bytes(cells.schema), boxes=F.count_if(is_corner), sizes=F.collect_set("cell_size")
-        )
-        self._cells = hinted(cells, found["size"])
+        self._cells, found = measured_lookup(cells, boxes=F.count_if(is_corner), sizes=F.collect_set("cell_size"))
         self._cell_sizes = sorted(found["sizes"]) or [FINEST_CELL]
         self._slots = None
         if 0 < found["boxes"] <= MAX_SHARED_BOXES:
-            edges = cells.where(is_corner).select(*BOX.names).toArrow().to_pydict()
+            edges = self._cells.where(is_corner).select(*BOX.names).toArrow().to_pydict()
             self._slots = Bucketizer(
                 splitsArray=[_cuts(edges[f"{axis}_min"], edges[f"{axis}_max"]) for axis in ("lat", "lon")],
                 inputCols=["latitude", "longitude"],

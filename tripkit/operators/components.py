@@ -1,52 +1,77 @@
 """Connected components by randomised contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In every step each
-node moves to the neighbour, or stays with itself, that comes first in a hashed order, and the edges are
-renamed to match. The graph shrinks by a constant factor per step whatever its shape, so a chain of any length
-takes a logarithmic number of steps and the total work is linear. No neighbourhood is ever gathered in one place.
+node moves to the node that comes first, in a hashed order, among those it is known to be connected with, and
+the edges are renamed to match. The graph shrinks by a constant factor per step whatever its shape, so a chain
+of any length takes a logarithmic number of steps and the total work is linear.
+
+A task knows not only a node's neighbours but all that the edges in its hands connect it with. Like a partial
+aggregate, that costs no shuffle and saves many. No neighbourhood or component is ever gathered in one place.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripkit.operators.batches import gathered
 from tripkit.operators.joins import as_lookup
-from tripkit.workspace import checkpoint_measuring
+from tripkit.workspace import checkpoint, checkpoint_measuring
 
+# A task connects about this many edges at a time.
+EDGES_PER_CHUNK = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected ``edges(a, b)``, every ``node`` with a neighbour and its ``component``'s smallest node.
 
-    Nodes may be of any type that can be ordered, but not null.
+def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+    """For undirected ``edges(a, b)`` between whole numbers: every ``node`` and its ``component``.
+
+    A component is named after one of its nodes, not any particular one.
     """
-    edges, count = _distinct_edges(edges)
-    if not count:
-        return edges.selectExpr("a AS node", "a AS component")
-    moves = []
-    while count:
-        moves.append(_first_neighbours(edges, seed=len(moves)))
-        for end in ("a", "b"):
-            edges = edges.join(moves[-1].toDF(end, "moved_to"), end).drop(end).withColumnRenamed("moved_to", end)
-        edges, count = _distinct_edges(edges)
+    edges = checkpoint(edges.selectExpr("bigint(a) AS a", "bigint(b) AS b"))
+    moves, remaining = [], None
+    while remaining != 0:
+        step = _first_connected(edges, edges_per_chunk, seed=len(moves))
+        moves.append(step)
+        renamed = edges.join(step.toDF("a", "new_a"), "a").join(step.toDF("b", "new_b"), "b").where("new_a != new_b")
+        distinct = renamed.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+        edges, found = checkpoint_measuring(distinct, count=F.count("*"))
+        remaining = found["count"]
 
     # Working back from the last step keeps all joins but the final one smaller than the graph.
     roots = moves.pop()
     for step in reversed(moves):
         followed = step.join(roots.toDF("moved_to", "root"), "moved_to", "left")
         roots = as_lookup(followed.selectExpr("node", "coalesce(root, moved_to) AS moved_to"))
-    smallest = as_lookup(roots.groupBy("moved_to").agg(F.min("node").alias("component")))
-    return roots.join(smallest, "moved_to").select("node", "component")
+    return roots.toDF("node", "component")
 
 
-def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
-    distinct = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    stored, found = checkpoint_measuring(distinct, count=F.count("*"))
-    return stored, found["count"]
+def _first_connected(edges: DataFrame, edges_per_chunk: int, seed: int) -> DataFrame:
+    """Where each ``node`` is ``moved_to``. Each step needs an order of its own, hence the seed."""
 
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in gathered(batches, edges_per_chunk):
+            a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+            nodes, firsts, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+            ranks = np.concatenate([rank_a, rank_b])[firsts]
+            order = np.argsort(ranks)
+            best = order[smallest_connected(*np.argsort(order)[ends].reshape(2, -1), len(nodes))]
+            yield pa.record_batch([nodes[order], nodes[best], ranks[best]], ["node", "offer", "rank"])
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Where each ``node`` is ``moved_to``. Each step needs an order of its own, hence the seed."""
-    ranked = [f"named_struct('rank', xxhash64({seed}, {end}), 'node', {end})" for end in ("a", "b")]
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ranked)}) AS offer")
-    return as_lookup(offers.groupBy("node").agg(F.min("offer")["node"].alias("moved_to")))
+    ranked = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
+    offers = ranked.mapInArrow(offer, "node long, offer long, rank long")
+    return as_lookup(offers.groupBy("node").agg(F.min_by("offer", "rank").alias("moved_to")))
+
+
+def smallest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of the nodes ``0 .. count - 1``, the smallest node that the edges connect it with."""
+    root = np.arange(count)
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root

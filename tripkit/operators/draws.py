@@ -13,71 +13,71 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripkit.operators.joins import as_lookup, hinted, total_bytes
+from tripkit.operators.joins import as_lookup, hinted, row_bytes
 from tripkit.workspace import checkpoint, checkpoint_measuring
 
-# Values are put in order in buckets of about this many, each in one task.
+# Values are put in order in buckets of at most about this many, each in one task.
 VALUES_PER_BUCKET = 2_000_000
-MIN_BUCKET_BITS = 4
+MIN_BUCKET_BITS = 10
 
 # The longest array built while listing the pages that one heavy value covers.
 PAGES_PER_ROW = 65_536
 
 
-def random_below(bound: int, *stream: Column | str) -> Column:
-    """An evenly drawn whole number in ``[0, bound)``, fixed by the values in ``stream``."""
-    return F.pmod(F.xxhash64(*stream), F.lit(bound))
-
-
-def with_draws(rows: DataFrame, number: str, domains: DataFrame, fields: Sequence[str], seed: int) -> DataFrame:
-    """Add one independently drawn column per field to ``rows``, which the column ``number`` tells apart.
-
-    ``domains`` has a row for every ``field`` and distinct ``value``, with a positive whole ``weight``.
-    A field without values gives nulls.
-    """
-    slots = _on_slots(domains)
-    sizes = slots.groupBy("field").agg(
-        F.sum("weight").alias("slots"), F.count("*").alias("values"), total_bytes(slots.schema).alias("bytes")
-    )
-    sizes = {size.field: size for size in sizes.where(F.col("field").isin(list(fields))).collect()}
-    for field in fields:
-        if field not in sizes:
-            rows = rows.withColumn(field, F.lit(None).cast(domains.schema["value"].dataType))
-            continue
-        size = sizes[field]
-        # Pages of the mean weight turn the search for a slot into an equality join with about two partners.
-        page_size = math.ceil(size.slots / size.values)
-        pages = _on_pages(slots.where(F.col("field") == field), page_size)
-        drawn = rows.withColumn("slot", random_below(size.slots, F.lit(seed).cast("long"), F.lit(field), number))
-        rows = (
-            drawn.withColumn("page", F.expr(f"slot DIV {page_size}"))
-            .join(hinted(pages, size.bytes * min(page_size, 2)), "page")
-            .where("slot BETWEEN first_slot AND last_slot")
-            .select(*rows.columns, F.col("value").alias(field))
-        )
-    return rows
-
+def random_below(bound: int, seed: int, purpose: str, number: str) -> Column:
+    """An evenly drawn whole number in ``[0, bound)``, fixed by the seed, the purpose and the column ``number``."""
+    return F.pmod(F.xxhash64(F.lit(seed).cast("long"), F.lit(purpose), number), F.lit(bound))
 
-def _on_slots(domains: DataFrame) -> DataFrame:
-    """Give every value its ``first_slot`` and ``last_slot``, by a running sum in two levels.
 
-    Values are ordered by their hash and a bucket is a range of hashes, so the number of buckets has no effect.
-    """
-    values, found = checkpoint_measuring(domains.withColumn("hash", F.xxhash64("value")), count=F.count("*"))
-    bits = max(MIN_BUCKET_BITS, (found["count"] // VALUES_PER_BUCKET).bit_length())
-    values = values.withColumn("bucket", F.shiftright("hash", 64 - bits))
+class Domains:
+    """The values to draw from, given as one row per ``field`` and distinct ``value`` with a whole ``weight``."""
 
-    buckets = values.groupBy("field", "bucket").agg(F.sum("weight").alias("weight"))
-    earlier = F.sum("weight").over(Window.partitionBy("field").orderBy("bucket")) - F.col("weight")
-    offsets = as_lookup(buckets.select("field", "bucket", earlier.alias("offset")))
+    def __init__(self, values: DataFrame, fields: Sequence[str]):
+        self._fields = fields
+        values = values.where(F.col("field").isin(list(fields))).withColumn("hash", F.xxhash64("value"))
+        values, found = checkpoint_measuring(values, count=F.count("*"))
 
-    in_bucket = F.sum("weight").over(Window.partitionBy("field", "bucket").orderBy("hash", "value"))
-    placed = values.join(offsets, ["field", "bucket"]).withColumn("end", F.col("offset") + in_bucket)
-    return checkpoint(placed.selectExpr("field", "value", "weight", "end - weight AS first_slot", "end - 1 AS last_slot"))
+        # A running sum in two levels places the values. They are ordered by their hash and a bucket is a range
+        # of hashes, so the number of buckets has no effect on the places.
+        bits = max(MIN_BUCKET_BITS, (found["count"] // VALUES_PER_BUCKET).bit_length())
+        values = values.withColumn("bucket", F.shiftright("hash", 64 - bits))
+        buckets = values.groupBy("field", "bucket").agg(
+            F.sum("weight").alias("slots"), F.count("*").alias("values"), F.sum(row_bytes(values.schema)).alias("bytes")
+        )
+        earlier = F.sum("slots").over(Window.partitionBy("field").orderBy("bucket")) - F.col("slots")
+        buckets = as_lookup(buckets.withColumn("offset", earlier))
+        end = F.col("offset") + F.sum("weight").over(Window.partitionBy("bucket", "field").orderBy("hash", "value"))
+        placed = values.join(buckets, ["field", "bucket"]).withColumn("end", end)
+        self._slots = checkpoint(placed.selectExpr("field", "value", "end - weight AS first", "end - 1 AS last"))
+
+        sizes = buckets.groupBy("field").agg(*(F.sum(name).alias(name) for name in ("slots", "values", "bytes")))
+        self._sizes = {size.field: size for size in sizes.collect()}
+
+    def draw(self, rows: DataFrame, number: str, seed: int) -> DataFrame:
+        """Add an independently drawn column per field to ``rows``, which the column ``number`` tells apart.
+
+        A field without values gives nulls.
+        """
+        for field in self._fields:
+            size = self._sizes.get(field)
+            if size is None:
+                rows = rows.withColumn(field, F.lit(None).cast(self._slots.schema["value"].dataType))
+                continue
+            # Pages of the mean weight turn the search for a slot into an equality join with about two partners.
+            page_size = math.ceil(size.slots / size.values)
+            pages = _on_pages(self._slots.where(F.col("field") == field), page_size)
+            rows = (
+                rows.withColumn("slot", random_below(size.slots, seed, field, number))
+                .withColumn("page", F.expr(f"slot DIV {page_size}"))
+                .join(hinted(pages, size.bytes * min(page_size, 2)), "page")
+                .where("slot BETWEEN first AND last")
+                .select(*rows.columns, F.col("value").alias(field))
+            )
+        return rows
 
 
 def _on_pages(slots: DataFrame, page_size: int) -> DataFrame:
-    first, last = f"first_slot DIV {page_size}", f"last_slot DIV {page_size}"
+    first, last = f"first DIV {page_size}", f"last DIV {page_size}"
     runs = slots.withColumn("run", F.expr(f"explode(sequence({first}, {last}, {PAGES_PER_ROW}))"))
     page = f"explode(sequence(run, least(run + {PAGES_PER_ROW - 1}, {last}))) AS page"
-    return runs.selectExpr(page, "first_slot", "last_slot", "value")
+    return runs.selectExpr(page, "first", "last", "value")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,8 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def total_bytes(schema: StructType) -> Column:
-    """An aggregate: about how many bytes the rows of ``schema`` take in memory."""
+def row_bytes(schema: StructType) -> Column:
+    """About how many bytes a row of ``schema`` takes in memory."""
 
     def size_of(value: str, kind: DataType) -> str:
         if isinstance(kind, StringType | BinaryType):
@@ -35,8 +36,7 @@ def total_bytes(schema: StructType) -> Column:
             return f"16L + coalesce(aggregate({value}, 0L, (total, item) -> total + {item}), 0)"
         return "8L"
 
-    row = " + ".join(size_of(quoted(field.name), field.dataType) for field in schema)
-    return F.expr(f"coalesce(sum(8L + {row}), 0)")
+    return F.expr(" + ".join(["8L", *(size_of(quoted(field.name), field.dataType) for field in schema)]))
 
 
 def hinted(rows: DataFrame, size: int) -> DataFrame:
@@ -51,8 +51,18 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     shuffled. If not, storing them has made both sides of the join plain shuffles, which is the shape that
     adaptive execution needs to split a hot key over many tasks; it cannot do so right after an aggregate.
     """
-    stored, measures = checkpoint_measuring(rows, size=total_bytes(rows.schema))
-    return hinted(stored, measures["size"])
+    return measured_lookup(rows)[0]
+
+
+def measured_lookup(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`as_lookup`, and evaluate the aggregates in ``measures`` during the same pass."""
+    stored, found = checkpoint_measuring(rows, bytes=F.sum(row_bytes(rows.schema)), **measures)
+    return hinted(stored, found["bytes"] or 0), found
+
+
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """:func:`as_lookup` with a unique number per row. Storing the numbers keeps them the same after a retry."""
+    return as_lookup(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -8,15 +8,19 @@ that summary. Lloyd passes over all points, as joins and sums, then refine them
 from __future__ import annotations
 
 import heapq
+import logging
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripkit.operators.joins import hinted, total_bytes
-from tripkit.workspace import checkpoint, checkpoint_measuring
+from tripkit.functions.evaluation import computed_once
+from tripkit.operators.joins import as_lookup, measured_lookup
+from tripkit.workspace import checkpoint
+
+log = logging.getLogger(__name__)
 
 # A task works on about this many points at a time, and condenses them to this many.
 CHUNK_POINTS = 50_000
@@ -36,41 +40,47 @@ def cluster_groups(rows: DataFrame, keys: Sequence[str], axes: Sequence[str], k:
     keys, axes = list(keys), list(axes)
     points = checkpoint(rows.groupBy(*keys, *axes).agg(F.count("*").cast("double").alias("weight")))
     starts = _condense(_summarised(points, keys, axes), keys, axes, k, refine=True)
-    centres = F.sort_array(F.collect_list(F.array(*axes)))
-    model = starts.groupBy(*keys).agg(centres.alias("means")).withColumn("centres", F.slice("means", 1, 0))
-    model, found = checkpoint_measuring(model, size=total_bytes(model.schema))
-
-    # A model assigns points by its centres; its means are those of the clusters that this gives.
-    for finished_passes in range(MAX_PASSES):
-        model = hinted(model, found["size"])
-        following, found = _lloyd_pass(points, model, keys, axes)
-        if finished_passes and not found["emptied"] and found["moved"] <= SETTLED_SHARE * found["weight"]:
+    centres = F.flatten(F.sort_array(F.collect_list(F.array(*axes))))
+    model = as_lookup(starts.groupBy(*keys).agg(centres.alias("means")))
+
+    # A model assigns points by its centres, and its means are those of the clusters that this gives. Both are
+    # flat arrays of one position after the other.
+    model, _ = _lloyd_pass(points, model, keys, axes, k)
+    for _ in range(MAX_PASSES):
+        following, found = _lloyd_pass(points, model, keys, axes, k)
+        if not found["emptied"] and found["moved"] <= SETTLED_SHARE * found["weight"]:
             break
-        model = following.select(*keys, "centres", "means")
+        model = following
     else:
-        raise RuntimeError(f"the clusters did not settle in {MAX_PASSES} passes")
+        log.warning("the clusters were still moving after %d passes", MAX_PASSES)
 
-    assigned = rows.join(model, keys).withColumn("cluster_no", _nearest("centres", axes))
-    distance = F.sqrt(F.expr(_squared_distance("means[cluster_no]", axes)))
+    assigned = _with_nearest(rows.join(model, keys), "centres", axes, k, "cluster_no")
+    distance = F.sqrt(F.expr(_squared_distance("means", "cluster_no", axes)))
     return assigned.select(*rows.columns, "cluster_no", distance.alias("distance"))
 
 
-def _squared_distance(centre: str, axes: Sequence[str]) -> str:
-    return " + ".join(f"pow({axis} - {centre}[{place}], 2)" for place, axis in enumerate(axes))
+def _squared_distance(positions: str, number: str | int, axes: Sequence[str]) -> str:
+    """To one position of a flat array; null beyond its end."""
+    return " + ".join(
+        f"pow({axis} - get({positions}, {number} * {len(axes)} + {place}), 2)" for place, axis in enumerate(axes)
+    )
 
 
-def _nearest(centres: str, axes: Sequence[str]) -> Column:
-    """The number of the first nearest centre in the array column ``centres``; null if it is empty."""
-    offer = f"named_struct('squared', {_squared_distance('centre', axes)}, 'number', number)"
-    return F.expr(f"array_min(transform({centres}, (centre, number) -> {offer})).number")
+def _with_nearest(points: DataFrame, positions: str, axes: Sequence[str], k: int, output: str) -> DataFrame:
+    """Add the number of the first nearest of up to ``k`` positions. Spelled out, the distances are compiled."""
+    distances = F.expr(f"array({', '.join(_squared_distance(positions, number, axes) for number in range(k))})")
+    nearest = F.expr("int(array_position(distances, array_min(distances)) - 1)")
+    return points.select("*", computed_once(distances=distances)).withColumn(output, nearest).drop("distances")
 
 
-def _lloyd_pass(points: DataFrame, model: DataFrame, keys: list[str], axes: list[str]) -> tuple[DataFrame, dict]:
-    """Assign by the model's means. Returns the next model, and how much weight ``moved`` or was ``emptied``."""
-    assigned = points.join(model, keys).withColumns(
-        {"before": _nearest("centres", axes), "cluster_no": _nearest("means", axes)}
-    )
-    assigned = assigned.withColumn("squared", F.expr(_squared_distance("means[cluster_no]", axes)))
+def _lloyd_pass(points: DataFrame, model: DataFrame, keys: list[str], axes: list[str], k: int) -> tuple[DataFrame, dict]:
+    """Assign by the model's means. Returns the next model, the weight that ``moved`` and the clusters ``emptied``."""
+    if "centres" in model.columns:
+        points = _with_nearest(points.join(model.select(*keys, "centres"), keys), "centres", axes, k, "before")
+    else:
+        points, model = points.withColumn("before", F.lit(-1)), model.withColumn("empty", F.lit(0))
+    assigned = _with_nearest(points.join(model.select(*keys, "means"), keys), "means", axes, k, "cluster_no")
+    assigned = assigned.withColumn("squared", F.expr(_squared_distance("means", "cluster_no", axes)))
     clusters = assigned.groupBy(*keys, "cluster_no").agg(
         F.sum("weight").alias("weight"),
         F.expr("sum(if(before = cluster_no, 0D, weight))").alias("moved"),
@@ -85,26 +95,28 @@ def _lloyd_pass(points: DataFrame, model: DataFrame, keys: list[str], axes: list
         F.max_by("outlier", "squared").alias("outlier"),
     )
     # A cluster that lost all its points starts again at the point that its group serves worst.
-    following = groups.join(model, keys).selectExpr(
+    following = groups.join(model.selectExpr(*keys, "means", "empty AS was_empty"), keys).selectExpr(
         *keys,
         "means AS centres",
-        "transform(means, (mean, number) -> coalesce(found[number], outlier)) AS means",
-        "size(means) - size(found) AS emptied",
+        f"int(size(means) DIV {len(axes)}) AS clusters",
+        "flatten(transform(sequence(0, clusters - 1), number -> coalesce(found[number], outlier))) AS means",
+        "clusters - size(found) AS empty",
+        "empty + was_empty AS emptied",
         "weight",
         "moved",
     )
     totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("emptied", "weight", "moved")}
-    return checkpoint_measuring(following, size=total_bytes(following.schema), **totals)
+    return measured_lookup(following, **totals)
 
 
 def _summarised(points: DataFrame, keys: list[str], axes: list[str]) -> DataFrame:
     """Condense the large groups, chunk by chunk, until every group is a single chunk."""
     while True:
         sizes = points.groupBy(*keys).agg(F.ceil(F.count("*") / CHUNK_POINTS).alias("chunks")).where("chunks > 1")
-        large, found = checkpoint_measuring(sizes, size=total_bytes(sizes.schema), count=F.count("*"))
+        large, found = measured_lookup(sizes, count=F.count("*"))
         if not found["count"]:
             return points
-        marked = points.join(hinted(large, found["size"]), keys, "left")
+        marked = points.join(large, keys, "left")
         chunked = marked.where("chunks IS NOT NULL").withColumn("chunks", F.pmod(F.xxhash64(*axes), "chunks"))
         summaries = _condense(chunked, [*keys, "chunks"], axes, SUMMARY_POINTS, refine=False)
         points = checkpoint(marked.where("chunks IS NULL").unionByName(summaries).drop("chunks"))

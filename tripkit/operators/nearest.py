@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions.geometry import Point, Position
-from tripkit.operators.joins import as_lookup, fits_broadcast, total_bytes
+from tripkit.operators.batches import gathered
+from tripkit.operators.joins import as_lookup, fits_broadcast, row_bytes
 from tripkit.schemas import DOUBLE, schema
 from tripkit.workspace import checkpoint, checkpoint_measuring
 
@@ -54,7 +55,7 @@ def place_search(
     """
     position = (value.alias(axis) for axis, value in zip(AXES, embed(Point.of())))
     positioned = places.where(Point.of().is_finite()).select(F.struct(*labels).alias("place"), *position)
-    size = positioned.agg(total_bytes(positioned.schema)).first()[0]
+    size = positioned.agg(F.sum(row_bytes(positioned.schema))).first()[0] or 0
     search = BroadcastSearch if fits_broadcast(places.sparkSession, size) else PartitionedSearch
     return search(positioned, embed)
 
@@ -80,7 +81,7 @@ class BroadcastSearch:
 
         def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             positions, labels = index.value
-            for batch in _gathered(batches, ROWS_PER_SEARCH):
+            for batch in map(pa.concat_arrays, gathered(batches, ROWS_PER_SEARCH)):
                 columns = [column.to_numpy(zero_copy_only=False) for column in batch.flatten()]
                 wanted = np.stack([np.concatenate(columns[axis::3]) for axis in range(3)])
                 found, km = nearest_positions(wanted, positions)
@@ -90,24 +91,11 @@ class BroadcastSearch:
                 parts = [answers.slice(place * len(batch), len(batch)) for place in range(len(names))]
                 yield pa.StructArray.from_arrays(parts, names)
 
-        nearest = F.arrow_udf(search, schema(**dict.fromkeys(names, self._answer)), F.ArrowUDFType.SCALAR_ITER)
+        nearest = F.arrow_udf(search, schema(**dict.fromkeys(names, self._answer)))
         wanted = F.struct(*(value for point in points.values() for value in self._embed(point)))
         return rows.withColumn("_nearest", nearest(wanted)).select("*", "_nearest.*").drop("_nearest")
 
 
-def _gathered(batches: Iterator[pa.Array], rows: int) -> Iterator[pa.Array]:
-    """Join neighbouring batches until each has at least ``rows`` rows."""
-    waiting, count = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        count += len(batch)
-        if count >= rows:
-            yield pa.concat_arrays(waiting)
-            waiting, count = [], 0
-    if count:
-        yield pa.concat_arrays(waiting)
-
-
 def nearest_positions(points: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each column of ``points``, the first nearest column of ``places`` and its distance; -1 for none."""
     found, km = np.full(points.shape[1], -1), np.zeros(points.shape[1])

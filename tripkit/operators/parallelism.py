@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-
-# Below this size per core, a Parquet table may well hold fewer row groups than there are cores.
-ROW_GROUP_BYTES = 128 << 20
+from pyspark.sql import functions as F
 
 # Below this size, handing rows out costs more than working on them.
 TRIVIAL_BYTES = 512 << 10
 
+# Between these sizes per core, a table may or may not hold enough row groups for all cores.
+FEW_BYTES_PER_CORE = 2 << 20
+MANY_BYTES_PER_CORE = 128 << 20
+
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a modest input out to all cores before costly work on each row.
+    """Deal a modest table out to all cores before costly work on each row, if most would otherwise wait.
 
-    One row group is read by one task, however many cores wait. Large inputs have enough of them and are
-    returned as they are, so this never shuffles more than one row group per core.
+    One row group is read by one task. Large tables have enough of them and are returned as they are, so this
+    never shuffles more than about one row group per core.
     """
-    if rows.isStreaming:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if TRIVIAL_BYTES < size < cores * ROW_GROUP_BYTES and len(rows.inputFiles()) < cores:
-        return rows.repartition(cores)
-    return rows
+    if not TRIVIAL_BYTES < size < cores * MANY_BYTES_PER_CORE:
+        return rows
+    if size > cores * FEW_BYTES_PER_CORE and rows.select(F.spark_partition_id()).distinct().count() > cores / 2:
+        return rows
+    return rows.repartition(cores)

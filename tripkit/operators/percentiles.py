@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripkit.operators.joins import hinted, join_matching_nulls, total_bytes
-from tripkit.workspace import checkpoint_measuring
+from tripkit.operators.joins import join_matching_nulls, measured_lookup
 
 # The first histogram is logarithmic, with this many bins per factor of e; later ones are even.
 LOG_BINS = 256
@@ -39,10 +38,10 @@ def exact_summary(rows: DataFrame, key: str, value: str, percents: Sequence[int]
     targets = _bins_holding_rank(bins)
     is_open = F.col("low") < F.col("high")
     while True:
-        targets, found = checkpoint_measuring(targets, size=total_bytes(targets.schema), open=F.count_if(is_open))
+        targets, found = measured_lookup(targets, open=F.count_if(is_open))
         if not found["open"]:
             break
-        finer = _finer_bins(values, hinted(targets.where(is_open), found["size"]))
+        finer = _finer_bins(values, targets.where(is_open))
         targets = targets.where(~is_open).unionByName(_bins_holding_rank(finer))
 
     picked = (F.max(F.when(F.col("percent") == percent, F.col("low"))).alias(f"p{percent}") for percent in percents)

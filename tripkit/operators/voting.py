@@ -9,11 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripkit.operators.joins import hinted, join_matching_nulls, total_bytes
-from tripkit.workspace import checkpoint_measuring
+from tripkit.operators.joins import join_matching_nulls, measured_lookup
 
 
 class Context(NamedTuple):
@@ -35,16 +34,16 @@ def predict_by_vote(
     best = F.min(F.struct((-F.col("votes")).alias("rank"), label))
     winners = tallies.groupBy("context", *features).agg(best[label].alias("winner"), F.max("votes").alias("votes"))
 
-    def is_context(columns: Sequence[str]):
+    def is_context(columns: Sequence[str]) -> Column:
         left_out = (2 << place for place, name in enumerate(reversed(features)) if name not in columns)
         return F.col("context") == sum(left_out)
 
     overall = F.min(F.when(is_context([]), F.col("winner")))
-    winners, found = checkpoint_measuring(winners, size=total_bytes(winners.schema), overall=overall)
+    winners, found = measured_lookup(winners, overall=overall)
     verdicts = [f"verdict_{number}" for number in range(len(contexts))]
     predicted = rows
     for verdict, (columns, min_votes) in zip(verdicts, contexts):
         believed = winners.where(is_context(columns) & (F.col("votes") >= min_votes))
-        lookup = hinted(believed.select(*columns, F.col("winner").alias(verdict)), found["size"])
+        lookup = believed.select(*columns, F.col("winner").alias(verdict))
         predicted = join_matching_nulls(predicted, lookup, columns, "left")
     return predicted.select(*rows.columns, F.coalesce(*verdicts, F.lit(found["overall"])).alias(output))

@@ -18,8 +18,11 @@ HOTSPOT_CELLS_PER_DEGREE = 100
 # A cell is dense if it holds at least this many times the mean count of the cells that have any trip.
 DENSITY_FACTOR = 2
 
-# Half of a cell's eight neighbours, as steps north and east. The other half link back to it.
-FORWARD_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
+# Cells are numbered row by row. Rows are numbered with room to spare, so their ends never touch.
+ROW_LENGTH = 1000 * HOTSPOT_CELLS_PER_DEGREE
+
+# The steps to a cell's eastern and three northern neighbours. The other four link back to it.
+FORWARD_NEIGHBOURS = [1, ROW_LENGTH - 1, ROW_LENGTH, ROW_LENGTH + 1]
 
 
 def catchments(trips: DataFrame, gazetteer: DataFrame, radius_km: float = 2.0) -> DataFrame:
@@ -77,15 +80,16 @@ def hotspots(trips: DataFrame) -> DataFrame:
     )
     cells, found = checkpoint_measuring(cells, cells=F.count("*"), trips=F.sum("trips"))
     threshold = -(-DENSITY_FACTOR * found["trips"] // found["cells"]) if found["cells"] else 0
-    dense = cells.where(F.col("trips") >= threshold).withColumn("node", F.struct("lat_cell", "lon_cell"))
+    dense = cells.where(F.col("trips") >= threshold).selectExpr("*", f"lat_cell * {ROW_LENGTH}L + lon_cell AS node")
 
-    steps = (f"struct(lat_cell + {north} AS lat_cell, lon_cell + {east} AS lon_cell)" for north, east in FORWARD_NEIGHBOURS)
-    beside = dense.selectExpr("node AS a", f"explode(array({', '.join(steps)})) AS b")
-    areas = connected_components(beside.join(dense.selectExpr("node AS b"), "b", "left_semi"))
+    beside = dense.select(F.col("node").alias("a"), F.explode(F.lit(FORWARD_NEIGHBOURS)).alias("step"))
+    touching = beside.selectExpr("a", "a + step AS b").join(dense.selectExpr("node AS b"), "b", "left_semi")
     totals = (
-        dense.join(areas, "node", "left")
+        dense.join(connected_components(touching), "node", "left")
         .groupBy(F.coalesce("component", "node").alias("area"))
         .agg(
+            F.min("lat_cell").alias("lat_cell"),
+            F.min_by("lon_cell", "node").alias("lon_cell"),
             F.count("*").alias("cell_count"),
             F.sum("trips").alias("trip_count"),
             F.min("lat_min").alias("lat_min"),
@@ -94,4 +98,4 @@ def hotspots(trips: DataFrame) -> DataFrame:
             F.max("lon_max").alias("lon_max"),
         )
     )
-    return totals.select("area.*", "*").drop("area")
+    return totals.drop("area")

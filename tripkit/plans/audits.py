@@ -9,7 +9,8 @@ from tripkit.functions import csv_text
 from tripkit.functions.times import parse_time, week_of
 from tripkit.plans.cleaning import both_ends, with_coordinates
 from tripkit.schemas import ENDS, ENRICHMENT_COLUMNS, ENRICHMENT_PARTS, RAW_TRIP
-from tripkit.sources.uploads import read_uploads, with_header
+from tripkit.sources.trip_files import with_header
+from tripkit.sources.uploads import read_uploads
 from tripkit.workspace import checkpoint
 
 FINDINGS = ("ok", "mismatch", "not_enriched", "orphan_enrichment", "no_point")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from tripkit.functions.evaluation import computed_once
 from tripkit.functions.points import coordinate_pair, point_from_pair, unreadable_reason
 from tripkit.functions.text import quoted, without_null_words
 from tripkit.functions.times import parse_time
@@ -24,7 +25,10 @@ def conform(raw: DataFrame, keep: Sequence[str] = (), columns: Sequence[str] = t
     for field in raw.schema:
         name = field.name.lower()
         sources.setdefault("departure_time" if name == "datetime" else name, field)
-    return raw.select(*keep, *(_conformed(sources.get(name), TRIP[name]).alias(name) for name in columns))
+    values = {name: _conformed(sources.get(name), TRIP[name]).alias(name) for name in columns}
+    if "departure_time" in values:
+        values["departure_time"] = computed_once(departure_time=values["departure_time"])
+    return raw.select(*keep, *values.values())
 
 
 def clean(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -45,15 +49,13 @@ def _conformed(source: StructField | None, target: StructField) -> Column:
 
 def with_coordinates(rows: DataFrame, ends: Sequence[str] = ENDS) -> DataFrame:
     """Set each end's ``_latitude`` and ``_longitude`` from its ``_coord`` text; both null if it is unreadable."""
-    # Coming out of a generator, the pairs are computed once. As plain columns they would be copied into every
-    # later filter on the coordinates, and their pattern matched again for each mention.
-    pairs = F.struct(*(coordinate_pair(f"{end}_coord").alias(f"{end}_pair") for end in ends))
+    pairs = {f"{end}_pair": coordinate_pair(f"{end}_coord") for end in ends}
     coordinates = {}
     for end in ends:
         point = point_from_pair(F.col(f"{end}_pair"))
         coordinates |= {f"{end}_latitude": point.latitude, f"{end}_longitude": point.longitude}
-    paired = rows.select("*", F.inline(F.array(pairs)))
-    return paired.withColumns(coordinates).drop(*(f"{end}_pair" for end in ends))
+    paired = rows.select("*", computed_once(**pairs))
+    return paired.withColumns(coordinates).drop(*pairs)
 
 
 def with_point_reasons(rows: DataFrame) -> DataFrame:

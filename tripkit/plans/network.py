@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripkit.functions.geometry import both_ends_usable, trip_km
 from tripkit.operators.components import connected_components
-from tripkit.operators.joins import as_lookup
+from tripkit.operators.joins import as_lookup, numbered
 from tripkit.operators.pagerank import pagerank
 from tripkit.operators.regression import least_squares
 from tripkit.workspace import checkpoint
@@ -29,29 +29,32 @@ def flows(trips: DataFrame, **measures: Column) -> DataFrame:
 
 def centrality(trips: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each place's weighted PageRank ``score`` and its ``arrivals``, over the trips between different places."""
-    edges = checkpoint(flows(trips).where("source != target").withColumnRenamed("trips", "weight"))
-    arrivals = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("arrivals"))
-    ranked = pagerank(edges, damping).join(arrivals, "node", "left")
-    return ranked.selectExpr("node.*", "score", "coalesce(arrivals, 0) AS arrivals")
+    pairs = checkpoint(flows(trips).where("source != target"))
+    ends = pairs.selectExpr("inline(array(struct(source AS place, 0L AS trips), struct(target AS place, trips)))")
+    places = numbered(ends.groupBy("place").agg(F.sum("trips").alias("arrivals")), "node")
+    for end in ("source", "target"):
+        pairs = pairs.join(places.selectExpr(f"place AS {end}", f"node AS {end}_node"), end)
+    edges = pairs.selectExpr("source_node AS source", "target_node AS target", "trips AS weight")
+    return pagerank(edges, damping).join(places, "node").select("place.*", "score", "arrivals")
 
 
 def zones(trips: DataFrame) -> DataFrame:
     """Link every place to the one it exchanges most trips with, and name the zones that these links form."""
-    both_ways = "inline(array(struct(source AS node, target AS other), struct(target AS node, source AS other)))"
-    exchanges = flows(trips).selectExpr(both_ways, "trips").groupBy("node", "other").agg(F.sum("trips").alias("flow"))
-    strongest = F.expr("min(struct(-flow, other)) FILTER (WHERE node != other)")["other"]
-    partners = checkpoint(exchanges.groupBy("node").agg(strongest.alias("partner")))
+    both_ways = "inline(array(struct(source AS place, target AS other), struct(target AS place, source AS other)))"
+    exchanges = flows(trips).selectExpr(both_ways, "trips").groupBy("place", "other").agg(F.sum("trips").alias("flow"))
+    strongest = F.expr("min(struct(-flow, other)) FILTER (WHERE place != other)")["other"]
+    places = numbered(exchanges.groupBy("place").agg(strongest.alias("partner")), "node")
 
-    linked = connected_components(partners.where("partner IS NOT NULL").toDF("a", "b"))
-    zoned = partners.join(linked, "node", "left").selectExpr("node", "partner", "coalesce(component, node) AS zone")
-    zoned = checkpoint(zoned)
-    return zoned.join(as_lookup(zoned.groupBy("zone").count()), "zone").selectExpr(
-        "node.*",
+    links = places.selectExpr("node AS a", "partner").join(places.selectExpr("place AS partner", "node AS b"), "partner")
+    zoned = places.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    totals = zoned.groupBy("component").agg(F.min("place").alias("zone"), F.count("*").alias("zone_size"))
+    return zoned.join(as_lookup(totals), "component").selectExpr(
+        "place.*",
         "partner.country AS partner_country",
         "partner.city AS partner_city",
         "zone.country AS zone_country",
         "zone.city AS zone_city",
-        "count AS zone_size",
+        "zone_size",
     )
 
 

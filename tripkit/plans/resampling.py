@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripkit.functions.text import is_missing
 from tripkit.functions.times import format_time
-from tripkit.operators.draws import random_below, with_draws
+from tripkit.operators.draws import Domains, random_below
 from tripkit.plans.cleaning import conform
 from tripkit.schemas import RAW_TRIP
 
@@ -33,34 +33,37 @@ def departure_range(raw: DataFrame) -> DataFrame:
     return timed.agg(F.min(time).alias("min_time"), F.max(time).alias("max_time"), F.count(time).alias("timed_rows"))
 
 
-def resample(source: DataFrame, rows: int, seed: int = 0) -> DataFrame:
-    """``rows`` raw trips, numbered by ``sample_no`` from 1. The same seed and source rows give the same trips.
+class Resampler:
+    """Draws any number of raw trips from the values of a source, which is read once.
 
     A source's ``datetime`` text is drawn in proportion to its frequency. A source with ``departure_time``
     gives fresh times instead: its earliest, plus whole days of its span, plus a second of the day.
     Fields that the source lacks, or has no value for, are null.
     """
-    if rows < 0:
-        raise ValueError("the number of rows cannot be negative")
-    spark = source.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, rows // SAMPLES_PER_TASK)
-    numbers = spark.range(1, rows + 1, numPartitions=tasks).toDF("sample_no")
-
-    is_timed = "departure_time" in source.columns
-    fields = EVEN_FIELDS if is_timed else (*EVEN_FIELDS, "datetime")
-    complete = source.withColumns({name: F.lit(None).cast("string") for name in fields if name not in source.columns})
-    domains = value_counts(complete, fields).selectExpr("field", "value", "if(field = 'datetime', count, 1) AS weight")
-    samples = with_draws(numbers, "sample_no", domains, fields, seed)
-    if is_timed:
-        samples = samples.withColumn("datetime", _fresh_time(source, seed))
-    return samples.select("sample_no", *RAW_TRIP.names)
-
-
-def _fresh_time(source: DataFrame, seed: int) -> Column:
-    span = departure_range(source).selectExpr("string(min_time)", "coalesce(extract(DAY FROM max_time - min_time), 0)")
-    earliest, whole_days = span.first()
-    days, seconds = (
-        random_below(bound, F.lit(seed).cast("long"), F.lit(unit), "sample_no").cast("int")
-        for unit, bound in (("day", whole_days + 1), ("second", SECONDS_PER_DAY))
-    )
-    return format_time(F.lit(earliest).cast("timestamp_ntz") + F.make_dt_interval(days=days, secs=seconds))
+
+    def __init__(self, source: DataFrame):
+        self._spark = source.sparkSession
+        self._span = None
+        if "departure_time" in source.columns:
+            whole_days = "coalesce(extract(DAY FROM max_time - min_time), 0) AS whole_days"
+            self._span = departure_range(source).selectExpr("string(min_time) AS earliest", whole_days).first()
+        fields = EVEN_FIELDS if self._span else (*EVEN_FIELDS, "datetime")
+        lacking = {name: F.lit(None).cast("string") for name in fields if name not in source.columns}
+        counts = value_counts(source.withColumns(lacking), fields)
+        self._domains = Domains(counts.selectExpr("field", "value", "if(field = 'datetime', count, 1) AS weight"), fields)
+
+    def draw(self, rows: int, seed: int = 0) -> DataFrame:
+        """``rows`` trips, numbered by ``sample_no`` from 1. The same seed and source rows give the same trips."""
+        if rows < 0:
+            raise ValueError("the number of rows cannot be negative")
+        tasks = max(self._spark.sparkContext.defaultParallelism, rows // SAMPLES_PER_TASK)
+        numbers = self._spark.range(1, rows + 1, numPartitions=tasks).toDF("sample_no")
+        samples = self._domains.draw(numbers, "sample_no", seed)
+        if self._span:
+            samples = samples.withColumn("datetime", format_time(self._fresh_time(seed)))
+        return samples.select("sample_no", *RAW_TRIP.names)
+
+    def _fresh_time(self, seed: int) -> Column:
+        days = random_below(self._span.whole_days + 1, seed, "day", "sample_no").cast("int")
+        seconds = random_below(SECONDS_PER_DAY, seed, "second", "sample_no")
+        return F.lit(self._span.earliest).cast("timestamp_ntz") + F.make_dt_interval(days=days, secs=seconds)

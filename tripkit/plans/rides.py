@@ -44,9 +44,9 @@ def assign_rides(trips: DataFrame) -> DataFrame:
     """Give every trip the ``ride_id`` and ``ride_size`` of the records that chains of matches connect it with."""
     links = _links(_records(trips))
     components = connected_components(links.selectExpr("a.report_id AS a", "b.report_id AS b"))
-    reports = checkpoint(_linked_reports(links).join(components.toDF("report_id", "ride_id"), "report_id"))
-    sizes = as_lookup(reports.groupBy("ride_id").agg(F.sum("copies").alias("ride_size")))
-    rides = as_lookup(reports.join(sizes, "ride_id").select(*_REPORT, "ride_id", "ride_size"))
+    reports = checkpoint(_linked_reports(links).join(components.toDF("report_id", "component"), "report_id"))
+    totals = reports.groupBy("component").agg(F.min("report_id").alias("ride_id"), F.sum("copies").alias("ride_size"))
+    rides = as_lookup(reports.join(as_lookup(totals), "component").select(*_REPORT, "ride_id", "ride_size"))
     assigned = _with_micros(trips).join(rides, _REPORT, "left")
     return assigned.selectExpr("trip_id", "coalesce(ride_id, trip_id) AS ride_id", "coalesce(ride_size, 1) AS ride_size")
 

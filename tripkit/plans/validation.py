@@ -37,8 +37,8 @@ def with_errors(raw: DataFrame) -> DataFrame:
 
 
 def _faults_to_errors(rows: DataFrame) -> DataFrame:
-    names = ", ".join(f"'{subject}_' || {subject}_fault" for subject in SUBJECTS)
-    return rows.withColumn("errors", F.expr(f"array_compact(array({names}))")).drop(*FAULT_COLUMNS)
+    names = ", ".join(f"coalesce('{subject}_' || {subject}_fault, '')" for subject in SUBJECTS)
+    return rows.withColumn("errors", F.expr(f"array_remove(array({names}), '')")).drop(*FAULT_COLUMNS)
 
 
 def error_shares(raw: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripkit.jobs.answers import OriginSummary, write_answers
+from tripkit.operators.parallelism import spread
 from tripkit.plans import averages
 from tripkit.queries import shared_sql as sql
 from tripkit.sources.dataset import read_table
@@ -83,7 +84,7 @@ SELECT request_id, error IS NULL AS is_valid, error FROM (
 def weekly_average_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all logged requests at once, write the answers as JSON records, and return them."""
     requests, trips = (read_table(spark, data_dir, name) for name in ("average_requests", "trips"))
-    return write_answers(requests, trips, new_folder(spark, "answers"))
+    return write_answers(spread(requests), trips, new_folder(spark, "answers"))
 
 
 WEEKLY_AVERAGE_REQUESTS_SQL = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripkit.jobs import marts
 from tripkit.jobs.load import trip_table
 from tripkit.operators.parallelism import spread
-from tripkit.plans.cleaning import conform
+from tripkit.plans.cleaning import clean
 from tripkit.plans.enrichment import Geocoder
 from tripkit.plans.marts import ROUTE_KEY, staged
 from tripkit.queries import shared_sql as sql
@@ -90,11 +90,9 @@ FROM (SELECT * FROM trips UNION ALL BY NAME SELECT * FROM {sql.enriched(sql.UPLO
 
 def mart_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the weekly mart of the history, then refresh only the weeks that the landed rows touch."""
-    history = staged(read_table(spark, data_dir, "trips"))
-    arrived = conform(read_table(spark, data_dir, "raw_trips"))
     mart = marts.WeeklyMart(spark, new_folder(spark, "marts"))
-    mart.rebuild(history)
-    mart.refresh(history.unionByName(arrived), arrived)
+    mart.rebuild(staged(read_table(spark, data_dir, "trips")))
+    mart.merge_loads(read_table(spark, data_dir, "raw_trips"), clean)
     return mart.read("refreshed")
 
 
@@ -112,7 +110,7 @@ def mart_tod_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = marts.RouteMart(spark, new_folder(spark, "marts"))
     mart.rebuild(staged(read_table(spark, data_dir, "trips")))
     geocoder = Geocoder(read_table(spark, data_dir, "gazetteer"))
-    mart.merge_loads(spread(read_table(spark, data_dir, "raw_trips")), geocoder)
+    mart.merge_loads(spread(read_table(spark, data_dir, "raw_trips")), geocoder.enrich)
     return mart.read("added_count")
 
 

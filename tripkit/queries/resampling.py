@@ -10,7 +10,7 @@ from tripkit.plans.enrichment import Geocoder
 from tripkit.queries import shared_sql as sql
 from tripkit.sources.dataset import read_table
 from tripkit.sources.trip_files import write_trip_files
-from tripkit.workspace import new_folder
+from tripkit.workspace import checkpoint, new_folder
 
 SMALLEST_TIMED_LOAD = 1_000_000
 
@@ -40,7 +40,7 @@ FROM {sql.cleaned()}
 
 def resample_domains(spark: SparkSession, data_dir: str, rows: int = 1_000_000, seed: int = 42) -> DataFrame:
     """Draw ``rows`` raw trips field by field from the landed rows, write them as trip files, and return them."""
-    samples = resampling.resample(read_table(spark, data_dir, "raw_trips"), rows, seed)
+    samples = checkpoint(resampling.Resampler(read_table(spark, data_dir, "raw_trips")).draw(rows, seed))
     write_trip_files(samples, new_folder(spark, "resampled"))
     return samples
 

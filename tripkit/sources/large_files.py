@@ -1,0 +1,129 @@
+"""Finding the header and records of CSV files that are too large for one task.
+
+A first pass finds each file's header and whether each of its records is a single line. Such plain files are
+then read without any shuffle. In the others, the lines inside quotes are first joined into records.
+
+``line_no`` rises within a block and means nothing outside the scan that assigns it, so it is only ever used
+within one pass or after a checkpoint.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tripkit.functions import csv_text
+from tripkit.operators.joins import as_lookup, measured_lookup
+from tripkit.workspace import checkpoint
+
+# A quote that stays open for longer than this is taken for a stray one, and its lines are read one by one.
+MAX_RECORD_BYTES = 256 << 20
+
+# Up to this many files are picked by name, which spares opening all the others.
+MAX_NAMED_FILES = 500
+
+
+def records_by_block(lines: DataFrame) -> DataFrame:
+    """From ``source_file``, ``block`` and ``line``: every ``record`` but the header, and the header's ``layout``."""
+    is_plain = F.col("header").isNotNull()
+    files = _plain_headers(lines).withColumn("layout", csv_text.header_layout(F.col("header")))
+    files, found = measured_lookup(files, others=F.count_if(~is_plain))
+
+    records = (
+        lines.withColumn("record", csv_text.without_line_end(F.col("line")))
+        .join(files.where(is_plain), "source_file")
+        .where("record != '' AND record != header")
+        .select("source_file", "layout", "record")
+    )
+    if not found["others"]:
+        return records
+    others = files.where(~is_plain).select("source_file")
+    if found["others"] <= MAX_NAMED_FILES:
+        lines = lines.where(F.col("source_file").isin([row.source_file for row in others.collect()]))
+    else:
+        lines = _numbered(lines).join(others, "source_file", "left_semi")
+    return records.unionByName(_after_header(_whole_records(_numbered(lines))))
+
+
+def lines_in_order() -> Column:
+    """An aggregate: the lines of a group as one text, in the order of their ``block`` and ``line_no``."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"], "\n")
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    return lines if "line_no" in lines.columns else lines.withColumn("line_no", F.monotonically_increasing_id())
+
+
+def _position() -> Column:
+    return F.struct("block", "line_no")
+
+
+def _plain_headers(lines: DataFrame) -> DataFrame:
+    """One row per non-empty file. ``header`` is null unless it occurs once and every record is one line."""
+    line = F.col("line")
+    # Records have digits and headers have none, so few lines need to be told apart by their text.
+    wordy = F.when(~line.rlike(r"\d"), csv_text.without_line_end(line)).alias("wordy")
+    in_blocks = (
+        _numbered(lines)
+        .where(~csv_text.is_blank(line))
+        .groupBy("source_file", "block", wordy)
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.count("*").alias("copies"),
+            F.max(csv_text.has_unpaired_quote(line)).alias("unpaired"),
+        )
+    )
+    in_files = in_blocks.groupBy("source_file", "wordy").agg(
+        F.min(_position()).alias("position"), F.sum("copies").alias("copies"), F.max("unpaired").alias("unpaired")
+    )
+    first_if_unique = F.min_by(F.when(F.col("copies") == 1, F.col("wordy")), "position")
+    return in_files.groupBy("source_file").agg(F.when(~F.max("unpaired"), first_if_unique).alias("header"))
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Each ``record`` with its ``position``, the lines inside a pair of quotes joined up.
+
+    A line lies inside quotes if an odd number of lines before it have an unpaired quote. That number is a
+    running count within the line's block plus the totals of the file's earlier blocks, so no task ever needs
+    more than one block of a file.
+    """
+    in_block = Window.partitionBy("block", "source_file").orderBy("line_no")
+    in_file = Window.partitionBy("source_file").orderBy("block")
+    flips = F.col("flips")
+
+    lines = lines.withColumn("flips", csv_text.has_unpaired_quote(F.col("line")).cast("int"))
+    lines = checkpoint(lines.withColumn("in_block", F.sum(flips).over(in_block) - flips))
+    blocks = lines.groupBy("source_file", "block").agg(F.sum(flips).alias("flips"))
+    blocks = blocks.select("source_file", "block", (F.sum(flips).over(in_file) - flips).alias("carried"))
+    lines = lines.join(as_lookup(blocks), ["source_file", "block"]).withColumns(
+        {
+            "flips": flips == 1,
+            "inside": F.expr("(carried + in_block) % 2 = 1"),
+            "span": F.expr("(carried + in_block) DIV 2"),
+        }
+    )
+    single = lines.where("NOT (flips OR inside)").select("source_file", _position().alias("position"), "line")
+    whole = single.unionByName(checkpoint(_joined_spans(lines.where("flips OR inside"))))
+    record = csv_text.without_line_end(F.col("line"))
+    return whole.select("source_file", "position", record.alias("record")).where("record != ''")
+
+
+def _joined_spans(pieces: DataFrame) -> DataFrame:
+    """Join the lines of each ``span`` into one, unless its quoting is broken: then they stay apart."""
+    opens_or_closes = F.col("flips") & (F.col("inside") | csv_text.ends_inside_quotes(F.col("line")))
+    is_sound = (F.count_if(opens_or_closes) == 2) & (F.sum(F.octet_length("line") + 1) <= MAX_RECORD_BYTES)
+    spans = as_lookup(pieces.groupBy("source_file", "span").agg(is_sound.alias("is_sound")))
+    return (
+        pieces.join(spans, ["source_file", "span"])
+        .groupBy("source_file", "span", F.when(~F.col("is_sound"), _position()).alias("alone"))
+        .agg(F.min(_position()).alias("position"), lines_in_order().alias("line"))
+        .select("source_file", "position", "line")
+    )
+
+
+def _after_header(records: DataFrame) -> DataFrame:
+    """All records but the first of each file, with the ``layout`` that the first gives."""
+    firsts = as_lookup(records.groupBy("source_file").agg(F.min(F.struct("position", "record")).alias("first")))
+    layout = csv_text.header_layout(F.col("first.record")).alias("layout")
+    headers = firsts.select("source_file", F.col("first.position").alias("header_at"), layout)
+    return records.join(headers, "source_file").where("position > header_at").select("source_file", "layout", "record")

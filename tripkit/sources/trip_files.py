@@ -2,63 +2,69 @@
 
 Spark's CSV reader binds all files to one header, and gives a whole file to one task as soon as line breaks
 are allowed inside quotes. Senders differ in their headers and one file can dwarf the rest, so files are read
-as lines instead, which Spark splits into blocks of bounded size.
+as lines instead, which Spark splits into blocks of bounded size. From there:
 
-A first pass finds each file's header and whether each of its records is a single line. Such plain files are
-then read without any shuffle. The lines of the other files are first put together into records.
+* Small files are put together again and split by one pattern. The shuffle that this takes also gathers
+  thousands of them into partitions of a useful size.
+* Large files stay in blocks; see :mod:`tripkit.sources.large_files`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tripkit.functions import csv_text
-from tripkit.operators.joins import as_lookup, hinted, total_bytes
 from tripkit.schemas import RAW_TRIP
 from tripkit.sources import folders
-from tripkit.workspace import checkpoint, checkpoint_measuring
+from tripkit.sources.large_files import lines_in_order, records_by_block
 
-# A quote that stays open for longer than this is taken for a stray one, and its lines are read one by one.
-MAX_RECORD_BYTES = 256 << 20
+SMALL_FILE_BYTES = 4 << 20
 
-# Up to this many files are picked by name, which spares opening all the others.
-MAX_NAMED_FILES = 500
 
-
-def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
+def read_trip_files(spark: SparkSession, path: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """The records of the file, folder or pattern ``path``, each file read by its own header.
 
     The columns are ``source_file``, the five raw fields and ``surplus_fields``; see :func:`pick_fields`.
     """
-    return records_of(read_lines(spark.read, path))
+    return records_of(read_lines(spark.read, path), small_file_bytes)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Every ``line`` under ``path``, with its ``source_file`` and the start of its ``block`` in that file."""
+    """Every ``line`` under ``path``, with its ``source_file``, the ``file_size`` and the start of its ``block``."""
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS source_file", "_metadata.file_block_start AS block", "value AS line"
+        "_metadata.file_path AS source_file",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS block",
+        "value AS line",
     )
 
 
-def records_of(lines: DataFrame) -> DataFrame:
+def records_of(lines: DataFrame, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Turn the result of :func:`read_lines`, or one micro-batch of it, into records."""
-    files = _plain_headers(lines).withColumn("layout", csv_text.header_layout(F.col("header")))
-    is_plain = F.col("header").isNotNull()
-    files, found = checkpoint_measuring(files, size=total_bytes(files.schema), others=F.count_if(~is_plain))
-
-    records = lines.withColumn("record", csv_text.without_line_end(F.col("line")))
-    records = records.join(hinted(files.where(is_plain), found["size"]), "source_file")
-    records = records.where("record != '' AND record != header").select("source_file", "layout", "record")
-    if found["others"]:
-        others = files.where(~is_plain).select("source_file")
-        if found["others"] <= MAX_NAMED_FILES:
-            lines = lines.where(F.col("source_file").isin([row.source_file for row in others.collect()]))
-        else:
-            lines = lines.join(hinted(others, found["size"]), "source_file", "left_semi")
-        records = records.unionByName(_after_header(_whole_records(lines)))
-    return pick_fields(records)
+    is_small = F.col("file_size") <= small_file_bytes
+    numbered = lines.where(is_small).withColumn("line_no", F.monotonically_increasing_id())
+    texts = numbered.groupBy("source_file").agg(lines_in_order().alias("csv_text"))
+    records = records_of_texts(texts).drop("record_no")
+    large = lines.where(~is_small).drop("file_size")
+    return pick_fields(records if large.isEmpty() else records.unionByName(records_by_block(large)))
+
+
+def with_header(files: DataFrame) -> DataFrame:
+    """Replace ``csv_text`` by its ``header``, null if it has none, and the array of its later ``records``."""
+    split = files.withColumn("records", csv_text.split_records(F.col("csv_text"))).drop("csv_text")
+    header = csv_text.without_line_end(F.get("records", 0))
+    return split.withColumns({"header": header, "records": F.slice("records", 2, F.size("records"))})
+
+
+def records_of_texts(files: DataFrame) -> DataFrame:
+    """Replace ``csv_text`` by one row per ``record``, with its ``record_no`` and its header's ``layout``."""
+    kept = [name for name in files.columns if name != "csv_text"]
+    laid_out = with_header(files).withColumn("layout", csv_text.header_layout(F.col("header")))
+    # An inner explode would make the optimizer split each text again just to see whether it has records.
+    records = laid_out.select(*kept, "layout", F.posexplode_outer("records").alias("record_no", "record"))
+    return records.where("record IS NOT NULL").withColumn("record", csv_text.without_line_end(F.col("record")))
 
 
 def pick_fields(records: DataFrame) -> DataFrame:
@@ -73,89 +79,7 @@ def pick_fields(records: DataFrame) -> DataFrame:
         *(f"get(fields, layout.positions[{place}]) AS {name}" for place, name in enumerate(RAW_TRIP.names)),
         "size(fields) - layout.width AS surplus_fields",
     )
-    values = {name: F.when(~F.col(name).isin("", '""'), csv_text.unquote(F.col(name))) for name in RAW_TRIP.names}
-    return picked.withColumns(values)
-
-
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``, which rises within a block. It means nothing outside the scan that assigns it."""
-    return lines.withColumn("line_no", F.monotonically_increasing_id())
-
-
-def _position() -> Column:
-    return F.struct("block", "line_no")
-
-
-def _plain_headers(lines: DataFrame) -> DataFrame:
-    """One row per non-empty file. ``header`` is null unless it occurs once and every record is one line."""
-    line = F.col("line")
-    # Records have digits and headers have none, so few lines need to be told apart by their text.
-    wordy = F.when(~line.rlike(r"\d"), csv_text.without_line_end(line)).alias("wordy")
-    kinds = (
-        _numbered(lines)
-        .where(~csv_text.is_blank(line))
-        .groupBy("source_file", "block", wordy)
-        .agg(
-            F.min("line_no").alias("line_no"),
-            F.count("*").alias("copies"),
-            F.max(csv_text.has_unpaired_quote(line)).alias("unpaired"),
-        )
-        .groupBy("source_file", "wordy")
-        .agg(F.min(_position()).alias("position"), F.sum("copies").alias("copies"), F.max("unpaired").alias("unpaired"))
-    )
-    first_if_unique = F.min_by(F.when(F.col("copies") == 1, F.col("wordy")), "position")
-    return kinds.groupBy("source_file").agg(F.when(~F.max("unpaired"), first_if_unique).alias("header"))
-
-
-def _whole_records(lines: DataFrame) -> DataFrame:
-    """Each ``record`` with its ``position``, the lines inside a pair of quotes joined up.
-
-    A line lies inside quotes if an odd number of lines before it have an unpaired quote. That number is a
-    running count within the line's block plus the totals of the file's earlier blocks, so no task ever needs
-    more than one block of a file.
-    """
-    in_block = Window.partitionBy("source_file", "block").orderBy("line_no")
-    in_file = Window.partitionBy("source_file").orderBy("block")
-    flips = F.col("flips")
-
-    lines = _numbered(lines).withColumn("flips", csv_text.has_unpaired_quote(F.col("line")).cast("int"))
-    lines = checkpoint(lines.withColumn("in_block", F.sum(flips).over(in_block) - flips))
-    blocks = lines.groupBy("source_file", "block").agg(F.sum(flips).alias("flips"))
-    blocks = blocks.select("source_file", "block", (F.sum(flips).over(in_file) - flips).alias("carried"))
-    lines = lines.join(as_lookup(blocks), ["source_file", "block"]).selectExpr(
-        "source_file",
-        "struct(block, line_no) AS position",
-        "line",
-        "flips = 1 AS flips",
-        "(carried + in_block) % 2 = 1 AS inside",
-        "(carried + in_block) DIV 2 AS span",
-    )
-    single = lines.where("NOT (flips OR inside)").select("source_file", "position", "line")
-    whole = single.unionByName(checkpoint(_joined_spans(lines.where("flips OR inside"))))
-    record = csv_text.without_line_end(F.col("line"))
-    return whole.select("source_file", "position", record.alias("record")).where("record != ''")
-
-
-def _joined_spans(pieces: DataFrame) -> DataFrame:
-    """Join the lines of each ``span`` into one, unless its quoting is broken: then they stay apart."""
-    opens_or_closes = F.col("flips") & (F.col("inside") | csv_text.ends_inside_quotes(F.col("line")))
-    is_sound = (F.count_if(opens_or_closes) == 2) & (F.sum(F.octet_length("line") + 1) <= MAX_RECORD_BYTES)
-    spans = as_lookup(pieces.groupBy("source_file", "span").agg(is_sound.alias("is_sound")))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))
-    return (
-        pieces.join(spans, ["source_file", "span"])
-        .groupBy("source_file", "span", F.when(~F.col("is_sound"), F.col("position")).alias("alone"))
-        .agg(F.min("position").alias("position"), F.array_join(in_order["line"], "\n").alias("line"))
-        .select("source_file", "position", "line")
-    )
-
-
-def _after_header(records: DataFrame) -> DataFrame:
-    """All records but the first of each file, with the ``layout`` that the first gives."""
-    firsts = records.groupBy("source_file").agg(F.min(F.struct("position", "record")).alias("first"))
-    layout = csv_text.header_layout(F.col("first.record")).alias("layout")
-    headers = as_lookup(firsts.select("source_file", F.col("first.position").alias("header_at"), layout))
-    return records.join(headers, "source_file").where("position > header_at").select("source_file", "layout", "record")
+    return picked.withColumns({name: csv_text.field_value(F.col(name)) for name in RAW_TRIP.names})
 
 
 def write_trip_files(records: DataFrame, folder: str) -> None:

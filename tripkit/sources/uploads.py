@@ -11,35 +11,20 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripkit.functions import csv_text
 from tripkit.sources import folders
-from tripkit.sources.trip_files import pick_fields
+from tripkit.sources.trip_files import pick_fields, records_of_texts
 
 # The records of an upload are handed out to tasks in runs of this many.
 RECORDS_PER_RUN = 1000
 
 
-def with_header(uploads: DataFrame) -> DataFrame:
-    """Replace ``csv_text`` by its ``header``, null if it has none, and the array of its later ``records``."""
-    split = uploads.withColumn("records", csv_text.split_records(F.col("csv_text"))).drop("csv_text")
-    return split.withColumns(
-        {
-            "header": csv_text.without_line_end(F.get("records", 0)),
-            "records": F.slice("records", 2, F.size("records")),
-        }
-    )
-
-
 def read_uploads(uploads: DataFrame, keep: Sequence[str] = ("upload_id",)) -> DataFrame:
     """One row per record: its upload's columns ``keep``, the five raw fields and ``surplus_fields``.
 
     The records of a large upload are dealt out to many tasks before any costly work starts on them.
     """
-    files = with_header(uploads).withColumn("layout", csv_text.header_layout(F.col("header")))
-    records = files.select(*keep, "layout", F.posexplode_outer("records").alias("record_no", "record"))
-    records = records.where(F.col("record").isNotNull())
-    dealt = records.repartition(*keep, F.floor(F.col("record_no") / RECORDS_PER_RUN))
-    return pick_fields(dealt.select(*keep, "layout", csv_text.without_line_end(F.col("record")).alias("record")))
+    records = records_of_texts(uploads.select(*keep, "csv_text"))
+    return pick_fields(records.repartition(*keep, F.floor(F.col("record_no") / RECORDS_PER_RUN)).drop("record_no"))
 
 
 def land_uploads(uploads: DataFrame, folder: str) -> int:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripkit import schemas
 from tripkit.jobs.load import trip_table
 from tripkit.jobs.quarantine import Gate
+from tripkit.operators.parallelism import spread
 from tripkit.plans.cleaning import clean
 from tripkit.plans.enrichment import Geocoder
 from tripkit.sources.dataset import batch_limited
@@ -82,7 +83,7 @@ def validate_arrivals(
     """Send each arriving row through ``gate``. A stop between its two writes is made good by the replay."""
 
     def route(batch: Batch) -> None:
-        routed = gate.route(batch.rows, batch.name)
+        routed = gate.route(spread(batch.rows), batch.name)
         _publish(Progress(batch.number, *astuple(routed)), batch, gate.clean.path, subscribers)
 
     return schedule.start(landed, route)

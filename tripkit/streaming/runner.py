@@ -71,8 +71,14 @@ class Schedule:
 
 
 def _unset_defaults(spark: SparkSession) -> dict[str, str]:
-    # The number of state partitions is fixed at the first start, and nothing coalesces or splits them later.
-    defaults = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {
+        **STATE_DEFAULTS,
+        # The number of state partitions is fixed at the first start, and nothing coalesces or splits them later.
+        "spark.sql.shuffle.partitions": str(cores),
+        # Otherwise each batch launches a task per file just to look that file up.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
