@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripkit import schemas
 from tripkit.functions.times import format_time, monday_of, week_of
 from tripkit.jobs.load import trip_table
-from tripkit.operators.joins import as_lookup, fits_broadcast, join_matching_nulls
+from tripkit.operators.joins import fits_broadcast, join_matching_nulls, measured_lookup
 from tripkit.operators.parallelism import spread
 from tripkit.plans.cleaning import clean
 from tripkit.plans.enrichment import Geocoder
@@ -34,22 +34,24 @@ def merge_new_trips(landed: DataFrame, history: BatchTable, geocoder: Geocoder)
     """
     rows = clean(landed, keep=["row_id"])
     offered = rows.groupBy(*TRIP_IDENTITY).agg(F.min("row_id").alias("first_row_id"))
-    offered, found = checkpoint_measuring(offered, count=F.count("*"), first_row_id=F.min("first_row_id"))
+    offered, found = checkpoint_measuring(offered, count=F.count("*"))
 
     stored = history.read()
-    last_trip_id = stored.agg(F.max("trip_id")).first()[0]
     # A delivery is usually tiny beside the history. Its hashes then keep nearly all of that out of the shuffle.
     if fits_broadcast(landed.sparkSession, found["count"] * HASH_ROW_BYTES):
         identity = F.xxhash64(*TRIP_IDENTITY)
         hashes = F.broadcast(offered.select(identity.alias("hash")))
         stored = stored.withColumn("hash", identity).join(hashes, "hash", "left_semi")
     held = stored.groupBy(*TRIP_IDENTITY).agg(F.min("trip_id").alias("stored_trip_id"), F.lit(True).alias("is_held"))
-    verdicts = as_lookup(join_matching_nulls(offered, held, TRIP_IDENTITY, "left"))
+    is_new = F.isnull("is_held")
+    verdicts, found = measured_lookup(
+        join_matching_nulls(offered, held, TRIP_IDENTITY, "left"), first_new=F.min(F.when(is_new, F.col("first_row_id")))
+    )
 
-    trip_id = F.col("first_row_id") - (found["first_row_id"] or 0) + (last_trip_id or 0) + 1
-    new = verdicts.where("is_held IS NULL").withColumn("trip_id", trip_id)
-    if not new.isEmpty():
-        history.append(geocoder.enrich(new, keep=["trip_id"]))
+    if found["first_new"] is not None:
+        last_trip_id = history.read().agg(F.max("trip_id")).first()[0] or 0
+        trip_id = F.expr(f"try_cast(cast(first_row_id AS decimal(20)) + {last_trip_id + 1 - found['first_new']} AS bigint)")
+        history.append(geocoder.enrich(verdicts.where(is_new).withColumn("trip_id", trip_id), keep=["trip_id"]))
     action = "CASE WHEN is_held THEN 'already_stored' WHEN row_id = first_row_id THEN 'inserted' ELSE 'repeat' END"
     return join_matching_nulls(rows, verdicts, TRIP_IDENTITY).selectExpr("row_id", f"{action} AS action", "stored_trip_id")
 

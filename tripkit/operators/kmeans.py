@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripkit.functions.evaluation import computed_once
 from tripkit.operators.joins import as_lookup, measured_lookup
 from tripkit.workspace import checkpoint
 
@@ -30,6 +29,9 @@ SUMMARY_POINTS = 500
 SETTLED_SHARE = 0.01
 MAX_PASSES = 100
 
+# Where the missing centres of a group with fewer than k clusters are put.
+FAR_AWAY = 1e150
+
 
 def cluster_groups(rows: DataFrame, keys: Sequence[str], axes: Sequence[str], k: int) -> DataFrame:
     """Add ``cluster_no``, from 0, and the ``distance`` to the mean of that cluster's rows.
@@ -40,50 +42,54 @@ def cluster_groups(rows: DataFrame, keys: Sequence[str], axes: Sequence[str], k:
     keys, axes = list(keys), list(axes)
     points = checkpoint(rows.groupBy(*keys, *axes).agg(F.count("*").cast("double").alias("weight")))
     starts = _condense(_summarised(points, keys, axes), keys, axes, k, refine=True)
-    centres = F.flatten(F.sort_array(F.collect_list(F.array(*axes))))
-    model = as_lookup(starts.groupBy(*keys).agg(centres.alias("means")))
+    starts = starts.groupBy(*keys).agg(F.sort_array(F.collect_list(F.array(*axes))).alias("starts"))
+    packed = _packed("starts", axes, k)
+    model = as_lookup(starts.selectExpr(*keys, "size(starts) AS clusters", f"{packed} AS centres", f"{packed} AS means"))
 
-    # A model assigns points by its centres, and its means are those of the clusters that this gives. Both are
-    # flat arrays of one position after the other.
-    model, _ = _lloyd_pass(points, model, keys, axes, k)
+    # A model assigns points by its centres, and its means are those of the clusters that this gives.
+    # It is taken once the pass after it shows that hardly any point has a nearer mean than its own.
+    model, found = _lloyd_pass(points, model, keys, axes, k)
     for _ in range(MAX_PASSES):
+        is_complete = not found["empty"]
         following, found = _lloyd_pass(points, model, keys, axes, k)
-        if not found["emptied"] and found["moved"] <= SETTLED_SHARE * found["weight"]:
+        if is_complete and found["moved"] <= SETTLED_SHARE * found["weight"]:
             break
         model = following
     else:
         log.warning("the clusters were still moving after %d passes", MAX_PASSES)
 
-    assigned = _with_nearest(rows.join(model, keys), "centres", axes, k, "cluster_no")
-    distance = F.sqrt(F.expr(_squared_distance("means", "cluster_no", axes)))
-    return assigned.select(*rows.columns, "cluster_no", distance.alias("distance"))
+    judged = _judged(rows.join(model.select(*keys, "centres", "means"), keys), axes)
+    return judged.selectExpr(*rows.columns, "by_centres AS cluster_no", "sqrt(squared) AS distance")
 
 
-def _squared_distance(positions: str, number: str | int, axes: Sequence[str]) -> str:
-    """To one position of a flat array; null beyond its end."""
-    return " + ".join(
-        f"pow({axis} - get({positions}, {number} * {len(axes)} + {place}), 2)" for place, axis in enumerate(axes)
-    )
+def _judged(points: DataFrame, axes: list[str]) -> DataFrame:
+    """Add each point's cluster ``by_centres`` and ``by_means``, and how far, ``squared``, the former's mean is."""
+
+    @F.arrow_udf("by_centres int, by_means int, squared double")
+    def judge(position: pa.Array, centres: pa.Array, means: pa.Array) -> pa.Array:
+        def unpacked(column: pa.Array) -> np.ndarray:
+            return column.flatten().to_numpy().reshape(len(position), -1, len(axes))
+
+        offsets = (unpacked(column) - unpacked(position) for column in (centres, means))
+        to_centres, to_means = (np.einsum("pca,pca->pc", offset, offset) for offset in offsets)
+        by_centres, by_means = (squared.argmin(axis=1).astype(np.int32) for squared in (to_centres, to_means))
+        own = to_means[np.arange(len(position)), by_centres]
+        return pa.StructArray.from_arrays([by_centres, by_means, own], ["by_centres", "by_means", "squared"])
 
+    return points.withColumn("judged", judge(F.array(*axes), "centres", "means")).select("*", "judged.*")
 
-def _with_nearest(points: DataFrame, positions: str, axes: Sequence[str], k: int, output: str) -> DataFrame:
-    """Add the number of the first nearest of up to ``k`` positions. Spelled out, the distances are compiled."""
-    distances = F.expr(f"array({', '.join(_squared_distance(positions, number, axes) for number in range(k))})")
-    nearest = F.expr("int(array_position(distances, array_min(distances)) - 1)")
-    return points.select("*", computed_once(distances=distances)).withColumn(output, nearest).drop("distances")
+
+def _packed(positions: str, axes: list[str], k: int) -> str:
+    """An array of positions as one flat array of exactly ``k``, the missing ones out of everything's reach."""
+    return f"concat(flatten({positions}), array_repeat({FAR_AWAY}D, ({k} - size({positions})) * {len(axes)}))"
 
 
 def _lloyd_pass(points: DataFrame, model: DataFrame, keys: list[str], axes: list[str], k: int) -> tuple[DataFrame, dict]:
-    """Assign by the model's means. Returns the next model, the weight that ``moved`` and the clusters ``emptied``."""
-    if "centres" in model.columns:
-        points = _with_nearest(points.join(model.select(*keys, "centres"), keys), "centres", axes, k, "before")
-    else:
-        points, model = points.withColumn("before", F.lit(-1)), model.withColumn("empty", F.lit(0))
-    assigned = _with_nearest(points.join(model.select(*keys, "means"), keys), "means", axes, k, "cluster_no")
-    assigned = assigned.withColumn("squared", F.expr(_squared_distance("means", "cluster_no", axes)))
-    clusters = assigned.groupBy(*keys, "cluster_no").agg(
+    """Assign by the model's means. Returns the next model, the weight that ``moved`` and the ``empty`` clusters."""
+    assigned = _judged(points.join(model.select(*keys, "centres", "means"), keys), axes)
+    clusters = assigned.groupBy(*keys, "by_means").agg(
         F.sum("weight").alias("weight"),
-        F.expr("sum(if(before = cluster_no, 0D, weight))").alias("moved"),
+        F.expr("sum(if(by_centres = by_means, 0D, weight))").alias("moved"),
         F.array(*(F.expr(f"sum({axis} * weight) / sum(weight)") for axis in axes)).alias("mean"),
         F.max("squared").alias("squared"),
         F.array(*(F.max_by(axis, "squared") for axis in axes)).alias("outlier"),
@@ -91,21 +97,20 @@ def _lloyd_pass(points: DataFrame, model: DataFrame, keys: list[str], axes: list
     groups = clusters.groupBy(*keys).agg(
         F.sum("weight").alias("weight"),
         F.sum("moved").alias("moved"),
-        F.map_from_entries(F.collect_list(F.struct("cluster_no", "mean"))).alias("found"),
+        F.map_from_entries(F.collect_list(F.struct("by_means", "mean"))).alias("found"),
         F.max_by("outlier", "squared").alias("outlier"),
     )
     # A cluster that lost all its points starts again at the point that its group serves worst.
-    following = groups.join(model.selectExpr(*keys, "means", "empty AS was_empty"), keys).selectExpr(
+    following = groups.join(model.select(*keys, "clusters", "means"), keys).selectExpr(
         *keys,
         "means AS centres",
-        f"int(size(means) DIV {len(axes)}) AS clusters",
-        "flatten(transform(sequence(0, clusters - 1), number -> coalesce(found[number], outlier))) AS means",
+        "clusters",
+        _packed("transform(sequence(0, clusters - 1), n -> coalesce(found[n], outlier))", axes, k) + " AS means",
         "clusters - size(found) AS empty",
-        "empty + was_empty AS emptied",
         "weight",
         "moved",
     )
-    totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("emptied", "weight", "moved")}
+    totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("empty", "weight", "moved")}
     return measured_lookup(following, **totals)
 
 
@@ -161,15 +166,17 @@ def split_by_variance(positions: np.ndarray, weights: np.ndarray, count: int) ->
 
 
 def settle(positions: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Lloyd's iteration on one task's points. It stops short of a step that would empty a cluster."""
+    """Lloyd's iteration on one task's points. A cluster that empties takes the worst-served point."""
     centred = positions - positions.mean(axis=0)
     for _ in range(MAX_PASSES):
         means, _ = _weighted_means(centred, weights, labels)
         nearest = (np.square(means).sum(axis=1) - 2 * centred @ means.T).argmin(axis=1)
-        if not np.bincount(nearest, minlength=len(means)).all():
-            break
+        emptied = np.flatnonzero(np.bincount(nearest, minlength=len(means)) == 0)
+        for number in emptied:
+            can_leave = np.bincount(nearest)[nearest] > 1
+            nearest[np.where(can_leave, np.square(centred - means[nearest]).sum(axis=1), -1).argmax()] = number
         moved, labels = weights[nearest != labels].sum(), nearest
-        if moved <= SETTLED_SHARE / 4 * weights.sum():
+        if not emptied.size and moved <= SETTLED_SHARE / 4 * weights.sum():
             break
     return labels
 

@@ -54,13 +54,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
 
 def _powers_of_residual(state: DataFrame, links: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Apply ``M`` to the residual ``power_0`` again and again; also return all inner products of the results."""
-    for previous, following in zip(_POWERS, _POWERS[1:]):
-        sums = [f"sum({name} * stays) AS {name}" for name in state.columns[1:]]
-        sums.append(f"sum({previous} * share) AS {following}")
-        state = state.join(links, "node").groupBy(F.col("target").alias("node")).agg(*map(F.expr, sums))
-    pairs = ", ".join(f"coalesce(sum({first} * {second}), 0D)" for first in _POWERS for second in _POWERS)
-    state, found = checkpoint_measuring(state, products=F.expr(f"array({pairs})"))
-    return state, np.reshape(list(found["products"]), (len(_POWERS), len(_POWERS)))
+    for step in range(1, len(_POWERS)):
+        passed = [*(f"{name} * stays" for name in ("value", *_POWERS[:step])), f"{_POWERS[step - 1]} * share"]
+        summed = state.join(links, "node").groupBy("target").agg(*(F.expr(f"sum({value})") for value in passed))
+        state = summed.toDF("node", "value", *_POWERS[: step + 1])
+    upper = np.triu_indices(len(_POWERS))
+    sums = ", ".join(f"coalesce(sum({_POWERS[first]} * {_POWERS[second]}), 0D)" for first, second in zip(*upper))
+    state, found = checkpoint_measuring(state, products=F.expr(f"array({sums})"))
+    products = np.empty((len(_POWERS), len(_POWERS)))
+    products[upper] = products.T[upper] = list(found["products"])
+    return state, products
 
 
 def _combination(products: np.ndarray, extrapolate: bool) -> tuple[np.ndarray, np.ndarray]:

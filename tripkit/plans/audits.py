@@ -86,7 +86,8 @@ def _finding(end: str) -> Column:
 
 def distinct_point_estimates(trips: DataFrame) -> DataFrame:
     """Per week: its points, about how many of them are distinct, and about how many have been so far."""
-    ends = trips.select(week_of(), both_ends("latitude", "longitude")).dropna()
+    ends = trips.select(week_of(), both_ends("latitude", "longitude"))
+    ends = ends.where("week IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL")
     sketch = F.hll_sketch_agg(F.xxhash64("latitude", "longitude"), SKETCH_BITS)
     weeks = ends.groupBy("week").agg(F.count("*").alias("point_count"), sketch.alias("sketch"))
     # The running union sees one small sketch per calendar week, however many trips there are.

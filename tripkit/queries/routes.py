@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripkit.operators.parallelism import spread
 from tripkit.plans import routes
 from tripkit.queries import shared_sql as sql
 from tripkit.sources.dataset import read_table
@@ -26,7 +27,7 @@ FROM trips WHERE {sql.BOTH_USABLE} GROUP BY ALL
 
 def similar_trip_clusters(spark: SparkSession, data_dir: str, clusters: int = 8) -> DataFrame:
     """Learned groups of trips with similar ends within each region and time of day, without a fixed grid."""
-    return routes.learned_groups(read_table(spark, data_dir, "trips"), clusters)
+    return routes.learned_groups(spread(read_table(spark, data_dir, "trips")), clusters)
 
 
 def top_routes_per_region(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:

@@ -19,6 +19,8 @@ INPUT_TABLES = {
 # A stream works off a backlog in batches of this much input for each core, so that a restart loses little.
 BATCH_BYTES_PER_CORE = 512 << 20
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -26,8 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def batch_limited(spark: SparkSession) -> DataStreamReader:
     """A reader of arriving files. A file counts as new however old its modification time is."""
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    cores = spark.sparkContext.defaultParallelism
+    # Left at its default, this setting makes every batch launch one task per file just to look the file up.
+    # It is read from the session while the stream runs, so it has to stay set.
+    if spark.conf.get(LISTING_TASKS, None) is None:
+        spark.conf.set(LISTING_TASKS, 4 * cores)
+    return spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES_PER_CORE * cores, maxFileAge="36500d")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

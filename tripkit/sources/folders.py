@@ -23,10 +23,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def create(spark: SparkSession, path: str) -> str:
-    """Make the folder if it is absent, and return its path with scheme and host."""
+    """Make the folder if it is absent, and return its full URI."""
     file_system, location = resolve(spark, path)
     file_system.mkdirs(location)
-    return file_system.makeQualified(location).toUri().toString()
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def touch(spark: SparkSession, path: str) -> None:
