@@ -14,11 +14,11 @@ from tripkit.schemas import BOX, ENDS, RAW_TRIP
 from tripkit.sources.dataset import INPUT_TABLES
 
 REGIONS = ["Velmora"] * 6 + [None] * 7 + [
-    "velmora", " Velmora", "", "NA", "None", "Café", "Café", "～", "\U0001f695", "O'Hare", "#1",
+    "velmora", " Velmora", "", "NA", "None", "Café", "Cafe\u0301", "\uff5e", "\U0001f695", "O'Hare", "#1",
     'say "hi"', '"', "a,b", "two\nlines", "cr\rhere", "crlf\r\nhere", "ends in cr\r", "\n", "back\\slash\\", "\ttab ",
 ]
 DATASOURCES = ["cheap_mobile"] * 3 + ["cabs", "cabs", "bikes", "Cheap_Mobile", "cheap_mobile ", "null", "", None]
-CITIES = ["Velmora", "Velmora", "Aston", "Brill", "Crewe", "None", "", "～", "\U0001f695", None]
+CITIES = ["Velmora", "Velmora", "Aston", "Brill", "Crewe", "None", "", "\uff5e", "\U0001f695", None]
 COUNTRIES = ["XA", "XA", "XB", "NA", None]
 
 POINTS = [(-23.5, -46.5)] * 3 + [
@@ -30,7 +30,7 @@ BROKEN_POINTS = [(None, None), (None, 7.0), (45.0, None), (math.nan, 7.0), (45.0
 POINT_TEXTS = [
     None, "", " ", "NA", "nan", "unknown", "POINT EMPTY", "point (1 2)", " POINT (1 2)", "POINT ( 1 2 )", "POINT (1 2",
     "POINT (1e-5 2)", "POINT (+1 2)", "POINT (1.2.3 4)", "POINT (- 4)", "POINT (. .)", "POINT(1,2)", "1,2,3", "a,b",
-    "1,", "1d,2d", "1e1,2", "NaN,NaN", "Infinity,1", "١,٢", "1, 2", "+1.,-.5", "1,2\n", " 1 , 2 ",
+    "1,", "1d,2d", "1e1,2", "NaN,NaN", "Infinity,1", "\u0661,\u0662", "1,\u00a02", "+1.,-.5", "1,2\n", " 1 , 2 ",
     "-0,-0.0", "POINT(7 45)", "POINT\t(7\n45)", 'POINT (7 45), "fix"\n3', "POINT (7 45) " + "long tail " * 900,
 ]
 TIMES = [
@@ -47,14 +47,17 @@ TIME_TEXTS = [
 ]
 BOXES = [
     (-24.0, -23.0, -47.0, -46.0), (-23.0, -24.0, -47.0, -46.0), (-90.0, 90.0, -180.0, 180.0), (0.0, 0.0, 0.0, 1.0),
-    (-23.5, -23.5, -46.5, -46.5), (-18.0, -16.0, 179.5, -179.5), (-1e300, 1e300, -1e300, 1e300), (90.0, 99.0, 0.0, 900.0),
+    (-23.5, -23.5, -46.5, -46.5), (-18.0, -16.0, 179.5, -179.5), (-1e300, 1e300, -1e300, 1e300),
+    (90.0, 99.0, 0.0, 900.0),
     (-math.inf, math.inf, -180.0, 180.0), (-24.0, math.nan, -47.0, -46.0), (None, -23.0, -47.0, -46.0),
     (-1.0, 0.0, -1.0, 0.0), (-23.51, -23.5, -180.0, 180.0), (None, None, None, None),
 ]
 FILE_TEXTS = [
-    "", "", "\n\r\n", "﻿", HEADER, HEADER + "\n", f"﻿\r\n\n{HEADER}\r\n\r\n{record()}\r\n", f"{HEADER}\n{record()}",
+    "", "", "\n\r\n", "\ufeff", HEADER, HEADER + "\n",
+    f"\ufeff\r\n\n{HEADER}\r\n\r\n{record()}\r\n", f"{HEADER}\n{record()}",
     f"{HEADER}\n{record()}", f"{HEADER}\n{record()}\n{HEADER}\n{record()}\n", f'{HEADER}\n \n""\n,,,,\nshort\n',
-    f"{HEADER}\n{record()},surplus\n", f"{record()}\n{record()}\n", "note2,REGION, datasource,ÉTAT,note2,\nn,r,d,e,n,\n",
+    f"{HEADER}\n{record()},surplus\n", f"{record()}\n{record()}\n",
+    "note2,REGION, datasource,ÉTAT,note2,\nn,r,d,e,n,\n",
     'departure_time,datetime,"no\nte",region,region\n2025-03-03 08:00:00,later,"x\n\n""y"",\nz",first,second\n',
 ]
 
@@ -178,7 +181,9 @@ def _requests(chance: random.Random) -> list[dict]:
 
 def log_lines(chance: random.Random) -> list[dict]:
     """A progress log with ties, repeats, lost lines and pauses of about and exactly a quarter of an hour."""
-    kinds = ["started", "completed", "failed", "FAILED", "chunk_failed"] + ["chunk_read", "chunk_enriched", "chunk_inserted"] * 3
+    kinds = [
+        "started", "completed", "failed", "FAILED", "chunk_failed"
+    ] + ["chunk_read", "chunk_enriched", "chunk_inserted"] * 3
     pauses = [0, 0, 0.25, 40, 600, 899.999999, 900, 900.000001, 1799, 4000]
     lines = []
     for run_id in range(-2, 40):

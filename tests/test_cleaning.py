@@ -28,7 +28,9 @@ READABLE = {
 }
 UNREADABLE = {
     "missing": [None, "", "NA", "#N/A N/A"],
-    "malformed": ["POINT (1.2.3 4)", "POINT (- 4)", "POINT (1 2-3)", "POINT(1,2)", "1,2,3", "a,b", "1e3,2", "1d,2d", ","],
+    "malformed": [
+        "POINT (1.2.3 4)", "POINT (- 4)", "POINT (1 2-3)", "POINT(1,2)", "1,2,3", "a,b", "1e3,2", "1d,2d", ","
+    ],
     "unrecognized": ["unknown", " ", "na", "point (1 2)", " POINT (1 2)", "POINT (1e-5 2)", "POINT (+1 2)", "1 2"],
 }
 
@@ -113,6 +115,10 @@ def test_errors_are_listed_in_alphabetical_order(spark):
     judged = with_errors(frame(spark, schemas.LANDED_TRIP, rows)).select("errors", "n_errors", "is_valid")
     assert tuples(judged) == [
         ([], 0, True),
-        (["datasource_missing", "destination_unrecognized", "origin_malformed", "region_missing", "time_missing"], 5, False),
+        (
+            ["datasource_missing", "destination_unrecognized", "origin_malformed", "region_missing", "time_missing"],
+            5,
+            False,
+        ),
         (["origin_out_of_range", "time_malformed"], 2, False),
     ]

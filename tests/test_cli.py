@@ -30,7 +30,9 @@ def test_from_files_to_answers(run, tmp_path):
     assert run("load-files --input ~/files --marts ~/marts")[0]["rows_written"] == 3
     assert [model["trip_total"] for model in run("build-marts --marts ~/marts")] == [3, 3, 3]
     week = "2025-03-03 00:00:00"
-    assert run("weekly-average --mode region --region North") == [{"region": "North", "week": week, "avg_trips_per_day": 2 / 7}]
+    assert run("weekly-average --mode region --region North") == [
+        {"region": "North", "week": week, "avg_trips_per_day": 2 / 7}
+    ]
     box = "--lat-min -24 --lat-max 46 --lon-min -47.5 --lon-max 8"
     assert run(f"weekly-average --mode bbox {box}") == [{"week": week, "avg_trips_per_day": 3 / 7}]
     assert [row["region"] for row in run("latest-datasource --k 1")] == ["North"]
@@ -56,7 +58,7 @@ def test_every_kind_of_load_can_feed_the_same_table(run):
 
 
 def test_resampled_and_exported_files_can_be_loaded(run):
-    run("resample --input ~/files --output ~/resampled --rows 50 --seed 3")
+    run("resample --input ~/files --output ~/resampled --rows 50 --seed 3 --fresh-times")
     assert run("load-files --input ~/resampled")[0]["rows_written"] == 50
     run("export --output ~/exported")
     assert run("measure-load --input ~/exported --sizes 70")[0]["rows_written"] == 70
@@ -78,3 +80,16 @@ def test_an_incomplete_request_is_a_usage_error(run, sample_dir, capsys):
 def test_queries_are_listed_with_what_they_do(capsys):
     assert cli.main(["list-queries"]) == 0
     assert "weekly_average_bbox: The weekly averages" in capsys.readouterr().out
+
+
+def test_the_monitor_reports_how_logged_loads_ended(run, tmp_path):
+    run("load-files --input ~/files --strict --run-log ~/log")
+    # A made-up broken point.
+    write_files(tmp_path / "broken", trips=trip_file(record(), record(origin="POINT (1.2.3 4)")))
+    with pytest.raises(SystemExit):
+        run("load-files --input ~/broken --strict --run-log ~/log")
+
+    runs = run("monitor --run-log ~/log --output ~/monitor --progress ~/progress")
+    outcomes = {row["file_name"].rpartition("/")[2]: (row["status"], row["rows_inserted"]) for row in runs}
+    assert outcomes == {"files": ("completed", 3), "broken": ("failed", 0)}
+    assert run("build-marts --marts ~/marts")[0]["row_count"] == 3

@@ -38,7 +38,9 @@ def test_coarse_places_are_nearly_the_nearest(spark, data_dir):
 
     places = table(f"FROM gazetteer WHERE {sql.usable('latitude', 'longitude')}", data_dir).set_index("place_id")
     named = places.loc[found.place_id]
-    assert np.allclose(found.distance_km, great_circle_km(found.latitude, found.longitude, named.latitude, named.longitude))
+    assert np.allclose(
+        found.distance_km, great_circle_km(found.latitude, found.longitude, named.latitude, named.longitude)
+    )
     positions = on_sphere(places.latitude, places.longitude)
     nearest = places.iloc[[(positions @ point).argmax() for point in on_sphere(found.latitude, found.longitude)]]
     least = great_circle_km(found.latitude, found.longitude, nearest.latitude, nearest.longitude)
@@ -70,7 +72,8 @@ def test_distinct_point_estimates_are_close(spark, data_dir):
         SELECT week, count(*), count(DISTINCT point),
                (SELECT count(DISTINCT point) FROM points earlier WHERE earlier.week <= points.week)
         FROM points GROUP BY week ORDER BY week"""
-    estimated, exact = sorted(tuples(geocoding.approx_distinct_points(spark, data_dir))), tuples(run_sql(statement, data_dir))
+    estimated = sorted(tuples(geocoding.approx_distinct_points(spark, data_dir)))
+    exact = tuples(run_sql(statement, data_dir))
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     for estimate, truth in zip(estimated, exact):
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
@@ -80,7 +83,9 @@ def test_length_quantiles_are_within_half_a_percent_of_their_rank(spark, data_di
     statement = f"SELECT datasource, list_sort(list({sql.TRIP_KM})) FROM trips WHERE {sql.BOTH_USABLE} GROUP BY ALL"
     lengths = dict(tuples(run_sql(statement, data_dir)))
     rows = tuples(routes.approx_distance_quantiles(spark, data_dir))
-    assert_same_rows([row[:3] for row in rows], [(name, p, len(kms)) for name, kms in lengths.items() for p in (25, 50, 75, 90, 99)])
+    assert_same_rows(
+        [row[:3] for row in rows], [(name, p, len(kms)) for name, kms in lengths.items() for p in (25, 50, 75, 90, 99)]
+    )
     for name, percent, count, km in rows:
         lowest = max(math.floor((percent - 0.5) * count / 100), 1)
         highest = min(math.ceil((percent + 0.5) * count / 100), count)
@@ -108,7 +113,8 @@ def test_gravity_model_is_the_least_squares_fit(spark, data_dir):
 
 def test_learned_groups_are_settled_and_tight(spark, data_dir):
     statement = f"""SELECT *, {sql.TIME_OF_DAY} AS time_of_day FROM trips
-        WHERE region IS NOT NULL AND departure_time IS NOT NULL AND if({sql.BOTH_USABLE}, {sql.TRIP_KM} <= 200, false)"""
+        WHERE region IS NOT NULL AND departure_time IS NOT NULL
+          AND if({sql.BOTH_USABLE}, {sql.TRIP_KM} <= 200, false)"""
     expected, found = table(statement, data_dir), routes.similar_trip_clusters(spark, data_dir).toPandas()
     trips = expected.merge(found, on=["trip_id", "region", "time_of_day"])
     assert len(trips) == len(expected) == len(found)
@@ -172,7 +178,9 @@ def test_predicted_destinations_hold_up_against_the_commonest(spark, data_dir):
     expected, found = table(statement, data_dir), predictions.destination_prediction(spark, data_dir).toPandas()
     assert sorted(found.trip_id) == sorted(expected.trip_id) and found.predicted_city.notna().all()
     trips = found.merge(expected)
-    hits, simple_hits = ((trips[guess] == trips.destination_city).mean() for guess in ("predicted_city", "simple_guess"))
+    hits, simple_hits = (
+        (trips[guess] == trips.destination_city).mean() for guess in ("predicted_city", "simple_guess")
+    )
     assert hits >= simple_hits - (0.02 if len(trips) >= 1000 else 0.1)
 
 

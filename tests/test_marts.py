@@ -49,7 +49,9 @@ def test_a_refresh_rewrites_only_the_touched_weeks_and_only_once(spark, history,
 
     assert mart.merge_loads(arrived, clean) == 1
     assert january and data_files(f"{mart.table.path}/monday=2025-01-06") == january
-    expected = [("North", JANUARY, 1, False), ("North", MARCH, 2, True), ("South", MARCH, 1, True), ("North", None, 1, True)]
+    expected = [
+        ("North", JANUARY, 1, False), ("North", MARCH, 2, True), ("South", MARCH, 1, True), ("North", None, 1, True)
+    ]
     assert_same_rows(mart.read("refreshed").drop("avg_trips_per_day"), expected)
 
     refreshed = data_files(folder)
@@ -68,7 +70,9 @@ def test_a_merge_that_was_not_recorded_is_taken_back(spark, geocoder, history, f
     mart.merge_loads(rows.where("load_id = 2"), geocoder.enrich)
     assert_same_rows(mart.read("added_count"), [night, ("Aston", "Brill", "Morning", 3, 1)])
     mart.merge_loads(rows, geocoder.enrich)
-    assert_same_rows(mart.read("added_count"), [night, ("Aston", "Brill", "Morning", 4, 2), (None, "Brill", None, 1, 1)])
+    assert_same_rows(
+        mart.read("added_count"), [night, ("Aston", "Brill", "Morning", 4, 2), (None, "Brill", None, 1, 1)]
+    )
 
 
 def test_marts_follow_every_load_and_ignore_a_failed_one(spark, geocoder, history, tmp_path, folder):

@@ -94,7 +94,9 @@ def test_a_group_too_large_for_one_task_is_still_clustered_well(spark, monkeypat
     monkeypatch.setattr(kmeans, "SUMMARY_POINTS", 10)
     chance = random.Random(4)
     blobs = [(0, 0), (50, 0), (0, 900)]
-    points = [("hot", blob, x + chance.random(), y + chance.random()) for blob, (x, y) in enumerate(blobs) for _ in range(700)]
+    points = [
+        ("hot", blob, x + chance.random(), y + chance.random()) for blob, (x, y) in enumerate(blobs) for _ in range(700)
+    ]
     points += [("two spots", spot, float(spot), 0.0) for spot in (0, 0, 0, 1)]
     rows = frame(spark, "name string, blob int, x double, y double", points)
     clustered = kmeans.cluster_groups(rows, ["name"], ["x", "y"], k=3).toPandas()
@@ -136,7 +138,9 @@ def test_votes_fall_back_from_context_to_context(spark, either_join):
     columns = "town string, street string, label string"
     training = [("A", "1", "x")] * 2 + [("A", "2", "z"), ("A", None, "w"), ("A", None, "w")] + [("A", "3", "y")] * 3
     training += [("B", "1", "q"), ("B", "2", "p")] + [("C", "1", "most")] * 4
-    expected = [("A", "1", "x"), ("A", "2", "y"), ("A", None, "w"), ("B", "9", "p"), ("new", "1", "most"), (None, None, "most")]
+    expected = [
+        ("A", "1", "x"), ("A", "2", "y"), ("A", None, "w"), ("B", "9", "p"), ("new", "1", "most"), (None, None, "most")
+    ]
     contexts = [Context(["town", "street"], min_votes=2), Context(["town"])]
     asked = frame(spark, columns, expected).drop("label")
     assert_same_rows(predict_by_vote(frame(spark, columns, training), asked, "label", contexts, "guess"), expected)

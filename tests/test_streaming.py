@@ -121,7 +121,9 @@ def test_a_stop_between_the_clean_table_and_the_quarantine_loses_nothing(spark,
     gate, heard = Gate(spark, out, f"{out}-quarantine"), []
 
     def run():
-        await_all(ingest.validate_arrivals(stream_table(spark, str(tmp_path), "raw_trips"), gate, schedule, [heard.append]))
+        await_all(
+            ingest.validate_arrivals(stream_table(spark, str(tmp_path), "raw_trips"), gate, schedule, [heard.append])
+        )
 
     with crash_in(BatchTable, "put", after_calls=1), pytest.raises(StreamingQueryException, match="staged crash"):
         run()

@@ -30,7 +30,9 @@ def test_a_keyed_table_gives_the_newest_rows_across_folds_and_replays(spark, tmp
 def session_on(master: str, folder: str | None) -> SimpleNamespace:
     """A stand-in for a session, with only what choosing the shared folder looks at."""
     chosen = []
-    context = SimpleNamespace(master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None))
+    context = SimpleNamespace(
+        master=master, setCheckpointDir=chosen.append, getCheckpointDir=lambda: next(iter(chosen), None)
+    )
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
 
 

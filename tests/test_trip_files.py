@@ -25,7 +25,7 @@ as_small_and_as_large = pytest.mark.parametrize("small_file_bytes", [SMALL_FILE_
 
 
 def parsed_by_python(text: str) -> list[tuple]:
-    lines = [fields for fields in csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")) if fields]
+    lines = [fields for fields in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if fields]
     names = [name.lower().replace("departure_time", "datetime") for name in (lines[0] if lines else [])]
     records = []
     for fields in lines[1:]:

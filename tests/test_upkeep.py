@@ -21,10 +21,14 @@ def history(spark, tmp_path):
 def test_a_merge_inserts_each_new_trip_once_and_a_second_merge_nothing(spark, geocoder, history, either_join):
     old = [stored(5), stored(4), stored(6, region=None)]
     history.append(frame(spark, STORED_TRIP, old))
-    rows = frame(spark, LANDED_TRIP, [landed(1), landed(2, region="NA"), landed(9, region="New"), landed(8, region="New")])
+    rows = frame(
+        spark, LANDED_TRIP, [landed(1), landed(2, region="NA"), landed(9, region="New"), landed(8, region="New")]
+    )
 
     actions = upkeep.merge_new_trips(rows, history, geocoder)
-    assert_same_rows(actions, [(1, "already_stored", 4), (2, "already_stored", 6), (8, "inserted", None), (9, "repeat", None)])
+    assert_same_rows(
+        actions, [(1, "already_stored", 4), (2, "already_stored", 6), (8, "inserted", None), (9, "repeat", None)]
+    )
     again = upkeep.merge_new_trips(rows, history, geocoder)
     assert {action for _, action, _ in tuples(again)} == {"already_stored"}
     assert_same_rows(history.read(), frame(spark, STORED_TRIP, [*old, stored(7, region="New")]))
@@ -55,7 +59,7 @@ def test_a_repair_changes_only_what_is_wrong_and_a_second_finds_nothing(spark, g
     expected = [{**after, "upload_id": 77} for _, after in before_and_after] + [stored(6)]
     assert_same_rows(with_upload.read(), frame(spark, with_upload.schema, expected))
     assert data_files(f"{history.path}/batch=sound") == sound
-    assert history.batches() == ["damaged", "sound"]
+    assert history.names() == ["damaged", "sound"] and history.is_finished("damaged")
     assert upkeep.repair_enrichment(history, geocoder).isEmpty()
 
 
@@ -75,9 +79,13 @@ def test_compaction_keeps_the_first_copy_unchanged_in_a_folder_per_week(spark, t
 
 def test_the_place_cache_keeps_known_labels_and_adds_each_point_once(spark, geocoder, tmp_path, either_join):
     cache = PlaceCache(spark, str(tmp_path / "cache"))
-    history = frame(spark, STORED_TRIP, [stored(1, origin_city="Oldest"), stored(2, origin_city="Old", destination_city=None)])
+    history = frame(
+        spark, STORED_TRIP, [stored(1, origin_city="Oldest"), stored(2, origin_city="Old", destination_city=None)]
+    )
     assert [cache.learn(history), cache.learn(history)] == [2, 0]
-    points = readable_points(frame(spark, LANDED_TRIP, [landed(1, destination_coord=CREWE), landed(2, destination_coord=ASTON)]))
+    points = readable_points(
+        frame(spark, LANDED_TRIP, [landed(1, destination_coord=CREWE), landed(2, destination_coord=ASTON)])
+    )
 
     first = cache.look_up(points, geocoder)
     assert_same_rows(first, [(45.01, 7.01, "Old", "XA", True, 3), (50.01, 14.01, "Crewe", "XB", False, 1)])

@@ -23,9 +23,12 @@ from tripkit.jobs.throughput import measure_loads
 from tripkit.plans import averages, datasources, resampling
 from tripkit.plans.enrichment import Geocoder
 from tripkit.queries.catalog import all_queries
+from tripkit.schemas import BOX, LOAD_EVENT
 from tripkit.session import build_session
 from tripkit.sources import uploads as upload_source
+from tripkit.sources.dataset import stream_parquet
 from tripkit.sources.trip_files import read_trip_files, write_trip_files
+from tripkit.streaming import monitoring
 from tripkit.streaming.ingest import watch_folder
 from tripkit.streaming.runner import Schedule, await_all
 
@@ -56,11 +59,14 @@ OPTIONS = {
     "data": {"help": "the folder of the input tables"},
     "name": {"help": "see list-queries", "choices": all_queries(), "metavar": "QUERY"},
     "mode": {"choices": ["bbox", *averages.NAMED_MODES]},
+    "run_log": {"help": "the table in which loads log their progress"},
+    "strict": {"action": "store_true", "help": "load nothing if any record is malformed"},
+    "fresh_times": {"action": "store_true", "help": "draw new times over the input's span, not the times it has"},
     "rows": {"type": int},
     "sizes": {"type": int, "nargs": "+", "help": "the numbers of records to time"},
     "seed": {"type": int},
     "k": {"type": int, "help": "how many regions"},
-    **{bound: {"type": float} for bound in ("lat_min", "lat_max", "lon_min", "lon_max")},
+    **{bound: {"type": float} for bound in BOX.names},
 }
 
 
@@ -68,11 +74,12 @@ def _geocoder(spark: SparkSession, gazetteer: str) -> Geocoder:
     return Geocoder(spark.read.parquet(gazetteer))
 
 
-def load_files(spark, input, target, gazetteer, marts=None):
+def load_files(spark, input, target, gazetteer, marts=None, strict=False, run_log=None):
     """Append CSV files to the trip table and, with --marts, bring the marts up to date."""
+    geocoder = _geocoder(spark, gazetteer)
     if marts:
-        return mart_jobs.load_and_update_marts(spark, input, target, marts, _geocoder(spark, gazetteer))
-    return load.load_files(spark, input, target, _geocoder(spark, gazetteer))
+        return mart_jobs.load_and_update_marts(spark, input, target, marts, geocoder, strict=strict, run_log=run_log)
+    return load.load_files(spark, input, target, geocoder, strict=strict, run_log=run_log)
 
 
 def watch(spark, input, target, gazetteer, progress, interval=None, marts=None):
@@ -80,7 +87,18 @@ def watch(spark, input, target, gazetteer, progress, interval=None, marts=None):
     subscribers = [_print]
     if marts:
         subscribers.append(lambda _: mart_jobs.update_marts(load.trip_table(spark, target), marts))
-    await_all(watch_folder(spark, input, target, _geocoder(spark, gazetteer), Schedule(progress, interval), subscribers))
+    schedule = Schedule(progress, interval)
+    await_all(watch_folder(spark, input, target, _geocoder(spark, gazetteer), schedule, subscribers))
+
+
+def monitor(spark, run_log, output, progress, interval=None):
+    """Follow the progress log: print each change of a run's status, and keep status, timings and alerts stored."""
+    lines, schedule = stream_parquet(spark, run_log, LOAD_EVENT), Schedule(progress, interval)
+    await_all(
+        monitoring.RunStatus(spark, f"{output}/status").start(lines, schedule.part("status"), [_print]),
+        monitoring.ChunkTimings(spark, f"{output}/timings").start(lines, schedule.part("timings")),
+        monitoring.Alerts(spark, f"{output}/alerts").start(lines, schedule.part("alerts")),
+    )
 
 
 def land_uploads(spark, uploads, output):
@@ -165,9 +183,12 @@ def regions(spark, trips, datasource):
     return datasources.regions_of(spark.read.parquet(trips), datasource)
 
 
-def resample(spark, input, output, rows, seed=0):
+def resample(spark, input, output, rows, seed=0, fresh_times=False):
     """Write any number of trips as CSV files, drawn field by field from those of the input."""
-    write_trip_files(resampling.Resampler(read_trip_files(spark, input)).draw(rows, seed), output)
+    source = read_trip_files(spark, input)
+    if fresh_times:
+        source = source.withColumnRenamed("datetime", "departure_time")
+    write_trip_files(resampling.Resampler(source).draw(rows, seed), output)
 
 
 def measure_load(spark, input, gazetteer, sizes, seed=0):
@@ -187,6 +208,7 @@ def query(spark, name, data, output=None):
 COMMANDS = (
     load_files,
     watch,
+    monitor,
     land_uploads,
     load_strict,
     load_new,
@@ -221,7 +243,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripkit", description="Load, geocode and analyse trip records.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
-        options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        purpose = command.__doc__
+        options = commands.add_parser(command.__name__.replace("_", "-"), help=purpose, description=purpose)
         options.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
             default = os.environ.get(VARIABLES[name], parameter.default) if name in VARIABLES else parameter.default

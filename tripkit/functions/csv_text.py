@@ -36,6 +36,11 @@ def split_records(file_text: Column) -> Column:
     return F.regexp_extract_all(file_text, F.lit(_NEXT_RECORD), 1)
 
 
+def first_record(file_text: Column) -> Column:
+    """The header of a whole file, or null if it has no record at all."""
+    return F.nullif(F.regexp_replace(F.regexp_extract(file_text, _NEXT_RECORD, 1), r"\r\z", ""), F.lit(""))
+
+
 def without_line_end(record: Column) -> Column:
     """``record`` without the CR that a CRLF line end leaves behind."""
     return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)

@@ -14,7 +14,7 @@ from tripkit.sources.tables import Table
 def write_answers(requests: DataFrame, trips: DataFrame, folder: str) -> DataFrame:
     """Write one JSON record per request and week, replacing earlier answers, and return them as read back."""
     spark, answers = requests.sparkSession, answer_requests(requests, trips)
-    folders.check_replaceable(spark, folder)
+    folders.check_replaceable(spark, folder, "part-*.json")
     answers.write.json(folder, mode="overwrite", ignoreNullFields=False)
     return spark.read.schema(answers.schema).json(folder)
 

@@ -14,7 +14,8 @@ from pyspark.sql.types import DataType
 
 from tripkit import schemas
 from tripkit.functions import csv_text
-from tripkit.operators.joins import as_lookup, measured_lookup
+from tripkit.jobs.run_log import logged_run
+from tripkit.operators.joins import join_lookup, measured_lookup
 from tripkit.plans.enrichment import Geocoder
 from tripkit.plans.validation import with_faults
 from tripkit.sources.tables import BatchTable, Ledger
@@ -44,15 +45,25 @@ def trip_table(spark: SparkSession, path: str, **provenance: DataType) -> BatchT
     return BatchTable(spark, path, schemas.schema(schemas.schema(**provenance), schemas.TRIP))
 
 
-def load_files(spark: SparkSession, path: str, target: str, geocoder: Geocoder) -> LoadReport:
+def load_files(
+    spark: SparkSession, path: str, target: str, geocoder: Geocoder, *, strict: bool = False, run_log: str | None = None
+) -> LoadReport:
     """Read the CSV files under ``path``, enrich every record and append it to the trip table ``target``.
 
-    Unreadable values become nulls and stop nothing. A failed write raises and adds no rows.
+    Unreadable values become nulls and stop nothing, unless the load is ``strict``: then surplus fields or a
+    malformed point or time raise ``ValueError`` before anything is written. A failed write raises and adds no
+    rows. With a ``run_log``, the load writes its progress to that table.
     """
     started, read = time.perf_counter(), Observation()
-    records = read_trip_files(spark, path).observe(read, F.count("*").alias("rows"))
-    written = trip_table(spark, target).append(geocoder.enrich(records))
-    report = LoadReport(read.get["rows"], written, time.perf_counter() - started)
+    with logged_run(spark, run_log, path) as note:
+        records = read_trip_files(spark, path)
+        if strict and (faulty := _first_faults(records, "source_file").where("fault IS NOT NULL").first()):
+            raise ValueError(f"{faulty.fault} in {faulty.source_file}")
+        trips = geocoder.enrich(records.observe(read, F.count("*").alias("rows")))
+        written = trip_table(spark, target).append(trips)
+        report = LoadReport(read.get["rows"], written, time.perf_counter() - started)
+        note("chunk_read", chunk_no=1, chunk_rows=report.rows_read)
+        note("chunk_inserted", chunk_no=1, chunk_rows=report.rows_written)
     log.info("loaded %s into %s: %s", path, target, report)
     return report
 
@@ -66,27 +77,27 @@ def load_uploads_strictly(uploads: DataFrame, target: str, geocoder: Geocoder) -
     table = trip_table(uploads.sparkSession, target, upload_id=schemas.LONG)
     with cached(read_uploads(uploads)) as records:
         verdicts = checkpoint(_verdicts(uploads, records))
-        accepted = as_lookup(verdicts.where("error IS NULL").select("upload_id"))
-        table.append(geocoder.enrich(records.join(accepted, "upload_id", "left_semi"), keep=["upload_id"]))
+        accepted = join_lookup(records, verdicts.where("error IS NULL").select("upload_id"), ["upload_id"])
+        table.append(geocoder.enrich(accepted, keep=["upload_id"]))
     answers = verdicts.selectExpr("upload_id", "file_name", "if(error IS NULL, 'success', 'error') AS status", "error")
     return _with_rows_loaded(answers, table)
 
 
-def _verdicts(uploads: DataFrame, records: DataFrame) -> DataFrame:
-    faults = with_faults(records).groupBy("upload_id").agg(
-        F.expr("any(surplus_fields > 0) AS has_surplus"),
-        F.expr("any('malformed' IN (origin_fault, destination_fault)) AS has_malformed_point"),
-        F.expr("any(time_fault = 'malformed') AS has_bad_time"),
+def _first_faults(records: DataFrame, file: str) -> DataFrame:
+    """For each value of the column ``file``, the gravest ``fault`` for which a strict load rejects its records."""
+    fault = (
+        F.when(F.expr("any(surplus_fields > 0)"), "surplus_fields")
+        .when(F.expr("any('malformed' IN (origin_fault, destination_fault))"), "malformed_point")
+        .when(F.expr("any(time_fault = 'malformed')"), "bad_time")
     )
+    return with_faults(records).groupBy(file).agg(fault.alias("fault"))
+
+
+def _verdicts(uploads: DataFrame, records: DataFrame) -> DataFrame:
     lacking = F.array_except(F.lit(["origin_coord", "destination_coord"]), csv_text.header_names(F.col("header")))
-    error = (
-        F.when(F.isnull("header"), "empty_file")
-        .when(F.size(lacking) > 0, "missing_column")
-        .when(F.col("has_surplus"), "surplus_fields")
-        .when(F.col("has_malformed_point"), "malformed_point")
-        .when(F.col("has_bad_time"), "bad_time")
-    )
-    return with_header(uploads).join(faults, "upload_id", "left").select("upload_id", "file_name", error.alias("error"))
+    error = F.when(F.isnull("header"), "empty_file").when(F.size(lacking) > 0, "missing_column")
+    judged = with_header(uploads).join(_first_faults(records, "upload_id"), "upload_id", "left")
+    return judged.select("upload_id", "file_name", error.otherwise(F.col("fault")).alias("error"))
 
 
 def _with_rows_loaded(answers: DataFrame, table: BatchTable) -> DataFrame:
@@ -106,8 +117,8 @@ def load_new_uploads(uploads: DataFrame, target: str, geocoder: Geocoder) -> Dat
 
     # Only digests are compared and shuffled; the text of the files stays where it is.
     digests = checkpoint(uploads.select("upload_id", "received_at", F.sha2("csv_text", 256).alias("digest")))
-    earliest = digests.groupBy("digest").agg(F.expr("min_by(upload_id, struct(received_at, upload_id)) AS loaded_upload_id"))
-    new = earliest.join(ledger.read(), "digest", "left_anti")
+    earliest = F.min_by("upload_id", F.struct("received_at", "upload_id")).alias("loaded_upload_id")
+    new = digests.groupBy("digest").agg(earliest).join(ledger.read(), "digest", "left_anti")
     new, found = measured_lookup(new, count=F.count("*"))
     if found["count"]:
         wanted = new.selectExpr("loaded_upload_id AS upload_id")
@@ -115,7 +126,7 @@ def load_new_uploads(uploads: DataFrame, target: str, geocoder: Geocoder) -> Dat
         table.put(geocoder.enrich(records, keep=["upload_id"]), ledger.open_batch())
         ledger.record(new)
 
-    answers = digests.join(as_lookup(ledger.read()), "digest").selectExpr(
+    answers = join_lookup(digests, ledger.read(), ["digest"]).selectExpr(
         "upload_id", "if(upload_id = loaded_upload_id, 'loaded', 'skipped') AS status", "loaded_upload_id"
     )
     return _with_rows_loaded(answers, table)
@@ -155,11 +166,12 @@ class ResumableLoad:
     def summary(self) -> DataFrame:
         """Per load in the target: its rows, distinct rows, rows with two cities, and rows within one city."""
         rows = self.table.read().where("load_id IS NOT NULL")
+        within_city = F.expr("origin_city = destination_city AND origin_country = destination_country")
         return rows.groupBy("load_id").agg(
             F.count("*").alias("rows_loaded"),
             F.count_distinct("row_id").alias("distinct_rows"),
             F.expr("count(origin_city, destination_city) AS located_rows"),
-            F.expr("count_if(origin_city = destination_city AND origin_country = destination_country) AS same_city_rows"),
+            F.count_if(within_city).alias("same_city_rows"),
         )
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,7 +106,7 @@ class CountMart(ABC):
     def catch_up(self, trips: BatchTable) -> None:
         """Merge in the batches of a trip table that are not counted yet. Without a record of those, rebuild."""
         counted = {row.trip_batch for row in self._batches.read().collect()}
-        pending = [batch for batch in trips.batches() if batch not in counted]
+        pending = [batch for batch in trips.names() if batch not in counted and trips.is_finished(batch)]
         if not counted:
             self.rebuild(staged(trips.read_batches(pending)))
         elif pending:
@@ -173,8 +174,10 @@ def update_marts(trips: BatchTable, marts: str) -> None:
         mart(trips.spark, marts).catch_up(trips)
 
 
-def load_and_update_marts(spark: SparkSession, path: str, target: str, marts: str, geocoder: Geocoder) -> LoadReport:
+def load_and_update_marts(
+    spark: SparkSession, path: str, target: str, marts: str, geocoder: Geocoder, **load_options: Any
+) -> LoadReport:
     """Load the files under ``path`` and then update the marts. If the load fails, the marts are not touched."""
-    report = load_files(spark, path, target, geocoder)
+    report = load_files(spark, path, target, geocoder, **load_options)
     update_marts(trip_table(spark, target), marts)
     return report

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripkit import schemas
 from tripkit.operators.joins import as_lookup
 from tripkit.plans.enrichment import Geocoder, known_places
+from tripkit.schemas import DOUBLE, TEXT, schema
 from tripkit.sources.tables import BatchTable, new_batch_name
 
 POINT = ["latitude", "longitude"]
@@ -17,8 +17,7 @@ class PlaceCache:
     """A table with one row per point. Points are only ever added; a known one is never relabelled."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = schemas.schema(latitude=schemas.DOUBLE, longitude=schemas.DOUBLE, city=schemas.TEXT, country=schemas.TEXT)
-        self.table = BatchTable(spark, path, schema)
+        self.table = BatchTable(spark, path, schema(latitude=DOUBLE, longitude=DOUBLE, city=TEXT, country=TEXT))
 
     def learn(self, trips: DataFrame) -> int:
         """Add the labelled points of stored trips that the cache lacks, and return their number."""

@@ -82,13 +82,13 @@ class LayeredLoad:
 
     def summary(self, uploads: DataFrame) -> DataFrame:
         """For each of ``uploads``, its rows in the three tables and its distinct origin places."""
-        raw = self.raw.read().groupBy("upload_id").agg(F.count("*").alias("raw_rows"))
-        quarantined = self.quarantine.read().groupBy("upload_id").agg(F.count("*").alias("quarantined_rows"))
-        enriched = self.enriched.read().groupBy("upload_id").agg(
-            F.count("*").alias("enriched_rows"), F.count_distinct("origin_city", "origin_country").alias("origin_places")
-        )
-        for counts in (raw, enriched, quarantined):
-            uploads = uploads.join(counts, "upload_id", "left")
+        places = F.count_distinct("origin_city", "origin_country").alias("origin_places")
+        for table, *counts in (
+            (self.raw, F.count("*").alias("raw_rows")),
+            (self.enriched, F.count("*").alias("enriched_rows"), places),
+            (self.quarantine, F.count("*").alias("quarantined_rows")),
+        ):
+            uploads = uploads.join(table.read().groupBy("upload_id").agg(*counts), "upload_id", "left")
         columns = ["raw_rows", "enriched_rows", "quarantined_rows", "origin_places"]
         return uploads.select("upload_id", "file_name", *columns).fillna(0, columns)
 

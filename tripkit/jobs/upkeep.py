@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripkit import schemas
 from tripkit.functions.times import format_time, monday_of, week_of
 from tripkit.jobs.load import trip_table
-from tripkit.operators.joins import fits_broadcast, join_matching_nulls, measured_lookup
+from tripkit.operators.joins import as_lookup, fits_broadcast, join_lookup, join_matching_nulls
 from tripkit.operators.parallelism import spread
 from tripkit.plans.cleaning import clean
 from tripkit.plans.enrichment import Geocoder
@@ -33,27 +33,40 @@ def merge_new_trips(landed: DataFrame, history: BatchTable, geocoder: Geocoder)
     with an ``action``: ``already_stored`` with the smallest ``stored_trip_id``, ``inserted`` or ``repeat``.
     """
     rows = clean(landed, keep=["row_id"])
-    offered = rows.groupBy(*TRIP_IDENTITY).agg(F.min("row_id").alias("first_row_id"))
+    offered = rows.groupBy(*TRIP_IDENTITY).agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("copies"))
     offered, found = checkpoint_measuring(offered, count=F.count("*"))
-
-    stored = history.read()
-    # A delivery is usually tiny beside the history. Its hashes then keep nearly all of that out of the shuffle.
-    if fits_broadcast(landed.sparkSession, found["count"] * HASH_ROW_BYTES):
-        identity = F.xxhash64(*TRIP_IDENTITY)
-        hashes = F.broadcast(offered.select(identity.alias("hash")))
-        stored = stored.withColumn("hash", identity).join(hashes, "hash", "left_semi")
-    held = stored.groupBy(*TRIP_IDENTITY).agg(F.min("trip_id").alias("stored_trip_id"), F.lit(True).alias("is_held"))
-    is_new = F.isnull("is_held")
-    verdicts, found = measured_lookup(
-        join_matching_nulls(offered, held, TRIP_IDENTITY, "left"), first_new=F.min(F.when(is_new, F.col("first_row_id")))
+    held = (
+        _possibly_offered(history.read(), offered, found["count"])
+        .groupBy(*TRIP_IDENTITY)
+        .agg(F.min("trip_id").alias("stored_trip_id"), F.lit(True).alias("is_held"))
     )
+    first_new = F.expr("min(first_row_id) FILTER (WHERE is_held IS NULL)")
+    verdicts = join_matching_nulls(offered, as_lookup(held), TRIP_IDENTITY, "left")
+    verdicts, found = checkpoint_measuring(verdicts, first_new=first_new)
 
     if found["first_new"] is not None:
-        last_trip_id = history.read().agg(F.max("trip_id")).first()[0] or 0
-        trip_id = F.expr(f"try_cast(cast(first_row_id AS decimal(20)) + {last_trip_id + 1 - found['first_new']} AS bigint)")
-        history.append(geocoder.enrich(verdicts.where(is_new).withColumn("trip_id", trip_id), keep=["trip_id"]))
+        shift = (history.read().agg(F.max("trip_id")).first()[0] or 0) + 1 - found["first_new"]
+        trip_id = F.expr(f"try_cast(cast(first_row_id AS decimal(20)) + {shift} AS bigint)")
+        new = verdicts.where("is_held IS NULL").withColumn("trip_id", trip_id)
+        history.append(geocoder.enrich(new, keep=["trip_id"]))
+
+    # A trip's first row is answered by its verdict as it stands. Only the few later copies need a join.
+    repeats = join_lookup(rows, verdicts.where("copies > 1"), TRIP_IDENTITY).where("row_id != first_row_id")
     action = "CASE WHEN is_held THEN 'already_stored' WHEN row_id = first_row_id THEN 'inserted' ELSE 'repeat' END"
-    return join_matching_nulls(rows, verdicts, TRIP_IDENTITY).selectExpr("row_id", f"{action} AS action", "stored_trip_id")
+    answers = verdicts.selectExpr("first_row_id AS row_id", "*").unionByName(repeats)
+    return answers.selectExpr("row_id", f"{action} AS action", "stored_trip_id")
+
+
+def _possibly_offered(stored: DataFrame, offered: DataFrame, count: int) -> DataFrame:
+    """The stored trips that may equal an offered one, picked without a shuffle.
+
+    A delivery is usually tiny beside the history. If the hashes of its trips fit in a broadcast they rule out
+    nearly all of that; if not, its days, which the calendar bounds, still rule out all other days.
+    """
+    fits = fits_broadcast(stored.sparkSession, count * HASH_ROW_BYTES)
+    sign = F.xxhash64(*TRIP_IDENTITY) if fits else F.xxhash64(F.to_date("departure_time"))
+    signs = F.broadcast(offered.select(sign.alias("sign")).distinct())
+    return stored.withColumn("sign", sign).join(signs, "sign", "left_semi")
 
 
 def repair_enrichment(history: BatchTable, geocoder: Geocoder) -> DataFrame:
@@ -86,11 +99,11 @@ def compact(trips: DataFrame, target: str) -> DataFrame:
     # Grouping turns minus zero into zero, so the coordinates are taken from the kept row and not from the key.
     as_stored = (F.min_by(name, F.coalesce("trip_id", F.lit(0))).alias(f"kept_{name}") for name in coordinates)
     kept = trips.groupBy(*TRIP.names).agg(F.min("trip_id").alias("trip_id"), *as_stored)
-    kept = kept.withColumns({"monday": monday_of("departure_time"), **{name: F.col(f"kept_{name}") for name in coordinates}})
+    kept = kept.withColumns({name: F.col(f"kept_{name}") for name in coordinates})
 
     table = weekly_trip_table(trips.sparkSession, target)
-    arranged = kept.select(*table.schema.names).hint("rebalance", "monday")
-    table.replace(arranged.sortWithinPartitions("monday", "region", "origin_latitude"))
+    arranged = kept.select("trip_id", *TRIP.names, monday_of("departure_time").alias("monday"))
+    table.replace(arranged.hint("rebalance", "monday").sortWithinPartitions("monday", "region", "origin_latitude"))
 
     before = trips.select(week_of(), F.lit(None).alias("trip_id"), F.lit(False).alias("is_kept"))
     after = table.read().select(week_of(), "trip_id", F.lit(True))

@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.operators.batches import gathered
-from tripkit.operators.joins import as_lookup
+from tripkit.operators.joins import as_lookup, join_lookup, measured_lookup
 from tripkit.workspace import checkpoint, checkpoint_measuring
 
 # A task connects about this many edges at a time.
 EDGES_PER_CHUNK = 500_000
 
 
-def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected ``edges(a, b)`` between whole numbers: every ``node`` and its ``component``.
 
     A component is named after one of its nodes, not any particular one.
@@ -34,11 +34,12 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     edges = checkpoint(edges.selectExpr("bigint(a) AS a", "bigint(b) AS b"))
     moves, remaining = [], None
     while remaining != 0:
-        step = _first_connected(edges, edges_per_chunk, seed=len(moves))
+        step, found = measured_lookup(_first_connected(edges, seed=len(moves)))
         moves.append(step)
-        renamed = edges.join(step.toDF("a", "new_a"), "a").join(step.toDF("b", "new_b"), "b").where("new_a != new_b")
-        distinct = renamed.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
-        edges, found = checkpoint_measuring(distinct, count=F.count("*"))
+        for end in ("a", "b"):
+            edges = join_lookup(edges, step.toDF(end, f"new_{end}"), [end], size=found["bytes"])
+        renamed = edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        edges, found = checkpoint_measuring(renamed.where("a != b").distinct(), count=F.count("*"))
         remaining = found["count"]
 
     # Working back from the last step keeps all joins but the final one smaller than the graph.
@@ -49,11 +50,11 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return roots.toDF("node", "component")
 
 
-def _first_connected(edges: DataFrame, edges_per_chunk: int, seed: int) -> DataFrame:
+def _first_connected(edges: DataFrame, seed: int) -> DataFrame:
     """Where each ``node`` is ``moved_to``. Each step needs an order of its own, hence the seed."""
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in gathered(batches, edges_per_chunk):
+        for chunk in gathered(batches, EDGES_PER_CHUNK):
             a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
             nodes, firsts, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
             ranks = np.concatenate([rank_a, rank_b])[firsts]
@@ -63,7 +64,7 @@ def _first_connected(edges: DataFrame, edges_per_chunk: int, seed: int) -> DataF
 
     ranked = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
     offers = ranked.mapInArrow(offer, "node long, offer long, rank long")
-    return as_lookup(offers.groupBy("node").agg(F.min_by("offer", "rank").alias("moved_to")))
+    return offers.groupBy("node").agg(F.min_by("offer", "rank").alias("moved_to"))
 
 
 def smallest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:

@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tripkit.functions.text import quoted
-from tripkit.workspace import checkpoint_measuring
+from tripkit.workspace import checkpoint, checkpoint_measuring
 
 BROADCAST_SETTING = "spark.tripkit.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+# A key with more rows than this is hot, and is spread over one task for every so many rows.
+ROWS_PER_SALT = 100_000
+
+# Hot keys are looked for in this share of the rows, and the heaviest so many are salted. Any further ones each
+# hold less than a thousandth of the rows, and are joined like all other keys.
+HOT_KEY_PROBE = 0.01
+MAX_HOT_KEYS = 1000
+
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
     """Whether ``size`` bytes may be sent to every executor."""
@@ -55,9 +63,10 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 
 
 def measured_lookup(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`as_lookup`, and evaluate the aggregates in ``measures`` during the same pass."""
-    stored, found = checkpoint_measuring(rows, bytes=F.sum(row_bytes(rows.schema)), **measures)
-    return hinted(stored, found["bytes"] or 0), found
+    """Like :func:`as_lookup`. Also returns the ``bytes`` and the aggregates in ``measures``, from the same pass."""
+    size = F.coalesce(F.sum(row_bytes(rows.schema)), F.lit(0))
+    stored, found = checkpoint_measuring(rows, bytes=size, **measures)
+    return hinted(stored, found["bytes"]), found
 
 
 def numbered(rows: DataFrame, name: str) -> DataFrame:
@@ -70,3 +79,35 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     renamed = {key: f"_right_{key}" for key in keys}
     same = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", size: int | None = None
+) -> DataFrame:
+    """:func:`join_matching_nulls` for ``rows`` of which any share may have the same key.
+
+    The lookup is broadcast if it fits. If not, the hot keys are salted: their rows are dealt out to many tasks,
+    and their part of the lookup is copied to each. Adaptive execution alone would often miss them, as it goes
+    by compressed bytes and copies of one row compress to almost nothing.
+
+    Pass the ``size`` of a lookup that is already stored and measured. Keys must have equal types on both sides.
+    """
+    if size is None:
+        lookup, found = measured_lookup(lookup)
+        size = found["bytes"]
+    if fits_broadcast(rows.sparkSession, size):
+        return join_matching_nulls(rows, lookup, keys, how)
+
+    key_hash = F.xxhash64(*keys)
+    salts = F.ceil(F.count("*") / (HOT_KEY_PROBE * ROWS_PER_SALT)).alias("_salts")
+    probed = rows.select(key_hash.alias("_key_hash")).sample(HOT_KEY_PROBE, seed=0).groupBy("_key_hash").agg(salts)
+    hot = F.broadcast(checkpoint(probed.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
+        return marked.select(*side.columns, F.expr(salt).alias("_salt"))
+
+    # The salt follows from the row's input partition, so a task that runs again sends it to the same place.
+    dealt = salted(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
+    copied = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return join_matching_nulls(dealt, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

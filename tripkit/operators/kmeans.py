@@ -43,8 +43,8 @@ def cluster_groups(rows: DataFrame, keys: Sequence[str], axes: Sequence[str], k:
     points = checkpoint(rows.groupBy(*keys, *axes).agg(F.count("*").cast("double").alias("weight")))
     starts = _condense(_summarised(points, keys, axes), keys, axes, k, refine=True)
     starts = starts.groupBy(*keys).agg(F.sort_array(F.collect_list(F.array(*axes))).alias("starts"))
-    packed = _packed("starts", axes, k)
-    model = as_lookup(starts.selectExpr(*keys, "size(starts) AS clusters", f"{packed} AS centres", f"{packed} AS means"))
+    packed = (f"{_packed('starts', axes, k)} AS {name}" for name in ("centres", "means"))
+    model = as_lookup(starts.selectExpr(*keys, "size(starts) AS clusters", *packed))
 
     # A model assigns points by its centres, and its means are those of the clusters that this gives.
     # It is taken once the pass after it shows that hardly any point has a nearer mean than its own.
@@ -84,7 +84,9 @@ def _packed(positions: str, axes: list[str], k: int) -> str:
     return f"concat(flatten({positions}), array_repeat({FAR_AWAY}D, ({k} - size({positions})) * {len(axes)}))"
 
 
-def _lloyd_pass(points: DataFrame, model: DataFrame, keys: list[str], axes: list[str], k: int) -> tuple[DataFrame, dict]:
+def _lloyd_pass(
+    points: DataFrame, model: DataFrame, keys: list[str], axes: list[str], k: int
+) -> tuple[DataFrame, dict]:
     """Assign by the model's means. Returns the next model, the weight that ``moved`` and the ``empty`` clusters."""
     assigned = _judged(points.join(model.select(*keys, "centres", "means"), keys), axes)
     clusters = assigned.groupBy(*keys, "by_means").agg(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tripkit.functions.geometry import Point, Position
 from tripkit.operators.batches import gathered
-from tripkit.operators.joins import as_lookup, fits_broadcast, row_bytes
+from tripkit.operators.joins import as_lookup, fits_broadcast, join_lookup, measured_lookup, row_bytes
 from tripkit.schemas import DOUBLE, schema
 from tripkit.workspace import checkpoint, checkpoint_measuring
 
@@ -38,7 +38,7 @@ SLACK_KM = 1e-6
 ROWS_PER_SEARCH = 100_000
 
 # A group is compared with its candidates directly once that takes no more than this many distances.
-DIRECT_COMPARISONS = 12_000
+DIRECT_COMPARISONS = 25_000
 
 # The partitioned search starts with cubes of this size and splits each edge in four at every step.
 FIRST_CELL_KM = 4096.0
@@ -136,12 +136,10 @@ class PartitionedSearch:
         # The rows are read twice: for their distinct points, and to be joined with the answers.
         rows = checkpoint(rows)
         ends = rows.select(F.inline(F.array(*(F.struct(*point.named("_at")) for point in points.values()))))
-        answers = as_lookup(self._search(ends.where(Point.of("_at").is_finite()).distinct()))
-        at = Point.of("_at")
+        answers, found = measured_lookup(self._search(ends.where(Point.of("_at").is_finite()).distinct()))
         for name, point in points.items():
-            same_point = (point.latitude == at.latitude) & (point.longitude == at.longitude)
-            rows = rows.join(answers.withColumnRenamed("_answer", name), same_point, "left")
-            rows = rows.drop("_at_latitude", "_at_longitude")
+            rows = join_lookup(rows.select("*", *point.named("_at")), answers, ends.columns, "left", found["bytes"])
+            rows = rows.withColumnRenamed("_answer", name).drop(*ends.columns)
         return rows
 
     def _search(self, distinct_points: DataFrame) -> DataFrame:

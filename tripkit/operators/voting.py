@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripkit.operators.joins import join_matching_nulls, measured_lookup
+from tripkit.operators.joins import join_lookup, measured_lookup
 
 
 class Context(NamedTuple):
@@ -45,5 +45,5 @@ def predict_by_vote(
     for verdict, (columns, min_votes) in zip(verdicts, contexts):
         believed = winners.where(is_context(columns) & (F.col("votes") >= min_votes))
         lookup = believed.select(*columns, F.col("winner").alias(verdict))
-        predicted = join_matching_nulls(predicted, lookup, columns, "left")
+        predicted = join_lookup(predicted, lookup, columns, "left", found["bytes"])
     return predicted.select(*rows.columns, F.coalesce(*verdicts, F.lit(found["overall"])).alias(output))

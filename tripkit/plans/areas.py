@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripkit.functions.geometry import Point
 from tripkit.operators import proximity
 from tripkit.operators.components import connected_components
-from tripkit.operators.joins import as_lookup
+from tripkit.operators.joins import join_lookup
 from tripkit.plans.cleaning import both_ends
 from tripkit.workspace import checkpoint_measuring
 
@@ -36,8 +36,7 @@ def catchments(trips: DataFrame, gazetteer: DataFrame, radius_km: float = 2.0) -
     axes = proximity.axes_around(end, radius_km, 2 * radius_km)
     ends = trips.select(both_ends("latitude", "longitude")).where(end.is_usable())
     counts = (
-        proximity.in_own_cell(ends, axes)
-        .join(as_lookup(spots), proximity.cell_columns(axes))
+        join_lookup(proximity.in_own_cell(ends, axes), spots, proximity.cell_columns(axes))
         .where(end.km_to(spot) <= radius_km)
         .groupBy(*spot.named())
         .agg(F.expr("count_if(side = 'origin') AS departures"), F.expr("count_if(side = 'destination') AS arrivals"))
@@ -56,9 +55,9 @@ def misplaced(trips: DataFrame, max_km: float = 100.0) -> DataFrame:
     located = trips.where(F.col("region").isNotNull() & origin.is_usable())
     cells = located.groupBy("region", *origin.cell_centre(CENTRE_CELLS_PER_DEGREE).named("centre")).count()
     busiest = cells.groupBy("region").agg(F.expr("min(struct(-count, centre_latitude, centre_longitude)) AS cell"))
-    centres = as_lookup(busiest.select("region", "cell.centre_latitude", "cell.centre_longitude"))
+    centres = busiest.select("region", "cell.centre_latitude", "cell.centre_longitude")
     looks_swapped = origin.swapped().is_usable() & (origin.swapped().km_to(centre) <= max_km)
-    measured = located.join(centres, "region").select(
+    measured = join_lookup(located, centres, ["region"]).select(
         "trip_id", "region", origin.km_to(centre).alias("distance_km"), looks_swapped.alias("looks_swapped")
     )
     return measured.where(F.col("distance_km") > max_km)

@@ -57,7 +57,8 @@ def load_metrics(landed: DataFrame) -> DataFrame:
         F.sum("timeless").alias("bad_time"),
         F.count("latitude").alias("distinct_points"),
     )
-    firsts = points.where("latitude IS NOT NULL").groupBy("latitude", "longitude").agg(F.min("load_id").alias("load_id"))
+    readable = points.where("latitude IS NOT NULL")
+    firsts = readable.groupBy("latitude", "longitude").agg(F.min("load_id").alias("load_id"))
     return loads.join(firsts.groupBy("load_id").agg(F.count("*").alias("new_points")), "load_id", "left").fillna(0)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripkit.functions.geometry import Point
 from tripkit.functions.times import per_day, week_of
 from tripkit.operators.boxes import BoxIndex
-from tripkit.operators.joins import as_lookup
+from tripkit.operators.joins import join_lookup
 from tripkit.plans.marts import weekly_counts
 from tripkit.schemas import BOX
 
@@ -97,8 +97,8 @@ def origin_summary(trips: DataFrame) -> DataFrame:
 
 def answer_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
     """The weekly averages for every region and bbox request. Each distinct question is worked out once."""
-    by_region = requests.where("mode = 'region' AND region != ''").join(as_lookup(weekly_counts(trips)), "region")
-    box_answers = as_lookup(weekly_box_counts(origins_of(trips), requested_boxes(requests)))
-    by_box = requests.where("mode = 'bbox'").join(box_answers, BOX.names)
+    by_region = join_lookup(requests.where("mode = 'region' AND region != ''"), weekly_counts(trips), ["region"])
+    box_answers = weekly_box_counts(origins_of(trips), requested_boxes(requests))
+    by_box = join_lookup(requests.where("mode = 'bbox'"), box_answers, BOX.names)
     columns = ["request_id", "week", "avg_trips_per_day"]
     return by_region.select(*columns).unionByName(by_box.select(*columns))

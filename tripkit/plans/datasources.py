@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripkit.functions.times import epoch_micros, seconds_between
 from tripkit.operators.joins import as_lookup, join_matching_nulls
+from tripkit.plans.cleaning import clean
 
 SECONDS_PER_HOUR = 3600
 
@@ -97,3 +98,16 @@ def outages(trips: DataFrame) -> DataFrame:
     gaps = days.select("datasource", before.alias("last_before"), F.col("first").alias("first_after"))
     hours = seconds_between(F.col("last_before"), F.col("first_after")) / SECONDS_PER_HOUR
     return gaps.withColumn("gap_hours", hours).where("gap_hours > 24")
+
+
+def arrival_delays(landed: DataFrame) -> DataFrame:
+    """Each datasource's rows by ``days_late``, the calendar days from departure to arrival.
+
+    ``share_so_far`` is the share of its timed rows that had arrived by then. Rows dated ahead count as day 0.
+    """
+    days_late = F.greatest(F.datediff(F.to_date("received_at"), F.to_date("departure_time")), F.lit(0))
+    timed = clean(landed, keep=["received_at"]).where("departure_time IS NOT NULL")
+    days = timed.groupBy("datasource", days_late.alias("days_late")).agg(F.count("*").alias("row_count"))
+    sender = Window.partitionBy("datasource")
+    share = F.sum("row_count").over(sender.orderBy("days_late")) / F.sum("row_count").over(sender)
+    return days.withColumn("share_so_far", share)

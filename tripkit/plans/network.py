@@ -45,8 +45,9 @@ def zones(trips: DataFrame) -> DataFrame:
     strongest = F.expr("min(struct(-flow, other)) FILTER (WHERE place != other)")["other"]
     places = numbered(exchanges.groupBy("place").agg(strongest.alias("partner")), "node")
 
-    links = places.selectExpr("node AS a", "partner").join(places.selectExpr("place AS partner", "node AS b"), "partner")
-    zoned = places.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    partners = places.selectExpr("place AS partner", "node AS b")
+    components = connected_components(places.selectExpr("node AS a", "partner").join(partners, "partner"))
+    zoned = places.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     totals = zoned.groupBy("component").agg(F.min("place").alias("zone"), F.count("*").alias("zone_size"))
     return zoned.join(as_lookup(totals), "component").selectExpr(
         "place.*",

@@ -50,7 +50,8 @@ class Resampler:
         fields = EVEN_FIELDS if self._span else (*EVEN_FIELDS, "datetime")
         lacking = {name: F.lit(None).cast("string") for name in fields if name not in source.columns}
         counts = value_counts(source.withColumns(lacking), fields)
-        self._domains = Domains(counts.selectExpr("field", "value", "if(field = 'datetime', count, 1) AS weight"), fields)
+        weighted = counts.selectExpr("field", "value", "if(field = 'datetime', count, 1) AS weight")
+        self._domains = Domains(weighted, fields)
 
     def draw(self, rows: int, seed: int = 0) -> DataFrame:
         """``rows`` trips, numbered by ``sample_no`` from 1. The same seed and source rows give the same trips."""

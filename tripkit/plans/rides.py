@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions.geometry import Point, both_ends_usable
-from tripkit.functions.times import MICROS_PER_SECOND, epoch_micros
+from tripkit.functions.times import MICROS_PER_SECOND, epoch_micros, per_day, week_of
 from tripkit.operators import proximity
 from tripkit.operators.components import connected_components
-from tripkit.operators.joins import as_lookup
+from tripkit.operators.joins import join_lookup
 from tripkit.schemas import ENDS
 from tripkit.workspace import checkpoint
 
@@ -32,32 +32,48 @@ def matching_pairs(trips: DataFrame) -> DataFrame:
     """Every matching pair of records, the smaller id first, and their ``seconds_apart``."""
     records = _records(trips)
     links = _links(records)
-    members = checkpoint(records.join(as_lookup(_linked_reports(links)), _REPORT).select("report_id", "trip_id"))
-    pairs = links.selectExpr("a.report_id AS a", "b.report_id AS b", f"(b.micros - a.micros) / {MICROS_PER_SECOND} AS seconds_apart")
-    # Storing the pairs between the two joins lets each of them be split on its own much-copied reports.
-    pairs = checkpoint(pairs.join(members.toDF("a", "first"), "a"))
-    pairs = pairs.join(members.toDF("b", "second"), "b")
-    return pairs.selectExpr("least(first, second) AS trip_id_a", "greatest(first, second) AS trip_id_b", "seconds_apart")
+    members = checkpoint(join_lookup(records, _linked_reports(links), _REPORT).select("report_id", "trip_id"))
+    # The less copied report of each link is listed record by record first, which keeps the second lookup small.
+    oriented = links.selectExpr(
+        "if(a.copies < b.copies, a, b).report_id AS rarer",
+        "if(a.copies < b.copies, b, a).report_id AS commoner",
+        f"(b.micros - a.micros) / {MICROS_PER_SECOND} AS seconds_apart",
+    )
+    halves = join_lookup(members.toDF("rarer", "one"), oriented, ["rarer"])
+    pairs = join_lookup(members.toDF("commoner", "other"), halves, ["commoner"])
+    return pairs.selectExpr("least(one, other) AS trip_id_a", "greatest(one, other) AS trip_id_b", "seconds_apart")
 
 
 def assign_rides(trips: DataFrame) -> DataFrame:
-    """Give every trip the ``ride_id`` and ``ride_size`` of the records that chains of matches connect it with."""
+    """Add the ``ride_id`` and ``ride_size`` of the records that chains of matches connect each trip with."""
     links = _links(_records(trips))
     components = connected_components(links.selectExpr("a.report_id AS a", "b.report_id AS b"))
     reports = checkpoint(_linked_reports(links).join(components.toDF("report_id", "component"), "report_id"))
     totals = reports.groupBy("component").agg(F.min("report_id").alias("ride_id"), F.sum("copies").alias("ride_size"))
-    rides = as_lookup(reports.join(as_lookup(totals), "component").select(*_REPORT, "ride_id", "ride_size"))
-    assigned = _with_micros(trips).join(rides, _REPORT, "left")
-    return assigned.selectExpr("trip_id", "coalesce(ride_id, trip_id) AS ride_id", "coalesce(ride_size, 1) AS ride_size")
+    rides = join_lookup(reports, totals, ["component"]).select(*_REPORT, "ride_id", "ride_size")
+    return join_lookup(_with_micros(trips), rides, _REPORT, "left").selectExpr(
+        *trips.columns, "coalesce(ride_id, trip_id) AS ride_id", "coalesce(ride_size, 1) AS ride_size"
+    )
+
+
+def weekly_rides(trips: DataFrame) -> DataFrame:
+    """Per region and week: the stored records, the rides among them, and the daily average of rides.
+
+    A ride counts where its first record does, also if its other records name another region or fall in another week.
+    """
+    weeks = assign_rides(trips).groupBy("region", week_of())
+    counted = weeks.agg(F.count("*").alias("trip_count"), F.expr("count_if(trip_id = ride_id) AS ride_count"))
+    return counted.select("*", per_day("ride_count").alias("avg_rides_per_day"))
 
 
 def _with_micros(trips: DataFrame) -> DataFrame:
-    return trips.withColumn("micros", epoch_micros(F.col("departure_time"))).select("trip_id", *_REPORT)
+    return trips.withColumn("micros", epoch_micros(F.col("departure_time")))
 
 
 def _records(trips: DataFrame) -> DataFrame:
     """The trips that can match at all."""
-    return _with_micros(trips.dropna(subset=["datasource", "departure_time"]).where(both_ends_usable()))
+    complete = trips.dropna(subset=["datasource", "departure_time"]).where(both_ends_usable())
+    return _with_micros(complete).select("trip_id", *_REPORT)
 
 
 def _linked_reports(links: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ WITH RECURSIVE origins AS MATERIALIZED (
     FROM trips WHERE {sql.ORIGIN_USABLE}),
 dense AS MATERIALIZED (SELECT y, x FROM origins GROUP BY y, x QUALIFY count(*) >= 2 * avg(count(*)) OVER ()),
 touching AS MATERIALIZED (
-    SELECT a.y, a.x, b.y AS next_y, b.x AS next_x FROM dense a, dense b WHERE abs(a.y - b.y) <= 1 AND abs(a.x - b.x) <= 1),
+    SELECT a.y, a.x, b.y AS next_y, b.x AS next_x
+    FROM dense a, dense b WHERE abs(a.y - b.y) <= 1 AND abs(a.x - b.x) <= 1),
 reach AS (
     SELECT y, x, [y, x] AS start FROM dense
     UNION SELECT next_y, next_x, start FROM reach JOIN touching USING (y, x))

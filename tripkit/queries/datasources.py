@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripkit.plans import datasources
+from tripkit.queries import shared_sql as sql
 from tripkit.sources.dataset import read_table
 
 
@@ -64,3 +65,16 @@ FROM (SELECT datasource, lag(departure_time) OVER (PARTITION BY datasource ORDER
       FROM trips WHERE datasource IS NOT NULL AND departure_time IS NOT NULL)
 WHERE gap_hours > 24
 """
+
+
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after departure each sender's rows land, which tells how long a week should stay open."""
+    return datasources.arrival_delays(read_table(spark, data_dir, "raw_trips"))
+
+
+ARRIVAL_DELAYS_SQL = f"""
+SELECT DISTINCT datasource, days_late, count(*) OVER (PARTITION BY datasource, days_late) AS row_count,
+       cume_dist() OVER (PARTITION BY datasource ORDER BY days_late) AS share_so_far
+FROM (SELECT datasource, greatest(received_at::DATE - departure_time::DATE, 0)::INTEGER AS days_late
+      FROM {sql.cleaned()} WHERE departure_time IS NOT NULL)
+"""

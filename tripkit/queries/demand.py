@@ -18,7 +18,8 @@ def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WEEKLY_TREND_SQL = f"""
-WITH weeks AS (SELECT region, {sql.WEEK} AS week, count(*) AS trips FROM trips WHERE departure_time IS NOT NULL GROUP BY ALL)
+WITH weeks AS (
+    SELECT region, {sql.WEEK} AS week, count(*) AS trips FROM trips WHERE departure_time IS NOT NULL GROUP BY ALL)
 SELECT this.region, this.week, this.trips AS trip_count,
        coalesce(max(other.trips) FILTER (other.week = this.week - INTERVAL 7 DAY), 0) AS previous_count,
        (trip_count - previous_count) / nullif(previous_count, 0) AS change_ratio,

@@ -27,7 +27,8 @@ partners AS MATERIALIZED (
     SELECT place, first(other ORDER BY flow DESC, other) FILTER (other <> place) AS partner
     FROM (SELECT place, other, count(*) AS flow FROM ends GROUP BY ALL) GROUP BY place),
 links AS MATERIALIZED (
-    SELECT unnest([place, partner]) AS place, unnest([partner, place]) AS other FROM partners WHERE partner IS NOT NULL),
+    SELECT unnest([place, partner]) AS place, unnest([partner, place]) AS other
+    FROM partners WHERE partner IS NOT NULL),
 reach AS (SELECT place, place AS start FROM partners UNION SELECT other, start FROM reach JOIN links USING (place))
 SELECT place[1] AS country, place[2] AS city, partner[1] AS partner_country, partner[2] AS partner_city,
        min(start)[1] AS zone_country, min(start)[2] AS zone_city, count(*) AS zone_size

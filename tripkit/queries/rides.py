@@ -26,7 +26,7 @@ WHERE sign(b.trip_id - a.trip_id) = 1 AND a.datasource <> b.datasource
 
 def trip_match_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with the id and size of its ride: the records that chains of matches connect it with."""
-    return rides.assign_rides(read_table(spark, data_dir, "trips"))
+    return rides.assign_rides(read_table(spark, data_dir, "trips")).select("trip_id", "ride_id", "ride_size")
 
 
 TRIP_MATCH_CLUSTERS_SQL = f"""
@@ -36,3 +36,15 @@ WITH RECURSIVE links AS MATERIALIZED (
 reach AS (SELECT trip_id, trip_id AS start FROM trips UNION SELECT other, start FROM reach JOIN links USING (trip_id))
 SELECT trip_id, min(start) AS ride_id, count(*) AS ride_size FROM reach GROUP BY trip_id
 """
+
+
+def weekly_ride_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly counts and daily averages per region in which a ride counts once, however many senders report it."""
+    return rides.weekly_rides(read_table(spark, data_dir, "trips"))
+
+
+WEEKLY_RIDE_COUNTS_SQL = f"""
+SELECT region, {sql.WEEK} AS week, count(*) AS trip_count, count(ride_id) AS ride_count,
+       count(ride_id) / 7 AS avg_rides_per_day
+FROM trips LEFT JOIN (SELECT DISTINCT ride_id FROM ({TRIP_MATCH_CLUSTERS_SQL})) ON ride_id = trip_id GROUP BY ALL
+"""

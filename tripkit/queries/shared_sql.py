@@ -62,7 +62,8 @@ def point_columns(text: str, prefix: str) -> str:
 
 def cleaned(raw: str = "raw_trips") -> str:
     """``raw`` without null words, and with ``departure_time``."""
-    texts = ", ".join(f"{present(name)} AS {name}" for name in ("region", "origin_coord", "destination_coord", "datasource"))
+    names = ("region", "origin_coord", "destination_coord", "datasource")
+    texts = ", ".join(f"{present(name)} AS {name}" for name in names)
     return f"(SELECT * REPLACE ({texts}), {DEPARTURE} AS departure_time FROM {raw})"
 
 

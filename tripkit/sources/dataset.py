@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tripkit import schemas
 
@@ -37,7 +38,11 @@ def batch_limited(spark: SparkSession) -> DataStreamReader:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a stream of the files that it has now and gains later."""
-    reader = batch_limited(spark).schema(INPUT_TABLES[name])
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet file or folder as a stream of the files that it has now and gains later."""
     # A stream cannot name a single file, but it can name a pattern that matches one.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return batch_limited(spark).schema(schema).parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True)

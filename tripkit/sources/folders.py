@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
+from fnmatch import fnmatchcase
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# What Spark leaves in an output folder: data files, partition folders and hidden bookkeeping.
-_SPARK_OUTPUT = re.compile(r"part-|\w+=|[_.]")
+# What a job leaves in an output folder beside its data.
+BOOKKEEPING = ("_SUCCESS", "_temporary", "_ledgers", ".spark-staging-*", ".*.crc")
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -36,15 +36,21 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def entries(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder; none if it is absent."""
+    """The names directly inside a folder, in order; none if it is absent."""
     file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Fetching all paths as one text saves several calls into the JVM for each of them.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to go on if ``path`` holds anything but Spark output, so that a mistyped target is left alone."""
-    foreign = [name for name in entries(spark, path) if not _SPARK_OUTPUT.match(name)]
-    if foreign:
-        raise FileExistsError(f"refusing to replace {path}: it holds {foreign[0]!r}, which no job wrote")
+def check_replaceable(spark: SparkSession, path: str, data_pattern: str) -> None:
+    """Refuse to go on unless ``path`` is absent, empty or an earlier output whose entries match ``data_pattern``.
+
+    This keeps a mistyped target, such as a home folder or another table, from being overwritten.
+    """
+    for name in entries(spark, path):
+        if not any(fnmatchcase(name, pattern) for pattern in (data_pattern, *BOOKKEEPING)):
+            raise FileExistsError(f"refusing to replace {path}: it holds {name!r}, which this job does not write")

@@ -6,6 +6,7 @@ A table expects one writer at a time, except that :meth:`BatchTable.append` may
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -42,14 +43,12 @@ class Table:
         self.schema = schema
         self.partition_by = partition_by
 
-    def exists(self) -> bool:
-        return folders.exists(self.spark, self.path)
-
     def read(self) -> DataFrame:
         return _read(self.spark, self.path, self.schema)
 
     def replace(self, rows: DataFrame) -> int:
-        folders.check_replaceable(self.spark, self.path)
+        data_pattern = f"{self.partition_by[0]}=*" if self.partition_by else "part-*.parquet"
+        folders.check_replaceable(self.spark, self.path, data_pattern)
         return _write(rows.selectExpr(*self.schema.names), self.path, self.partition_by)
 
     def replace_partitions(self, rows: DataFrame) -> int:
@@ -75,18 +74,24 @@ class BatchTable:
         return _read(self.spark, self.path, schemas.schema(self.schema, batch=schemas.TEXT))
 
     def read_batches(self, names: Sequence[str]) -> DataFrame:
-        """The rows of some batches, with the column ``batch``. The other batches' files are not opened."""
-        return self.read_with_batch().where(F.col("batch").isin(list(names)))
+        """The rows of some batches, with the column ``batch``. The other batches are not even listed."""
+        schema = schemas.schema(self.schema, batch=schemas.TEXT)
+        if not names:
+            return literal_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, names))
+
+    def names(self) -> list[str]:
+        """The names of all batches that were begun, in order."""
+        found = folders.entries(self.spark, self.path)
+        return [name.removeprefix("batch=") for name in found if name.startswith("batch=")]
 
-    def batches(self) -> list[str]:
-        """The names of the batches that were written to the end, in order."""
-        found = [name for name in folders.entries(self.spark, self.path) if name.startswith("batch=")]
-        done = [name for name in found if folders.exists(self.spark, f"{self.path}/{name}/_SUCCESS")]
-        return [name.removeprefix("batch=") for name in done]
+    def is_finished(self, name: str) -> bool:
+        """Whether the batch was written to the end."""
+        return folders.exists(self.spark, f"{self._folder(name)}/_SUCCESS")
 
     def put(self, rows: DataFrame, batch: str) -> int:
         """Write ``rows`` as the batch of this name, and return their number."""
-        return _write(rows.selectExpr(*self.schema.names), f"{self.path}/batch={batch}")
+        return _write(rows.selectExpr(*self.schema.names), self._folder(batch))
 
     def append(self, rows: DataFrame) -> int:
         """Write ``rows`` as a new batch, and return their number."""
@@ -97,15 +102,20 @@ class BatchTable:
         wanted = rows.where(F.col("batch").isin(list(names))).select(*self.schema.names, "batch")
         _write(wanted, self.path, ["batch"], "dynamic")
         for name in names:
-            folders.touch(self.spark, f"{self.path}/batch={name}/_SUCCESS")
+            folders.touch(self.spark, f"{self._folder(name)}/_SUCCESS")
 
     def with_stored_columns(self) -> BatchTable:
         """This table with every further column that any of its batches has, so that a rewrite loses none."""
-        if not self.batches():
+        if not any(map(self.is_finished, self.names())):
             return self
         stored = self.spark.read.option("mergeSchema", True).parquet(self.path).drop("batch", *self.schema.names)
         return BatchTable(self.spark, self.path, schemas.schema(self.schema, stored.schema))
 
+    def _folder(self, name: str) -> str:
+        if not re.fullmatch(r"[\w-]+", name):
+            raise ValueError(f"a batch name may hold only letters, digits, underscores and hyphens, not {name!r}")
+        return f"{self.path}/batch={name}"
+
 
 def new_batch_name() -> str:
     return f"load-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
@@ -124,14 +134,14 @@ class Ledger:
         self.schema = schema
         self._entries = BatchTable(spark, f"{table_path}/_ledgers/{name}", schema)
 
-    def is_empty(self) -> bool:
-        return not self._entries.batches()
-
     def read(self) -> DataFrame:
-        return self._entries.read_batches(self._entries.batches()).drop("batch")
+        return self._entries.read_with_batch().where(F.col("batch") != self.open_batch()).drop("batch")
 
     def open_batch(self) -> str:
-        return f"{self.name}-{len(self._entries.batches()):08d}"
+        names = self._entries.names()
+        if names and not self._entries.is_finished(names[-1]):
+            return names[-1]
+        return f"{self.name}-{len(names):08d}"
 
     def record(self, inputs: DataFrame) -> None:
         self._entries.put(inputs, self.open_batch())
@@ -159,7 +169,7 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert or replace the rows in ``changes``. Versions must rise; the last one may be repeated."""
-        if any(name > f"v{version + 1:012d}" for name in self._live_versions(None)):
+        if any(name > f"v{version + 1:012d}" for name in self._versions.names()):
             raise ValueError(f"{self._versions.path} is already past version {version}")
         earlier = self._live_versions(version)
         if len(earlier) < self.fold_every:
@@ -170,9 +180,13 @@ class KeyedTable:
         self._versions.put(self._newest(stamped.unionByName(self._versions.read_batches(earlier))), name)
 
     def _live_versions(self, before: int | None) -> list[str]:
-        names = [name for name in self._versions.batches() if before is None or name < f"v{before:012d}"]
-        last_fold = max((place for place, name in enumerate(names) if name.endswith("-all")), default=0)
-        return names[last_fold:]
+        live = []
+        for name in reversed(self._versions.names()):
+            if (before is None or name < f"v{before:012d}") and self._versions.is_finished(name):
+                live.append(name)
+                if name.endswith("-all"):
+                    break
+        return live
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self._versions.schema.names), "batch")

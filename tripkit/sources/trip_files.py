@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tripkit.functions import csv_text
+from tripkit.functions.evaluation import computed_once
 from tripkit.schemas import RAW_TRIP
 from tripkit.sources import folders
 from tripkit.sources.large_files import lines_in_order, records_by_block
@@ -51,20 +52,17 @@ def records_of(lines: DataFrame, small_file_bytes: int = SMALL_FILE_BYTES) -> Da
     return pick_fields(records if large.isEmpty() else records.unionByName(records_by_block(large)))
 
 
-def with_header(files: DataFrame) -> DataFrame:
-    """Replace ``csv_text`` by its ``header``, null if it has none, and the array of its later ``records``."""
-    split = files.withColumn("records", csv_text.split_records(F.col("csv_text"))).drop("csv_text")
-    header = csv_text.without_line_end(F.get("records", 0))
-    return split.withColumns({"header": header, "records": F.slice("records", 2, F.size("records"))})
-
-
 def records_of_texts(files: DataFrame) -> DataFrame:
     """Replace ``csv_text`` by one row per ``record``, with its ``record_no`` and its header's ``layout``."""
-    kept = [name for name in files.columns if name != "csv_text"]
+    kept, text = [name for name in files.columns if name != "csv_text"], F.col("csv_text")
     laid_out = with_header(files).withColumn("layout", csv_text.header_layout(F.col("header")))
-    # An inner explode would make the optimizer split each text again just to see whether it has records.
-    records = laid_out.select(*kept, "layout", F.posexplode_outer("records").alias("record_no", "record"))
-    return records.where("record IS NOT NULL").withColumn("record", csv_text.without_line_end(F.col("record")))
+    records = laid_out.select(*kept, "layout", F.posexplode(csv_text.split_records(text)).alias("record_no", "record"))
+    return records.where("record_no > 0").withColumn("record", csv_text.without_line_end(F.col("record")))
+
+
+def with_header(files: DataFrame) -> DataFrame:
+    """Add the ``header`` of each ``csv_text``, null if it has none."""
+    return files.select("*", computed_once(header=csv_text.first_record(F.col("csv_text"))))
 
 
 def pick_fields(records: DataFrame) -> DataFrame:
@@ -84,5 +82,5 @@ def pick_fields(records: DataFrame) -> DataFrame:
 
 def write_trip_files(records: DataFrame, folder: str) -> None:
     """Write the five raw fields as CSV files with a header, replacing an earlier run's files."""
-    folders.check_replaceable(records.sparkSession, folder)
+    folders.check_replaceable(records.sparkSession, folder, "part-*.csv")
     records.select(*RAW_TRIP.names).write.options(**csv_text.CSV_OPTIONS).csv(folder, mode="overwrite")

@@ -50,7 +50,9 @@ class ChunkTimings(KeyedTable):
     """Where each chunk of each run spent its time."""
 
     def __init__(self, spark: SparkSession, path: str):
-        columns = schema(run_id=LONG, chunk_no=INT, chunk_rows=LONG, enrich_seconds=DOUBLE, outcome=TEXT, total_seconds=DOUBLE)
+        columns = schema(
+            run_id=LONG, chunk_no=INT, chunk_rows=LONG, enrich_seconds=DOUBLE, outcome=TEXT, total_seconds=DOUBLE
+        )
         super().__init__(spark, path, columns, key=["run_id", "chunk_no"])
 
     def start(self, lines: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -81,7 +83,7 @@ class Alerts:
 
     def _update(self, batch: Batch) -> None:
         key, changed = list(self.KEY), checkpoint(batch.rows)
-        waiting = self._waiting.read_batches([f"after-{batch.number - 1}"]).drop("batch")
+        waiting = self._waiting.read_batches([f"after-{batch.number - 1}"] if batch.number else []).drop("batch")
         candidates = changed.unionByName(waiting.join(changed, key, "left_anti"))
         clock = candidates.agg(F.max("logged_at").cast("string")).first()[0]
         is_due = F.isnull("due_at") | (F.col("due_at") < F.lit(clock).cast(TIME))
