@@ -80,10 +80,10 @@ def test_percentiles_are_exact_after_several_refinements(spark, monkeypatch, eit
         None: [7.0],
     }
     rows = frame(spark, "name string, km double", [(name, km) for name, values in groups.items() for km in values])
-    expected = [
-        (name, len(kms), sum(kms) / len(kms), max(kms), *(sorted(kms)[-(-p * len(kms) // 100) - 1] for p in (1, 50, 100)))
-        for name, kms in groups.items()
-    ]
+    expected = []
+    for name, kms in groups.items():
+        at_ranks = [sorted(kms)[math.ceil(percent * len(kms) / 100) - 1] for percent in (1, 50, 100)]
+        expected.append((name, len(kms), sum(kms) / len(kms), max(kms), *at_ranks))
     summary = tuples(percentiles.exact_summary(rows, "name", "km", [1, 50, 100]))
     assert_same_rows(summary, expected)
     assert {row[4:] for row in summary} == {row[4:] for row in expected}

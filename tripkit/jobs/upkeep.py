@@ -40,7 +40,7 @@ def merge_new_trips(landed: DataFrame, history: BatchTable, geocoder: Geocoder)
         .groupBy(*TRIP_IDENTITY)
         .agg(F.min("trip_id").alias("stored_trip_id"), F.lit(True).alias("is_held"))
     )
-    first_new = F.expr("min(first_row_id) FILTER (WHERE is_held IS NULL)")
+    first_new = F.min(F.when(F.isnull("is_held"), F.col("first_row_id")))
     verdicts = join_matching_nulls(offered, as_lookup(held), TRIP_IDENTITY, "left")
     verdicts, found = checkpoint_measuring(verdicts, first_new=first_new)
 

@@ -44,7 +44,7 @@ def forecast_daily_trips(trips: DataFrame, start: date, days: int = 14) -> DataF
         }
     )
     # One imagined trip on each weekday keeps the pattern defined when there is no history at all.
-    past = "1 + coalesce(sum(trip_count) FILTER (WHERE week_no < 0 AND weekday = {day}), 0)"
+    past = "1 + coalesce(sum(if(week_no < 0 AND weekday = {day}, trip_count, 0)), 0)"
     per_weekday = F.array(*(F.expr(past.format(day=day)) for day in range(DAYS_PER_WEEK)))
     calendar, found = checkpoint_measuring(calendar, per_weekday=per_weekday)
     common_pattern = F.lit([count / sum(found["per_weekday"]) for count in found["per_weekday"]])
