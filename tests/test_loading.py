@@ -42,6 +42,18 @@ def test_a_load_without_records_still_creates_the_table(spark, geocoder, tmp_pat
     assert spark.read.parquet(target).drop("batch").schema == schemas.TRIP
 
 
+def test_a_load_keeps_the_rows_of_a_table_that_another_tool_wrote(spark, geocoder, tmp_path, target):
+    old = frame(spark, schemas.TRIP, [("old",)])
+    files = write_files(tmp_path / "in", new=trip_file(record("new")))
+    old.write.parquet(target)
+    load.load_files(spark, files, target, geocoder)
+    assert regions_in(spark, target) == ["new", "old"]
+
+    old.write.parquet(f"{target}-by-region", partitionBy="region")
+    with pytest.raises(FileExistsError, match="region=old"):
+        load.load_files(spark, files, f"{target}-by-region", geocoder)
+
+
 def test_a_failed_write_fails_the_load_and_adds_no_rows(spark, geocoder, tmp_path, target):
     load.load_files(spark, write_files(tmp_path / "good", a=trip_file(record("A"))), target, geocoder)
     folder = write_files(tmp_path / "bad", b=trip_file(*map(record, "BCDEFGH"), record("poison")))

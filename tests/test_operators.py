@@ -108,6 +108,13 @@ def test_a_group_too_large_for_one_task_is_still_clustered_well(spark, monkeypat
     assert np.allclose(clustered.distance, np.linalg.norm(offsets, axis=1))
 
 
+def test_positions_that_differ_in_their_last_bit_get_clusters_of_their_own(spark):
+    xs = [6370.1, math.nextafter(6370.1, 7000), 6370.7, math.nextafter(6370.7, 7000)]
+    points = [("group", x) for copies, x in zip((3, 7, 11, 13), xs) for _ in range(copies)]
+    clustered = kmeans.cluster_groups(frame(spark, "name string, x double", points), ["name"], ["x"], k=8)
+    assert_same_rows(clustered.distinct(), [("group", x, number, 0.0) for number, x in enumerate(xs)])
+
+
 def test_draws_do_not_depend_on_how_the_work_is_divided(spark, monkeypatch, request):
     values = [("f", f"value {number}", 1) for number in range(3000)] + [("f", "heavy", 6000)]
 

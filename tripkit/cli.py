@@ -59,6 +59,7 @@ OPTIONS = {
     "data": {"help": "the folder of the input tables"},
     "name": {"help": "see list-queries", "choices": all_queries(), "metavar": "QUERY"},
     "mode": {"choices": ["bbox", *averages.NAMED_MODES]},
+    "batch": {"help": "a name for this run; a rerun under the same name replaces what it wrote"},
     "run_log": {"help": "the table in which loads log their progress"},
     "strict": {"action": "store_true", "help": "load nothing if any record is malformed"},
     "fresh_times": {"action": "store_true", "help": "draw new times over the input's span, not the times it has"},
@@ -116,9 +117,10 @@ def load_new(spark, uploads, target, gazetteer, output):
     load.load_new_uploads(spark.read.parquet(uploads), target, _geocoder(spark, gazetteer)).write.parquet(output)
 
 
-def load_layered(spark, uploads, raw, target, quarantine, gazetteer):
+def load_layered(spark, uploads, raw, target, quarantine, gazetteer, batch=None):
     """Keep all uploaded records, enrich the valid ones and quarantine the rest."""
-    return LayeredLoad(spark, raw, target, quarantine).run(spark.read.parquet(uploads), _geocoder(spark, gazetteer))
+    job = LayeredLoad(spark, raw, target, quarantine)
+    return job.run(spark.read.parquet(uploads), _geocoder(spark, gazetteer), batch)
 
 
 def load_landed(spark, landed, target, gazetteer):
@@ -127,9 +129,9 @@ def load_landed(spark, landed, target, gazetteer):
     return {"rows_written": job.run(spark.read.parquet(landed))}
 
 
-def validate(spark, landed, clean, quarantine):
+def validate(spark, landed, clean, quarantine, batch=None):
     """Split landed rows into valid ones and faulty ones."""
-    return Gate(spark, clean, quarantine).route(spark.read.parquet(landed))
+    return Gate(spark, clean, quarantine).route(spark.read.parquet(landed), batch)
 
 
 def merge(spark, landed, target, gazetteer, output):

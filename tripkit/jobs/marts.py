@@ -108,7 +108,7 @@ class CountMart(ABC):
         counted = {row.trip_batch for row in self._batches.read().collect()}
         pending = [batch for batch in trips.names() if batch not in counted and trips.is_finished(batch)]
         if not counted:
-            self.rebuild(staged(trips.read_batches(pending)))
+            self.rebuild(staged(trips.read_batches(pending) if pending else trips.read()))
         elif pending:
             self.merge(staged(trips.read_batches(pending)), self._batches.open_batch())
         if pending:

@@ -39,6 +39,8 @@ def cluster_groups(rows: DataFrame, keys: Sequence[str], axes: Sequence[str], k:
     Each group of equal, non-null ``keys`` is split by its ``axes`` into ``k`` non-empty clusters, or one per
     distinct position if it has fewer. Equal positions share a cluster.
     """
+    if not 1 <= k <= SUMMARY_POINTS:
+        raise ValueError(f"the number of clusters must lie between 1 and {SUMMARY_POINTS}")
     keys, axes = list(keys), list(axes)
     points = checkpoint(rows.groupBy(*keys, *axes).agg(F.count("*").cast("double").alias("weight")))
     starts = _condense(_summarised(points, keys, axes), keys, axes, k, refine=True)
@@ -89,12 +91,15 @@ def _lloyd_pass(
 ) -> tuple[DataFrame, dict]:
     """Assign by the model's means. Returns the next model, the weight that ``moved`` and the ``empty`` clusters."""
     assigned = _judged(points.join(model.select(*keys, "centres", "means"), keys), axes)
+    farthest = [f"max_by({axis}, squared)" for axis in axes]
+    # A lone point is its own mean to the last bit, or a neighbour a hair's breadth away could seem nearer.
+    mean = [f"if(count(*) = 1, {lone}, sum({axis} * weight) / sum(weight))" for axis, lone in zip(axes, farthest)]
     clusters = assigned.groupBy(*keys, "by_means").agg(
         F.sum("weight").alias("weight"),
         F.expr("sum(if(by_centres = by_means, 0D, weight))").alias("moved"),
-        F.array(*(F.expr(f"sum({axis} * weight) / sum(weight)") for axis in axes)).alias("mean"),
+        F.array(*map(F.expr, mean)).alias("mean"),
         F.max("squared").alias("squared"),
-        F.array(*(F.max_by(axis, "squared") for axis in axes)).alias("outlier"),
+        F.array(*map(F.expr, farthest)).alias("outlier"),
     )
     groups = clusters.groupBy(*keys).agg(
         F.sum("weight").alias("weight"),
@@ -185,4 +190,5 @@ def settle(positions: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> np
 
 def _weighted_means(positions: np.ndarray, weights: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     totals = np.bincount(labels, weights)
-    return np.column_stack([np.bincount(labels, weights * axis) / totals for axis in positions.T]), totals
+    shares = weights / totals[labels]
+    return np.column_stack([np.bincount(labels, shares * axis) for axis in positions.T]), totals

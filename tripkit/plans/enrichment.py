@@ -73,8 +73,8 @@ def known_places(trips: DataFrame) -> DataFrame:
 def coarse_origin_places(raw: DataFrame, gazetteer: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """For every usable origin, a ``place_id`` at most 0.5 km farther than the nearest, and its ``distance_km``.
 
-    Origins are searched by the middle of their cell. The searches that a region needs are then bounded by
-    its area, however many different points its trips bring.
+    Origins are searched by the middle of their cell, so a region has no more distinct points than cells. That
+    pays most with a gazetteer too large to broadcast, where every distinct point goes through several joins.
     """
     origin = Point.of("origin")
     origins = with_coordinates(raw, ["origin"]).where(origin.is_usable()).select(*keep, *origin.named())

@@ -100,5 +100,5 @@ def _links(records: DataFrame) -> DataFrame:
         " AND (a.micros < b.micros OR a.micros = b.micros AND a.report_id < b.report_id)"
     )
     origins_close, destinations_close = (Point.of(f"a.{end}").km_to(Point.of(f"b.{end}")) <= MAX_KM for end in ENDS)
-    matches = aimed.join(filed, ["cell", "sender"]).where(is_soon_after & origins_close & destinations_close)
+    matches = join_lookup(filed, aimed, ["cell", "sender"]).where(is_soon_after & origins_close & destinations_close)
     return checkpoint(matches.select("a", "b"))

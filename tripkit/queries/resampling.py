@@ -12,7 +12,7 @@ from tripkit.sources.dataset import read_table
 from tripkit.sources.trip_files import write_trip_files
 from tripkit.workspace import checkpoint, new_folder
 
-SMALLEST_TIMED_LOAD = 1_000_000
+MILLION = 1_000_000
 
 
 def column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,15 +38,15 @@ FROM {sql.cleaned()}
 """
 
 
-def resample_domains(spark: SparkSession, data_dir: str, rows: int = 1_000_000, seed: int = 42) -> DataFrame:
+def resample_domains(spark: SparkSession, data_dir: str, rows: int = MILLION, seed: int = 42) -> DataFrame:
     """Draw ``rows`` raw trips field by field from the landed rows, write them as trip files, and return them."""
     samples = checkpoint(resampling.Resampler(read_table(spark, data_dir, "raw_trips")).draw(rows, seed))
     write_trip_files(samples, new_folder(spark, "resampled"))
     return samples
 
 
-def ingest_scale_proof(spark: SparkSession, data_dir: str, growth: int = 5) -> DataFrame:
-    """Time the load of a million resampled records, and of that plus ``growth`` times the landed rows."""
+def ingest_scale_proof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time the load of a million resampled records, and of ten times the landed rows, from 2 to 100 million."""
     landed = read_table(spark, data_dir, "raw_trips")
-    sizes = sorted({SMALLEST_TIMED_LOAD, SMALLEST_TIMED_LOAD + growth * landed.count()})
+    sizes = [MILLION, min(max(10 * landed.count(), 2 * MILLION), 100 * MILLION)]
     return measure_loads(landed, Geocoder(read_table(spark, data_dir, "gazetteer")), sizes)

@@ -29,12 +29,6 @@ def create(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Make an empty file if there is none."""
-    file_system, location = resolve(spark, path)
-    file_system.createNewFile(location)
-
-
 def entries(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder, in order; none if it is absent."""
     file_system, location = resolve(spark, path)

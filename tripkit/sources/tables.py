@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripkit import schemas
+from tripkit.session import session_settings
 from tripkit.sources import folders
 from tripkit.workspace import literal_rows
 
 
-def _write(rows: DataFrame, path: str, partition_by: Sequence[str] = (), scope: str = "static") -> int:
-    """Overwrite ``path``, or with ``scope="dynamic"`` only the partitions in ``rows``. Returns the row count."""
+def _write(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), scope: str = "static", mode: str = "overwrite"
+) -> int:
+    """Write and return the row count. With ``scope="dynamic"`` only the partitions in ``rows`` are overwritten."""
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write.option("partitionOverwriteMode", scope)
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
     return written.get["rows"]
 
 
@@ -86,23 +89,34 @@ class BatchTable:
         return [name.removeprefix("batch=") for name in found if name.startswith("batch=")]
 
     def is_finished(self, name: str) -> bool:
-        """Whether the batch was written to the end."""
-        return folders.exists(self.spark, f"{self._folder(name)}/_SUCCESS")
+        """Whether the batch was written to the end: it is marked so, or has files and no work in progress."""
+        found = folders.entries(self.spark, self._folder(name))
+        return "_SUCCESS" in found or (bool(found) and not any(entry.startswith("_") for entry in found))
 
     def put(self, rows: DataFrame, batch: str) -> int:
         """Write ``rows`` as the batch of this name, and return their number."""
+        if foreign := self._foreign_entries():
+            raise FileExistsError(f"{self.path} is not a table of batches: it holds {foreign[0]!r}")
         return _write(rows.selectExpr(*self.schema.names), self._folder(batch))
 
     def append(self, rows: DataFrame) -> int:
-        """Write ``rows`` as a new batch, and return their number."""
+        """Add ``rows`` as a new batch, and return their number.
+
+        A flat folder of Parquet files that another tool began stays flat: a partition would hide its files.
+        """
+        foreign = self._foreign_entries()
+        if foreign and all(name.endswith(".parquet") for name in foreign):
+            return _write(rows.selectExpr(*self.schema.names), self.path, mode="append")
         return self.put(rows, new_batch_name())
 
-    def rewrite_batches(self, rows: DataFrame, names: Sequence[str]) -> None:
+    def rewrite_batches(self, rows: DataFrame, names: Sequence[str | None]) -> None:
         """Replace the named batches by their share of ``rows``. The old files stay until all new ones are written."""
+        if None in names:
+            raise FileExistsError(f"{self.path} is not a table of batches")
         wanted = rows.where(F.col("batch").isin(list(names))).select(*self.schema.names, "batch")
-        _write(wanted, self.path, ["batch"], "dynamic")
-        for name in names:
-            folders.touch(self.spark, f"{self._folder(name)}/_SUCCESS")
+        # A task's rows come from few batches, so keeping a few files open spares it a sort.
+        with session_settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+            _write(wanted, self.path, ["batch"], "dynamic")
 
     def with_stored_columns(self) -> BatchTable:
         """This table with every further column that any of its batches has, so that a rewrite loses none."""
@@ -111,6 +125,9 @@ class BatchTable:
         stored = self.spark.read.option("mergeSchema", True).parquet(self.path).drop("batch", *self.schema.names)
         return BatchTable(self.spark, self.path, schemas.schema(self.schema, stored.schema))
 
+    def _foreign_entries(self) -> list[str]:
+        return [name for name in folders.entries(self.spark, self.path) if not name.startswith(("batch=", "_", "."))]
+
     def _folder(self, name: str) -> str:
         if not re.fullmatch(r"[\w-]+", name):
             raise ValueError(f"a batch name may hold only letters, digits, underscores and hyphens, not {name!r}")
@@ -154,9 +171,7 @@ class KeyedTable:
     ``fold_every``-th version stores all current rows; the folders before it are no longer read.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], fold_every: int = 32
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], fold_every: int = 32):
         self.key = list(key)
         self.fold_every = fold_every
         self._versions = BatchTable(spark, path, schema)
