@@ -9,6 +9,7 @@ import pytest
 
 from tests.builders import frame
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tripkit.operators import nearest
 from tripkit.operators.nearest import BroadcastSearch, PartitionedSearch, nearest_positions, place_search
 from tripkit.plans.enrichment import Geocoder
 from tripkit.queries import geocoding
@@ -17,6 +18,14 @@ from tripkit.schemas import PLACE
 POINT = "latitude double, longitude double"
 
 
+@pytest.fixture(autouse=True)
+def small_parts(monkeypatch):
+    """Make even these few places fall into several parts, and the much-visited parts be copied."""
+    monkeypatch.setattr(nearest, "PLACES_PER_PART", 8)
+    monkeypatch.setattr(nearest, "LANDMARKS", 40)
+    monkeypatch.setattr(nearest, "ROWS_PER_SEARCH", 30)
+
+
 def on_ellipsoid(degrees: np.ndarray) -> np.ndarray:
     north, east = np.radians(degrees).T
     normal = 6378.137 / np.sqrt(1 - 0.00669437999014 * np.sin(north) ** 2)

@@ -1,49 +1,45 @@
 """Exact nearest-place search.
 
 Points and places are turned into earth-centred positions, so the poles and the 180th meridian are nothing
-special. Both searches below rest on one bound. Take a group of points within ``r`` of a centre whose own
-nearest place is ``d`` away: no place farther than ``d + 2r`` from that centre can be nearest to any of them.
-Splitting the points into ever smaller groups therefore narrows the candidates without ever losing the answer.
+special. Spark brings each point together with places among which its nearest is sure to be, and a task then
+picks it by :func:`nearest_positions`.
 
-* :class:`BroadcastSearch` serves a list of places that was measured to fit in a broadcast. Each task
-  narrows the candidates for its own points, and the points are never shuffled.
-* :class:`PartitionedSearch` serves a list of any size. The groups are grid cells, narrowed by joins.
+* :class:`BroadcastSearch` serves places that were measured to fit in a broadcast. Points are never shuffled.
+* :class:`PartitionedSearch` serves any number of places, as a join between their parts and the points.
 """
 
 from __future__ import annotations
 
-import operator
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions.geometry import Point, Position
 from tripkit.operators.batches import gathered
 from tripkit.operators.joins import as_lookup, fits_broadcast, join_lookup, measured_lookup, row_bytes
-from tripkit.schemas import DOUBLE, schema
+from tripkit.schemas import DOUBLE, LONG, schema
 from tripkit.workspace import checkpoint, checkpoint_measuring
 
 Embedding = Callable[[Point], Position]
 
 AXES = ("x", "y", "z")
 
-# Keeps floating-point error from ruling out a place that lies exactly on the bound.
+# Keeps floating-point error from ruling out a place that lies exactly on a bound.
 SLACK_KM = 1e-6
 
-# A task searches this many rows together; more points share the cost of narrowing the candidates.
+# A task searches about this many rows together; more points share the cost of narrowing the candidates.
 ROWS_PER_SEARCH = 100_000
 
-# A group is compared with its candidates directly once that takes no more than this many distances.
+# Up to this many distances are computed in one go.
 DIRECT_COMPARISONS = 25_000
 
-# The partitioned search starts with cubes of this size and splits each edge in four at every step.
-FIRST_CELL_KM = 4096.0
-CELL_STEPS = 13
-FEW_CANDIDATES = 16
+# The partitioned search cuts the places into parts of about this many, and finds its way by this many landmarks.
+PLACES_PER_PART = 50_000
+LANDMARKS = 50_000
 
 
 def place_search(
@@ -64,40 +60,127 @@ class BroadcastSearch:
     """Searches inside each task, among places that every executor holds a copy of."""
 
     def __init__(self, places: DataFrame, embed: Embedding):
-        label_schema = places.schema["place"].dataType
-        table = places.select("place.*", *AXES).toArrow()
-        table = table.sort_by([(name, "ascending") for name in label_schema.names])
-        # Of several places on one spot only the first can win.
-        positions = np.stack([table[axis].to_numpy() for axis in AXES])
-        firsts = np.sort(np.unique(positions, axis=1, return_index=True)[1])
-        index = (np.ascontiguousarray(positions[:, firsts]), table.drop_columns(list(AXES)).take(firsts))
-        self._index = places.sparkSession.sparkContext.broadcast(index)
-        self._answer = schema(label_schema, distance_km=DOUBLE)
+        self._candidates = places.sparkSession.sparkContext.broadcast(_in_label_order(places.toArrow()))
+        self._answer = schema(places.schema["place"].dataType, distance_km=DOUBLE)
         self._embed = embed
 
     def attach(self, rows: DataFrame, points: Mapping[str, Point]) -> DataFrame:
         """Add one struct per entry of ``points``: the nearest place's labels and its ``distance_km``."""
-        index, names = self._index, list(points)
+        candidates, names = self._candidates, list(points)
 
-        def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            positions, labels = index.value
-            for batch in map(pa.concat_arrays, gathered(batches, ROWS_PER_SEARCH)):
+        @F.arrow_udf(schema(**dict.fromkeys(names, self._answer)))
+        def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            positions, labels = candidates.value
+            for batch in map(pa.concat_arrays, gathered(batches, max(ROWS_PER_SEARCH, len(labels)))):
                 columns = [column.to_numpy(zero_copy_only=False) for column in batch.flatten()]
                 wanted = np.stack([np.concatenate(columns[axis::3]) for axis in range(3)])
-                found, km = nearest_positions(wanted, positions)
-                answers = labels.take(pa.array(found, mask=found < 0))
-                answers = answers.append_column("distance_km", pa.array(km, mask=found < 0))
-                answers = answers.to_struct_array().combine_chunks()
+                answers = _answers(wanted, positions, labels)
                 parts = [answers.slice(place * len(batch), len(batch)) for place in range(len(names))]
                 yield pa.StructArray.from_arrays(parts, names)
 
-        nearest = F.arrow_udf(search, schema(**dict.fromkeys(names, self._answer)))
         wanted = F.struct(*(value for point in points.values() for value in self._embed(point)))
         return rows.withColumn("_nearest", nearest(wanted)).select("*", "_nearest.*").drop("_nearest")
 
 
+class PartitionedSearch:
+    """Searches by a join, so that neither points nor places must fit anywhere.
+
+    A fixed number of places, picked by hash, serve as landmarks. Some of them gather the places around them
+    into parts, which are therefore small in area where places are dense. A point's nearest place is no farther
+    than its nearest landmark, so the point visits only the parts whose bounding box comes that close.
+    """
+
+    def __init__(self, places: DataFrame, embed: Embedding):
+        spots = places.groupBy(*AXES).agg(F.min("place").alias("place"))
+        spots, found = checkpoint_measuring(spots, count=F.count("*"))
+        lots = spots.select(*AXES, F.pmod(F.xxhash64(*AXES), F.lit(max(found["count"], 1))).alias("lot"))
+        landmarks = _positions(lots.where(F.col("lot") < LANDMARKS).orderBy("lot").limit(LANDMARKS).toArrow())
+        centres = landmarks[:, : math.ceil(found["count"] / PLACES_PER_PART)]
+
+        @F.arrow_udf(LONG)
+        def part_of(x: pa.Array, y: pa.Array, z: pa.Array) -> pa.Array:
+            return pa.array(nearest_positions(np.stack([x, y, z]), centres)[0])
+
+        self._parts = checkpoint(spots.withColumn("part", part_of(*AXES)))
+        corners = [*(F.min(axis).alias(f"low_{axis}") for axis in AXES), *(F.max(axis).alias(axis) for axis in AXES)]
+        boxes = self._parts.groupBy("part").agg(*corners).toArrow()
+        # Both the landmarks and the boxes, one per centre, number at most LANDMARKS.
+        self._guide = places.sparkSession.sparkContext.broadcast((landmarks, boxes))
+        self._answer = schema(places.schema["place"].dataType, distance_km=DOUBLE)
+        self._embed = embed
+
+    def attach(self, rows: DataFrame, points: Mapping[str, Point]) -> DataFrame:
+        """Add one struct per entry of ``points``: the nearest place's labels and its ``distance_km``."""
+        # The rows are read twice: for their distinct points, and to be joined with the answers.
+        rows = checkpoint(rows)
+        ends = rows.select(F.inline(F.array(*(F.struct(*point.named("_at")) for point in points.values()))))
+        visits = self._visits(ends.where(Point.of("_at").is_finite()).distinct())
+        answers, found = measured_lookup(self._best_answers(visits, ends.columns))
+        for name, point in points.items():
+            rows = join_lookup(rows.select("*", *point.named("_at")), answers, ends.columns, "left", found["bytes"])
+            rows = rows.withColumnRenamed("_answer", name).drop(*ends.columns)
+        return rows
+
+    def _visits(self, points: DataFrame) -> DataFrame:
+        """Each point with its position, once for every ``part`` that could hold its nearest place."""
+        guide = self._guide
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            landmarks, boxes = guide.value
+            for batch in map(pa.Table.from_batches, gathered(batches, ROWS_PER_SEARCH)):
+                wanted = _positions(batch)
+                reach = nearest_positions(wanted, landmarks)[1] + SLACK_KM
+                for part, low, high in zip(boxes["part"], _positions(boxes, "low_").T, _positions(boxes).T):
+                    gaps = wanted - wanted.clip(low[:, None], high[:, None])
+                    visitors = batch.filter(np.square(gaps).sum(axis=0) <= np.square(reach))
+                    yield from visitors.append_column("part", pa.repeat(part, len(visitors))).to_batches()
+
+        positioned = points.withColumns(dict(zip(AXES, self._embed(Point.of("_at")))))
+        return checkpoint(positioned.mapInArrow(route, schema(positioned.schema, part=LONG)))
+
+    def _best_answers(self, visits: DataFrame, key: list[str]) -> DataFrame:
+        """Search each part for its visitors, and keep the best ``_answer`` of every point."""
+
+        def search(visitors: pa.Table, places: pa.Table) -> pa.Table:
+            answers = _answers(_positions(visitors), *_in_label_order(places))
+            return visitors.select(key).append_column("_answer", answers)
+
+        # A much-visited part is copied, so that each task gets about ROWS_PER_SEARCH of its visitors.
+        copies = as_lookup(visits.groupBy("part").agg(F.ceil(F.count("*") / ROWS_PER_SEARCH).alias("copies")))
+        visitors = visits.join(copies, "part").withColumn("copy", F.pmod(F.xxhash64(*key), "copies"))
+        places = self._parts.join(copies.toDF("part", "needed"), "part")
+        places = places.withColumn("copy", F.expr("explode(sequence(0, needed - 1))"))
+        meetings = visitors.groupBy("part", "copy").cogroup(places.groupBy("part", "copy"))
+        answers = meetings.applyInArrow(search, schema(visits.select(*key).schema, _answer=self._answer))
+        return answers.groupBy(*key).agg(F.expr("min(struct(_answer.distance_km, _answer))._answer AS _answer"))
+
+
+def _positions(rows: pa.Table, prefix: str = "") -> np.ndarray:
+    return np.stack([rows[prefix + axis].to_numpy() for axis in AXES])
+
+
+def _in_label_order(places: pa.Table) -> tuple[np.ndarray, pa.Table]:
+    """The positions and labels of the places that can win: of several on one spot, only the smallest."""
+    places = places.flatten()
+    labels = [name for name in places.column_names if name.startswith("place.")]
+    places = places.sort_by([(name, "ascending") for name in labels])
+    spots = places.append_column("row", pa.array(np.arange(len(places)))).group_by(AXES).aggregate([("row", "min")])
+    places = places.take(np.sort(spots["row_min"].to_numpy()))
+    return _positions(places), places.select(labels).rename_columns([name.removeprefix("place.") for name in labels])
+
+
+def _answers(points: np.ndarray, places: np.ndarray, labels: pa.Table) -> pa.StructArray:
+    found, km = nearest_positions(points, places)
+    fields = [column.combine_chunks() for column in labels.take(pa.array(found, mask=found < 0)).columns]
+    return pa.StructArray.from_arrays([*fields, pa.array(km, mask=found < 0)], [*labels.column_names, "distance_km"])
+
+
 def nearest_positions(points: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each column of ``points``, the first nearest column of ``places`` and its distance; -1 for none."""
+    """For each column of ``points``, the first nearest column of ``places`` and its distance; -1 for none.
+
+    Take a group of points within ``r`` of a centre whose own nearest place is ``d`` away: no place farther than
+    ``d + 2r`` from that centre can be nearest to any of them. Halving the groups thus narrows the candidates.
+    """
     found, km = np.full(points.shape[1], -1), np.zeros(points.shape[1])
     rows = np.flatnonzero(np.isfinite(points).all(axis=0))
     if not rows.size or not places.size:
@@ -121,79 +204,3 @@ def nearest_positions(points: np.ndarray, places: np.ndarray) -> tuple[np.ndarra
         for half in (np.flatnonzero(lower), np.flatnonzero(~lower)):
             groups.append((rows[half], group.take(half, axis=1), numbers, candidates))
     return found, km
-
-
-class PartitionedSearch:
-    """Searches by joins on ever finer cells, so that neither points nor places must fit anywhere."""
-
-    def __init__(self, places: DataFrame, embed: Embedding):
-        spots = places.groupBy(*(F.col(axis).alias(f"place_{axis}") for axis in AXES))
-        self._places = checkpoint(spots.agg(F.min("place").alias("place")))
-        self._embed = embed
-
-    def attach(self, rows: DataFrame, points: Mapping[str, Point]) -> DataFrame:
-        """Add one struct per entry of ``points``: the nearest place's labels and its ``distance_km``."""
-        # The rows are read twice: for their distinct points, and to be joined with the answers.
-        rows = checkpoint(rows)
-        ends = rows.select(F.inline(F.array(*(F.struct(*point.named("_at")) for point in points.values()))))
-        answers, found = measured_lookup(self._search(ends.where(Point.of("_at").is_finite()).distinct()))
-        for name, point in points.items():
-            rows = join_lookup(rows.select("*", *point.named("_at")), answers, ends.columns, "left", found["bytes"])
-            rows = rows.withColumnRenamed("_answer", name).drop(*ends.columns)
-        return rows
-
-    def _search(self, distinct_points: DataFrame) -> DataFrame:
-        points = distinct_points.withColumns(dict(zip(AXES, self._embed(Point.of("_at")))))
-        points = checkpoint(points)
-        # To begin with, every place is a candidate in each of the eight octants of the globe.
-        octants = [_cell_at(x, y, z) for x in (-1, 0) for y in (-1, 0) for z in (-1, 0)]
-        candidates = self._places.withColumn("parent", F.explode(F.array(*octants)))
-        settled = []
-        for step in range(CELL_STEPS):
-            size = FIRST_CELL_KM / 4**step
-            points = points.withColumns({"cell": _cell(size), "parent": _cell(4 * size)})
-            candidates = _narrowed(points, candidates)
-            # Splitting a cell is pointless once it has few candidates or only one position.
-            crowded = candidates.where((F.col("extent") > 0) & F.lit(step < CELL_STEPS - 1)).groupBy("cell").count()
-            crowded = crowded.where(F.col("count") > FEW_CANDIDATES).select("cell")
-            crowded, open_cells = checkpoint_measuring(crowded, count=F.count("*"))
-            settled.append(points.join(candidates.join(crowded, "cell", "left_anti"), "cell"))
-            if not open_cells["count"]:
-                break
-            points = checkpoint(points.join(crowded, "cell", "left_semi"))
-            candidates = candidates.join(crowded, "cell", "left_semi").drop("extent")
-            candidates = candidates.withColumnRenamed("cell", "parent")
-        pairs = reduce(DataFrame.unionByName, settled)
-        best = F.min(F.struct(_squared_distance().alias("squared"), "place")).alias("best")
-        answer = F.col("best.place").withField("distance_km", F.sqrt("best.squared"))
-        nearest = pairs.groupBy("_at_latitude", "_at_longitude").agg(best)
-        return nearest.select("_at_latitude", "_at_longitude", answer.alias("_answer"))
-
-
-def _cell_at(*numbers: int) -> Column:
-    return F.struct(*(F.lit(number).cast("long").alias(axis) for axis, number in zip(AXES, numbers)))
-
-
-def _cell(size_km: float) -> Column:
-    return F.struct(*(F.floor(F.col(axis) / size_km).alias(axis) for axis in AXES))
-
-
-def _sum_of_squares(terms: Iterator[Column]) -> Column:
-    return reduce(operator.add, (term * term for term in terms))
-
-
-def _squared_distance() -> Column:
-    return _sum_of_squares(F.col(axis) - F.col(f"place_{axis}") for axis in AXES)
-
-
-def _narrowed(points: DataFrame, candidates: DataFrame) -> DataFrame:
-    """For every ``cell`` that holds points, the candidates of its ``parent`` that the bound leaves."""
-    cells = points.groupBy("parent", "cell").agg(
-        *(((F.min(axis) + F.max(axis)) / 2).alias(f"centre_{axis}") for axis in AXES),
-        F.sqrt(_sum_of_squares(F.max(axis) - F.min(axis) for axis in AXES)).alias("extent"),
-    )
-    cells = as_lookup(cells.withColumnsRenamed({f"centre_{axis}": axis for axis in AXES}))
-    pairs = candidates.join(cells, "parent").withColumn("from_centre", F.sqrt(_squared_distance()))
-    closest = as_lookup(pairs.groupBy("cell").agg(F.min("from_centre").alias("closest")))
-    kept = pairs.join(closest, "cell").where(F.col("from_centre") <= F.col("closest") + F.col("extent") + SLACK_KM)
-    return checkpoint(kept.select("cell", "extent", "place", *(f"place_{axis}" for axis in AXES)))
