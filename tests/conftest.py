@@ -23,6 +23,10 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny jobs, which spend their time on planning and compiling.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         # A zone with daylight saving, so that any result that depends on the session's zone shows up.
         "spark.sql.session.timeZone": "America/New_York",
     }

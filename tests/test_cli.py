@@ -7,6 +7,7 @@ import pytest
 
 from tests.builders import TOWNS, landed, record, trip_file, upload, write_files, write_parquet
 from tripkit import cli, schemas
+from tripkit.streaming.summaries import LatestDatasources
 
 
 @pytest.fixture
@@ -26,8 +27,8 @@ def run(spark, tmp_path, monkeypatch, capsys):
     return command
 
 
-def test_from_files_to_answers(run, tmp_path):
-    assert run("load-files --input ~/files --marts ~/marts")[0]["rows_written"] == 3
+def test_from_files_to_answers(run, spark, tmp_path):
+    assert run("load-files --source ~/files --marts ~/marts")[0]["rows_written"] == 3
     assert [model["trip_total"] for model in run("build-marts --marts ~/marts")] == [3, 3, 3]
     week = "2025-03-03 00:00:00"
     assert run("weekly-average --mode region --region North") == [
@@ -38,6 +39,10 @@ def test_from_files_to_answers(run, tmp_path):
     assert [row["region"] for row in run("latest-datasource --k 1")] == ["North"]
     assert sorted(row["region"] for row in run("regions --datasource cabs")) == ["North", "South"]
 
+    statement = "SELECT sum(trip_count) = (SELECT count(*) FROM trips) FROM mart_city_weekly_avg"
+    run(f"sql --marts ~/marts --statement '{statement}' --output ~/agrees")
+    assert spark.read.parquet(str(tmp_path / "agrees")).first()[0]
+
     write_parquet(tmp_path / "requests.parquet", schemas.AVERAGE_REQUEST, [(1, None, "region", "South")])
     run("answer-requests --requests ~/requests.parquet --output ~/answers")
     assert sum(len(path.read_text().splitlines()) for path in (tmp_path / "answers").glob("*.json")) == 1
@@ -45,7 +50,7 @@ def test_from_files_to_answers(run, tmp_path):
 
 def test_every_kind_of_load_can_feed_the_same_table(run):
     assert run("land-uploads --uploads ~/uploads.parquet --output ~/inbox") == [{"files": 1}]
-    assert run("watch --input ~/inbox --progress ~/progress --marts ~/marts")[0]["accepted_rows"] == 2
+    assert run("watch --source ~/inbox --progress ~/progress --marts ~/marts")[0]["accepted_rows"] == 2
     run("load-strict --uploads ~/uploads.parquet --output ~/strict")
     run("load-new --uploads ~/uploads.parquet --output ~/new")
     layered = run("load-layered --uploads ~/uploads.parquet --raw ~/raw --quarantine ~/quarantine")
@@ -58,10 +63,10 @@ def test_every_kind_of_load_can_feed_the_same_table(run):
 
 
 def test_resampled_and_exported_files_can_be_loaded(run):
-    run("resample --input ~/files --output ~/resampled --rows 50 --seed 3 --fresh-times")
-    assert run("load-files --input ~/resampled")[0]["rows_written"] == 50
+    run("resample --source ~/files --output ~/resampled --rows 50 --seed 3 --fresh-times")
+    assert run("load-files --source ~/resampled")[0]["rows_written"] == 50
     run("export --output ~/exported")
-    assert run("measure-load --input ~/exported --sizes 70")[0]["rows_written"] == 70
+    assert run("measure-load --source ~/exported --sizes 70")[0]["rows_written"] == 70
 
 
 def test_validation_and_ready_made_queries(run, spark, tmp_path):
@@ -71,6 +76,11 @@ def test_validation_and_ready_made_queries(run, spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "range")).first().timed_rows == 2
 
 
+def test_summaries_follow_landed_rows(run, spark, tmp_path):
+    run("summarise --landed ~/raw_trips.parquet --output ~/summaries --progress ~/progress")
+    assert LatestDatasources(spark, str(tmp_path / "summaries" / "latest")).read().first().trip_count == 3
+
+
 def test_an_incomplete_request_is_a_usage_error(run, sample_dir, capsys):
     with pytest.raises(SystemExit) as stop:
         run(f"weekly-average --trips {sample_dir}/trips.parquet --mode region")
@@ -83,11 +93,11 @@ def test_queries_are_listed_with_what_they_do(capsys):
 
 
 def test_the_monitor_reports_how_logged_loads_ended(run, tmp_path):
-    run("load-files --input ~/files --strict --run-log ~/log")
+    run("load-files --source ~/files --strict --run-log ~/log")
     # A made-up broken point.
     write_files(tmp_path / "broken", trips=trip_file(record(), record(origin="POINT (1.2.3 4)")))
     with pytest.raises(SystemExit):
-        run("load-files --input ~/broken --strict --run-log ~/log")
+        run("load-files --source ~/broken --strict --run-log ~/log")
 
     runs = run("monitor --run-log ~/log --output ~/monitor --progress ~/progress")
     outcomes = {row["file_name"].rpartition("/")[2]: (row["status"], row["rows_inserted"]) for row in runs}

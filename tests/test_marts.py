@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import at, data_files, frame, landed, record, stored, trip_file, write_files
 from tests.comparing import assert_same_rows, run_sql, tuples
@@ -36,6 +37,17 @@ def test_a_rebuild_replaces_the_marts_and_the_view(spark, history, folder):
     assert tuples(marts.RouteMart(spark, folder).read()) == [("Aston", "Brill", "Morning", 1)]
 
 
+def test_a_rebuild_that_fails_while_counting_leaves_the_old_marts(history, folder):
+    marts.build_marts(history, folder)
+    before = data_files(folder)
+    poisoned = history.repartition(2).withColumn(
+        "region", F.expr("if(trip_id = 2, raise_error('poisoned row'), region)")
+    )
+    with pytest.raises(Exception, match="poisoned row"):
+        marts.build_marts(poisoned, folder)
+    assert data_files(folder) == before
+
+
 def test_the_route_mart_comes_back_in_key_order(spark, odd_dir):
     in_order = run_sql(queries.MART_TRIP_BY_CITY_AND_TOD_SQL, odd_dir)
     assert tuples(queries.mart_trip_by_city_and_tod(spark, odd_dir)) == tuples(in_order)

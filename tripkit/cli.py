@@ -23,12 +23,12 @@ from tripkit.jobs.throughput import measure_loads
 from tripkit.plans import averages, datasources, resampling
 from tripkit.plans.enrichment import Geocoder
 from tripkit.queries.catalog import all_queries
-from tripkit.schemas import BOX, LOAD_EVENT
+from tripkit.schemas import BOX, LANDED_TRIP, LOAD_EVENT
 from tripkit.session import build_session
 from tripkit.sources import uploads as upload_source
 from tripkit.sources.dataset import stream_parquet
 from tripkit.sources.trip_files import read_trip_files, write_trip_files
-from tripkit.streaming import monitoring
+from tripkit.streaming import monitoring, summaries
 from tripkit.streaming.ingest import watch_folder
 from tripkit.streaming.runner import Schedule, await_all
 
@@ -42,7 +42,7 @@ VARIABLES = {
 }
 
 OPTIONS = {
-    "input": {"help": "a CSV file, a folder of them or a pattern"},
+    "source": {"help": "a CSV file, a folder of them or a pattern"},
     "target": {"help": "the trip table to add to"},
     "trips": {"help": "the trip table to read"},
     "gazetteer": {"help": "Parquet table of places: city, country, latitude, longitude"},
@@ -75,21 +75,21 @@ def _geocoder(spark: SparkSession, gazetteer: str) -> Geocoder:
     return Geocoder(spark.read.parquet(gazetteer))
 
 
-def load_files(spark, input, target, gazetteer, marts=None, strict=False, run_log=None):
+def load_files(spark, source, target, gazetteer, marts=None, strict=False, run_log=None):
     """Append CSV files to the trip table and, with --marts, bring the marts up to date."""
     geocoder = _geocoder(spark, gazetteer)
     if marts:
-        return mart_jobs.load_and_update_marts(spark, input, target, marts, geocoder, strict=strict, run_log=run_log)
-    return load.load_files(spark, input, target, geocoder, strict=strict, run_log=run_log)
+        return mart_jobs.load_and_update_marts(spark, source, target, marts, geocoder, strict=strict, run_log=run_log)
+    return load.load_files(spark, source, target, geocoder, strict=strict, run_log=run_log)
 
 
-def watch(spark, input, target, gazetteer, progress, interval=None, marts=None):
+def watch(spark, source, target, gazetteer, progress, interval=None, marts=None):
     """Load each file that arrives in a folder exactly once, and print the progress of every batch."""
     subscribers = [_print]
     if marts:
         subscribers.append(lambda _: mart_jobs.update_marts(load.trip_table(spark, target), marts))
     schedule = Schedule(progress, interval)
-    await_all(watch_folder(spark, input, target, _geocoder(spark, gazetteer), schedule, subscribers))
+    await_all(watch_folder(spark, source, target, _geocoder(spark, gazetteer), schedule, subscribers))
 
 
 def monitor(spark, run_log, output, progress, interval=None):
@@ -102,6 +102,17 @@ def monitor(spark, run_log, output, progress, interval=None):
     )
 
 
+def summarise(spark, landed, output, progress, interval=None):
+    """Follow landing rows, and keep weekly counts, closed weeks and each region's latest datasource stored."""
+    rows, schedule = stream_parquet(spark, landed, LANDED_TRIP), Schedule(progress, interval)
+    closing = summaries.ClosingWeeklyCounts(spark, f"{output}/closed_weeks", f"{output}/late_rows")
+    await_all(
+        summaries.WeeklyCounts(spark, f"{output}/weekly_counts").start(rows, schedule.part("weekly_counts")),
+        summaries.LatestDatasources(spark, f"{output}/latest").start(rows, schedule.part("latest")),
+        *closing.start(rows, schedule.part("closed_weeks")),
+    )
+
+
 def land_uploads(spark, uploads, output):
     """Save uploads as CSV files, for example in a watched folder."""
     return {"files": upload_source.land_uploads(spark.read.parquet(uploads), output)}
@@ -185,32 +196,38 @@ def regions(spark, trips, datasource):
     return datasources.regions_of(spark.read.parquet(trips), datasource)
 
 
-def resample(spark, input, output, rows, seed=0, fresh_times=False):
+def resample(spark, source, output, rows, seed=0, fresh_times=False):
     """Write any number of trips as CSV files, drawn field by field from those of the input."""
-    source = read_trip_files(spark, input)
+    records = read_trip_files(spark, source)
     if fresh_times:
-        source = source.withColumnRenamed("datetime", "departure_time")
-    write_trip_files(resampling.Resampler(source).draw(rows, seed), output)
+        records = records.withColumnRenamed("datetime", "departure_time")
+    write_trip_files(resampling.Resampler(records).draw(rows, seed), output)
 
 
-def measure_load(spark, input, gazetteer, sizes, seed=0):
+def measure_load(spark, source, gazetteer, sizes, seed=0):
     """Resample the input to several sizes and print how fast each loads."""
-    return measure_loads(read_trip_files(spark, input), _geocoder(spark, gazetteer), sizes, seed)
+    return measure_loads(read_trip_files(spark, source), _geocoder(spark, gazetteer), sizes, seed)
 
 
 def query(spark, name, data, output=None):
     """Run a ready-made query over a data folder; without --output, show its first rows."""
-    result = all_queries()[name](spark, data)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=40)
+    _write_or_show(all_queries()[name](spark, data), output)
+
+
+def sql(spark, trips, statement, marts=None, output=None):
+    """Run Spark SQL over the views trips and stg_trips and, with --marts, both marts."""
+    spark.read.parquet(trips).createOrReplaceTempView("trips")
+    mart_jobs.create_staging_view(spark.table("trips"))
+    for mart in mart_jobs.MARTS if marts else ():
+        mart(spark, marts).read().createOrReplaceTempView(mart.NAME)
+    _write_or_show(spark.sql(statement), output)
 
 
 COMMANDS = (
     load_files,
     watch,
     monitor,
+    summarise,
     land_uploads,
     load_strict,
     load_new,
@@ -229,9 +246,17 @@ COMMANDS = (
     resample,
     measure_load,
     query,
+    sql,
 )
 
 
+def _write_or_show(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)
+
+
 def _print(result: object) -> None:
     if isinstance(result, DataFrame):
         records = (row.asDict() for row in result.toLocalIterator())

@@ -45,13 +45,15 @@ class Geocoder:
 
         Finite stored coordinates are trusted over the point text, which is read only where they are lacking.
         """
-        stored = trips.withColumn("stored", F.struct(*ENRICHMENT_COLUMNS))
-        coordinates = {}
+        point_texts = [f"{end}_coord" for end in ENDS]
+        stored = trips.withColumns({"stored": F.struct(*ENRICHMENT_COLUMNS), "sent": F.struct(*point_texts)})
+        worth_reading, restored = {}, {name: F.col(f"sent.{name}") for name in point_texts}
         for end in ENDS:
-            is_trusted = Point.of(f"stored.{end}").is_finite()
+            is_trusted = Point.of(f"stored.{end}").is_finite().eqNullSafe(True)
+            worth_reading[f"{end}_coord"] = F.when(~is_trusted, F.col(f"{end}_coord"))
             for name in (f"{end}_latitude", f"{end}_longitude"):
-                coordinates[name] = F.when(is_trusted, F.col(f"stored.{name}")).otherwise(F.col(name))
-        fresh = self.label(with_coordinates(stored).withColumns(coordinates))
+                restored[name] = F.when(is_trusted, F.col(f"stored.{name}")).otherwise(F.col(name))
+        fresh = self.label(with_coordinates(stored.withColumns(worth_reading)).withColumns(restored))
         changed = ~F.struct(*ENRICHMENT_COLUMNS).eqNullSafe(F.col("stored"))
         return fresh.select(*trips.columns, changed.alias("changed"))
 
