@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame, landed
-from tests.comparing import tuples
+from tests.builders import at, frame, landed, write_parquet
+from tests.comparing import assert_matches_sql, tuples
 from tripkit import schemas
 from tripkit.functions import times
 from tripkit.functions.text import NULL_WORDS
 from tripkit.plans.cleaning import conform, with_point_reasons
 from tripkit.plans.validation import with_errors
+from tripkit.queries import landing
 from tripkit.session import session_settings
 
 READABLE = {
@@ -50,6 +52,20 @@ def test_unreadable_points_have_a_reason_and_neither_coordinate(spark, reason):
     assert parse(spark, UNREADABLE[reason]) == dict.fromkeys(UNREADABLE[reason], (None, None, reason))
 
 
+def test_randomly_damaged_points_are_read_as_the_plain_rules_say(spark, tmp_path):
+    chance = random.Random(1)
+    texts = []
+    for _ in range(20_000):
+        letters = list(chance.choice(["POINT (7.5 -45)", "POINT(.5 4.), x", "-4.5,+7", " 4 , 7 "]))
+        for _ in range(chance.randrange(3)):
+            place = chance.randrange(len(letters))
+            letters[place : place + chance.randrange(2)] = chance.choices("0.-+e,() \t\n\v\xa0", k=chance.randrange(2))
+        texts.append("".join(letters))
+    rows = [landed(number, origin_coord=text) for number, text in enumerate(texts)]
+    write_parquet(tmp_path / "raw_trips.parquet", schemas.LANDED_TRIP, rows)
+    assert_matches_sql(landing.parse_points(spark, str(tmp_path)), landing.PARSE_POINTS_SQL, tmp_path)
+
+
 def test_minus_zero_becomes_zero(spark):
     latitude, longitude, _ = parse(spark, ["-0,-0.0"])["-0,-0.0"]
     assert math.copysign(1, latitude) == math.copysign(1, longitude) == 1

@@ -124,7 +124,7 @@ def test_draws_do_not_depend_on_how_the_work_is_divided(spark, monkeypatch, requ
 
     first = drawn(values)
     request.getfixturevalue("without_broadcast")
-    monkeypatch.setattr(draws, "MIN_BUCKET_BITS", 2)
+    monkeypatch.setattr(draws, "BUCKETS_PER_TASK", 1)
     monkeypatch.setattr(draws, "PAGES_PER_ROW", 7)
     assert drawn(values[::-1]) == first
     assert [row[0] for row in first] == list(range(3000))

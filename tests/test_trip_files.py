@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import gzip
 import io
+import random
 from pathlib import Path
 
 import pytest
@@ -115,6 +116,19 @@ def test_writing_again_replaces_the_files(spark, tmp_path):
     assert_same_rows(regions, [(' a,"b"\r\n ',), (None,)])
 
 
+@as_small_and_as_large
+def test_any_text_survives_writing_and_reading(spark, tmp_path, small_file_bytes):
+    chance = random.Random(1)
+    characters = ['"', '"', ",", "\n", "\r", "\\", " ", "\t", "#", "'", "a", "1", "\0", "\x85", "\u2028", "\ufeff", "é"]
+    rows = [
+        tuple("".join(chance.choices(characters, k=chance.randrange(5))) or None for _ in RAW_TRIP) for _ in range(5000)
+    ]
+    write_trip_files(frame(spark, RAW_TRIP, rows), str(tmp_path))
+    assert_same_rows(read_trip_files(spark, str(tmp_path), small_file_bytes).select(*RAW_TRIP.names), rows)
+    texts = (path.read_bytes().decode() for path in tmp_path.glob("*.csv"))
+    assert_same_rows([fields[:-1] for text in texts for fields in parsed_by_python(text)], rows)
+
+
 def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
     (tmp_path / "thesis.txt").write_text("precious")
     with pytest.raises(FileExistsError):

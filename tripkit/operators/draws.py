@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.operators.joins import as_lookup, hinted, row_bytes
-from tripkit.workspace import checkpoint, checkpoint_measuring
+from tripkit.workspace import checkpoint
 
-# Values are put in order in buckets of at most about this many, each in one task.
-VALUES_PER_BUCKET = 2_000_000
-MIN_BUCKET_BITS = 10
+# Values are put in order bucket by bucket. Many buckets to a task even out the tasks.
+BUCKETS_PER_TASK = 64
 
 # The longest array built while listing the pages that one heavy value covers.
 PAGES_PER_ROW = 65_536
@@ -34,21 +33,22 @@ class Domains:
 
     def __init__(self, values: DataFrame, fields: Sequence[str]):
         self._fields = fields
-        values = values.where(F.col("field").isin(list(fields))).withColumn("hash", F.xxhash64("value"))
-        values, found = checkpoint_measuring(values, count=F.count("*"))
-
         # A running sum in two levels places the values. They are ordered by their hash and a bucket is a range
         # of hashes, so the number of buckets has no effect on the places.
-        bits = max(MIN_BUCKET_BITS, (found["count"] // VALUES_PER_BUCKET).bit_length())
-        values = values.withColumn("bucket", F.shiftright("hash", 64 - bits))
+        tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        bucket = F.shiftright(F.xxhash64("value"), 64 - (tasks * BUCKETS_PER_TASK).bit_length())
+        values = values.where(F.col("field").isin(list(fields))).withColumn("bucket", bucket)
+        in_bucket = Window.partitionBy("bucket", "field").orderBy(F.xxhash64("value"), "value")
+        values = checkpoint(values.withColumn("end", F.sum("weight").over(in_bucket)))
+
         buckets = values.groupBy("field", "bucket").agg(
             F.sum("weight").alias("slots"), F.count("*").alias("values"), F.sum(row_bytes(values.schema)).alias("bytes")
         )
         earlier = F.sum("slots").over(Window.partitionBy("field").orderBy("bucket")) - F.col("slots")
         buckets = as_lookup(buckets.withColumn("offset", earlier))
-        end = F.col("offset") + F.sum("weight").over(Window.partitionBy("bucket", "field").orderBy("hash", "value"))
-        placed = values.join(buckets, ["field", "bucket"]).withColumn("end", end)
-        self._slots = checkpoint(placed.selectExpr("field", "value", "end - weight AS first", "end - 1 AS last"))
+        self._slots = values.join(buckets, ["field", "bucket"]).selectExpr(
+            "field", "value", "offset + end - weight AS first", "offset + end - 1 AS last"
+        )
 
         sizes = buckets.groupBy("field").agg(*(F.sum(name).alias(name) for name in ("slots", "values", "bytes")))
         self._sizes = {size.field: size for size in sizes.collect()}
