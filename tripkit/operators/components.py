@@ -5,8 +5,8 @@ node moves to the node that comes first, in a hashed order, among those it is kn
 the edges are renamed to match. The graph shrinks by a constant factor per step whatever its shape, so a chain
 of any length takes a logarithmic number of steps and the total work is linear.
 
-A task knows not only a node's neighbours but all that the edges in its hands connect it with. Like a partial
-aggregate, that costs no shuffle and saves many. No neighbourhood or component is ever gathered in one place.
+Like a partial aggregate, each task first boils its edges down to one per node. The edges of a dense graph are
+thus never stored or shuffled, and no neighbourhood or component is ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tripkit.operators.batches import gathered
 from tripkit.operators.joins import as_lookup, join_lookup, measured_lookup
-from tripkit.workspace import checkpoint, checkpoint_measuring
+from tripkit.workspace import checkpoint_measuring
 
 # A task connects about this many edges at a time.
 EDGES_PER_CHUNK = 500_000
@@ -31,16 +31,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes, not any particular one.
     """
-    edges = checkpoint(edges.selectExpr("bigint(a) AS a", "bigint(b) AS b"))
-    moves, remaining = [], None
-    while remaining != 0:
-        step, found = measured_lookup(_first_connected(edges, seed=len(moves)))
+    stars, count = _stars(edges.selectExpr("bigint(a) AS a", "bigint(b) AS b"), seed=0)
+    moves = []
+    while count or not moves:
+        step, found = measured_lookup(stars.groupBy("node").agg(F.min_by("hub", "rank").alias("moved_to")))
         moves.append(step)
-        for end in ("a", "b"):
-            edges = join_lookup(edges, step.toDF(end, f"new_{end}"), [end], size=found["bytes"])
-        renamed = edges.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        edges, found = checkpoint_measuring(renamed.where("a != b").distinct(), count=F.count("*"))
-        remaining = found["count"]
+        for end, renamed in (("node", "a"), ("hub", "b")):
+            stars = join_lookup(stars, step.toDF(end, renamed), [end], size=found["bytes"])
+        edges = stars.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        stars, count = _stars(edges, seed=len(moves))
 
     # Working back from the last step keeps all joins but the final one smaller than the graph.
     roots = moves.pop()
@@ -50,21 +49,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return roots.toDF("node", "component")
 
 
-def _first_connected(edges: DataFrame, seed: int) -> DataFrame:
-    """Where each ``node`` is ``moved_to``. Each step needs an order of its own, hence the seed."""
+def _stars(edges: DataFrame, seed: int) -> tuple[DataFrame, int]:
+    """Replace each task's edges by one from every ``node`` to its ``hub``, the first node they connect it with.
 
-    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Returns these, with the hub's ``rank``, and their number. Each step needs an order of its own, hence the seed.
+    """
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in gathered(batches, EDGES_PER_CHUNK):
             a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
             nodes, firsts, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
             ranks = np.concatenate([rank_a, rank_b])[firsts]
             order = np.argsort(ranks)
             best = order[smallest_connected(*np.argsort(order)[ends].reshape(2, -1), len(nodes))]
-            yield pa.record_batch([nodes[order], nodes[best], ranks[best]], ["node", "offer", "rank"])
+            yield pa.record_batch([nodes[order], nodes[best], ranks[best]], ["node", "hub", "rank"])
 
     ranked = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
-    offers = ranked.mapInArrow(offer, "node long, offer long, rank long")
-    return offers.groupBy("node").agg(F.min_by("offer", "rank").alias("moved_to"))
+    stars = ranked.mapInArrow(connect, "node long, hub long, rank long")
+    stars, found = checkpoint_measuring(stars, count=F.count("*"))
+    return stars, found["count"]
 
 
 def smallest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:

@@ -18,21 +18,21 @@ from tripkit.operators.joins import join_lookup
 from tripkit.schemas import ENDS
 from tripkit.workspace import checkpoint
 
-MAX_SECONDS = 60
+MAX_MICROS = 60 * MICROS_PER_SECOND
 MAX_KM = 0.1
 
 # With cells of these sizes a report looks into fewer than three on average.
-CELL_SECONDS = 180
-CELL_KM = 1.6
+CELL_MICROS = 3 * MAX_MICROS
+CELL_KM = 16 * MAX_KM
 
-_REPORT = ["datasource", "micros", *(f"{end}_{part}" for end in ENDS for part in ("latitude", "longitude"))]
+_REPORT = ["datasource", "departure_time", *(f"{end}_{part}" for end in ENDS for part in ("latitude", "longitude"))]
 
 
 def matching_pairs(trips: DataFrame) -> DataFrame:
     """Every matching pair of records, the smaller id first, and their ``seconds_apart``."""
-    records = _records(trips)
-    links = _links(records)
-    members = checkpoint(join_lookup(records, _linked_reports(links), _REPORT).select("report_id", "trip_id"))
+    links = checkpoint(_links(_reports(trips)))
+    linked = links.selectExpr("inline(array(a, b))").distinct()
+    members = checkpoint(join_lookup(_matchable(trips), linked, _REPORT).select("report_id", "trip_id"))
     # The less copied report of each link is listed record by record first, which keeps the second lookup small.
     oriented = links.selectExpr(
         "if(a.copies < b.copies, a, b).report_id AS rarer",
@@ -45,13 +45,16 @@ def matching_pairs(trips: DataFrame) -> DataFrame:
 
 
 def assign_rides(trips: DataFrame) -> DataFrame:
-    """Add the ``ride_id`` and ``ride_size`` of the records that chains of matches connect each trip with."""
-    links = _links(_records(trips))
-    components = connected_components(links.selectExpr("a.report_id AS a", "b.report_id AS b"))
-    reports = checkpoint(_linked_reports(links).join(components.toDF("report_id", "component"), "report_id"))
-    totals = reports.groupBy("component").agg(F.min("report_id").alias("ride_id"), F.sum("copies").alias("ride_size"))
-    rides = join_lookup(reports, totals, ["component"]).select(*_REPORT, "ride_id", "ride_size")
-    return join_lookup(_with_micros(trips), rides, _REPORT, "left").selectExpr(
+    """Add the ``ride_id`` and ``ride_size`` of the records that chains of matches connect each trip with.
+
+    Matches are merged into components in the task that finds them, so the pairs are never stored or shuffled.
+    """
+    reports = _reports(trips)
+    components = connected_components(_links(reports).selectExpr("a.report_id AS a", "b.report_id AS b"))
+    linked = checkpoint(reports.join(components.toDF("report_id", "component"), "report_id"))
+    totals = linked.groupBy("component").agg(F.min("report_id").alias("ride_id"), F.sum("copies").alias("ride_size"))
+    rides = join_lookup(linked, totals, ["component"]).select(*_REPORT, "ride_id", "ride_size")
+    return join_lookup(trips, rides, _REPORT, "left").selectExpr(
         *trips.columns, "coalesce(ride_id, trip_id) AS ride_id", "coalesce(ride_size, 1) AS ride_size"
     )
 
@@ -59,46 +62,41 @@ def assign_rides(trips: DataFrame) -> DataFrame:
 def weekly_rides(trips: DataFrame) -> DataFrame:
     """Per region and week: the stored records, the rides among them, and the daily average of rides.
 
-    A ride counts where its first record does, also if its other records name another region or fall in another week.
+    A ride counts where its first record does, even if its others name another region or fall in another week.
     """
     weeks = assign_rides(trips).groupBy("region", week_of())
     counted = weeks.agg(F.count("*").alias("trip_count"), F.expr("count_if(trip_id = ride_id) AS ride_count"))
     return counted.select("*", per_day("ride_count").alias("avg_rides_per_day"))
 
 
-def _with_micros(trips: DataFrame) -> DataFrame:
-    return trips.withColumn("micros", epoch_micros(F.col("departure_time")))
-
-
-def _records(trips: DataFrame) -> DataFrame:
-    """The trips that can match at all."""
-    complete = trips.dropna(subset=["datasource", "departure_time"]).where(both_ends_usable())
-    return _with_micros(complete).select("trip_id", *_REPORT)
+def _matchable(trips: DataFrame) -> DataFrame:
+    return trips.dropna(subset=["datasource", "departure_time"]).where(both_ends_usable())
 
 
-def _linked_reports(links: DataFrame) -> DataFrame:
-    return links.selectExpr("inline(array(a, b))").distinct()
+def _reports(trips: DataFrame) -> DataFrame:
+    """The distinct reports, each with the id of its first record, its ``copies`` and its time in ``micros``."""
+    grouped = _matchable(trips).groupBy(*_REPORT)
+    reports = grouped.agg(F.min("trip_id").alias("report_id"), F.count("*").alias("copies"))
+    return checkpoint(reports.withColumn("micros", epoch_micros(F.col("departure_time"))))
 
 
-def _links(records: DataFrame) -> DataFrame:
-    """The matching reports ``a`` and ``b``, the earlier first. A report's id is that of its first record."""
-    reports = records.groupBy(*_REPORT).agg(F.min("trip_id").alias("report_id"), F.count("*").alias("copies"))
-    reports = checkpoint(reports)
+def _links(reports: DataFrame) -> DataFrame:
+    """The matching reports ``a`` and ``b``, the earlier first."""
     # The earlier report of a pair looks for the later one, so the time axis reaches only forward.
-    axes = [proximity.Axis(F.col("micros"), CELL_SECONDS * MICROS_PER_SECOND, 0, MAX_SECONDS * MICROS_PER_SECOND)]
+    axes = [proximity.Axis(F.col("micros"), CELL_MICROS, 0, MAX_MICROS)]
     for end in ENDS:
         axes += proximity.axes_around(Point.of(end), MAX_KM, CELL_KM)
     cell, report = F.xxhash64(*proximity.cell_columns(axes)).alias("cell"), F.struct(*reports.columns)
     filed = proximity.in_own_cell(reports, axes).select(cell, F.col("datasource").alias("sender"), report.alias("b"))
     probes = proximity.in_reachable_cells(reports, axes).select(cell, report.alias("a"))
 
-    # A probe first learns which other senders its cell holds. That drops nearly all probes, and the reports of
-    # one sender are never compared with each other, however many crowd into a cell.
-    aimed = probes.join(filed.select("cell", "sender").distinct(), "cell").where("a.datasource != sender")
+    # A probe first learns which other senders its cell holds. That drops most probes, and the reports of one
+    # sender are never compared with each other, however many crowd into a cell.
+    aimed = join_lookup(probes, filed.select("cell", "sender").distinct(), ["cell"]).where("a.datasource != sender")
     is_soon_after = F.expr(
-        f"b.micros - a.micros <= {MAX_SECONDS * MICROS_PER_SECOND}"
+        f"b.micros - a.micros <= {MAX_MICROS}"
         " AND (a.micros < b.micros OR a.micros = b.micros AND a.report_id < b.report_id)"
     )
     origins_close, destinations_close = (Point.of(f"a.{end}").km_to(Point.of(f"b.{end}")) <= MAX_KM for end in ENDS)
-    matches = join_lookup(filed, aimed, ["cell", "sender"]).where(is_soon_after & origins_close & destinations_close)
-    return checkpoint(matches.select("a", "b"))
+    candidates = join_lookup(filed, aimed, ["cell", "sender"])
+    return candidates.where(is_soon_after & origins_close & destinations_close).select("a", "b")
