@@ -7,7 +7,7 @@ from tests.builders import at, data_files, frame, landed, record, stored, trip_f
 from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.faults import Crash, FailingGeocoder, crash_in
 from tripkit.jobs import marts
-from tripkit.jobs.load import trip_table
+from tripkit.jobs.load import ResumableLoad, trip_table
 from tripkit.plans.cleaning import clean
 from tripkit.plans.marts import route_counts, weekly_counts
 from tripkit.queries import marts as queries
@@ -108,3 +108,18 @@ def test_marts_follow_every_load_and_ignore_a_failed_one(spark, geocoder, histor
     assert table.read().count() == 6
     assert_same_rows(marts.WeeklyMart(spark, folder).read(), weekly_counts(table.read()))
     assert_same_rows(marts.RouteMart(spark, folder).read(), route_counts(table.read()))
+
+
+def test_marts_leave_out_rows_that_a_resumed_load_will_overwrite(spark, geocoder, tmp_path, folder):
+    job = ResumableLoad(spark, str(tmp_path / "trips"), geocoder)
+    rows = frame(spark, LANDED_TRIP, [landed(1, 1), landed(2, 2), landed(3, 2)])
+
+    def counted():
+        marts.update_marts(job.table, folder)
+        return marts.WeeklyMart(spark, folder).read().first().trip_count
+
+    job.run(rows.where("load_id = 1"))
+    job.write(rows.where("row_id = 2"))
+    assert counted() == 1
+    job.run(rows)
+    assert counted() == 3

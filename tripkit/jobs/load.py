@@ -18,7 +18,7 @@ from tripkit.jobs.run_log import logged_run
 from tripkit.operators.joins import join_lookup, measured_lookup
 from tripkit.plans.enrichment import Geocoder
 from tripkit.plans.validation import with_faults
-from tripkit.sources.tables import BatchTable, Ledger
+from tripkit.sources.tables import BatchTable, Ledger, new_batch_name
 from tripkit.sources.trip_files import read_trip_files, with_header
 from tripkit.sources.uploads import read_uploads
 from tripkit.workspace import cached, checkpoint
@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 # A resumable load records its progress after about this many rows.
 ROWS_PER_COMMIT = 2_000_000_000
 
+LOADED_FILE = schemas.schema(digest=schemas.TEXT, upload_id=schemas.LONG, rows_loaded=schemas.LONG)
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -74,13 +76,13 @@ def load_uploads_strictly(uploads: DataFrame, target: str, geocoder: Geocoder) -
     The error is the first of ``empty_file``, ``missing_column`` (for either point), ``surplus_fields``,
     ``malformed_point`` and ``bad_time``. Short records and missing or unrecognized points are accepted.
     """
-    table = trip_table(uploads.sparkSession, target, upload_id=schemas.LONG)
+    table, batch = trip_table(uploads.sparkSession, target, upload_id=schemas.LONG), new_batch_name()
     with cached(read_uploads(uploads)) as records:
         verdicts = checkpoint(_verdicts(uploads, records))
         accepted = join_lookup(records, verdicts.where("error IS NULL").select("upload_id"), ["upload_id"])
-        table.append(geocoder.enrich(accepted, keep=["upload_id"]))
+        table.put(geocoder.enrich(accepted, keep=["upload_id"]), batch)
     answers = verdicts.selectExpr("upload_id", "file_name", "if(error IS NULL, 'success', 'error') AS status", "error")
-    return _with_rows_loaded(answers, table)
+    return _with_rows_loaded(answers, table, batch)
 
 
 def _first_faults(records: DataFrame, file: str) -> DataFrame:
@@ -100,9 +102,10 @@ def _verdicts(uploads: DataFrame, records: DataFrame) -> DataFrame:
     return judged.select("upload_id", "file_name", error.otherwise(F.col("fault")).alias("error"))
 
 
-def _with_rows_loaded(answers: DataFrame, table: BatchTable) -> DataFrame:
-    counts = table.read().groupBy("upload_id").agg(F.count("*").alias("rows_loaded"))
-    return answers.join(counts, "upload_id", "left").fillna({"rows_loaded": 0})
+def _with_rows_loaded(uploads: DataFrame, table: BatchTable, batch: str) -> DataFrame:
+    """Count each upload's rows in the batch as it was written. The rest of the table is not read."""
+    counts = table.read_batches([batch]).groupBy("upload_id").agg(F.count("*").alias("rows_loaded"))
+    return uploads.join(counts, "upload_id", "left").fillna({"rows_loaded": 0})
 
 
 def load_new_uploads(uploads: DataFrame, target: str, geocoder: Geocoder) -> DataFrame:
@@ -113,23 +116,26 @@ def load_new_uploads(uploads: DataFrame, target: str, geocoder: Geocoder) -> Dat
     """
     spark = uploads.sparkSession
     table = trip_table(spark, target, upload_id=schemas.LONG)
-    ledger = Ledger(spark, target, "files", schemas.schema(digest=schemas.TEXT, loaded_upload_id=schemas.LONG))
+    ledger = Ledger(spark, target, "files", LOADED_FILE)
 
     # Only digests are compared and shuffled; the text of the files stays where it is.
     digests = checkpoint(uploads.select("upload_id", "received_at", F.sha2("csv_text", 256).alias("digest")))
-    earliest = F.min_by("upload_id", F.struct("received_at", "upload_id")).alias("loaded_upload_id")
+    earliest = F.min_by("upload_id", F.struct("received_at", "upload_id")).alias("upload_id")
     new = digests.groupBy("digest").agg(earliest).join(ledger.read(), "digest", "left_anti")
     new, found = measured_lookup(new, count=F.count("*"))
     if found["count"]:
-        wanted = new.selectExpr("loaded_upload_id AS upload_id")
-        records = read_uploads(uploads.join(wanted, "upload_id", "left_semi"))
-        table.put(geocoder.enrich(records, keep=["upload_id"]), ledger.open_batch())
-        ledger.record(new)
-
-    answers = join_lookup(digests, ledger.read(), ["digest"]).selectExpr(
-        "upload_id", "if(upload_id = loaded_upload_id, 'loaded', 'skipped') AS status", "loaded_upload_id"
+        batch = ledger.open_batch()
+        records = read_uploads(uploads.join(new, "upload_id", "left_semi"))
+        table.put(geocoder.enrich(records, keep=["upload_id"]), batch)
+        ledger.record(_with_rows_loaded(new, table, batch))
+
+    loaded = ledger.read().withColumnRenamed("upload_id", "loaded_upload_id")
+    return join_lookup(digests, loaded, ["digest"]).selectExpr(
+        "upload_id",
+        "if(upload_id = loaded_upload_id, 'loaded', 'skipped') AS status",
+        "loaded_upload_id",
+        "if(upload_id = loaded_upload_id, rows_loaded, 0) AS rows_loaded",
     )
-    return _with_rows_loaded(answers, table)
 
 
 class ResumableLoad:

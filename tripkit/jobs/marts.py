@@ -106,9 +106,10 @@ class CountMart(ABC):
     def catch_up(self, trips: BatchTable) -> None:
         """Merge in the batches of a trip table that are not counted yet. Without a record of those, rebuild."""
         counted = {row.trip_batch for row in self._batches.read().collect()}
-        pending = [batch for batch in trips.names() if batch not in counted and trips.is_finished(batch)]
+        batches = trips.names()
+        pending = [batch for batch in batches if batch not in counted and trips.is_final(batch)]
         if not counted:
-            self.rebuild(staged(trips.read_batches(pending) if pending else trips.read()))
+            self.rebuild(staged(trips.read_batches(pending) if batches else trips.read()))
         elif pending:
             self.merge(staged(trips.read_batches(pending)), self._batches.open_batch())
         if pending:

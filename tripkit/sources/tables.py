@@ -20,6 +20,8 @@ from tripkit.session import session_settings
 from tripkit.sources import folders
 from tripkit.workspace import literal_rows
 
+_LEDGER_BATCH = re.compile(r"ledger-(?P<ledger>\w+)-\d+")
+
 
 def _write(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), scope: str = "static", mode: str = "overwrite"
@@ -93,6 +95,13 @@ class BatchTable:
         found = folders.entries(self.spark, self._folder(name))
         return "_SUCCESS" in found or (bool(found) and not any(entry.startswith("_") for entry in found))
 
+    def is_final(self, name: str) -> bool:
+        """Whether the batch is finished and, if a :class:`Ledger` named it, recorded: no rerun will change it."""
+        ledger = _LEDGER_BATCH.fullmatch(name)
+        if ledger and Ledger(self.spark, self.path, ledger["ledger"], StructType()).open_batch() == name:
+            return False
+        return self.is_finished(name)
+
     def put(self, rows: DataFrame, batch: str) -> int:
         """Write ``rows`` as the batch of this name, and return their number."""
         if foreign := self._foreign_entries():
@@ -158,7 +167,7 @@ class Ledger:
         names = self._entries.names()
         if names and not self._entries.is_finished(names[-1]):
             return names[-1]
-        return f"{self.name}-{len(names):08d}"
+        return f"ledger-{self.name}-{len(names):08d}"
 
     def record(self, inputs: DataFrame) -> None:
         self._entries.put(inputs, self.open_batch())

@@ -20,6 +20,13 @@ from pyspark.sql.types import StructType
 from tripkit.session import session_settings
 from tripkit.sources import folders
 
+CACHE_SETTINGS = {
+    # Compressing rows that are read only twice takes about as long as computing them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Otherwise a small load would write one tiny file for every shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all machines can reach. Only a local session may fall back on a temporary one."""
@@ -81,8 +88,7 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` at hand for several writes. Their lineage stays, so lost blocks are recomputed."""
-    # Compressing rows that are read only twice takes about as long as computing them.
-    with session_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+    with session_settings(rows.sparkSession, CACHE_SETTINGS):
         try:
             yield rows.persist()
         finally:
