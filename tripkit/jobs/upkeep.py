@@ -72,16 +72,15 @@ def _possibly_offered(stored: DataFrame, offered: DataFrame, count: int) -> Data
 def repair_enrichment(history: BatchTable, geocoder: Geocoder) -> DataFrame:
     """Fill in missed enrichment and relabel all points with the geocoder's gazetteer. Returns the changed trips.
 
-    Only batches with a change are rewritten. They are first staged in full, so each point is looked up once
-    and no join is needed to put the changes back. Rebuild the marts afterwards, as they count by city.
+    A first pass keeps only the changes. The batches that have any are then enriched once more as they are
+    rewritten, which spares the shuffle of joining the changes back. Rebuild the marts afterwards.
     """
-    history = history.with_stored_columns()
-    repaired = stage(geocoder.repair(spread(history.read_with_batch())), "repair")
-    changed = repaired.where("changed")
-    batches = [row.batch for row in changed.select("batch").distinct().collect()]
+    checked = geocoder.repair(spread(history.read_with_batch()))
+    changes = stage(checked.where("changed").select("batch", "trip_id", *schemas.ENRICHMENT_COLUMNS), "repair")
+    batches = [row.batch for row in changes.select("batch").distinct().collect()]
     if batches:
-        history.rewrite_batches(repaired, batches)
-    return changed.select("trip_id", *schemas.ENRICHMENT_COLUMNS)
+        history.rewrite_batches(batches, lambda trips: geocoder.repair(spread(trips)))
+    return changes.drop("batch")
 
 
 def weekly_trip_table(spark: SparkSession, path: str) -> Table:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripkit.workspace import estimated_bytes
+
 # Below this size, handing rows out costs more than working on them.
 TRIVIAL_BYTES = 512 << 10
 
@@ -20,7 +22,7 @@ def spread(rows: DataFrame) -> DataFrame:
     never shuffles more than about one row group per core.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(rows)
     if not TRIVIAL_BYTES < size < cores * MANY_BYTES_PER_CORE:
         return rows
     if size > cores * FEW_BYTES_PER_CORE and rows.select(F.spark_partition_id()).distinct().count() > cores / 2:

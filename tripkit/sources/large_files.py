@@ -103,7 +103,7 @@ def _whole_records(lines: DataFrame) -> DataFrame:
         }
     )
     single = lines.where("NOT (flips OR inside)").select("source_file", _position().alias("position"), "line")
-    whole = single.unionByName(checkpoint(_joined_spans(lines.where("flips OR inside"))))
+    whole = single.unionByName(_joined_spans(checkpoint(lines.where("flips OR inside"))))
     record = csv_text.without_line_end(F.col("line"))
     return whole.select("source_file", "position", record.alias("record")).where("record != ''")
 

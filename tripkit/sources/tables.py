@@ -104,8 +104,7 @@ class BatchTable:
 
     def put(self, rows: DataFrame, batch: str) -> int:
         """Write ``rows`` as the batch of this name, and return their number."""
-        if foreign := self._foreign_entries():
-            raise FileExistsError(f"{self.path} is not a table of batches: it holds {foreign[0]!r}")
+        self._check_layout()
         return _write(rows.selectExpr(*self.schema.names), self._folder(batch))
 
     def append(self, rows: DataFrame) -> int:
@@ -118,21 +117,22 @@ class BatchTable:
             return _write(rows.selectExpr(*self.schema.names), self.path, mode="append")
         return self.put(rows, new_batch_name())
 
-    def rewrite_batches(self, rows: DataFrame, names: Sequence[str | None]) -> None:
-        """Replace the named batches by their share of ``rows``. The old files stay until all new ones are written."""
-        if None in names:
-            raise FileExistsError(f"{self.path} is not a table of batches")
-        wanted = rows.where(F.col("batch").isin(list(names))).select(*self.schema.names, "batch")
+    def rewrite_batches(self, names: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the rows of some batches through ``change``. The old files stay until all new ones are written.
+
+        Columns that these batches store beyond the table's schema are kept.
+        """
+        self._check_layout()
+        reader = self.spark.read.options(mergeSchema=True, basePath=self.path)
+        further = reader.parquet(*map(self._folder, names)).drop("batch", *self.schema.names).schema
+        rows = BatchTable(self.spark, self.path, schemas.schema(self.schema, further)).read_batches(names)
         # A task's rows come from few batches, so keeping a few files open spares it a sort.
         with session_settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
-            _write(wanted, self.path, ["batch"], "dynamic")
-
-    def with_stored_columns(self) -> BatchTable:
-        """This table with every further column that any of its batches has, so that a rewrite loses none."""
-        if not any(map(self.is_finished, self.names())):
-            return self
-        stored = self.spark.read.option("mergeSchema", True).parquet(self.path).drop("batch", *self.schema.names)
-        return BatchTable(self.spark, self.path, schemas.schema(self.schema, stored.schema))
+            _write(change(rows).select(*rows.columns), self.path, ["batch"], "dynamic")
+
+    def _check_layout(self) -> None:
+        if foreign := self._foreign_entries():
+            raise FileExistsError(f"{self.path} is not a table of batches: it holds {foreign[0]!r}")
 
     def _foreign_entries(self) -> list[str]:
         return [name for name in folders.entries(self.spark, self.path) if not name.startswith(("batch=", "_", "."))]

@@ -12,7 +12,7 @@ from tripkit.plans import load_log
 from tripkit.schemas import BOOLEAN, DOUBLE, INT, LONG, TEXT, TIME, schema
 from tripkit.sources.tables import BatchTable, KeyedTable
 from tripkit.streaming.runner import Batch, Schedule, drop_repeats
-from tripkit.workspace import cached, checkpoint
+from tripkit.workspace import checkpoint
 
 
 class RunStatus(KeyedTable):
@@ -37,10 +37,11 @@ class RunStatus(KeyedTable):
         """After each batch, the status of the runs that it changed is stored and handed to the subscribers."""
 
         def publish(batch: Batch) -> None:
-            with cached(batch.rows) as changed:
-                self.upsert(changed, batch.number)
-                for subscriber in subscribers:
-                    subscriber(changed)
+            # Every use of a batch's rows would run its stateful operators again.
+            changed = checkpoint(batch.rows) if subscribers else batch.rows
+            self.upsert(changed, batch.number)
+            for subscriber in subscribers:
+                subscriber(changed)
 
         needed = lines.select("event_id", "run_id", "logged_at", "event_type", "file_name", "chunk_rows")
         return schedule.start(load_log.run_status(drop_repeats(needed, ["event_id"])), publish, mode="update")

@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 from tripkit.session import session_settings
 from tripkit.sources import folders
 
+# Beyond this much compressed input per core, a cache would only spill to the executors' disks.
+CACHE_BYTES_PER_CORE = 1 << 30
+
 CACHE_SETTINGS = {
     # Compressing rows that are read only twice takes about as long as computing them.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
@@ -85,10 +88,22 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's guess at the size of ``rows``: good enough to choose by speed, never to choose a broadcast."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` at hand for several writes. Their lineage stays, so lost blocks are recomputed."""
-    with session_settings(rows.sparkSession, CACHE_SETTINGS):
+    """Keep ``rows`` at hand for several writes, unless they are so many that computing them again is cheaper.
+
+    Their lineage stays, so the blocks of a lost executor are recomputed.
+    """
+    spark = rows.sparkSession
+    if estimated_bytes(rows) > CACHE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism:
+        yield rows
+        return
+    with session_settings(spark, CACHE_SETTINGS):
         try:
             yield rows.persist()
         finally:
