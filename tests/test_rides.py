@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import random
+from datetime import timedelta
+
+import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, stored
-from tests.comparing import assert_same_rows
+from tests.builders import at, frame, stored, write_parquet
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tripkit.plans import rides
 from tripkit.plans.rides import assign_rides, matching_pairs
+from tripkit.queries.rides import CROSS_SOURCE_MATCHES_SQL, cross_source_matches
 from tripkit.schemas import STORED_TRIP
 
 CROWD = 200_000
@@ -20,8 +26,8 @@ def crowd(spark, count: int, first_id: int = 0, **expressions: str):
 
 
 def test_copies_from_several_senders_form_one_ride(spark):
-    rides = assign_rides(crowd(spark, CROWD, datasource="string(trip_id % 3)"))
-    assert_same_rows(rides.groupBy("ride_id", "ride_size").count(), [(0, CROWD, CROWD)])
+    assigned = assign_rides(crowd(spark, CROWD, datasource="string(trip_id % 3)"))
+    assert_same_rows(assigned.groupBy("ride_id", "ride_size").count(), [(0, CROWD, CROWD)])
 
 
 def test_near_copies_from_one_sender_match_only_the_record_of_another(spark):
@@ -29,3 +35,23 @@ def test_near_copies_from_one_sender_match_only_the_record_of_another(spark):
     assert matching_pairs(near_copies).isEmpty()
     pairs = matching_pairs(near_copies.union(crowd(spark, 1, first_id=-1, datasource="'bikes'")))
     assert_same_rows(pairs.groupBy("trip_id_a").agg(F.count("*"), F.count_distinct("trip_id_b")), [(-1, CROWD, CROWD)])
+
+
+@pytest.mark.parametrize("crowd_size", [0, 5, rides.CROWD], ids=["all cells cut up", "some", "none"])
+def test_no_match_is_lost_at_the_border_of_a_cell(spark, tmp_path, monkeypatch, crowd_size):
+    monkeypatch.setattr(rides, "CROWD", crowd_size)
+    chance = random.Random(1)
+    trips = []
+    for trip_id in range(2500):
+        start = at(chance.choice(["2025-03-09 01:58", "9999-12-31 23:00:59.999983"]))
+        ends = {
+            f"{end}_{axis}": chance.gauss(0, 0.001) for end in ("origin", "destination") for axis in (
+                "latitude", "longitude"
+            )
+        }
+        when = start + timedelta(seconds=20 * chance.randrange(15))
+        trips.append(stored(trip_id, datasource=chance.choice("abc"), departure_time=when, **ends))
+    write_parquet(tmp_path / "trips.parquet", STORED_TRIP, trips)
+    pairs = cross_source_matches(spark, str(tmp_path))
+    assert pairs.count() > 1000
+    assert_matches_sql(pairs, CROSS_SOURCE_MATCHES_SQL, tmp_path)

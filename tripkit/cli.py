@@ -282,6 +282,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command line and return its exit status."""
     parser = _parser()
     options = vars(parser.parse_args(argv))
     command = options.pop("command")

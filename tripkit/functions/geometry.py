@@ -39,9 +39,6 @@ class Point(NamedTuple):
         stem = f"{prefix}_" if prefix else ""
         return self.latitude.alias(f"{stem}latitude"), self.longitude.alias(f"{stem}longitude")
 
-    def is_present(self) -> Column:
-        return self.latitude.isNotNull() & self.longitude.isNotNull()
-
     def is_finite(self) -> Column:
         return is_finite(self.latitude) & is_finite(self.longitude)
 

@@ -29,4 +29,5 @@ class OriginSummary:
         self.table.replace(origin_summary(trips))
 
     def answer(self, boxes: BoxIndex) -> DataFrame:
+        """Weekly counts and averages for every box, read from the summary alone."""
         return weekly_box_counts(self.table.read(), boxes)

@@ -33,6 +33,8 @@ LOADED_FILE = schemas.schema(digest=schemas.TEXT, upload_id=schemas.LONG, rows_l
 
 @dataclass(frozen=True)
 class LoadReport:
+    """How many records a load read, how many rows it wrote, and how long it took."""
+
     rows_read: int
     rows_written: int
     seconds: float

@@ -22,11 +22,14 @@ UPLOADED_RECORD = schemas.schema(schemas.schema(upload_id=schemas.LONG, file_nam
 
 @dataclass(frozen=True)
 class Routed:
+    """How many rows were found valid, and how many were set aside."""
+
     accepted_rows: int
     quarantined_rows: int
 
 
 def quarantine_table(spark: SparkSession, path: str, schema: StructType) -> BatchTable:
+    """A table of rows of ``schema`` as they were sent, each with the list of its ``errors``."""
     return BatchTable(spark, path, schemas.schema(schema, errors=schemas.TEXTS))
 
 
@@ -50,6 +53,7 @@ class Gate:
         return rows.selectExpr("*", "size(errors) AS n_errors", "size(errors) = 0 AS is_valid")
 
     def progress_by_load(self) -> DataFrame:
+        """Per load: its rows in either table, and their errors in total."""
         return self.read().groupBy("load_id").agg(
             F.expr("count_if(is_valid) AS accepted_rows"),
             F.expr("count_if(NOT is_valid) AS quarantined_rows"),

@@ -27,6 +27,11 @@ class Axis(NamedTuple):
     below: float
     above: float
 
+    def only_where(self, condition: Column) -> Axis:
+        """This axis for the rows that meet ``condition``. All others lie in one cell and look into no other."""
+        middle = (self.width + self.below - self.above) / 2
+        return self._replace(value=F.when(condition, self.value).otherwise(middle))
+
 
 def axes_around(point: Point, radius_km: float, width_km: float) -> list[Axis]:
     """The earth-centred axes of ``point``. A chord is never longer than its arc, so none can miss a partner."""
@@ -40,6 +45,7 @@ def cell_columns(axes: Sequence[Axis]) -> list[str]:
 
 
 def in_own_cell(rows: DataFrame, axes: Sequence[Axis]) -> DataFrame:
+    """Each row with the one cell that it lies in."""
     return rows.withColumns({name: F.floor(axis.value / axis.width) for name, axis in zip(cell_columns(axes), axes)})
 
 

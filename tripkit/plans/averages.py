@@ -74,6 +74,7 @@ def check_requests(requests: DataFrame) -> DataFrame:
 
 
 def requested_boxes(requests: DataFrame) -> BoxIndex:
+    """The distinct boxes of the bbox requests that can hold a point at all."""
     return BoxIndex(requests.where("mode = 'bbox'"))
 
 

@@ -7,23 +7,34 @@ well as their destinations lie within 100 m. Records that agree in all of these
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions.geometry import Point, both_ends_usable
 from tripkit.functions.times import MICROS_PER_SECOND, epoch_micros, per_day, week_of
 from tripkit.operators import proximity
 from tripkit.operators.components import connected_components
-from tripkit.operators.joins import join_lookup
+from tripkit.operators.joins import join_lookup, measured_lookup
 from tripkit.schemas import ENDS
 from tripkit.workspace import checkpoint
 
 MAX_MICROS = 60 * MICROS_PER_SECOND
 MAX_KM = 0.1
 
-# With cells of these sizes a report looks into fewer than three on average.
-CELL_MICROS = 3 * MAX_MICROS
-CELL_KM = 16 * MAX_KM
+
+class CellSize(NamedTuple):
+    micros: int
+    km: float
+
+
+# On average a report looks into 3 wide cells or 17 narrow ones. So narrow cells are used only to cut up the wide
+# ones in which a sender has more reports than a crowd.
+WIDE_CELLS = CellSize(3 * MAX_MICROS, 16 * MAX_KM)
+NARROW_CELLS = CellSize(2 * MAX_MICROS, 4 * MAX_KM)
+CROWD = 500
 
 _REPORT = ["datasource", "departure_time", *(f"{end}_{part}" for end in ENDS for part in ("latitude", "longitude"))]
 
@@ -82,21 +93,46 @@ def _reports(trips: DataFrame) -> DataFrame:
 
 def _links(reports: DataFrame) -> DataFrame:
     """The matching reports ``a`` and ``b``, the earlier first."""
-    # The earlier report of a pair looks for the later one, so the time axis reaches only forward.
-    axes = [proximity.Axis(F.col("micros"), CELL_MICROS, 0, MAX_MICROS)]
-    for end in ENDS:
-        axes += proximity.axes_around(Point.of(end), MAX_KM, CELL_KM)
-    cell, report = F.xxhash64(*proximity.cell_columns(axes)).alias("cell"), F.struct(*reports.columns)
-    filed = proximity.in_own_cell(reports, axes).select(cell, F.col("datasource").alias("sender"), report.alias("b"))
-    probes = proximity.in_reachable_cells(reports, axes).select(cell, report.alias("a"))
+    report = F.struct(*reports.columns)
+    filed = _in_cells(proximity.in_own_cell, reports.select(report.alias("b")), "b", WIDE_CELLS)
+    filed = filed.withColumn("sender", F.col("b.datasource"))
+    probes = _in_cells(proximity.in_reachable_cells, reports.select(report.alias("a")), "a", WIDE_CELLS)
 
     # A probe first learns which other senders its cell holds. That drops most probes, and the reports of one
-    # sender are never compared with each other, however many crowd into a cell.
-    aimed = join_lookup(probes, filed.select("cell", "sender").distinct(), ["cell"]).where("a.datasource != sender")
+    # sender are never compared with each other, however many there are.
+    keys, is_crowded = ["cell", "sender"], F.col("is_crowded")
+    senders = filed.groupBy(*keys).agg((F.count("*") > CROWD).alias("is_crowded"))
+    senders, found = measured_lookup(senders, any_crowded=F.max(is_crowded))
+    aimed = join_lookup(probes, senders, ["cell"], size=found["bytes"]).where("a.datasource != sender")
+    if found["any_crowded"]:
+        filed = join_lookup(filed, senders.where(is_crowded), keys, "left")
+        filed = _in_cells(proximity.in_own_cell, filed, "b", NARROW_CELLS, "subcell", is_crowded)
+        aimed = _in_cells(proximity.in_reachable_cells, aimed, "a", NARROW_CELLS, "subcell", is_crowded)
+        keys.append("subcell")
+
     is_soon_after = F.expr(
         f"b.micros - a.micros <= {MAX_MICROS}"
         " AND (a.micros < b.micros OR a.micros = b.micros AND a.report_id < b.report_id)"
     )
     origins_close, destinations_close = (Point.of(f"a.{end}").km_to(Point.of(f"b.{end}")) <= MAX_KM for end in ENDS)
-    candidates = join_lookup(filed, aimed, ["cell", "sender"])
+    candidates = join_lookup(filed, aimed, keys)
     return candidates.where(is_soon_after & origins_close & destinations_close).select("a", "b")
+
+
+def _in_cells(
+    place: Callable[[DataFrame, list[proximity.Axis]], DataFrame],
+    rows: DataFrame,
+    report: str,
+    size: CellSize,
+    output: str = "cell",
+    only: Column | None = None,
+) -> DataFrame:
+    """``place`` the struct column ``report`` in cells of time and space. Rows that fail ``only`` share one cell."""
+    # The earlier report of a pair looks for the later one, so the time axis reaches only forward. It reaches a
+    # millisecond too far, because cells are worked out in doubles, which blur the microseconds of distant years.
+    axes = [proximity.Axis(F.col(f"{report}.micros"), size.micros, 0, MAX_MICROS + 1000)]
+    for end in ENDS:
+        axes += proximity.axes_around(Point.of(f"{report}.{end}"), MAX_KM, size.km)
+    if only is not None:
+        axes = [axis.only_where(only) for axis in axes]
+    return place(rows, axes).select(*rows.columns, F.xxhash64(*proximity.cell_columns(axes)).alias(output))

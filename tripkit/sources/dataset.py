@@ -24,6 +24,7 @@ LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of :data:`INPUT_TABLES`, read with its known schema."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -38,6 +39,7 @@ def batch_limited(spark: SparkSession) -> DataStreamReader:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of :data:`INPUT_TABLES`, as a stream."""
     return stream_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
 
 

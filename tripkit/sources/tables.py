@@ -52,6 +52,7 @@ class Table:
         return _read(self.spark, self.path, self.schema)
 
     def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` the whole table, and return their number."""
         data_pattern = f"{self.partition_by[0]}=*" if self.partition_by else "part-*.parquet"
         folders.check_replaceable(self.spark, self.path, data_pattern)
         return _write(rows.selectExpr(*self.schema.names), self.path, self.partition_by)
@@ -76,6 +77,7 @@ class BatchTable:
         return self.read_with_batch().drop("batch")
 
     def read_with_batch(self) -> DataFrame:
+        """All rows, each with the name of its ``batch``."""
         return _read(self.spark, self.path, schemas.schema(self.schema, batch=schemas.TEXT))
 
     def read_batches(self, names: Sequence[str]) -> DataFrame:
@@ -144,6 +146,7 @@ class BatchTable:
 
 
 def new_batch_name() -> str:
+    """A name that no other batch has, and that sorts by time."""
     return f"load-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
@@ -161,15 +164,18 @@ class Ledger:
         self._entries = BatchTable(spark, f"{table_path}/_ledgers/{name}", schema)
 
     def read(self) -> DataFrame:
+        """The inputs whose record was written to the end."""
         return self._entries.read_with_batch().where(F.col("batch") != self.open_batch()).drop("batch")
 
     def open_batch(self) -> str:
+        """The batch name for the work that will be recorded next."""
         names = self._entries.names()
         if names and not self._entries.is_finished(names[-1]):
             return names[-1]
         return f"ledger-{self.name}-{len(names):08d}"
 
     def record(self, inputs: DataFrame) -> None:
+        """Note ``inputs`` as taken in, which closes the open batch."""
         self._entries.put(inputs, self.open_batch())
 
 

@@ -90,6 +90,7 @@ def validate_arrivals(
 
 
 def distinct_trip_table(spark: SparkSession, path: str) -> BatchTable:
+    """The table that :func:`pass_distinct_trips` writes."""
     return BatchTable(spark, path, schemas.CLEAN_TRIP)
 
 

@@ -77,6 +77,7 @@ class Alerts:
         self._waiting = BatchTable(spark, f"{path}/waiting", candidate)
 
     def read(self) -> DataFrame:
+        """The alerts that stand, each with the line that caused it."""
         return self._alerts.read().where("is_raised").select(*self.COLUMNS.names)
 
     def start(self, lines: DataFrame, schedule: Schedule) -> StreamingQuery:

@@ -63,6 +63,7 @@ class Schedule:
             return writer.option("checkpointLocation", self.progress).start()
 
     def append_to(self, stream: DataFrame, table: BatchTable) -> StreamingQuery:
+        """Add the rows of every micro-batch to ``table``, exactly once."""
         return self.start(stream, lambda batch: table.put(batch.rows, batch.name))
 
     def keep_current(self, aggregate: DataFrame, table: KeyedTable) -> StreamingQuery:

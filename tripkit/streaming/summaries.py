@@ -51,6 +51,7 @@ class ClosingWeeklyCounts(KeyedTable):
         self.late_rows = BatchTable(spark, late_path, schema(CLEAN_TRIP, row_id=LONG, load_id=LONG, received_at=TIME))
 
     def start(self, landed: DataFrame, schedule: Schedule) -> tuple[StreamingQuery, StreamingQuery]:
+        """Start one stream for the counts and one for the late rows."""
         trips = clean(landed, keep=["row_id", "load_id", "received_at"]).where("departure_time IS NOT NULL")
         trips = trips.select("*", week_of())
         is_late = F.col("received_at") >= F.col("week") + F.lit(WEEK_CLOSES_AFTER)
