@@ -26,9 +26,13 @@ class PlaceCache:
     def look_up(self, points: DataFrame, geocoder: Geocoder) -> DataFrame:
         """The place of every distinct point, whether it ``was_cached``, and its ``lookups``. New points are added."""
         wanted = as_lookup(points.groupBy(*POINT).agg(F.count("*").alias("lookups")))
-        # Probing the cache with the wanted points, and not the other way, leaves a large cache unshuffled.
-        new = wanted.join(self.table.read().join(wanted, POINT, "left_semi"), POINT, "left_anti")
+        # The cache is read once. Probing it with the wanted points leaves it unshuffled as long as those fit.
+        known = as_lookup(self.table.read().join(wanted, POINT))
         batch = new_batch_name()
-        self.table.put(geocoder.locate(new), batch)
-        answers = self.table.read_with_batch().join(wanted, POINT)
-        return answers.select(*self.table.schema.names, (F.col("batch") != batch).alias("was_cached"), "lookups")
+        self.table.put(geocoder.locate(wanted.join(known, POINT, "left_anti")), batch)
+        added = self.table.read_batches([batch]).join(wanted, POINT)
+
+        def answers(rows: DataFrame, was_cached: bool) -> DataFrame:
+            return rows.select(*self.table.schema.names, F.lit(was_cached).alias("was_cached"), "lookups")
+
+        return answers(known, True).union(answers(added, False))

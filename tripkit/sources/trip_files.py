@@ -23,6 +23,10 @@ from tripkit.sources.large_files import lines_in_order, records_by_block
 
 SMALL_FILE_BYTES = 4 << 20
 
+# Files with these extensions are unpacked as they are read, and are taken to grow by about this factor.
+COMPRESSED_EXTENSIONS = ("bz2", "deflate", "gz", "lz4", "snappy", "zst")
+COMPRESSION_RATIO = 10
+
 
 def read_trip_files(spark: SparkSession, path: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """The records of the file, folder or pattern ``path``, each file read by its own header.
@@ -44,7 +48,9 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 
 def records_of(lines: DataFrame, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Turn the result of :func:`read_lines`, or one micro-batch of it, into records."""
-    is_small = F.col("file_size") <= small_file_bytes
+    is_compressed = F.substring_index("source_file", ".", -1).isin(*COMPRESSED_EXTENSIONS)
+    size = F.col("file_size")
+    is_small = (size <= small_file_bytes // COMPRESSION_RATIO) | ((size <= small_file_bytes) & ~is_compressed)
     numbered = lines.where(is_small).withColumn("line_no", F.monotonically_increasing_id())
     texts = numbered.groupBy("source_file").agg(lines_in_order().alias("csv_text"))
     records = records_of_texts(texts).drop("record_no")
