@@ -97,13 +97,16 @@ def _links(reports: DataFrame) -> DataFrame:
     filed = _in_cells(proximity.in_own_cell, reports.select(report.alias("b")), "b", WIDE_CELLS)
     filed = filed.withColumn("sender", F.col("b.datasource"))
     probes = _in_cells(proximity.in_reachable_cells, reports.select(report.alias("a")), "a", WIDE_CELLS)
+    probes = probes.select("cell", "a.report_id", "a.datasource")
 
     # A probe first learns which other senders its cell holds. That drops most probes, and the reports of one
     # sender are never compared with each other, however many there are.
     keys, is_crowded = ["cell", "sender"], F.col("is_crowded")
     senders = filed.groupBy(*keys).agg((F.count("*") > CROWD).alias("is_crowded"))
     senders, found = measured_lookup(senders, any_crowded=F.max(is_crowded))
-    aimed = join_lookup(probes, senders, ["cell"], size=found["bytes"]).where("a.datasource != sender")
+    aimed = join_lookup(probes, senders, ["cell"], size=found["bytes"]).where("datasource != sender")
+    # Only the probes that are left fetch the time and coordinates of their report.
+    aimed = join_lookup(reports.select("report_id", report.alias("a")), aimed.drop("datasource"), ["report_id"])
     if found["any_crowded"]:
         filed = join_lookup(filed, senders.where(is_crowded), keys, "left")
         filed = _in_cells(proximity.in_own_cell, filed, "b", NARROW_CELLS, "subcell", is_crowded)
