@@ -40,7 +40,7 @@ def build_shard(strings: Sequence[bytes]) -> Shard:
     """Sort the suffixes of ``strings``, laid end to end with their end marks, by prefix doubling."""
     symbols = np.frombuffer(b"\xff".join(strings) + b"\xff", np.uint8) + np.uint8(1)
     count = len(symbols)
-    bits = count.bit_length()
+    bits = (count + PACKED).bit_length()
     if 3 * bits > 63:
         raise ValueError(f"a shard of {count} symbols is too large")
 
@@ -48,15 +48,17 @@ def build_shard(strings: Sequence[bytes]) -> Shard:
     depth = (63 - bits) // 8
     padded = np.concatenate([symbols, np.zeros(PACKED, np.uint8)])
     keys = (np.ndarray(count, ">u8", padded, strides=1) >> np.uint64(64 - 8 * depth)).astype(np.int64)
-    starts, unsettled, ranks = np.arange(count), np.arange(count), np.zeros(count + 1, np.int64)
+    starts, unsettled, ranks = np.arange(count), np.arange(count), np.zeros(count + PACKED, np.int64)
+    # Beyond the end ranks fall, which puts a suffix before a longer one that it is the start of.
+    ranks[count:] = np.arange(PACKED)[::-1]
     while len(unsettled):
         packed = np.sort(keys << bits | starts[unsettled])
         moved, first = packed & ((1 << bits) - 1), _differs_from_previous(packed >> bits)
         starts[unsettled] = moved
-        ranks[moved] = np.maximum.accumulate(unsettled * first) + 1
+        ranks[moved] = np.maximum.accumulate(unsettled * first) + PACKED
         tied = ~(first & np.append(first[1:], True))
         unsettled, moved = unsettled[tied], moved[tied]
-        keys = ranks[moved] << bits | ranks[np.minimum(moved + depth, count)]
+        keys = ranks[moved] << bits | ranks.take(moved + depth, mode="clip")
         depth *= 2
     return Shard(symbols[starts - 1], starts)
 

@@ -35,7 +35,7 @@ LONGEST_WINDOW = 10_000
 
 # A group is salted beyond this many bytes, and a merge takes whole groups until it has about as many.
 GROUP_BYTES = 1 << 20
-MERGE_BYTES = 1 << 17
+MERGE_BYTES = 1 << 15
 SHARD_BYTES = 1 << 15
 
 # Minimizers are computed for so many bytes at a time, which keeps their arrays in the processor's cache.
