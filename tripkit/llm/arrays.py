@@ -16,6 +16,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def words_in(text: Column) -> Column:
+    """The runs of anything but ASCII white space in ``text``. Splitting at one character needs no pattern search."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """For each of the whole numbers ``values``, of which there is at least one, ``combine`` of all up to it.
 

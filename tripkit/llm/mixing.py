@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions.evaluation import computed_once
-from tripkit.llm.arrays import let
+from tripkit.llm.arrays import let, words_in
 from tripkit.llm.quality import SYMBOL
 from tripkit.llm.tables import Store, join_counted, scratch_tables, stored, with_total_before
-from tripkit.llm.texts import WORD
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -52,7 +51,7 @@ def plan_mix(
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / float(1 << 52)
     # A name that is never null, and sorts as the sources do.
     name = F.coalesce(F.concat(F.lit("+"), "source"), F.lit("~")).alias("name")
-    drawn = computed_once(size=F.regexp_count(text, F.lit(WORD)).cast("long"), key=-F.log(uniform) / quality)
+    drawn = computed_once(size=F.size(words_in(text)).cast("long"), key=-F.log(uniform) / quality)
 
     with scratch_tables(docs.sparkSession, "mixing") as store:
         keyed = store(docs.where("doc_id IS NOT NULL").select("doc_id", "source", name, drawn))
