@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripkit.llm.arrays import let
+from tripkit.llm.arrays import let, words_in
 from tripkit.llm.tables import join_counted, stored
 from tripkit.llm.texts import WORD
 
@@ -126,8 +126,7 @@ def _measures(text: Column, window: int) -> Column:
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    every_word = F.regexp_extract_all(text, F.lit(WORD), 0)
-    return let(every_word, lambda words: let(worded_lines, lambda lines: measure(words, lines)))
+    return let(words_in(text), lambda words: let(worded_lines, lambda lines: measure(words, lines)))
 
 
 def _repeat_words(words: Column, window: int) -> Column:
@@ -144,15 +143,24 @@ def _repeat_words(words: Column, window: int) -> Column:
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
     def placed(digest: Column, i: Column) -> Column:
-        content = F.struct(digest.alias("digest"), F.slice(words, i + 1, window).alias("words"))
-        return F.struct(content.alias("content"), i.alias("start"))
+        spelt = F.concat_ws(" ", *(words[i + step] for step in range(window)))
+        return F.struct(digest.alias("digest"), spelt.alias("content"), i.alias("start"))
 
     def count(hashes: Column) -> Column:
         exactly = let(let(F.sort_array(F.transform(hashes, placed)), repeated_starts), covered)
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), exactly).otherwise(0)
 
-    def window_hashes(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(hashes) - window + 1)
-        return F.transform(starts, lambda start: F.hash(F.slice(hashes, start, window)))
+    return let(_window_hashes(words, window), count)
 
-    return let(let(F.transform(words, lambda word: F.hash(word)), window_hashes), count)
+
+def _window_hashes(words: Column, window: int) -> Column:
+    """A hash of every ``window`` words, joined from those of its two halves. A slice per window would be quadratic."""
+    if window == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    step = window // 2
+
+    def join_halves(halves: Column) -> Column:
+        firsts, seconds = (F.slice(halves, start, F.size(halves) - step) for start in (1, 1 + step))
+        return F.zip_with(firsts, seconds, lambda first, second: F.shiftleft(first, step).bitwiseXOR(second))
+
+    return let(_window_hashes(words, window - step), join_halves)
