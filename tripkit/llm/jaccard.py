@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.llm.shingles import overlaps_enough, shingle_sets
-from tripkit.llm.tables import Store, join_counted, scratch_tables, stored
+from tripkit.llm.tables import Store, join_counted, join_salted, scratch_tables, stored
 from tripkit.llm.texts import identified_texts, list_array, numpy_lists, slices
 from tripkit.operators.components import EDGES_PER_CHUNK, connected_components
 
@@ -52,13 +52,14 @@ def similarity_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         join = _PrefixJoin(docs, words, percent, store)
         tried = store(join.hub_candidates())
         first_links = store(join.verified(tried))
-        rest = join.candidates_across(_components(first_links, store)).join(tried, ["a", "b"], "anti")
-        components = _components(store(join.verified(rest)).union(first_links), store)
+        components = _components(first_links, store)
+        rest = store(join.candidates_across(components).join(tried, ["a", "b"], "anti"))
+        if not rest.isEmpty():
+            components = _components(store(join.verified(rest)).union(first_links), store)
 
-        # Only the members of a class of equal sets meet on a hot key, and both sides of that join are stored.
-        members = join.members.join(components.withColumnRenamed("doc_id", "class_id"), "class_id", "left")
-        component = F.coalesce("component_id", "class_id").alias("component_id")
-        return stored(members.select("doc_id", "n_shingles", component), "similarity-groups")
+        classes = join.classes.join(components.withColumnRenamed("doc_id", "class_id"), "class_id", "left")
+        members = join.members(store(classes.withColumn("class_id", F.coalesce("component_id", "class_id"))))
+        return stored(members.withColumnRenamed("class_id", "component_id"), "similarity-groups")
 
 
 def similar_pairs(docs: DataFrame, words: int = 5, percent: int = 80) -> tuple[DataFrame, DataFrame]:
@@ -71,8 +72,8 @@ def similar_pairs(docs: DataFrame, words: int = 5, percent: int = 80) -> tuple[D
     with scratch_tables(docs.sparkSession, "jaccard") as store:
         join = _PrefixJoin(docs, words, percent, store)
         unconnected = docs.sparkSession.range(0).selectExpr("id AS doc_id", "id AS component_id")
-        pairs = join.verified(join.candidates_across(unconnected))
-        return stored(join.members, "similarity-classes"), stored(pairs, "similar-pairs")
+        pairs = join.verified(store(join.candidates_across(unconnected)))
+        return stored(join.members(join.classes), "similarity-classes"), stored(pairs, "similar-pairs")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -93,16 +94,20 @@ class _PrefixJoin:
         self._words, self._percent, self._store = words, percent, store
         texts = identified_texts(docs)
 
-        low = store(self._shingled(texts, share=PREFIXES_IN_LOW_RANGE * (101 - percent) / 100))
-        classes = low.where("size > 0").groupBy("digest", "size").agg(F.min("doc_id").alias("class_id"))
-        classes = store(classes)
-        members = low.join(classes, ["digest", "size"], "left")
-        self.members = members.selectExpr("doc_id", "size AS n_shingles", "coalesce(class_id, doc_id) AS class_id")
+        self._low = store(self._shingled(texts, share=PREFIXES_IN_LOW_RANGE * (101 - percent) / 100))
+        # Empty sets are equal but not linked, so their class has no id.
+        class_id = F.min(F.when(F.col("size") > 0, F.col("doc_id"))).alias("class_id")
+        self.classes = store(self._low.groupBy("digest", "size").agg(class_id, F.count("*").alias("frequency")))
 
-        contested = store(self._with_shared_prefix(low, classes.selectExpr("class_id AS doc_id", "size")))
+        contested = store(self._with_shared_prefix(self.classes.selectExpr("class_id AS doc_id", "size").dropna()))
         self._ordered = store(self._rare_first(store(self._shingled(texts.join(contested, "doc_id", "semi")))))
         self._postings = store(self._prefix_postings())
 
+    def members(self, classes: DataFrame) -> DataFrame:
+        """Every document with the ``class_id`` that the stored ``classes`` give its set."""
+        members = join_counted(self._low.select("doc_id", "digest"), classes, "digest", F.col("doc_id"))
+        return members.selectExpr("doc_id", "size AS n_shingles", "coalesce(class_id, doc_id) AS class_id")
+
     def _prefix_length(self) -> Column:
         return F.expr(f"size - (size * {self._percent} + 99) DIV 100 + 1")
 
@@ -120,9 +125,9 @@ class _PrefixJoin:
 
         return texts.mapInArrow(shingle, "doc_id long, size long, digest binary, shingles array<long>")
 
-    def _with_shared_prefix(self, low: DataFrame, representatives: DataFrame) -> DataFrame:
+    def _with_shared_prefix(self, representatives: DataFrame) -> DataFrame:
         """The ids of the sets that have too few shingles of their own in the low range to fill a prefix."""
-        held = low.join(representatives, "doc_id", "semi").select("doc_id", F.explode("shingles").alias("shingle"))
+        held = self._low.join(representatives, "doc_id", "semi").withColumn("shingle", F.explode("shingles"))
         holders = held.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("frequency"))
         own = holders.where("frequency = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
         counted = representatives.join(own, "doc_id", "left")
@@ -189,12 +194,13 @@ class _PrefixJoin:
         return _distinct_pairs(met, "x.doc_id", "y.doc_id")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """Those of ``pairs`` that pass the suffix filter and then prove similar enough."""
-        for end in ("a", "b"):
-            sets = self._ordered.selectExpr("doc_id", "size", "tokens", "tokens[in_prefix - 1]")
-            pairs = pairs.join(sets.toDF(end, f"size_{end}", f"tokens_{end}", f"last_{end}"), end)
+        """Those of the stored ``pairs`` that pass the suffix filter and then prove similar enough."""
+        loaded, sets = pairs, self._ordered.selectExpr("doc_id", "size", "tokens", "tokens[in_prefix - 1]")
+        for end, other in ("ab", "ba"):
+            named = sets.toDF(end, f"size_{end}", f"tokens_{end}", f"last_{end}")
+            loaded = join_salted(loaded, named, end, F.col(other), pairs.groupBy(end).count().toDF(end, "frequency"))
         needed = f"((size_a + size_b) * {self._percent} + {99 + self._percent}) DIV {100 + self._percent} AS needed"
-        loaded = pairs.selectExpr("a", "b", "tokens_a", "tokens_b", "least(last_a, last_b) AS prefix_end", needed)
+        loaded = loaded.selectExpr("a", "b", "tokens_a", "tokens_b", "least(last_a, last_b) AS prefix_end", needed)
         return loaded.mapInArrow(_verify, "a long, b long")
 
 
@@ -214,5 +220,5 @@ def _components(links: DataFrame, store: Store) -> DataFrame:
     """For every ``doc_id`` in the stored ``links``, the smallest id connected with it."""
     tasks = links.count() // EDGES_PER_CHUNK + 1
     found = store(connected_components(links.coalesce(tasks)))
-    names = store(found.groupBy("component").agg(F.min("node").alias("component_id")))
-    return store(found.join(names, "component").selectExpr("node AS doc_id", "component_id"))
+    names = store(found.groupBy("component").agg(F.min("node").alias("component_id"), F.count("*").alias("frequency")))
+    return store(join_counted(found, names, "component", F.col("node")).selectExpr("node AS doc_id", "component_id"))

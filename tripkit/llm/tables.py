@@ -47,21 +47,30 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
 def join_counted(rows: DataFrame, counted: DataFrame, key: str, salt: Column, how: str = "inner") -> DataFrame:
     """Join ``rows`` to the stored table ``counted``, which has one row per ``key`` with its ``frequency``.
 
-    ``counted`` is measured, and broadcast if it is within the session's limit. Otherwise the rows of a frequent
-    key are dealt out by the hash of ``salt``, and its row of ``counted`` is copied to each of those tasks.
+    ``counted`` is measured, and broadcast if it is within the session's limit. Otherwise frequent keys are salted.
     """
     size, heaviest = counted.agg(F.sum(row_bytes(counted.schema)), F.max("frequency")).first()
     if (size or 0) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(counted), key, how)
     if (heaviest or 0) <= ROWS_PER_SALT:
         return rows.join(counted.hint("merge"), key, how)
+    return join_salted(rows, counted, key, salt, counted, how)
 
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, salt: Column, counts: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join on ``key``, whose ``frequency`` among ``rows`` is given in ``counts``.
+
+    The rows of a frequent key are dealt out by the hash of ``salt``, and its row of ``lookup`` is copied to each of
+    those tasks.
+    """
     salts = F.ceil(F.col("frequency") / ROWS_PER_SALT).cast("int").alias("salts")
-    hot = F.broadcast(counted.select(key, salts).where("salts > 1").orderBy(F.desc("salts"), key).limit(HEAVIEST_KEYS))
+    hot = F.broadcast(counts.select(key, salts).where("salts > 1").orderBy(F.desc("salts"), key).limit(HEAVIEST_KEYS))
     ways = F.coalesce("salts", F.lit(1))
     dealt = rows.join(hot, key, "left").select(*rows.columns, F.pmod(F.hash(salt), ways).alias("salt"))
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1)).alias("salt")
-    copied = counted.join(hot, key, "left").select(*counted.columns, every_salt)
+    copied = lookup.join(hot, key, "left").select(*lookup.columns, every_salt)
     return dealt.join(copied.hint("merge"), [key, "salt"], how).drop("salt")
 
 
