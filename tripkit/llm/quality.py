@@ -51,12 +51,16 @@ def judge_documents(docs: DataFrame, host: Column | str = "source", rules: Rules
     are judged by the rules alone. Repeated rows each count and each get a result, as do rows without an id. A
     measure exactly at its limit passes. Other columns are ignored, and an empty table gives an empty result.
     """
-    return _judged(docs, F.col("doc_id"), host, rules).withColumnRenamed("carried", "doc_id")
+    return _judged(docs, F.col("doc_id"), host, rules).withColumnRenamed("identity", "doc_id")
 
 
 def keep_good_documents(docs: DataFrame, host: Column | str = "source", rules: Rules = Rules()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`judge_documents` keeps."""
-    return _judged(docs, F.struct("*"), host, rules).where("kept").select("carried.*")
+    # The hash tells apart rows that share an id or have none.
+    identity = F.struct("doc_id", F.xxhash64("text", host).alias("content"))
+    rejected = stored(_judged(docs, identity, host, rules).where("NOT kept").select("identity"), "quality-rejected")
+    rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
+    return rows.join(rejected, "identity", "anti").select("row.*")
 
 
 def host_verdicts(counts: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -85,10 +89,10 @@ def fit_beta_prior(counts: DataFrame) -> tuple[float, float]:
     return mean, min(max(possible / excess - 1, WEAKEST_PRIOR), STRONGEST_PRIOR)
 
 
-def _judged(docs: DataFrame, carried: Column, host: Column | str, rules: Rules) -> DataFrame:
+def _judged(docs: DataFrame, identity: Column, host: Column | str, rules: Rules) -> DataFrame:
     measures = F.inline(F.array(_measures(F.coalesce("text", F.lit("")), rules.repeat_window)))
     host = F.coalesce(host, F.lit("")).alias("host")
-    measured = stored(docs.select(carried.alias("carried"), host, measures), "quality-measures")
+    measured = stored(docs.select(identity.alias("identity"), host, measures), "quality-measures")
 
     words = F.col("n_words")
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
@@ -98,8 +102,8 @@ def _judged(docs: DataFrame, carried: Column, host: Column | str, rules: Rules)
 
     counts = ruled.groupBy("host").agg(F.count("*").alias("frequency"), F.count_if("failed").alias("failures"))
     verdicts = host_verdicts(stored(counts, "quality-hosts"), rules)
-    return join_counted(ruled, verdicts, "host", F.col("carried").cast("string")).selectExpr(
-        "carried",
+    return join_counted(ruled, verdicts, "host", F.col("identity")).selectExpr(
+        "identity",
         "n_words",
         "word_chars",
         "n_symbols",
