@@ -22,7 +22,7 @@ SHARD_VECTORS = 8192
 BLOCK_QUERIES = 1024
 
 # A vector is posted under one pivot in so many, and a query reads the lists of one in so many.
-PIVOTS_PER_POSTING = 16
+PIVOTS_PER_POSTING = 32
 PIVOTS_PER_PROBE = 8
 
 VECTORS_PER_PRODUCT = 1024
