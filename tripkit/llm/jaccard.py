@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.llm.shingles import overlaps_enough, shingle_sets
-from tripkit.llm.tables import Store, join_counted, join_salted, scratch_tables, stored
+from tripkit.llm.tables import Store, join_counted, join_salted, per_document, scratch_tables, stored
 from tripkit.llm.texts import identified_texts, list_array, numpy_lists, slices
 from tripkit.operators.components import EDGES_PER_CHUNK, connected_components
 
@@ -82,7 +82,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     All columns are kept. Of rows that repeat an id one stays, and rows without an id go.
     """
     firsts = similarity_groups(docs, words, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "semi").dropDuplicates(["doc_id"]).to(docs.schema)
+    return docs.join(per_document(firsts), "doc_id", "semi").dropDuplicates(["doc_id"]).to(docs.schema)
 
 
 class _PrefixJoin:
@@ -100,7 +100,8 @@ class _PrefixJoin:
         self.classes = store(self._low.groupBy("digest", "size").agg(class_id, F.count("*").alias("frequency")))
 
         contested = store(self._with_shared_prefix(self.classes.selectExpr("class_id AS doc_id", "size").dropna()))
-        self._ordered = store(self._rare_first(store(self._shingled(texts.join(contested, "doc_id", "semi")))))
+        sets = store(self._shingled(texts.join(per_document(contested), "doc_id", "semi")))
+        self._ordered = store(self._rare_first(sets))
         self._postings = store(self._prefix_postings())
 
     def members(self, classes: DataFrame) -> DataFrame:
@@ -127,7 +128,8 @@ class _PrefixJoin:
 
     def _with_shared_prefix(self, representatives: DataFrame) -> DataFrame:
         """The ids of the sets that have too few shingles of their own in the low range to fill a prefix."""
-        held = self._low.join(representatives, "doc_id", "semi").withColumn("shingle", F.explode("shingles"))
+        distinct = self._low.join(per_document(representatives), "doc_id", "semi")
+        held = distinct.select("doc_id", F.explode("shingles").alias("shingle"))
         holders = held.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("frequency"))
         own = holders.where("frequency = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
         counted = representatives.join(own, "doc_id", "left")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripkit.functions.evaluation import computed_once
 from tripkit.llm.arrays import let, words_in
 from tripkit.llm.quality import SYMBOL
-from tripkit.llm.tables import Store, join_counted, scratch_tables, stored, with_total_before
+from tripkit.llm.tables import Store, join_counted, per_document, scratch_tables, stored, with_total_before
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -74,8 +74,8 @@ def mix_sources(docs: DataFrame, plan: DataFrame) -> DataFrame:
     Where rows repeat an id, one of them stands for all the copies planned for that id.
     """
     wanted = plan.groupBy("doc_id").agg(F.sum("copies").alias("copies")).where("copies > 0")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(wanted, "doc_id").dropDuplicates(["doc_id"])
-    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(per_document(wanted), "doc_id")
+    return rows.dropDuplicates(["doc_id"]).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def text_quality(text: Column) -> Column:

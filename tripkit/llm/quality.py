@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.llm.arrays import let, words_in
-from tripkit.llm.tables import join_counted, stored
+from tripkit.llm.tables import join_counted, per_document, stored
 from tripkit.llm.texts import WORD
 
 SYMBOL = "[#*$%&|<>]"
@@ -60,7 +60,7 @@ def keep_good_documents(docs: DataFrame, host: Column | str = "source", rules: R
     identity = F.struct("doc_id", F.xxhash64("text", host).alias("content"))
     rejected = stored(_judged(docs, identity, host, rules).where("NOT kept").select("identity"), "quality-rejected")
     rows = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
-    return rows.join(rejected, "identity", "anti").select("row.*")
+    return rows.join(per_document(rejected), "identity", "anti").select("row.*")
 
 
 def host_verdicts(counts: DataFrame, rules: Rules = Rules()) -> DataFrame:

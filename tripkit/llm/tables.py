@@ -44,6 +44,14 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def per_document(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus as never to be broadcast.
+
+    Spark would go by its size on disk, and columns of ids compress to a small part of what they take in memory.
+    """
+    return rows.hint("merge")
+
+
 def join_counted(rows: DataFrame, counted: DataFrame, key: str, salt: Column, how: str = "inner") -> DataFrame:
     """Join ``rows`` to the stored table ``counted``, which has one row per ``key`` with its ``frequency``.
 
