@@ -14,15 +14,20 @@ from tests.builders import HEADER, frame, record, trip_file, upload, write_files
 from tests.comparing import assert_same_rows, tuples
 from tripkit.schemas import RAW_TRIP, UPLOAD
 from tripkit.session import session_settings
-from tripkit.sources import large_files
+from tripkit.sources import blocks
 from tripkit.sources.dataset import read_table
-from tripkit.sources.trip_files import SMALL_FILE_BYTES, read_trip_files, write_trip_files
+from tripkit.sources.trip_files import pick_fields, read_trip_files, records_of_texts, write_trip_files
 from tripkit.sources.uploads import land_uploads, landed_upload_id, read_uploads
 
 # Blocks so short that records, and quoted line breaks, keep crossing their borders.
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "257", "spark.sql.files.openCostInBytes": "1"}
+FEW_LINES_AT_A_TIME = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
 
-as_small_and_as_large = pytest.mark.parametrize("small_file_bytes", [SMALL_FILE_BYTES, 0], ids=["small", "large"])
+
+@pytest.fixture(params=[{}, TINY_BLOCKS | FEW_LINES_AT_A_TIME], ids=["whole", "in blocks"])
+def whole_and_in_blocks(spark, request):
+    with session_settings(spark, request.param):
+        yield
 
 
 def parsed_by_python(text: str) -> list[tuple]:
@@ -53,8 +58,8 @@ def inbox(uploads, tmp_path_factory):
     return folder
 
 
-def read_inbox(spark, inbox, small_file_bytes):
-    return read_trip_files(spark, inbox, small_file_bytes).select(landed_upload_id(), *RAW_TRIP.names, "surplus_fields")
+def read_inbox(spark, inbox):
+    return read_trip_files(spark, inbox).select(landed_upload_id(), *RAW_TRIP.names, "surplus_fields")
 
 
 def test_uploads_are_landed_byte_for_byte(uploads, inbox):
@@ -66,23 +71,43 @@ def test_uploads_are_read_like_files(uploads, expected):
     assert_same_rows(read_uploads(uploads), expected)
 
 
-@pytest.mark.parametrize("small_file_bytes", [SMALL_FILE_BYTES, 300, 0], ids=["small", "mixed", "large"])
-def test_records_survive_any_split_into_blocks(spark, inbox, expected, small_file_bytes):
-    with session_settings(spark, TINY_BLOCKS):
-        assert_same_rows(read_inbox(spark, inbox, small_file_bytes), expected)
+def test_records_survive_any_split_into_blocks(spark, inbox, expected, whole_and_in_blocks):
+    assert_same_rows(read_inbox(spark, inbox), expected)
+
+
+def test_any_number_of_large_files_can_be_read(spark, inbox, expected, without_broadcast):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        assert_same_rows(read_inbox(spark, inbox), expected)
+
+
+@pytest.mark.parametrize("block_bytes", ["128m", "200", "61"])
+def test_stray_quotes_and_quoted_line_breaks_give_the_same_rows_at_every_size(spark, tmp_path, block_bytes):
+    chance = random.Random(2)
+    parts = ['"', '""', ',"', '",', ",", "\n", "\n", "\r\n", '5" nail', '"two\nlines"', "é", "\ufeff", "plain text"]
+    headers = [HEADER, "\ufeff" + "\n" * 70 + HEADER, '"a note' + "\nthat goes on" * 9 + '",region']
+    texts = [f"{headers[number % 3]}\n" + "".join(chance.choices(parts, k=80)) for number in range(12)]
+    texts.append(trip_file(record('5" nail'), *[record('"two\nlines"')] * 3))
+    folder = write_files(tmp_path, **{f"upload-{number}": text for number, text in enumerate(texts)})
+
+    uploads = frame(spark, UPLOAD, [upload(*numbered) for numbered in enumerate(texts)])
+    in_one_piece = pick_fields(records_of_texts(uploads.select("upload_id", "csv_text")))
+    assert in_one_piece.where("upload_id = 12").count() == 4
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes} | FEW_LINES_AT_A_TIME):
+        found = read_trip_files(spark, folder).select(landed_upload_id(), "*").select(*in_one_piece.columns)
+        assert_same_rows(found, in_one_piece)
 
 
-def test_any_number_of_large_files_can_be_read(spark, inbox, expected, without_broadcast, monkeypatch):
-    monkeypatch.setattr(large_files, "MAX_NAMED_FILES", 0)
-    assert_same_rows(read_inbox(spark, inbox, 0), expected)
+def test_a_record_too_long_to_hold_fails_the_read_and_names_its_file(spark, tmp_path, monkeypatch, whole_and_in_blocks):
+    monkeypatch.setattr(blocks, "MAX_RECORD_BYTES", 500)
+    folder = write_files(tmp_path, endless=trip_file(record('"' + "line\n" * 200 + '"')))
+    with pytest.raises(Exception, match="endless.csv has a record of more than 500 bytes"):
+        read_trip_files(spark, folder).collect()
 
 
-@as_small_and_as_large
-def test_one_record_may_cover_many_blocks(spark, tmp_path, small_file_bytes):
+def test_one_record_may_cover_many_blocks(spark, tmp_path, whole_and_in_blocks):
     text = trip_file(record("A"), record('"' + 'line, with ""quotes""\r\n\n' * 60 + '"'), record("B"))
-    with session_settings(spark, TINY_BLOCKS):
-        records = read_trip_files(spark, write_files(tmp_path, long=text), small_file_bytes)
-        assert_same_rows(records.drop("source_file"), parsed_by_python(text))
+    records = read_trip_files(spark, write_files(tmp_path, long=text))
+    assert_same_rows(records.drop("source_file", "record_no"), parsed_by_python(text))
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
@@ -91,19 +116,17 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert tuples(read_uploads(frame(spark, UPLOAD, [upload(1, text)])).select("region")) == [(region,)]
 
 
-@as_small_and_as_large
-def test_stray_quotes_swallow_no_records(spark, tmp_path, small_file_bytes):
+def test_stray_quotes_swallow_no_records(spark, tmp_path, whole_and_in_blocks):
     regions = ["A", '5" nail', "B", '7" nail', "C", '"never closed', "D"]
     folder = write_files(tmp_path, stray=trip_file(*map(record, regions)))
-    found = [region for (region,) in tuples(read_trip_files(spark, folder, small_file_bytes).select("region"))]
+    found = [region for (region,) in tuples(read_trip_files(spark, folder).select("region"))]
     assert len(found) == len(regions) and set("ABCD") <= set(found)
 
 
-@as_small_and_as_large
-def test_compressed_files_and_subfolders_are_read(spark, tmp_path, small_file_bytes):
+def test_compressed_files_and_subfolders_are_read(spark, tmp_path, whole_and_in_blocks):
     write_files(tmp_path / "day=1", plain=trip_file(record("A")))
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(trip_file(record("B")).encode()))
-    assert_same_rows(read_trip_files(spark, str(tmp_path), small_file_bytes).select("region"), [("A",), ("B",)])
+    assert_same_rows(read_trip_files(spark, str(tmp_path)).select("region"), [("A",), ("B",)])
 
 
 def test_writing_again_replaces_the_files(spark, tmp_path):
@@ -116,15 +139,16 @@ def test_writing_again_replaces_the_files(spark, tmp_path):
     assert_same_rows(regions, [(' a,"b"\r\n ',), (None,)])
 
 
-@as_small_and_as_large
-def test_any_text_survives_writing_and_reading(spark, tmp_path, small_file_bytes):
+@pytest.mark.parametrize("block_bytes", ["128m", "4k"])
+def test_any_text_survives_writing_and_reading(spark, tmp_path, block_bytes):
     chance = random.Random(1)
     characters = ['"', '"', ",", "\n", "\r", "\\", " ", "\t", "#", "'", "a", "1", "\0", "\x85", "\u2028", "\ufeff", "é"]
     rows = [
         tuple("".join(chance.choices(characters, k=chance.randrange(5))) or None for _ in RAW_TRIP) for _ in range(5000)
     ]
     write_trip_files(frame(spark, RAW_TRIP, rows), str(tmp_path))
-    assert_same_rows(read_trip_files(spark, str(tmp_path), small_file_bytes).select(*RAW_TRIP.names), rows)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        assert_same_rows(read_trip_files(spark, str(tmp_path)).select(*RAW_TRIP.names), rows)
     texts = (path.read_bytes().decode() for path in tmp_path.glob("*.csv"))
     assert_same_rows([fields[:-1] for text in texts for fields in parsed_by_python(text)], rows)
 

@@ -1,7 +1,8 @@
 """The CSV dialect of trip files, as column expressions.
 
 Fields are separated by commas and records by LF or CRLF. Double quotes may enclose commas, line breaks and
-doubled quotes; backslashes are ordinary. A byte-order mark and empty lines are ignored.
+doubled quotes; backslashes are ordinary. A byte-order mark and empty lines are ignored. A quote that does not
+start a field, or that nothing in the rest of the file closes, is ordinary text.
 """
 
 from __future__ import annotations
@@ -23,12 +24,13 @@ CSV_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_QUOTED_TEXT}")?+[^,\n]*+'
 _NEXT_RECORD = rf"\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\r?\z)({_FIELD}(?:,{_FIELD})*+)"
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|[^,"]*+),)*+{_QUOTED_TEXT}\z'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 
 
 def split_records(file_text: Column) -> Column:
@@ -50,15 +52,10 @@ def is_blank(line: Column) -> Column:
     return line.isin("", "\r")
 
 
-def has_unpaired_quote(line: Column) -> Column:
-    """Whether ``line`` holds an odd number of quotes, and so opens or closes a record of several lines."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return line.contains('"') & (quotes % 2 == 1)
-
-
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether ``line`` is the well-formed start of a record that goes on in the next line."""
-    return line.rlike(_ENDS_INSIDE_QUOTES)
+def ends_inside_quotes(line: Column, begins_inside: bool) -> Column:
+    """Whether a quoted field is open at the end of ``line``, if one was or was not at its beginning."""
+    reopened = F.concat(F.lit('"'), line) if begins_inside else line
+    return F.when(line.contains('"'), reopened.rlike(_ENDS_INSIDE_QUOTES)).otherwise(begins_inside)
 
 
 def split_fields(record: Column) -> Column:

@@ -2,16 +2,13 @@
 
 Spark's CSV reader binds all files to one header, and gives a whole file to one task as soon as line breaks
 are allowed inside quotes. Senders differ in their headers and one file can dwarf the rest, so files are read
-as lines instead, which Spark splits into blocks of bounded size. From there:
-
-* Small files are put together again and split by one pattern. The shuffle that this takes also gathers
-  thousands of them into partitions of a useful size.
-* Large files stay in blocks; see :mod:`tripkit.sources.large_files`.
+as lines instead, which Spark splits into blocks of bounded size. :mod:`tripkit.sources.blocks` puts those
+together into texts of whole records. One pattern then splits all texts, of files and uploads of any size alike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -19,51 +16,59 @@ from tripkit.functions import csv_text
 from tripkit.functions.evaluation import computed_once
 from tripkit.schemas import RAW_TRIP
 from tripkit.sources import folders
-from tripkit.sources.large_files import lines_in_order, records_by_block
-
-SMALL_FILE_BYTES = 4 << 20
+from tripkit.sources.blocks import whole_record_texts, within_limit
+from tripkit.workspace import estimated_bytes
 
-# Files with these extensions are unpacked as they are read, and are taken to grow by about this factor.
-COMPRESSED_EXTENSIONS = ("bz2", "deflate", "gz", "lz4", "snappy", "zst")
-COMPRESSION_RATIO = 10
+LEAST_TASKS = "spark.sql.files.minPartitionNum"
 
 
-def read_trip_files(spark: SparkSession, path: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
     """The records of the file, folder or pattern ``path``, each file read by its own header.
 
-    The columns are ``source_file``, the five raw fields and ``surplus_fields``; see :func:`pick_fields`.
+    The columns are ``source_file``, ``record_no`` (from 1 in each file), the five raw fields and
+    ``surplus_fields``; see :func:`pick_fields`.
     """
-    return records_of(read_lines(spark.read, path), small_file_bytes)
+    # Left unset, the size of a block follows the number of executors, which may change between the two passes.
+    if spark.conf.get(LEAST_TASKS, None) is None:
+        spark.conf.set(LEAST_TASKS, spark.sparkContext.defaultParallelism)
+    return records_of(read_lines(spark.read, path))
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Every ``line`` under ``path``, with its ``source_file``, the ``file_size`` and the start of its ``block``."""
+    """Every ``line`` under ``path``, with its ``source_file``, the start of its ``block`` and the sizes of both."""
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS source_file",
         "_metadata.file_size",
         "_metadata.file_block_start AS block",
+        "_metadata.file_block_length AS block_size",
         "value AS line",
     )
 
 
-def records_of(lines: DataFrame, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+def records_of(lines: DataFrame) -> DataFrame:
     """Turn the result of :func:`read_lines`, or one micro-batch of it, into records."""
-    is_compressed = F.substring_index("source_file", ".", -1).isin(*COMPRESSED_EXTENSIONS)
-    size = F.col("file_size")
-    is_small = (size <= small_file_bytes // COMPRESSION_RATIO) | ((size <= small_file_bytes) & ~is_compressed)
-    numbered = lines.where(is_small).withColumn("line_no", F.monotonically_increasing_id())
-    texts = numbered.groupBy("source_file").agg(lines_in_order().alias("csv_text"))
-    records = records_of_texts(texts).drop("record_no")
-    large = lines.where(~is_small).drop("file_size")
-    return pick_fields(records if large.isEmpty() else records.unionByName(records_by_block(large)))
+    # Spark gives a task only some thirty files however tiny they are, and every task of a load writes a file.
+    spark = lines.sparkSession
+    tasks = spark.sparkContext.defaultParallelism + estimated_bytes(lines) // spark._jconf.filesMaxPartitionBytes()
+    texts = whole_record_texts(lines.coalesce(min(tasks, 1 << 30)))
+    # The file's own byte-order mark is gone by now. After a line end, any other is left alone.
+    opening, text = (F.concat(F.lit("\n"), name) for name in ("opening", "text"))
+    headed = texts.select("*", computed_once(header=csv_text.first_record(opening)))
+    records = _split(headed, ["source_file"], text, F.col("first_record_no"))
+    return pick_fields(records.withColumn("record", within_limit(F.col("record"), F.octet_length("record"))))
 
 
 def records_of_texts(files: DataFrame) -> DataFrame:
     """Replace ``csv_text`` by one row per ``record``, with its ``record_no`` and its header's ``layout``."""
-    kept, text = [name for name in files.columns if name != "csv_text"], F.col("csv_text")
-    laid_out = with_header(files).withColumn("layout", csv_text.header_layout(F.col("header")))
-    records = laid_out.select(*kept, "layout", F.posexplode(csv_text.split_records(text)).alias("record_no", "record"))
-    return records.where("record_no > 0").withColumn("record", csv_text.without_line_end(F.col("record")))
+    kept = [name for name in files.columns if name != "csv_text"]
+    return _split(with_header(files), kept, F.col("csv_text"), F.lit(0))
+
+
+def _split(headed: DataFrame, kept: list[str], text: Column, first_record_no: Column) -> DataFrame:
+    laid_out = headed.withColumns({"layout": csv_text.header_layout(F.col("header")), "first": first_record_no})
+    split = laid_out.select(*kept, "layout", "first", F.posexplode(csv_text.split_records(text)).alias("n", "record"))
+    record = csv_text.without_line_end(F.col("record")).alias("record")
+    return split.select(*kept, "layout", F.expr("first + n AS record_no"), record).where("record_no > 0")
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -88,5 +93,10 @@ def pick_fields(records: DataFrame) -> DataFrame:
 
 def write_trip_files(records: DataFrame, folder: str) -> None:
     """Write the five raw fields as CSV files with a header, replacing an earlier run's files."""
-    folders.check_replaceable(records.sparkSession, folder, "part-*.csv")
-    records.select(*RAW_TRIP.names).write.options(**csv_text.CSV_OPTIONS).csv(folder, mode="overwrite")
+    write_csv_files(records.select(*RAW_TRIP.names), folder)
+
+
+def write_csv_files(rows: DataFrame, folder: str) -> None:
+    """Write all columns in the dialect of trip files, replacing an earlier run's files."""
+    folders.check_replaceable(rows.sparkSession, folder, "part-*.csv")
+    rows.write.options(**csv_text.CSV_OPTIONS).csv(folder, mode="overwrite")
