@@ -47,12 +47,11 @@ def test_questions_push_their_filter_to_the_scan_and_read_few_columns(spark, sam
     assert re.search(r"ReadSchema: struct<(.*)>", plan)[1].count(":") == columns
 
 
-def test_a_large_plain_file_is_enriched_in_many_tasks_without_a_shuffle(spark, geocoder, tmp_path):
-    folder = write_files(tmp_path, large=trip_file(*[record()] * 2000))
+def test_a_large_file_with_a_quoted_line_break_is_enriched_in_many_tasks_without_a_shuffle(spark, geocoder, tmp_path):
+    folder = write_files(tmp_path, large=trip_file(record('"two\nlines"'), *[record()] * 2000))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        trips = geocoder.enrich(read_trip_files(spark, folder, small_file_bytes=0))
-        # The one shuffle is that of the small files, of which there are none.
-        assert len(re.findall(r"\bExchange\b", plan_of(trips))) == 1
+        trips = geocoder.enrich(read_trip_files(spark, folder))
+        assert not re.search(r"\bExchange\b", plan_of(trips))
         assert largest_task_share(trips) < 0.2
 
 
@@ -75,10 +74,12 @@ def test_a_lookup_is_broadcast_by_its_measured_size_and_not_by_an_estimate(spark
         assert "BroadcastHashJoin" not in plan_of(spark.range(10**9).join(joins.as_lookup(lookup), "id"))
 
 
-@pytest.mark.parametrize("hot_key", ["0", "NULL", "-1"], ids=["matched", "null", "unmatched"])
-def test_a_key_with_half_the_rows_is_spread_over_many_tasks(spark, without_broadcast, monkeypatch, hot_key):
+@pytest.mark.parametrize(
+    ("hot_key", "parts"), [("0", 24), ("NULL", 24), ("-1", 24), ("0", 1)], ids=["matched", "null", "unmatched", "alone"]
+)
+def test_a_key_with_half_the_rows_is_spread_over_many_tasks(spark, without_broadcast, monkeypatch, hot_key, parts):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 2000)
-    rows = spark.range(120_000, numPartitions=24).selectExpr("id", f"if(id % 2 = 0, {hot_key}, id) AS key")
+    rows = spark.range(120_000, numPartitions=parts).selectExpr("id", f"if(id % 2 = 0, {hot_key}, id) AS key")
     lookup = spark.range(120_001).selectExpr("nullif(id, 120000) AS key", "coalesce(key, 7) AS value")
     with session_settings(spark, UNCOALESCED):
         joined = joins.join_lookup(rows, lookup, ["key"], "left")

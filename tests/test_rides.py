@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, frame, stored, write_parquet
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tripkit.operators import joins
 from tripkit.plans import rides
 from tripkit.plans.rides import assign_rides, matching_pairs
-from tripkit.queries.rides import CROSS_SOURCE_MATCHES_SQL, cross_source_matches
+from tripkit.queries.rides import (
+    CROSS_SOURCE_MATCHES_SQL,
+    TRIP_MATCH_CLUSTERS_SQL,
+    cross_source_matches,
+    trip_match_clusters,
+)
 from tripkit.schemas import STORED_TRIP
 
 CROWD = 200_000
@@ -55,3 +61,42 @@ def test_no_match_is_lost_at_the_border_of_a_cell(spark, tmp_path, monkeypatch,
     pairs = cross_source_matches(spark, str(tmp_path))
     assert pairs.count() > 1000
     assert_matches_sql(pairs, CROSS_SOURCE_MATCHES_SQL, tmp_path)
+
+
+def test_near_copies_from_two_senders_form_one_ride(spark):
+    # They are strewn over some 45 m and 40 s, and so across the borders of cells.
+    near_copies = crowd(
+        spark,
+        CROWD,
+        datasource="string(trip_id % 2)",
+        origin_latitude="45.01 + trip_id * 2e-9",
+        departure_time="timestampadd(SECOND, trip_id % 41 - 20, departure_time)",
+    )
+    assert_same_rows(assign_rides(near_copies).groupBy("ride_id", "ride_size").count(), [(0, CROWD, CROWD)])
+
+
+def test_the_pairs_of_one_crowded_cell_are_compared_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_BLOCK", 100)
+    reports = rides._reports(crowd(spark, 1200, datasource="string(trip_id % 2)", origin_latitude="45 + trip_id * 1e-9"))
+    per_task = [row["count"] for row in rides._links(reports, reports).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 600 * 600 and max(per_task) < 0.3 * sum(per_task)
+
+
+def test_witnesses_and_blocks_change_no_ride(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rides, "FEW", 1)
+    monkeypatch.setattr(rides, "CROWD", 5)
+    monkeypatch.setattr(joins, "ROWS_PER_BLOCK", 20)
+    chance, trips = random.Random(2), []
+    for _ in range(150):
+        latitude, second = 45 + chance.random() * 0.02, chance.randrange(600)
+        for _ in range(chance.choice([1, 1, 12])):
+            when = at("2025-03-03") + timedelta(seconds=second + chance.randrange(20))
+            near = {"origin_latitude": chance.gauss(latitude, 1e-4), "departure_time": when}
+            trips.append(stored(len(trips), datasource=chance.choice("aaab"), **near))
+    write_parquet(tmp_path / "trips.parquet", STORED_TRIP, trips)
+    assert_matches_sql(trip_match_clusters(spark, str(tmp_path)), TRIP_MATCH_CLUSTERS_SQL, tmp_path)
+
+
+def test_trips_without_an_id_are_refused(spark):
+    with pytest.raises(Exception, match="has no trip_id"):
+        assign_rides(frame(spark, STORED_TRIP, [stored(None)])).collect()

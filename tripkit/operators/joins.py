@@ -9,7 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, LongType, StringType, StructType
 
 from tripkit.functions.text import quoted
 from tripkit.workspace import checkpoint, checkpoint_measuring
@@ -25,6 +25,9 @@ ROWS_PER_SALT = 100_000
 HOT_KEY_PROBE = 0.01
 MAX_HOT_KEYS = 1000
 
+# Where many rows meet many, both sides are cut into blocks of about this many, and each two blocks meet in one task.
+ROWS_PER_BLOCK = 2000
+
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
     """Whether ``size`` bytes may be sent to every executor."""
@@ -107,7 +110,33 @@ def join_lookup(
         marked = side.withColumn("_key_hash", key_hash).join(hot, "_key_hash", "left")
         return marked.select(*side.columns, F.expr(salt).alias("_salt"))
 
-    # The salt follows from the row's input partition, so a task that runs again sends it to the same place.
-    dealt = salted(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
+    # The salt follows from the row's ids and its input partition, so a task that runs again sends it to the same
+    # place. The ids spread a key that lies in one partition, and the partition spreads rows that have no id.
+    ids = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, LongType)]
+    dealt = salted(rows, f"pmod(xxhash64({', '.join([*ids, '0'])}) DIV 2 + spark_partition_id(), coalesce(_salts, 1))")
     copied = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return join_matching_nulls(dealt, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, so that its pairs must be shared by many tasks.
+
+    Each side of such a key is cut into blocks by the hash of its id, and every block is copied to meet each of the
+    other side's. Keys hold no nulls, and both sides are read twice.
+    """
+    left_blocks, right_blocks = (
+        side.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias(name))
+        for side, name in ((left, "_lefts"), (right, "_rights"))
+    )
+    large, found = measured_lookup(left_blocks.join(right_blocks, list(keys)).where("_lefts * _rights > 1"))
+    # The work is far greater than the bytes suggest, so the partitions must not be coalesced.
+    tasks, places = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*keys, "_left", "_right"]
+
+    def in_blocks(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        dealt = f"pmod(xxhash64({row_id}), coalesce({own}s, 1)) AS {own}"
+        copied = f"explode(sequence(0, coalesce({other}s, 1) - 1)) AS {other}"
+        marked = join_lookup(side, large, keys, "left", found["bytes"])
+        return marked.selectExpr(*map(quoted, side.columns), dealt, copied).repartition(tasks, *places)
+
+    lefts, rights = in_blocks(left, left_id, "_left", "_right"), in_blocks(right, right_id, "_right", "_left")
+    return lefts.join(rights.hint("merge"), places).drop("_left", "_right")

@@ -2,7 +2,7 @@
 
 Two records match if their datasources differ, they leave within a minute of each other, and their origins as
 well as their destinations lie within 100 m. Records that agree in all of these are compared once, as one
-*report*, however often they were stored.
+*report*, however often they were stored. Every record needs a ``trip_id``; a null one fails the job.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from tripkit.functions.geometry import Point, both_ends_usable
 from tripkit.functions.times import MICROS_PER_SECOND, epoch_micros, per_day, week_of
 from tripkit.operators import proximity
 from tripkit.operators.components import connected_components
-from tripkit.operators.joins import join_lookup, measured_lookup
+from tripkit.operators.joins import join_in_blocks, join_lookup, measured_lookup
 from tripkit.schemas import ENDS
 from tripkit.workspace import checkpoint
 
@@ -36,12 +36,17 @@ WIDE_CELLS = CellSize(3 * MAX_MICROS, 16 * MAX_KM)
 NARROW_CELLS = CellSize(2 * MAX_MICROS, 4 * MAX_KM)
 CROWD = 500
 
+# All reports in a tight cell are close enough to match. A sender with more than a few there has a witness.
+TIGHT_CELLS = CellSize(MAX_MICROS, 0.57 * MAX_KM)
+FEW = 20
+
 _REPORT = ["datasource", "departure_time", *(f"{end}_{part}" for end in ENDS for part in ("latitude", "longitude"))]
 
 
 def matching_pairs(trips: DataFrame) -> DataFrame:
     """Every matching pair of records, the smaller id first, and their ``seconds_apart``."""
-    links = checkpoint(_links(_reports(trips)))
+    reports = _reports(trips)
+    links = checkpoint(_links(reports, reports))
     linked = links.selectExpr("inline(array(a, b))").distinct()
     members = checkpoint(join_lookup(_matchable(trips), linked, _REPORT).select("report_id", "trip_id"))
     # The less copied report of each link is listed record by record first, which keeps the second lookup small.
@@ -58,14 +63,24 @@ def matching_pairs(trips: DataFrame) -> DataFrame:
 def assign_rides(trips: DataFrame) -> DataFrame:
     """Add the ``ride_id`` and ``ride_size`` of the records that chains of matches connect each trip with.
 
-    Matches are merged into components in the task that finds them, so the pairs are never stored or shuffled.
+    A ride needs connections, not all its pairs. So where near copies heap up, a few witnesses are matched with
+    everything first, and reports that this connects are not compared with each other. Matches are merged into
+    components in the task that finds them, so the pairs are never stored or shuffled.
     """
-    reports = _reports(trips)
-    components = connected_components(_links(reports).selectExpr("a.report_id AS a", "b.report_id AS b"))
+    reports, ends = _reports(trips), ["a.report_id AS a", "b.report_id AS b"]
+    witness_ids, found = measured_lookup(_witness_ids(reports), count=F.count("*"))
+    if found["count"]:
+        witnesses = reports.join(witness_ids, "report_id", "left_semi")
+        parts = connected_components(_links(witnesses, reports, both_ways=True).selectExpr(*ends))
+        parted = checkpoint(reports.drop("part").join(parts.toDF("report_id", "part"), "report_id", "left"))
+        edges = _links(parted, parted).selectExpr(*ends).union(parts)
+    else:
+        edges = _links(reports, reports).selectExpr(*ends)
+    components = connected_components(edges)
     linked = checkpoint(reports.join(components.toDF("report_id", "component"), "report_id"))
     totals = linked.groupBy("component").agg(F.min("report_id").alias("ride_id"), F.sum("copies").alias("ride_size"))
     rides = join_lookup(linked, totals, ["component"]).select(*_REPORT, "ride_id", "ride_size")
-    return join_lookup(trips, rides, _REPORT, "left").selectExpr(
+    return join_lookup(_identified(trips), rides, _REPORT, "left").selectExpr(
         *trips.columns, "coalesce(ride_id, trip_id) AS ride_id", "coalesce(ride_size, 1) AS ride_size"
     )
 
@@ -80,46 +95,67 @@ def weekly_rides(trips: DataFrame) -> DataFrame:
     return counted.select("*", per_day("ride_count").alias("avg_rides_per_day"))
 
 
+def _identified(trips: DataFrame) -> DataFrame:
+    refusal = F.raise_error("a trip has no trip_id; read a loaded table through history_table")
+    return trips.withColumn("trip_id", F.coalesce("trip_id", refusal))
+
+
 def _matchable(trips: DataFrame) -> DataFrame:
-    return trips.dropna(subset=["datasource", "departure_time"]).where(both_ends_usable())
+    return _identified(trips).dropna(subset=["datasource", "departure_time"]).where(both_ends_usable())
 
 
 def _reports(trips: DataFrame) -> DataFrame:
-    """The distinct reports, each with the id of its first record, its ``copies`` and its time in ``micros``."""
+    """The distinct reports, each with the id of its first record, its ``copies`` and its time in ``micros``.
+
+    Reports that are known to be of one ride have the same ``part``. So far it is null in all.
+    """
     grouped = _matchable(trips).groupBy(*_REPORT)
     reports = grouped.agg(F.min("trip_id").alias("report_id"), F.count("*").alias("copies"))
-    return checkpoint(reports.withColumn("micros", epoch_micros(F.col("departure_time"))))
-
-
-def _links(reports: DataFrame) -> DataFrame:
-    """The matching reports ``a`` and ``b``, the earlier first."""
-    report = F.struct(*reports.columns)
-    filed = _in_cells(proximity.in_own_cell, reports.select(report.alias("b")), "b", WIDE_CELLS)
-    filed = filed.withColumn("sender", F.col("b.datasource"))
-    probes = _in_cells(proximity.in_reachable_cells, reports.select(report.alias("a")), "a", WIDE_CELLS)
-    probes = probes.select("cell", "a.report_id", "a.datasource")
-
-    # A probe first learns which other senders its cell holds. That drops most probes, and the reports of one
-    # sender are never compared with each other, however many there are.
-    keys, is_crowded = ["cell", "sender"], F.col("is_crowded")
-    senders = filed.groupBy(*keys).agg((F.count("*") > CROWD).alias("is_crowded"))
-    senders, found = measured_lookup(senders, any_crowded=F.max(is_crowded))
-    aimed = join_lookup(probes, senders, ["cell"], size=found["bytes"]).where("datasource != sender")
+    timed = reports.withColumn("micros", epoch_micros(F.col("departure_time")))
+    return checkpoint(timed.withColumn("part", F.lit(None).cast("long")))
+
+
+def _witness_ids(reports: DataFrame) -> DataFrame:
+    """One report for each sender that has more than a few in a tight cell."""
+    placed = _in_cells(proximity.in_own_cell, reports.select(F.struct("*").alias("b")), "b", TIGHT_CELLS)
+    heaps = placed.groupBy("cell", "b.datasource").agg(F.min("b.report_id").alias("report_id"), F.count("*").alias("n"))
+    return heaps.where(F.col("n") > FEW).select("report_id")
+
+
+def _links(seeking: DataFrame, reports: DataFrame, both_ways: bool = False) -> DataFrame:
+    """Each report ``a`` of ``seeking`` with the matching ``b`` of ``reports`` that are not in its part.
+
+    Unless it looks ``both_ways`` in time, ``a`` finds only those that come after it.
+    """
+    filed = _in_cells(proximity.in_own_cell, reports.select(F.struct("*").alias("b")), "b", WIDE_CELLS)
+    filed = filed.selectExpr("b", "cell", "xxhash64(cell, b.datasource, b.part) AS party")
+    seekers = seeking.select("report_id", F.struct("*").alias("a"))
+    probes = _in_cells(proximity.in_reachable_cells, seekers, "a", WIDE_CELLS, both_ways=both_ways)
+    probes = probes.select("cell", "report_id", "a.datasource", "a.part")
+
+    # A party is the reports of one sender and part in one cell. A probe first learns which other parties its cell
+    # holds. That drops most probes, and the reports of one sender or part never meet, however many there are.
+    is_crowded = F.col("is_crowded")
+    parties = filed.groupBy("cell", "party", F.expr("b.datasource AS sender"), F.expr("b.part AS their_part"))
+    parties = parties.agg((F.count("*") > CROWD).alias("is_crowded"))
+    parties, found = measured_lookup(parties, any_crowded=F.max(is_crowded))
+    aimed = join_lookup(probes, parties, ["cell"], size=found["bytes"])
+    aimed = aimed.where("datasource != sender AND coalesce(part != their_part, true)")
     # Only the probes that are left fetch the time and coordinates of their report.
-    aimed = join_lookup(reports.select("report_id", report.alias("a")), aimed.drop("datasource"), ["report_id"])
+    aimed = join_lookup(seekers, aimed.select("report_id", "party", "is_crowded"), ["report_id"])
     if found["any_crowded"]:
-        filed = join_lookup(filed, senders.where(is_crowded), keys, "left")
+        filed = join_lookup(filed, parties.where(is_crowded).select("party", "is_crowded"), ["party"], "left")
         filed = _in_cells(proximity.in_own_cell, filed, "b", NARROW_CELLS, "subcell", is_crowded)
-        aimed = _in_cells(proximity.in_reachable_cells, aimed, "a", NARROW_CELLS, "subcell", is_crowded)
-        keys.append("subcell")
-
-    is_soon_after = F.expr(
-        f"b.micros - a.micros <= {MAX_MICROS}"
-        " AND (a.micros < b.micros OR a.micros = b.micros AND a.report_id < b.report_id)"
-    )
+        aimed = _in_cells(proximity.in_reachable_cells, aimed, "a", NARROW_CELLS, "subcell", is_crowded, both_ways)
+        keys = ["party", "subcell"]
+        met = join_in_blocks(aimed.select(*keys, "a"), filed.select(*keys, "b"), keys, "a.report_id", "b.report_id")
+    else:
+        met = join_lookup(filed, aimed, ["party"])
+
+    is_soon = F.expr(f"abs(b.micros - a.micros) <= {MAX_MICROS}")
+    is_after = F.lit(both_ways) | F.expr("a.micros < b.micros OR a.micros = b.micros AND a.report_id < b.report_id")
     origins_close, destinations_close = (Point.of(f"a.{end}").km_to(Point.of(f"b.{end}")) <= MAX_KM for end in ENDS)
-    candidates = join_lookup(filed, aimed, keys)
-    return candidates.where(is_soon_after & origins_close & destinations_close).select("a", "b")
+    return met.where(is_soon & is_after & origins_close & destinations_close).select("a", "b")
 
 
 def _in_cells(
@@ -129,11 +165,12 @@ def _in_cells(
     size: CellSize,
     output: str = "cell",
     only: Column | None = None,
+    both_ways: bool = False,
 ) -> DataFrame:
     """``place`` the struct column ``report`` in cells of time and space. Rows that fail ``only`` share one cell."""
-    # The earlier report of a pair looks for the later one, so the time axis reaches only forward. It reaches a
-    # millisecond too far, because cells are worked out in doubles, which blur the microseconds of distant years.
-    axes = [proximity.Axis(F.col(f"{report}.micros"), size.micros, 0, MAX_MICROS + 1000)]
+    # Time reaches a millisecond too far, because cells are worked out in doubles, which blur distant years.
+    reach = MAX_MICROS + 1000
+    axes = [proximity.Axis(F.col(f"{report}.micros"), size.micros, reach if both_ways else 0, reach)]
     for end in ENDS:
         axes += proximity.axes_around(Point.of(f"{report}.{end}"), MAX_KM, size.km)
     if only is not None:
