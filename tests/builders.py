@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripkit.sources.dataset import INPUT_TABLES
+
 HEADER = "region,origin_coord,destination_coord,datetime,datasource"
 
 TOWNS = [(1, "Aston", "XA", 45.0, 7.0), (2, "Brill", "XA", 45.0, 8.0), (3, "Crewe", "XB", 50.0, 14.0)]
@@ -41,6 +43,13 @@ def write_parquet(path: Path, schema: StructType, rows: Rows) -> None:
     pq.write_table(arrow(schema, rows), path)
 
 
+def write_tables(folder: Path, **tables: Rows) -> str:
+    """A data folder with these input tables."""
+    for name, rows in tables.items():
+        write_parquet(folder / f"{name}.parquet", INPUT_TABLES[name], rows)
+    return str(folder)
+
+
 def landed(row_id: int, load_id: int = 1, **changes: object) -> dict:
     """A valid landed row from Aston to Brill on a Monday morning."""
     return {

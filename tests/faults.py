@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from unittest import mock
 
@@ -34,6 +35,6 @@ class FailingGeocoder:
     def __init__(self, geocoder: Geocoder):
         self._geocoder = geocoder
 
-    def enrich(self, raw: DataFrame) -> DataFrame:
+    def enrich(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         region = F.when(F.col("region") == "poison", F.raise_error("poisoned row")).otherwise(F.col("region"))
-        return self._geocoder.enrich(raw).repartition(4).withColumn("region", region)
+        return self._geocoder.enrich(raw, keep).repartition(4).withColumn("region", region)

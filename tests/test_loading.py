@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import time
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import HEADER, data_files, frame, landed, record, trip_file, upload, write_files
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.faults import Crash, FailingGeocoder, crash_in
 from tripkit import schemas
-from tripkit.jobs import load
+from tripkit.jobs import chunked_load, load, run_log
 from tripkit.jobs.quarantine import Gate, LayeredLoad, Routed
+from tripkit.queries import loading
+from tripkit.queries import shared_sql as sql
 from tripkit.sources.tables import Ledger
 
 
@@ -127,3 +132,52 @@ def test_layered_load_takes_its_tables_from_the_environment(spark, geocoder, tmp
     assert_same_rows(stored("RAW", "file_name"), [(7, "A", "trips.csv"), (7, "None", "trips.csv")])
     assert_same_rows(stored("TRIP", "origin_city"), [(7, "A", "Aston")])
     assert_same_rows(stored("QUARANTINE", "errors"), [(7, "None", ["region_missing"])])
+
+
+def test_a_load_that_gains_rows_is_completed(spark, geocoder, target):
+    job = load.ResumableLoad(spark, target, geocoder)
+    rows = frame(spark, schemas.LANDED_TRIP, [landed(row_id) for row_id in range(5)])
+    assert [job.run(rows.where("row_id < 2")), job.run(rows)] == [2, 3]
+    assert tuples(job.summary()) == [(1, 5, 5, 5, 0)]
+
+
+def test_progress_is_readable_while_the_load_runs_and_rows_only_afterwards(spark, geocoder, tmp_path, target, monkeypatch):
+    text = trip_file(*[record()] * 8, record(origin="unknown"))
+    monkeypatch.setattr(chunked_load, "CHUNK_RECORDS", 2)
+    monkeypatch.setattr(chunked_load, "WAVE_BYTES_PER_CORE", len(text) // spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(run_log, "HEARTBEAT_SECONDS", 1.0)
+    log, seen = run_log.run_log_table(spark, str(tmp_path / "log")), []
+
+    def enrich_slowly(raw, keep):
+        seen.append(({row.event_type for row in log.read().collect()} - {"working"}, regions_in(spark, target)))
+        time.sleep(1)
+        return geocoder.enrich(raw, keep)
+
+    files = write_files(tmp_path / "in", nine=text)
+    report = load.load_files(spark, files, target, SimpleNamespace(enrich=enrich_slowly), run_log=log.path)
+    begun = {"started", "chunk_read"}
+    assert seen == [(begun, []), (begun | {"chunk_enriched", "chunk_inserted"}, [])]
+    assert {"working", "completed"} <= {row.event_type for row in log.read().collect()}
+    chunks = run_log.chunk_progress(log.read()).orderBy("file_chunk_no").collect()
+    assert [chunk[2:6] for chunk in chunks] == [*((number, 2, 0, 2) for number in range(1, 5)), (5, 1, 1, 1)]
+    assert all(1 <= chunk.enrich_seconds <= chunk.total_seconds <= report.seconds for chunk in chunks)
+    assert report.rows_read == report.rows_written == len(regions_in(spark, target)) == 9
+
+
+def test_a_logged_load_that_fails_keeps_its_lines_and_adds_no_rows(spark, geocoder, tmp_path, target):
+    files, log = write_files(tmp_path / "in", a=trip_file(record(), record("poison"))), str(tmp_path / "log")
+    with pytest.raises(Exception, match="poisoned row"):
+        load.load_files(spark, files, target, FailingGeocoder(geocoder), run_log=log)
+    lines = spark.read.parquet(log).orderBy("logged_at").collect()
+    assert [line.event_type for line in lines] == ["started", "chunk_read", "failed"]
+    assert "poisoned row" in lines[-1].error_text and regions_in(spark, target) == []
+
+
+def test_the_progress_log_accounts_for_every_record(spark, odd_dir):
+    statement = f"""
+        SELECT upload_id, (record_no - 1) // 50000 + 1, count(*),
+               count(*) FILTER (origin_reason = 'unrecognized') + count(*) FILTER (destination_reason = 'unrecognized'),
+               count(*)
+        FROM {sql.parsed(sql.UPLOAD_RECORDS)} GROUP BY 1, 2"""
+    timed = loading.ingest_progress_log(spark, odd_dir).where("enrich_seconds BETWEEN 0 AND total_seconds")
+    assert_same_rows(timed.drop("enrich_seconds", "total_seconds"), run_sql(statement, odd_dir))

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+from pathlib import Path
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +15,8 @@ from tripkit.plans.cleaning import clean
 from tripkit.plans.marts import route_counts, weekly_counts
 from tripkit.queries import marts as queries
 from tripkit.schemas import LANDED_TRIP, STORED_TRIP
+from tripkit.sources import tables
+from tripkit.sources.dataset import read_table
 from tripkit.sources.tables import Ledger
 
 JANUARY, MARCH = at("2025-01-06"), at("2025-03-03")
@@ -123,3 +128,52 @@ def test_marts_leave_out_rows_that_a_resumed_load_will_overwrite(spark, geocoder
     assert counted() == 1
     job.run(rows)
     assert counted() == 3
+
+
+def test_a_small_merge_writes_only_its_own_routes(spark, geocoder, sample_dir, folder):
+    mart, trips = marts.RouteMart(spark, folder), read_table(spark, sample_dir, "trips")
+    mart.rebuild(trips)
+    before = data_files(folder)
+    mart.merge(geocoder.enrich(frame(spark, LANDED_TRIP, [landed(row_id) for row_id in range(4)])), "four")
+    after = data_files(folder)
+    assert before.items() <= after.items() and spark.read.parquet(*after.keys() - before.keys()).count() == 1
+    assert mart.read().agg(F.sum("trip_count")).first()[0] == trips.count() + 4
+
+
+def test_a_refresh_does_not_read_the_other_weeks(spark, history, folder):
+    mart = marts.WeeklyMart(spark, folder)
+    mart.rebuild(history)
+    # Deliberately broken for the test, so that any attempt to read them fails.
+    for path in data_files(f"{mart.path}/monday=2025-01-06"):
+        Path(path).write_bytes(b"not a table")
+    mart.merge(history.where("trip_id = 1"), "one")
+    march = spark.read.parquet(f"{mart.path}/monday=2025-03-03")
+    assert_same_rows(march.select("region", "trip_count"), [("North", 2), ("South", 1)])
+
+
+def test_a_load_that_lands_in_parts_counts_in_full(spark, history, folder):
+    mart = marts.WeeklyMart(spark, folder)
+    mart.rebuild(history.where("trip_id = 1"))
+    rows = frame(spark, LANDED_TRIP, [landed(row_id) for row_id in (10, 20, 30, 40, 50)])
+    assert [mart.merge_loads(rows.where(part), clean) for part in ("row_id <= 20", "true", "row_id > 20")] == [1, 1, 0]
+    with pytest.raises(ValueError, match="load 1 has other rows"):
+        mart.merge_loads(frame(spark, LANDED_TRIP, [landed(15)]), clean)
+    assert mart.read().first().trip_count == 6
+
+
+def test_a_crash_between_deleting_a_week_and_moving_its_successor_in_loses_nothing(spark, history, folder):
+    mart, write = marts.WeeklyMart(spark, folder), tables._write
+    mart.rebuild(history)
+
+    def dying_in_the_commit(rows, path, *arguments):
+        if "dynamic" not in arguments:
+            return write(rows, path, *arguments)
+        for file in data_files(f"{path}/monday=2025-03-03"):
+            Path(file).unlink()
+        raise Crash("staged crash in the commit")
+
+    with mock.patch.object(tables, "_write", dying_in_the_commit), pytest.raises(Crash):
+        mart.merge(history.where("trip_id = 1"), "one")
+    mart.merge(history.where("trip_id = 1"), "one")
+    expected = [("North", JANUARY, 1), ("North", MARCH, 2), ("South", MARCH, 1)]
+    assert_same_rows(mart.read().drop("avg_trips_per_day"), expected)

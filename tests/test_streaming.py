@@ -148,7 +148,7 @@ def test_watched_files_load_exactly_once_and_progress_is_pushed(spark, geocoder,
     rows = tuples(ingest.streamed_trip_table(spark, out).read().select("source_file", "region", "origin_city"))
     expected = [("a", "A", "Aston"), ("c", "A", "Aston")] * 2 + [("b", "B", None)]
     assert_same_rows([(Path(file).stem, *rest) for file, *rest in rows], expected)
-    assert_same_rows(ingest.progress_table(spark, out).read(), [(0, 2, 0), (1, 1, 0), (2, 2, 0), (3, 0, 0)])
+    assert_same_rows(ingest.ProgressLog(spark, out).read(), [(0, 2, 0), (1, 1, 0), (2, 2, 0), (3, 0, 0)])
     assert [progress.batch_no for progress in heard] == [0, 1, 1, 2, 3]
 
 

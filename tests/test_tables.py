@@ -7,7 +7,8 @@ import pytest
 from tests.builders import frame
 from tests.comparing import assert_same_rows
 from tripkit.schemas import LONG, TEXT, schema
-from tripkit.sources.tables import KeyedTable
+from tripkit.sources import tables
+from tripkit.sources.tables import KeyedTable, Ledger
 from tripkit.workspace import shared_root
 
 COUNTS = schema(name=TEXT, count=LONG)
@@ -27,6 +28,28 @@ def test_a_keyed_table_gives_the_newest_rows_across_folds_and_replays(spark, tmp
         table.upsert(frame(spark, COUNTS, []), 0)
 
 
+def test_versions_and_ledger_entries_do_not_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_EVERY", 2)
+    table = KeyedTable(spark, str(tmp_path), COUNTS, key=["name"], fold_every=2)
+    ledger = Ledger(spark, str(tmp_path), "inputs", COUNTS)
+    for version in range(10):
+        rows = frame(spark, COUNTS, [(str(version), version)])
+        table.upsert(rows, version)
+        ledger.record(rows)
+        assert len(list(tmp_path.glob("batch=*"))) <= 6 and len(list(tmp_path.glob("_ledgers/*/batch=*"))) <= 5
+    for kept in (table, ledger):
+        assert_same_rows(kept.read(), [(str(version), version) for version in range(10)])
+
+
+def test_versions_of_an_earlier_run_are_not_removed(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), COUNTS, key=["name"]).upsert(frame(spark, COUNTS, [("a", 1)]), 0)
+    earlier, restarted = set(tmp_path.iterdir()), KeyedTable(spark, str(tmp_path), COUNTS, key=["name"], fold_every=1)
+    for version in range(1, 5):
+        restarted.upsert(frame(spark, COUNTS, []), version)
+    assert earlier <= set(tmp_path.iterdir())
+    assert_same_rows(restarted.read(), [("a", 1)])
+
+
 def session_on(master: str, folder: str | None) -> SimpleNamespace:
     """A stand-in for a session, with only what choosing the shared folder looks at."""
     chosen = []

@@ -37,7 +37,8 @@ def test_a_merge_inserts_each_new_trip_once_and_a_second_merge_nothing(spark, ge
 def test_a_merge_recognises_trips_that_were_loaded_without_an_id(spark, geocoder, history):
     trip_table(spark, history.path).append(frame(spark, STORED_TRIP, [stored(1)]))
     actions = upkeep.merge_new_trips(frame(spark, LANDED_TRIP, [landed(1)]), history, geocoder)
-    assert tuples(actions) == [(1, "already_stored", None)]
+    derived_id = history.read().first().trip_id
+    assert derived_id is not None and tuples(actions) == [(1, "already_stored", derived_id)]
 
 
 def test_a_repair_changes_only_what_is_wrong_and_a_second_finds_nothing(spark, geocoder, history):
@@ -70,10 +71,10 @@ def test_compaction_keeps_the_first_copy_unchanged_in_a_folder_per_week(spark, t
     report = upkeep.compact(frame(spark, STORED_TRIP, [stored(2), stored(4, **odd), *kept]), first)
 
     assert_same_rows(report, [(at("2025-03-03"), 1, 1, 1), (None, 1, 1, 3), (at("2025-01-06"), 1, 0, 5)])
-    compacted = upkeep.weekly_trip_table(spark, first).read().drop("monday")
+    compacted = upkeep.history_table(spark, first).read()
     assert_same_rows(compacted, frame(spark, STORED_TRIP, kept))
     assert math.copysign(1, compacted.where("trip_id = 3").first().origin_longitude) == -1
-    assert tuples(spark.read.parquet(f"{first}/monday=2025-01-06").select("trip_id")) == [(5,)]
+    assert tuples(spark.read.parquet(f"{first}/batch=week-2025-01-06").select("trip_id")) == [(5,)]
     assert {row.removed_rows for row in upkeep.compact(compacted, second).collect()} == {0}
 
 
@@ -91,3 +92,11 @@ def test_the_place_cache_keeps_known_labels_and_adds_each_point_once(spark, geoc
     assert_same_rows(first, [(45.01, 7.01, "Old", "XA", True, 3), (50.01, 14.01, "Crewe", "XB", False, 1)])
     assert all(row.was_cached for row in cache.look_up(points, geocoder).collect())
     assert cache.table.read().count() == 3
+
+
+def test_a_flat_table_can_be_repaired_and_keeps_its_ids(spark, geocoder, history):
+    frame(spark, STORED_TRIP, [stored(1, origin_city="Old"), stored(2)]).drop("trip_id").write.parquet(history.path)
+    before = history.read().collect()
+    assert len({row.trip_id for row in before} - {None}) == 2
+    assert upkeep.repair_enrichment(history, geocoder).count() == 1
+    assert_same_rows(history.read(), frame(spark, STORED_TRIP, [stored(row.trip_id) for row in before]))

@@ -14,6 +14,8 @@ from pyspark.sql.types import DataType
 
 from tripkit import schemas
 from tripkit.functions import csv_text
+from tripkit.jobs.chunked_load import load_in_chunks
+from tripkit.jobs.load_ledger import LoadLedger
 from tripkit.jobs.run_log import logged_run
 from tripkit.operators.joins import join_lookup, measured_lookup
 from tripkit.plans.enrichment import Geocoder
@@ -21,7 +23,7 @@ from tripkit.plans.validation import with_faults
 from tripkit.sources.tables import BatchTable, Ledger, new_batch_name
 from tripkit.sources.trip_files import read_trip_files, with_header
 from tripkit.sources.uploads import read_uploads
-from tripkit.workspace import cached, checkpoint
+from tripkit.workspace import cached, checkpoint, estimated_bytes
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +46,8 @@ def trip_table(spark: SparkSession, path: str, **provenance: DataType) -> BatchT
     """The 13-column trip table at ``path``, created by its first load.
 
     A load may store ``provenance`` columns too, such as ``upload_id``. Read with them, other loads' rows
-    have nulls there; read without them, all loads look alike.
+    have nulls there; read without them, all loads look alike. A plain Parquet reader also sees ``batch``, the
+    partition that each load writes.
     """
     return BatchTable(spark, path, schemas.schema(schemas.schema(**provenance), schemas.TRIP))
 
@@ -56,18 +59,26 @@ def load_files(
 
     Unreadable values become nulls and stop nothing, unless the load is ``strict``: then surplus fields or a
     malformed point or time raise ``ValueError`` before anything is written. A failed write raises and adds no
-    rows. With a ``run_log``, the load writes its progress to that table.
+    rows. With a ``run_log``, the load writes the progress of every chunk to that table while it runs.
     """
-    started, read = time.perf_counter(), Observation()
-    with logged_run(spark, run_log, path) as note:
+    started, table = time.perf_counter(), trip_table(spark, target)
+
+    def checked_records() -> DataFrame:
         records = read_trip_files(spark, path)
         if strict and (faulty := _first_faults(records, "source_file").where("fault IS NOT NULL").first()):
             raise ValueError(f"{faulty.fault} in {faulty.source_file}")
-        trips = geocoder.enrich(records.observe(read, F.count("*").alias("rows")))
-        written = trip_table(spark, target).append(trips)
-        report = LoadReport(read.get["rows"], written, time.perf_counter() - started)
-        note("chunk_read", chunk_no=1, chunk_rows=report.rows_read)
-        note("chunk_inserted", chunk_no=1, chunk_rows=report.rows_written)
+        return records
+
+    if run_log:
+        with logged_run(spark, run_log, path) as run:
+            file_bytes = estimated_bytes(spark.read.text(path, recursiveFileLookup=True))
+            read, written = load_in_chunks(checked_records(), file_bytes, table, geocoder, run)
+    else:
+        seen = Observation()
+        trips = geocoder.enrich(checked_records().observe(seen, F.count("*").alias("rows")))
+        written = table.append(trips.sortWithinPartitions(*schemas.TRIP_ORDER))
+        read = seen.get["rows"]
+    report = LoadReport(read, written, time.perf_counter() - started)
     log.info("loaded %s into %s: %s", path, target, report)
     return report
 
@@ -144,27 +155,25 @@ class ResumableLoad:
     """Loads landed rows so that each reaches the target exactly once, however often the job is interrupted.
 
     The rows of one ``load_id`` form a load. Loads are written in groups, and a ledger records each group once
-    it is complete. A restart skips the recorded loads and overwrites whatever the interrupted group left.
+    it is complete. A restart skips the recorded rows and overwrites whatever the interrupted group left. If a
+    load gains rows later, the next run adds those.
     """
 
     def __init__(self, spark: SparkSession, target: str, geocoder: Geocoder):
         self.table = trip_table(spark, target, row_id=schemas.LONG, load_id=schemas.LONG)
-        self.ledger = Ledger(spark, target, "loads", schemas.schema(load_id=schemas.LONG, rows=schemas.LONG))
+        self.ledger = LoadLedger(spark, target)
         self._geocoder = geocoder
 
     def run(self, landed: DataFrame, rows_per_commit: int = ROWS_PER_COMMIT) -> int:
-        """Finish all unrecorded loads of ``landed``, and return the number of rows written."""
-        sizes = landed.groupBy("load_id").agg(F.count("*").alias("rows"))
-        pending = sizes.join(self.ledger.read(), "load_id", "left_anti")
-        pending, found = measured_lookup(pending, rows=F.sum("rows"))
-        if not found["rows"]:
+        """Write all rows of ``landed`` that are not recorded yet, and return their number."""
+        pending = self.ledger.pending(landed)
+        if not pending.row_count:
             return 0
-        rows = landed.join(pending, "load_id", "left_semi")
         written = 0
-        for in_group in _load_ranges(rows, math.ceil(found["rows"] / rows_per_commit)):
-            written += self.write(rows.where(in_group))
-            self.ledger.record(pending.where(in_group))
-            log.info("%d of %d rows loaded into %s", written, found["rows"], self.table.path)
+        for in_group in _load_ranges(pending.rows, math.ceil(pending.row_count / rows_per_commit)):
+            written += self.write(pending.rows.where(in_group))
+            self.ledger.record(pending.parts.where(in_group))
+            log.info("%d of %d rows loaded into %s", written, pending.row_count, self.table.path)
         return written
 
     def write(self, rows: DataFrame) -> int:

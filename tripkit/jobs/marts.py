@@ -1,7 +1,8 @@
 """Building the marts, and keeping them fresh without recounting the history.
 
-Both marts are plain Parquet tables that any reader can open. They hold nothing that :func:`build_marts`
-cannot restore from the trip table.
+The weekly mart is small and new trips touch few weeks, so a merge replaces those partitions. The route mart is
+large and new trips touch it all over, so a merge stores only the counts to add. Either way the earlier state
+stays until the new one is complete.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from pyspark.sql.types import StructType
 
 from tripkit.functions.times import per_day
 from tripkit.jobs.load import LoadReport, load_files, trip_table
-from tripkit.operators.joins import join_matching_nulls, measured_lookup
+from tripkit.jobs.load_ledger import LoadLedger
 from tripkit.plans.enrichment import Geocoder
 from tripkit.plans.marts import ROUTE_KEY, route_counts, staged, weekly_counts
 from tripkit.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema
-from tripkit.sources.tables import BatchTable, Ledger, Table
+from tripkit.sources.tables import BatchTable, KeyedTable, Ledger, Table, new_batch_name
 from tripkit.workspace import checkpoint, literal_rows
 
 STAGING_VIEW = "stg_trips"
@@ -33,117 +34,145 @@ def create_staging_view(trips: DataFrame) -> DataFrame:
 
 
 class CountMart(ABC):
-    """A stored ``trip_count`` per key, which can be rebuilt from all trips or have new ones merged in.
-
-    Beside its ``COLUMNS`` each row stores ``added_count``, the trips merged in since the last rebuild, and the
-    name and size of the last merge that rewrote it.
-    """
+    """A stored ``trip_count`` per key, which can be rebuilt from all trips or have new ones merged in."""
 
     NAME: str
     COLUMNS: StructType
-    KEY: list[str]
-    PARTITION: StructType
 
     def __init__(self, spark: SparkSession, marts: str):
-        self.partition = self.PARTITION.names[0]
-        columns = StructType([field for field in self.COLUMNS if field.name != self.partition])
-        stored = schema(columns, schema(added_count=LONG, last_merge=TEXT, last_added=LONG), self.PARTITION)
-        self.table = Table(spark, f"{marts}/{self.NAME}", stored, partition_by=[self.partition])
-        self._loads = Ledger(spark, self.table.path, "loads", schema(load_id=LONG))
-        self._batches = Ledger(spark, self.table.path, "batches", schema(trip_batch=TEXT))
+        self.path = f"{marts}/{self.NAME}"
+        self._loads = LoadLedger(spark, self.path)
+        self._batches = Ledger(spark, self.path, "batches", schema(trip_batch=TEXT))
 
     @abstractmethod
-    def count(self, trips: DataFrame) -> DataFrame:
-        """The ``trip_count`` of every key."""
-
-    def complete(self, counts: DataFrame) -> DataFrame:
-        """Add the stored columns that follow from the key and the count."""
-        return counts
-
     def read(self, *extra: str) -> DataFrame:
-        """The mart, and on request ``added_count`` or ``refreshed``: whether a merge replaced the row's partition."""
-        rows = self.table.read().where("trip_count > 0").withColumn("refreshed", F.isnotnull("last_merge"))
-        return rows.select(*self.COLUMNS.names, *extra)
+        """The mart's ``COLUMNS``, and those of its bookkeeping that are named in ``extra``."""
 
+    @abstractmethod
     def rebuild(self, trips: DataFrame) -> None:
         """Replace the mart, and with it the record of what was merged in."""
-        unmerged = ["0L AS added_count", "string(NULL) AS last_merge", "0L AS last_added"]
-        self.table.replace(self._arranged(self.count(trips).selectExpr("*", *unmerged)))
 
-    def merge(self, trips: DataFrame, name: str) -> None:
-        """Add ``trips``: matching rows are updated and new ones inserted. Untouched partitions stay as they are.
+    @abstractmethod
+    def merge(self, trips: DataFrame, name: str, sign: int = 1) -> None:
+        """Add ``trips`` to the counts, or with a ``sign`` of -1 take them off.
 
-        Repeating the latest merge under the same ``name`` first takes back what it added, so nothing counts
-        twice however far the first attempt got.
+        Repeating the latest merge under the same ``name`` replaces it, so nothing counts twice however far the
+        first attempt got.
         """
-        sums = ["trip_count", "added_count", "last_added"]
-        added = checkpoint(self.count(trips)).selectExpr(
-            *self.KEY, *(f"trip_count AS {column}" for column in sums), "true AS is_touched"
-        )
-        is_repeated = F.col("last_merge").eqNullSafe(name)
-        taken_back = F.when(is_repeated, F.col("last_added")).otherwise(0)
-        stored = self.table.read().select(
-            *self.KEY, F.col("trip_count") - taken_back, F.col("added_count") - taken_back, F.lit(0), is_repeated
-        )
-        rows = self.complete(added.union(stored))
-        touched = rows.where("is_touched").select(self.partition).distinct()
-        merged = (
-            join_matching_nulls(rows, touched, [self.partition], "left_semi")
-            .groupBy(*self.KEY)
-            .agg(*(F.sum(column).alias(column) for column in sums), F.lit(name).alias("last_merge"))
-        )
-        self.table.replace_partitions(self._arranged(merged))
 
     def merge_loads(self, landed: DataFrame, to_trips: Callable[[DataFrame], DataFrame]) -> int:
-        """Merge in those loads of ``landed`` that the mart has not had yet, and return how many they were."""
-        pending = landed.select("load_id").distinct().join(self._loads.read(), "load_id", "left_anti")
-        pending, found = measured_lookup(pending, count=F.count("*"))
-        if found["count"]:
-            self.merge(to_trips(landed.join(pending, "load_id", "left_semi")), self._loads.open_batch())
-            self._loads.record(pending)
-        return found["count"]
+        """Merge in the rows of ``landed`` that the mart has not had yet, and return how many loads they are of."""
+        pending = self._loads.pending(landed)
+        if pending.load_count:
+            self.merge(to_trips(pending.rows), self._loads.open_batch())
+            self._loads.record(pending.parts)
+        return pending.load_count
 
     def catch_up(self, trips: BatchTable) -> None:
-        """Merge in the batches of a trip table that are not counted yet. Without a record of those, rebuild."""
-        counted = {row.trip_batch for row in self._batches.read().collect()}
-        batches = trips.names()
-        pending = [batch for batch in batches if batch not in counted and trips.is_final(batch)]
-        if not counted:
-            self.rebuild(staged(trips.read_batches(pending) if batches else trips.read()))
-        elif pending:
+        """Merge in the batches of a trip table that are not counted yet. Without a record of those, recount."""
+        if not self._batches.entry_count():
+            self.recount(trips)
+            return
+        uncounted = self._named(trips, trips.names()).join(self._batches.read(), "trip_batch", "left_anti")
+        if pending := [row.trip_batch for row in uncounted.collect() if trips.is_final(row.trip_batch)]:
             self.merge(staged(trips.read_batches(pending)), self._batches.open_batch())
-        if pending:
-            self._batches.record(literal_rows(trips.spark, [(batch,) for batch in pending], self._batches.schema))
+            self._batches.record(self._named(trips, pending))
 
-    def _arranged(self, counts: DataFrame) -> DataFrame:
-        return self.complete(counts).hint("rebalance", self.partition).sortWithinPartitions(self.partition, *self.KEY)
+    def recount(self, trips: BatchTable) -> None:
+        """Rebuild the mart from the final batches of a trip table, and record those as counted."""
+        batches = trips.names()
+        final = [batch for batch in batches if trips.is_final(batch)]
+        self.rebuild(staged(trips.read_batches(final) if batches else trips.read()))
+        if final:
+            self._batches.record(self._named(trips, final))
+
+    def _named(self, trips: BatchTable, batches: list[str]) -> DataFrame:
+        return literal_rows(trips.spark, [(batch,) for batch in batches], self._batches.schema)
 
 
 class WeeklyMart(CountMart):
-    """Trips and their daily average per region and week, with one partition per week."""
+    """Trips and their daily average per region and week: a plain Parquet table with one partition per week.
+
+    Each row also stores the name of the last merge that replaced its week, and what that added to the row.
+    """
 
     NAME = "mart_city_weekly_avg"
     COLUMNS = schema(region=TEXT, week=TIME, trip_count=LONG, avg_trips_per_day=DOUBLE)
-    KEY = ["region", "week"]
-    PARTITION = schema(monday=DATE)
 
-    def count(self, trips: DataFrame) -> DataFrame:
-        return weekly_counts(trips)
+    def __init__(self, spark: SparkSession, marts: str):
+        super().__init__(spark, marts)
+        stored = schema(self.COLUMNS, last_merge=TEXT, last_added=LONG, monday=DATE)
+        self.table = Table(spark, self.path, stored, partition_by=["monday"])
+        self._merges = KeyedTable(spark, f"{self.path}/_ledgers/weeks", schema(monday=TEXT, name=TEXT), ["monday"])
 
-    def complete(self, counts: DataFrame) -> DataFrame:
-        return counts.withColumns({"avg_trips_per_day": per_day("trip_count"), "monday": F.to_date("week")})
+    def read(self, *extra: str) -> DataFrame:
+        """On request with ``refreshed``: whether a merge has replaced the row's week."""
+        rows = self.table.read().where("trip_count > 0").withColumn("refreshed", F.isnotnull("last_merge"))
+        return rows.select(*self.COLUMNS.names, *extra)
+
+    def rebuild(self, trips: DataFrame) -> None:
+        counts = weekly_counts(trips).selectExpr("*", "string(NULL) AS last_merge", "0L AS last_added")
+        self.table.replace(self._arranged(counts))
+
+    def merge(self, trips: DataFrame, name: str, sign: int = 1) -> None:
+        """Only the touched weeks are read and replaced."""
+        self.table.finish_replacing()
+        added = checkpoint(weekly_counts(trips)).select("region", "week", (sign * F.col("trip_count")).alias("added"))
+
+        # The calendar bounds this list. It is noted first, so that a repeat also finds this attempt's weeks.
+        tried = self._merges.read().where(F.col("name") == name).select("monday")
+        mondays = {row.monday for row in tried.union(added.selectExpr("string(date(week))")).distinct().collect()}
+        noted = literal_rows(trips.sparkSession, [(monday, name) for monday in mondays], self._merges.schema)
+        self._merges.upsert_named(noted.coalesce(1), new_batch_name())
+
+        monday = F.col("monday")
+        is_touched = monday.cast("string").isin(list(mondays - {None})) | (monday.isNull() & F.lit(None in mondays))
+        taken_back = F.when(F.col("last_merge") == name, F.col("last_added")).otherwise(0)
+        earlier = (F.col("trip_count") - taken_back).alias("earlier")
+        stored = self.table.read().where(is_touched).select("region", "week", earlier)
+        both = stored.unionByName(added, allowMissingColumns=True).fillna(0, ["earlier", "added"])
+        merged = both.groupBy("region", "week").agg(
+            F.expr("sum(earlier + added) AS trip_count"), F.sum("added").alias("last_added")
+        )
+        self.table.replace_partitions(self._arranged(merged.withColumn("last_merge", F.lit(name))))
+
+    def _arranged(self, counts: DataFrame) -> DataFrame:
+        completed = counts.withColumns({"avg_trips_per_day": per_day("trip_count"), "monday": F.to_date("week")})
+        return completed.hint("rebalance", "monday").sortWithinPartitions("monday", "region")
+
+
+class _Sums(KeyedTable):
+    """A keyed table whose versions add up."""
+
+    def combine(self, versions: DataFrame) -> DataFrame:
+        amounts = [name for name in self.schema.names if name not in self.key]
+        return versions.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in amounts))
 
 
 class RouteMart(CountMart):
-    """Trips per origin city, destination city and time of day."""
+    """Trips per origin city, destination city and time of day.
+
+    After a rebuild any Parquet reader can open it. Once merges have added versions, read it through this class.
+    """
 
     NAME = "mart_trip_by_city_and_tod"
     COLUMNS = schema(origin_city=TEXT, destination_city=TEXT, time_of_day=TEXT, trip_count=LONG)
-    KEY = ROUTE_KEY
-    PARTITION = schema(time_of_day=TEXT)
 
-    def count(self, trips: DataFrame) -> DataFrame:
-        return route_counts(trips)
+    def __init__(self, spark: SparkSession, marts: str):
+        super().__init__(spark, marts)
+        self.table = _Sums(spark, self.path, schema(self.COLUMNS, added_count=LONG), ROUTE_KEY)
+
+    def read(self, *extra: str) -> DataFrame:
+        """On request with ``added_count``: the trips merged in since the last rebuild."""
+        return self.table.read().where("trip_count > 0").select(*self.COLUMNS.names, *extra)
+
+    def rebuild(self, trips: DataFrame) -> None:
+        self.table.replace(route_counts(trips).selectExpr("*", "0L AS added_count"))
+
+    def merge(self, trips: DataFrame, name: str, sign: int = 1) -> None:
+        """Writes one row per route of ``trips``. The mart itself is read only when versions are folded."""
+        added = sign * F.col("trip_count")
+        self.table.upsert_named(route_counts(trips).withColumns({"trip_count": added, "added_count": added}), name)
 
 
 MARTS = (WeeklyMart, RouteMart)

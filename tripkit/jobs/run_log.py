@@ -3,38 +3,79 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripkit.schemas import LOAD_EVENT
+from tripkit.schemas import DOUBLE, INT, LOAD_EVENT, LONG, TEXT, schema
 from tripkit.sources.tables import BatchTable
-from tripkit.workspace import literal_rows
+
+# ``chunk_no`` counts through the run, and ``file_chunk_no`` through the chunk's own file.
+LOG_LINE = schema(LOAD_EVENT, source_file=TEXT, file_chunk_no=INT, unrecognized_points=LONG, total_seconds=DOUBLE)
+
+# A run says this often that it is still working, so that one long step is not taken for a stall.
+HEARTBEAT_SECONDS = 300.0
+
+
+def run_log_table(spark: SparkSession, path: str) -> BatchTable:
+    return BatchTable(spark, path, LOG_LINE)
+
+
+class RunLog:
+    """Writes the lines of one run. Ids are random, so loads that run side by side can share a log."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table, self._run_id = run_log_table(spark, path), secrets.randbits(63)
+
+    def note(self, event_type: str, subjects: DataFrame | None = None, **details: object) -> None:
+        """Log one line now, or one for each row of ``subjects``. ``details`` are columns that all of them share."""
+        lines = self._table.spark.range(1, numPartitions=1) if subjects is None else subjects
+        now = datetime.now(UTC).replace(tzinfo=None).isoformat()
+        shared = {"run_id": self._run_id, "logged_at": now, "event_type": event_type, **details}
+        lacking = [field for field in LOG_LINE if field.name not in lines.columns]
+        columns = {field.name: F.lit(shared.get(field.name)).cast(field.dataType) for field in lacking}
+        event_id = F.xxhash64(F.lit(secrets.randbits(63)), *lines.columns)
+        self._table.append(lines.withColumns(columns | {"event_id": event_id}))
 
 
 @contextmanager
-def logged_run(spark: SparkSession, run_log: str | None, file_name: str) -> Iterator[Callable[..., None]]:
-    """Log the ``with`` block as one run in the table ``run_log``: its start, and whether it completed or failed.
-
-    The block gets a function that logs a further line, given its event type and any other columns by name.
-    Without a ``run_log`` nothing is written. Ids are random, so loads that run side by side can share a log.
-    """
-    run_id = secrets.randbits(63)
-
-    def note(event_type: str, **details: object) -> None:
-        if run_log is None:
-            return
-        now = datetime.now(UTC).replace(tzinfo=None)
-        line = {"event_id": secrets.randbits(63), "run_id": run_id, "logged_at": now, "event_type": event_type}
-        row = tuple((line | details).get(name) for name in LOAD_EVENT.names)
-        BatchTable(spark, run_log, LOAD_EVENT).append(literal_rows(spark, [row], LOAD_EVENT))
-
-    note("started", file_name=file_name)
+def logged_run(spark: SparkSession, path: str, file_name: str) -> Iterator[RunLog]:
+    """Log the ``with`` block as one run: its start, signs of life, and whether it completed or failed."""
+    run, ended = RunLog(spark, path), threading.Event()
+
+    def beat() -> None:
+        while not ended.wait(HEARTBEAT_SECONDS):
+            run.note("working")
+
+    run.note("started", file_name=file_name)
+    heart = threading.Thread(target=beat, daemon=True)
+    heart.start()
     try:
-        yield note
+        try:
+            yield run
+        finally:
+            ended.set()
+            heart.join()
     except Exception as error:
-        note("failed", error_text=str(error))
+        run.note("failed", error_text=str(error))
         raise
-    note("completed")
+    run.note("completed")
+
+
+def chunk_progress(lines: DataFrame) -> DataFrame:
+    """One row per chunk in the log, with its counts and seconds as far as it has come."""
+
+    def rows_at(event_type: str) -> Column:
+        return F.max(F.when(F.col("event_type") == event_type, F.col("chunk_rows")))
+
+    return lines.where("file_chunk_no IS NOT NULL").groupBy("run_id", "source_file", "file_chunk_no").agg(
+        rows_at("chunk_read").alias("rows_read"),
+        F.max("unrecognized_points").alias("unrecognized_points"),
+        rows_at("chunk_inserted").alias("rows_inserted"),
+        F.max("enrich_seconds").alias("enrich_seconds"),
+        F.max("total_seconds").alias("total_seconds"),
+    )

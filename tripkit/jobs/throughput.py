@@ -17,6 +17,9 @@ MEASUREMENT = schemas.schema(
     records=schemas.LONG, rows_written=schemas.LONG, seconds=schemas.DOUBLE, rows_per_second=schemas.DOUBLE
 )
 
+# A first load of this size is not reported, so that starting workers and compiling is charged to no size.
+WARM_UP_RECORDS = 20_000
+
 
 def measure_loads(source: DataFrame, geocoder: Geocoder, sizes: Sequence[int], seed: int = 0) -> DataFrame:
     """For each size, resample ``source`` into CSV files and time their load into a new trip table.
@@ -25,9 +28,9 @@ def measure_loads(source: DataFrame, geocoder: Geocoder, sizes: Sequence[int], s
     """
     spark, resampler = source.sparkSession, Resampler(source)
     measurements = []
-    for records in sizes:
+    for records in (WARM_UP_RECORDS, *sizes):
         with scratch_folder(spark, "load-test") as folder:
             write_trip_files(resampler.draw(records, seed), f"{folder}/files")
             report = load_files(spark, f"{folder}/files", f"{folder}/trips", geocoder)
         measurements.append((records, report.rows_written, report.seconds, report.rows_written / report.seconds))
-    return literal_rows(spark, measurements, MEASUREMENT)
+    return literal_rows(spark, measurements[1:], MEASUREMENT)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit import schemas
 from tripkit.functions.times import format_time, monday_of, week_of
-from tripkit.jobs.load import trip_table
 from tripkit.operators.joins import as_lookup, fits_broadcast, join_lookup, join_matching_nulls
 from tripkit.operators.parallelism import spread
 from tripkit.plans.cleaning import clean
 from tripkit.plans.enrichment import Geocoder
-from tripkit.schemas import TRIP, TRIP_IDENTITY
+from tripkit.schemas import TRIP, TRIP_IDENTITY, TRIP_ORDER
+from tripkit.sources import folders
 from tripkit.sources.tables import BatchTable, Table
 from tripkit.sources.trip_files import write_trip_files
 from tripkit.workspace import checkpoint_measuring, stage
@@ -22,8 +24,8 @@ HASH_ROW_BYTES = 16
 
 
 def history_table(spark: SparkSession, path: str) -> BatchTable:
-    """The trip table with its ``trip_id``, which is null in the rows of loads that assign none."""
-    return trip_table(spark, path, trip_id=schemas.LONG)
+    """The trip table with a ``trip_id`` in every row, also in those of loads that store none."""
+    return BatchTable(spark, path, schemas.STORED_TRIP, row_id="trip_id")
 
 
 def merge_new_trips(landed: DataFrame, history: BatchTable, geocoder: Geocoder) -> DataFrame:
@@ -69,40 +71,42 @@ def _possibly_offered(stored: DataFrame, offered: DataFrame, count: int) -> Data
     return stored.withColumn("sign", sign).join(signs, "sign", "left_semi")
 
 
-def repair_enrichment(history: BatchTable, geocoder: Geocoder) -> DataFrame:
-    """Fill in missed enrichment and relabel all points with the geocoder's gazetteer. Returns the changed trips.
+def repair_enrichment(history: BatchTable, geocoder: Geocoder, keep: Sequence[str] = ("trip_id",)) -> DataFrame:
+    """Fill in missed enrichment and relabel all points with the geocoder's gazetteer.
+
+    Returns the columns ``keep`` and the new enrichment of the changed trips.
 
     A first pass keeps only the changes. The batches that have any are then enriched once more as they are
     rewritten, which spares the shuffle of joining the changes back. Rebuild the marts afterwards.
     """
+    history.prepare_rewrite()
     checked = geocoder.repair(spread(history.read_with_batch()))
-    changes = stage(checked.where("changed").select("batch", "trip_id", *schemas.ENRICHMENT_COLUMNS), "repair")
+    changes = stage(checked.where("changed").select("batch", *keep, *schemas.ENRICHMENT_COLUMNS), "repair")
     batches = [row.batch for row in changes.select("batch").distinct().collect()]
     if batches:
         history.rewrite_batches(batches, lambda trips: geocoder.repair(spread(trips)))
     return changes.drop("batch")
 
 
-def weekly_trip_table(spark: SparkSession, path: str) -> Table:
-    """A trip table with one partition per week, named by the date ``monday``."""
-    return Table(spark, path, schemas.schema(schemas.STORED_TRIP, monday=schemas.DATE), partition_by=["monday"])
-
-
 def compact(trips: DataFrame, target: str) -> DataFrame:
-    """Write ``trips`` to a new table without the copies among them, and report per week what was kept.
+    """Write ``trips`` to a new trip table without the copies among them, and report per week what was kept.
 
-    Of rows that agree in all 13 columns the smallest ``trip_id`` stays. Each week is a partition, cut into
-    files of even size and sorted by region and latitude, so weekly questions skip most of the table.
+    Of rows that agree in all 13 columns the one with the smallest ``trip_id`` stays, with any further columns.
+    Each week is a batch ``week-<Monday>``, cut into files of even size and sorted by region and latitude, so
+    weekly questions skip most of the table. Loads and repairs can go on in the new table.
     """
-    coordinates = [field.name for field in TRIP if field.dataType == schemas.DOUBLE]
     # Grouping turns minus zero into zero, so the coordinates are taken from the kept row and not from the key.
-    as_stored = (F.min_by(name, F.coalesce("trip_id", F.lit(0))).alias(f"kept_{name}") for name in coordinates)
+    exact_keys = [field.name for field in TRIP if field.dataType != schemas.DOUBLE]
+    carried = [name for name in trips.columns if name not in (*exact_keys, "trip_id", "batch")]
+    as_stored = (F.min_by(name, F.coalesce("trip_id", F.lit(0))).alias(f"kept_{name}") for name in carried)
     kept = trips.groupBy(*TRIP.names).agg(F.min("trip_id").alias("trip_id"), *as_stored)
-    kept = kept.withColumns({name: F.col(f"kept_{name}") for name in coordinates})
+    kept = kept.withColumns({name: F.col(f"kept_{name}") for name in carried})
 
-    table = weekly_trip_table(trips.sparkSession, target)
-    arranged = kept.select("trip_id", *TRIP.names, monday_of("departure_time").alias("monday"))
-    table.replace(arranged.hint("rebalance", "monday").sortWithinPartitions("monday", "region", "origin_latitude"))
+    batch = F.concat_ws("-", F.lit("week"), F.coalesce(monday_of("departure_time").cast("string"), F.lit("none")))
+    arranged = kept.select(*trips.drop("batch").columns, batch.alias("batch"))
+    folders.check_replaceable(trips.sparkSession, target, "batch=week-*")
+    table = Table(trips.sparkSession, target, arranged.schema, partition_by=["batch"])
+    table.replace(arranged.hint("rebalance", "batch").sortWithinPartitions("batch", *TRIP_ORDER))
 
     before = trips.select(week_of(), F.lit(None).alias("trip_id"), F.lit(False).alias("is_kept"))
     after = table.read().select(week_of(), "trip_id", F.lit(True))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripkit.jobs import load
 from tripkit.jobs.quarantine import LayeredLoad
+from tripkit.jobs.run_log import chunk_progress, run_log_table
 from tripkit.plans import audits
 from tripkit.plans.enrichment import Geocoder
 from tripkit.queries import shared_sql as sql
@@ -23,7 +24,7 @@ def raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_trip_files(spark, folder).select(landed_upload_id(), *RAW_TRIP.names)
 
 
-RAW_SCAN_SQL = f"SELECT * EXCLUDE (surplus) FROM {sql.UPLOAD_RECORDS}"
+RAW_SCAN_SQL = f"SELECT * EXCLUDE (surplus, record_no) FROM {sql.UPLOAD_RECORDS}"
 
 
 def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,15 @@ def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_TRIP_FILES_SQL = f"SELECT {sql.TRIP_COLUMNS} FROM {sql.enriched(sql.UPLOAD_RECORDS)}"
 
 
+def ingest_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the uploads as CSV files while logging each chunk's steps, and report every chunk from that log."""
+    folder, geocoder = new_folder(spark, "logged-load"), Geocoder(read_table(spark, data_dir, "gazetteer"))
+    land_uploads(read_table(spark, data_dir, "trip_files"), f"{folder}/inbox")
+    load.load_files(spark, f"{folder}/inbox", f"{folder}/trips", geocoder, run_log=f"{folder}/log")
+    chunks = chunk_progress(run_log_table(spark, f"{folder}/log").read()).withColumnRenamed("file_chunk_no", "chunk_no")
+    return chunks.select(landed_upload_id(), "*").drop("run_id", "source_file")
+
+
 def ingest_uploads_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each upload whole or reject it whole, and answer it with success or its error."""
     geocoder = Geocoder(read_table(spark, data_dir, "gazetteer"))

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.jobs import marts
 from tripkit.jobs.load import trip_table
+from tripkit.jobs.named_tables import NamedTables
 from tripkit.operators.parallelism import spread
 from tripkit.plans.cleaning import clean
 from tripkit.plans.enrichment import Geocoder
 from tripkit.plans.marts import ROUTE_KEY, staged
 from tripkit.queries import shared_sql as sql
+from tripkit.schemas import TRIP
 from tripkit.sources.dataset import read_table
 from tripkit.sources.uploads import land_uploads
 from tripkit.workspace import new_folder
@@ -119,3 +123,41 @@ SELECT origin_city, destination_city, {sql.TIME_OF_DAY} AS time_of_day, count(*)
        count(row_id) AS added_count
 FROM (SELECT * FROM trips UNION ALL BY NAME SELECT * FROM {sql.enriched()}) GROUP BY ALL
 """
+
+
+def publish_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the trips, view and marts in a new namespace, load the uploads, rebuild, and measure each stage."""
+    folder = new_folder(spark, "named")
+    tables = NamedTables(spark, f"tripkit_{uuid.uuid4().hex}", "trips", location=f"{folder}/tables")
+
+    def measured(stage: str) -> DataFrame:
+        return tables.describe().select(F.lit(stage).alias("stage"), "*")
+
+    tables.append(spread(read_table(spark, data_dir, "trips")))
+    tables.rebuild()
+    published = measured("published")
+    land_uploads(read_table(spark, data_dir, "trip_files"), f"{folder}/inbox")
+    tables.load_files(f"{folder}/inbox", Geocoder(read_table(spark, data_dir, "gazetteer")))
+    loaded = measured("loaded")
+    tables.rebuild()
+    return published.union(loaded).union(measured("rebuilt"))
+
+
+PUBLISH_NAMED_TABLES_SQL = f"""
+WITH stored AS MATERIALIZED (
+    SELECT trip_id IS NOT NULL AS is_old, (region, {sql.WEEK}) AS week_key,
+           (origin_city, destination_city, {sql.TIME_OF_DAY}) AS route_key
+    FROM (FROM trips UNION ALL BY NAME FROM {sql.enriched(sql.UPLOAD_RECORDS)})),
+objects(object_name, kind, column_names) AS (VALUES
+    ('trips', 'table', {sorted(TRIP.names)}),
+    ('stg_trips', 'view', {sorted(TRIP.names)}),
+    ('mart_city_weekly_avg', 'table', ['avg_trips_per_day', 'region', 'trip_count', 'week']),
+    ('mart_trip_by_city_and_tod', 'table', ['destination_city', 'origin_city', 'time_of_day', 'trip_count']))
+SELECT stage, object_name, kind, column_names,
+       CASE object_name WHEN 'mart_city_weekly_avg' THEN count(DISTINCT week_key)
+            WHEN 'mart_trip_by_city_and_tod' THEN count(DISTINCT route_key) ELSE count(is_old) END AS row_count,
+       count(is_old) AS trip_total
+FROM unnest(['published', 'loaded', 'rebuilt']) stages(stage) CROSS JOIN objects
+LEFT JOIN stored ON is_old OR stage = 'rebuilt' OR stage = 'loaded' AND object_name NOT LIKE 'mart%'
+GROUP BY stage, object_name, kind, column_names
+"""

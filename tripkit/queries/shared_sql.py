@@ -163,7 +163,7 @@ UPLOAD_RECORDS = f"""(
            nullif(fields[list_position(names, 'destination_coord')], '') AS destination_coord,
            nullif(fields[list_position(names, 'datetime')], '') AS datetime,
            nullif(fields[list_position(names, 'datasource')], '') AS datasource,
-           len(fields) - len(names) AS surplus
+           len(fields) - len(names) AS surplus, line_no - 1 AS record_no
     FROM {_UPLOAD_LINES} JOIN {UPLOAD_HEADERS} USING (upload_id) WHERE line_no > 1)"""
 
 FINITE_BOX = "isfinite(lat_min) AND isfinite(lat_max) AND isfinite(lon_min) AND isfinite(lon_max)"

@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripkit.jobs import upkeep
+from tripkit.jobs import maintenance, upkeep
+from tripkit.jobs.load import ResumableLoad
+from tripkit.jobs.marts import RouteMart, update_marts
+from tripkit.operators.joins import join_matching_nulls
 from tripkit.operators.parallelism import spread
 from tripkit.plans import audits
 from tripkit.plans.enrichment import Geocoder
+from tripkit.plans.marts import ROUTE_KEY
 from tripkit.queries import shared_sql as sql
 from tripkit.schemas import ENDS, RAW_TRIP
 from tripkit.sources.dataset import read_table
 from tripkit.sources.tables import BatchTable
 from tripkit.sources.trip_files import read_trip_files
-from tripkit.workspace import new_folder
+from tripkit.sources.uploads import land_uploads
+from tripkit.workspace import checkpoint, new_folder
 
 
 def _copy_of_history(spark: SparkSession, data_dir: str) -> BatchTable:
@@ -106,3 +112,36 @@ SELECT nullif(region, '') AS region, nullif(origin_coord, '') AS origin_coord,
        strftime(departure_time, '%Y-%m-%d %H:%M:%S') AS datetime, nullif(datasource, '') AS datasource
 FROM trips
 """
+
+
+def maintain_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the uploads, repair, compact, load the landed rows and rebuild the marts, and report on every week."""
+    folder, geocoder = new_folder(spark, "upkeep"), Geocoder(read_table(spark, data_dir, "gazetteer"))
+    land_uploads(read_table(spark, data_dir, "trip_files"), f"{folder}/inbox")
+    landed, table = spread(read_table(spark, data_dir, "raw_trips")), _copy_of_history(spark, data_dir).path
+    return maintenance.maintain(f"{folder}/inbox", landed, table, f"{folder}/compacted", f"{folder}/marts", geocoder)
+
+
+def undo_load(spark: SparkSession, data_dir: str, load_id: int | None = None) -> DataFrame:
+    """Take one load, by default the largest, back out of the table and marts, and show what each route lost."""
+    table, marts = _copy_of_history(spark, data_dir), new_folder(spark, "marts")
+    landed = read_table(spark, data_dir, "raw_trips")
+    ResumableLoad(spark, table.path, Geocoder(read_table(spark, data_dir, "gazetteer"))).run(spread(landed))
+    update_marts(table, marts)
+    before = checkpoint(RouteMart(spark, marts).read().withColumnRenamed("trip_count", "earlier"))
+
+    if load_id is None:
+        load_id = landed.groupBy("load_id").count().agg(F.expr("min_by(load_id, struct(-count, load_id))")).first()[0]
+    if load_id is not None:
+        maintenance.undo_load(spark, table.path, load_id, marts)
+    both = join_matching_nulls(before, RouteMart(spark, marts).read(), ROUTE_KEY, "left")
+    return both.selectExpr(*ROUTE_KEY, "trip_count", "earlier - coalesce(trip_count, 0) AS removed_count")
+
+
+UNDO_LOAD_SQL = f"""
+SELECT origin_city, destination_city, {sql.TIME_OF_DAY} AS time_of_day,
+       nullif(count(*) - count(undone), 0) AS trip_count, count(undone) AS removed_count
+FROM (FROM trips UNION ALL BY NAME FROM {sql.enriched()})
+LEFT JOIN (SELECT load_id AS undone FROM raw_trips GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) ON load_id = undone
+GROUP BY ALL
+"""

@@ -57,6 +57,9 @@ TRIP = schema(
     destination_longitude=DOUBLE,
 )
 
+# Within a file trips are stored in this order, so that questions about a region or a box skip most row groups.
+TRIP_ORDER = ("region", "origin_latitude")
+
 STORED_TRIP = schema(schema(trip_id=LONG), TRIP)
 LANDED_TRIP = schema(schema(row_id=LONG, load_id=LONG, received_at=TIME), RAW_TRIP)
 UPLOAD = schema(upload_id=LONG, file_name=TEXT, received_at=TIME, csv_text=TEXT)

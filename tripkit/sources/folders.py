@@ -29,6 +29,13 @@ def create(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder to a path that is still free."""
+    file_system, location = resolve(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, resolve(spark, new_path)[1]):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def entries(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder, in order; none if it is absent."""
     file_system, location = resolve(spark, path)

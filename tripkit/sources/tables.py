@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,9 @@ from tripkit.workspace import literal_rows
 
 _LEDGER_BATCH = re.compile(r"ledger-(?P<ledger>\w+)-\d+")
 
+# Ledgers and versioned tables gather their folders into one after so many.
+FOLD_EVERY = 32
+
 
 def _write(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), scope: str = "static", mode: str = "overwrite"
@@ -33,10 +37,10 @@ def _write(
     return written.get["rows"]
 
 
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    if folders.exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return literal_rows(spark, [], schema)
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run wrote."""
+    file_system, location = folders.resolve(spark, path)
+    file_system.delete(location, True)
 
 
 class Table:
@@ -47,9 +51,12 @@ class Table:
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self._incoming = f"{path}/_ledgers/incoming"
 
     def read(self) -> DataFrame:
-        return _read(self.spark, self.path, self.schema)
+        if folders.exists(self.spark, self.path):
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        return literal_rows(self.spark, [], self.schema)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, and return their number."""
@@ -57,35 +64,67 @@ class Table:
         folders.check_replaceable(self.spark, self.path, data_pattern)
         return _write(rows.selectExpr(*self.schema.names), self.path, self.partition_by)
 
-    def replace_partitions(self, rows: DataFrame) -> int:
-        """Replace the partitions that occur in ``rows``, which may be derived from this table."""
-        return _write(rows.selectExpr(*self.schema.names), self.path, self.partition_by, "dynamic")
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in ``rows``, which may be derived from this table.
+
+        Spark deletes a partition before it moves the new one in. So the new rows are first saved in full, and a
+        job that dies in between loses nothing: :meth:`finish_replacing` puts them in place.
+        """
+        _write(rows.selectExpr(*self.schema.names), self._incoming)
+        self.finish_replacing()
+        # The mark of completeness goes first, so that a half-removed copy is never put in place.
+        _remove_own(self.spark, f"{self._incoming}/_SUCCESS")
+        _remove_own(self.spark, self._incoming)
+
+    def finish_replacing(self) -> None:
+        """Complete an interrupted :meth:`replace_partitions`. Call this before deriving new rows from the table."""
+        found = folders.entries(self.spark, self._incoming)
+        if "_SUCCESS" in found and "_in_place" not in found:
+            # A task's rows come from few partitions, so keeping a few files open spares it a sort.
+            with session_settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+                _write(self.spark.read.parquet(self._incoming), self.path, self.partition_by, "dynamic")
+            folders.create(self.spark, f"{self._incoming}/_in_place")
 
 
 class BatchTable:
     """A table that grows by named batches, each in a partition ``batch=<name>``.
 
     Writing a batch again replaces it. That is what makes a replayed micro-batch or a resumed load harmless.
+    The files of a flat Parquet folder that another tool began become the batch ``adopted`` at the first write.
+
+    Where the column ``row_id`` is stored as null or not at all, reading derives it from the row's file and its
+    place there. Such ids lie above 2 ** 62, are the same on every read, and are kept when batches are rewritten.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    ADOPTED = "adopted"
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, row_id: str | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._row_id = row_id
+        self._is_laid_out = False
+        self._written: set[str] = set()
 
     def read(self) -> DataFrame:
         return self.read_with_batch().drop("batch")
 
     def read_with_batch(self) -> DataFrame:
         """All rows, each with the name of its ``batch``."""
-        return _read(self.spark, self.path, schemas.schema(self.schema, batch=schemas.TEXT))
+        return self._read([self.path] if folders.exists(self.spark, self.path) else [], self.schema)
 
     def read_batches(self, names: Sequence[str]) -> DataFrame:
         """The rows of some batches, with the column ``batch``. The other batches are not even listed."""
-        schema = schemas.schema(self.schema, batch=schemas.TEXT)
-        if not names:
-            return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, names))
+        return self._read([self._folder(name) for name in names], self.schema)
+
+    def read_all_columns(self, names: Sequence[str] | None = None) -> DataFrame:
+        """Some batches or the whole table, with ``batch`` and whatever is stored beyond the table's schema."""
+        rows = self.read_with_batch() if names is None else self.read_batches(names)
+        if rows.isEmpty():
+            return rows
+        paths = [self.path] if names is None else [self._folder(name) for name in names]
+        stored = self.spark.read.options(mergeSchema=True, basePath=self.path).parquet(*paths)
+        return self._read(paths, schemas.schema(self.schema, stored.drop(*rows.columns).schema))
 
     def names(self) -> list[str]:
         """The names of all batches that were begun, in order."""
@@ -106,38 +145,75 @@ class BatchTable:
 
     def put(self, rows: DataFrame, batch: str) -> int:
         """Write ``rows`` as the batch of this name, and return their number."""
-        self._check_layout()
+        self._lay_out()
+        self._written.add(batch)
         return _write(rows.selectExpr(*self.schema.names), self._folder(batch))
 
     def append(self, rows: DataFrame) -> int:
-        """Add ``rows`` as a new batch, and return their number.
-
-        A flat folder of Parquet files that another tool began stays flat: a partition would hide its files.
-        """
-        foreign = self._foreign_entries()
-        if foreign and all(name.endswith(".parquet") for name in foreign):
-            return _write(rows.selectExpr(*self.schema.names), self.path, mode="append")
+        """Add ``rows`` as a new batch, and return their number."""
         return self.put(rows, new_batch_name())
 
-    def rewrite_batches(self, names: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Pass the rows of some batches through ``change``. The old files stay until all new ones are written.
+    @contextmanager
+    def appending(self) -> Iterator[Callable[[DataFrame], int]]:
+        """Write a new batch in parts, by the function that the ``with`` block gets. It appears whole or not at all."""
+        self._lay_out()
+        name = new_batch_name()
+        draft = f"{self.path}/_ledgers/{name}"
+        folders.create(self.spark, draft)
+        try:
+            yield lambda rows: _write(rows.selectExpr(*self.schema.names), draft, mode="append")
+            folders.move(self.spark, draft, self._folder(name))
+        finally:
+            _remove_own(self.spark, draft)
+
+    def prepare_rewrite(self) -> None:
+        """Bring every row into a batch, also after an interrupted rewrite. Call this before choosing batches."""
+        self._lay_out()
+        Table(self.spark, self.path, self.schema, ["batch"]).finish_replacing()
 
-        Columns that these batches store beyond the table's schema are kept.
-        """
-        self._check_layout()
-        reader = self.spark.read.options(mergeSchema=True, basePath=self.path)
-        further = reader.parquet(*map(self._folder, names)).drop("batch", *self.schema.names).schema
-        rows = BatchTable(self.spark, self.path, schemas.schema(self.schema, further)).read_batches(names)
-        # A task's rows come from few batches, so keeping a few files open spares it a sort.
-        with session_settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
-            _write(change(rows).select(*rows.columns), self.path, ["batch"], "dynamic")
-
-    def _check_layout(self) -> None:
-        if foreign := self._foreign_entries():
-            raise FileExistsError(f"{self.path} is not a table of batches: it holds {foreign[0]!r}")
-
-    def _foreign_entries(self) -> list[str]:
-        return [name for name in folders.entries(self.spark, self.path) if not name.startswith(("batch=", "_", "."))]
+    def rewrite_batches(self, names: Sequence[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the rows of some batches, with all their columns, through ``change``, which leaves each some rows."""
+        rows = self.read_all_columns(names)
+        Table(self.spark, self.path, rows.schema, ["batch"]).replace_partitions(change(rows))
+
+    def remove_rows(self, names: Sequence[str], condition: Column) -> None:
+        """Take the rows that meet ``condition`` out of some batches."""
+        stays = ~condition.eqNullSafe(True)
+        left = {row.batch for row in self.read_batches(names).where(stays).select("batch").distinct().collect()}
+        if left:
+            self.rewrite_batches(sorted(left), lambda rows: rows.where(stays))
+        for name in set(names) - left:
+            self.put(literal_rows(self.spark, [], self.schema), name)
+
+    def discard_before(self, name: str) -> None:
+        """Remove the batches that sort before ``name`` and that this object wrote. Those of other runs stay."""
+        for earlier in [batch for batch in self._written if batch < name]:
+            _remove_own(self.spark, self._folder(earlier))
+            self._written.remove(earlier)
+
+    def _read(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        schema = schemas.schema(schema, batch=schemas.TEXT)
+        if not paths:
+            return literal_rows(self.spark, [], schema)
+        options = {} if paths == [self.path] else {"basePath": self.path}
+        rows = self.spark.read.schema(schema).options(**options).parquet(*paths)
+        if self._row_id is None:
+            return rows
+        derived = f"{1 << 62} + shiftrightunsigned(xxhash64(_metadata.file_name), 3) + _metadata.row_index"
+        return rows.withColumn(self._row_id, F.coalesce(self._row_id, F.expr(derived)))
+
+    def _lay_out(self) -> None:
+        """Make sure, once, that the folder holds nothing but batches."""
+        if self._is_laid_out:
+            return
+        loose = [name for name in folders.entries(self.spark, self.path) if not name.startswith(("batch=", "_", "."))]
+        for name in loose:
+            if not (name.endswith(".parquet") and name.startswith("part-")):
+                raise FileExistsError(f"{self.path} is not a table of batches: it holds {name!r}")
+        for name in loose:
+            folders.create(self.spark, self._folder(self.ADOPTED))
+            folders.move(self.spark, f"{self.path}/{name}", f"{self._folder(self.ADOPTED)}/{name}")
+        self._is_laid_out = True
 
     def _folder(self, name: str) -> str:
         if not re.fullmatch(r"[\w-]+", name):
@@ -156,6 +232,8 @@ class Ledger:
     A job writes its rows as the batch :meth:`open_batch`, then calls :meth:`record`. If it dies in between,
     the next run is given the same batch name and overwrites the unrecorded rows. The ledger lies inside the
     table's folder, where readers of the table do not see it, so the two are copied and dropped together.
+
+    Every :data:`FOLD_EVERY`-th entry repeats all earlier ones, which are then no longer read.
     """
 
     def __init__(self, spark: SparkSession, table_path: str, name: str, schema: StructType):
@@ -165,59 +243,86 @@ class Ledger:
 
     def read(self) -> DataFrame:
         """The inputs whose record was written to the end."""
-        return self._entries.read_with_batch().where(F.col("batch") != self.open_batch()).drop("batch")
+        count = self.entry_count()
+        last_fold = max(count - 1, 0) // FOLD_EVERY * FOLD_EVERY
+        return self._entries.read_batches([self._entry(number) for number in range(last_fold, count)]).drop("batch")
+
+    def entry_count(self) -> int:
+        """How often :meth:`record` has been completed."""
+        names = self._entries.names()
+        return int(names[-1].rpartition("-")[2]) + self._entries.is_finished(names[-1]) if names else 0
 
     def open_batch(self) -> str:
         """The batch name for the work that will be recorded next."""
-        names = self._entries.names()
-        if names and not self._entries.is_finished(names[-1]):
-            return names[-1]
-        return f"ledger-{self.name}-{len(names):08d}"
+        return self._entry(self.entry_count())
 
     def record(self, inputs: DataFrame) -> None:
         """Note ``inputs`` as taken in, which closes the open batch."""
-        self._entries.put(inputs, self.open_batch())
+        number, inputs = self.entry_count(), inputs.select(*self.schema.names)
+        self._entries.put(inputs if number % FOLD_EVERY else inputs.union(self.read()), self._entry(number))
+        self._entries.discard_before(self._entry(max(number - 2 * FOLD_EVERY, 0)))
+
+    def _entry(self, number: int) -> str:
+        return f"ledger-{self.name}-{number:08d}"
 
 
 class KeyedTable:
     """One current row per key, at a cost per update that follows the changed rows and not the table.
 
-    Each numbered version stores only its changes, and reading takes the newest row of every key. Every
-    ``fold_every``-th version stores all current rows; the folders before it are no longer read.
+    Each numbered version stores only its changes, and reading takes the newest row of every key. After
+    ``fold_every`` versions all current rows are stored once more. The folders before them are no longer read,
+    and are removed one fold later, when no reader can still be using them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], fold_every: int = 32):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], fold_every: int = FOLD_EVERY
+    ):
+        self.path = path
+        self.schema = schema
         self.key = list(key)
         self.fold_every = fold_every
         self._versions = BatchTable(spark, path, schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current just before version ``before``."""
-        versions = self._live_versions(before)
-        rows = self._versions.read_batches(versions)
-        return self._newest(rows) if len(versions) > 1 else rows.drop("batch")
+        return self._current(self._live_versions(before))
 
-    def upsert(self, changes: DataFrame, version: int) -> None:
+    def upsert(self, changes: DataFrame, version: int, label: str = "") -> None:
         """Insert or replace the rows in ``changes``. Versions must rise; the last one may be repeated."""
         if any(name > f"v{version + 1:012d}" for name in self._versions.names()):
-            raise ValueError(f"{self._versions.path} is already past version {version}")
+            raise ValueError(f"{self.path} is already past version {version}")
+        self._versions.put(changes, f"v{version:012d}-changes{label}")
         earlier = self._live_versions(version)
-        if len(earlier) < self.fold_every:
-            self._versions.put(changes, f"v{version:012d}-changes")
-            return
-        name = f"v{version:012d}-all"
-        stamped = changes.select(*self._versions.schema.names, F.lit(name).alias("batch"))
-        self._versions.put(self._newest(stamped.unionByName(self._versions.read_batches(earlier))), name)
+        if len(earlier) > self.fold_every:
+            self._versions.put(self._current(earlier), f"v{version:012d}-before")
+            self._versions.discard_before(earlier[-1])
+
+    def upsert_named(self, changes: DataFrame, name: str) -> None:
+        """:meth:`upsert` as the next version, or in place of the last one if that has the same ``name``."""
+        last = max(self._versions.names(), default="v0-")
+        is_repeated = last.endswith(f"-changes-{name}")
+        self.upsert(changes, int(last[1 : last.index("-")]) + (not is_repeated), label=f"-{name}")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table and its only version."""
+        stored = schemas.schema(self.schema, batch=schemas.TEXT)
+        first = rows.withColumn("batch", F.lit(f"v{0:012d}-before")).sortWithinPartitions("batch", *self.key)
+        Table(rows.sparkSession, self.path, stored, ["batch"]).replace(first)
+
+    def combine(self, versions: DataFrame) -> DataFrame:
+        """One row per key from the rows of several versions, whose ``batch`` names sort by age."""
+        newest = F.max_by(F.struct(*self.schema.names), "batch")
+        return versions.groupBy(*self.key).agg(newest.alias("newest")).select("newest.*")
+
+    def _current(self, versions: Sequence[str]) -> DataFrame:
+        rows = self._versions.read_batches(versions)
+        return self.combine(rows) if len(versions) > 1 else rows.drop("batch")
 
     def _live_versions(self, before: int | None) -> list[str]:
         live = []
         for name in reversed(self._versions.names()):
-            if (before is None or name < f"v{before:012d}") and self._versions.is_finished(name):
+            if (before is None or name < f"v{before:012d}-changes") and self._versions.is_finished(name):
                 live.append(name)
-                if name.endswith("-all"):
+                if name.partition("-")[2] == "before":
                     break
         return live
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*self._versions.schema.names), "batch")
-        return rows.groupBy(*self.key).agg(newest.alias("newest")).select("newest.*")

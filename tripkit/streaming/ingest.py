@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,8 +16,9 @@ from tripkit.jobs.quarantine import Gate
 from tripkit.operators.parallelism import spread
 from tripkit.plans.cleaning import clean
 from tripkit.plans.enrichment import Geocoder
+from tripkit.sources import folders
 from tripkit.sources.dataset import batch_limited
-from tripkit.sources.tables import BatchTable
+from tripkit.sources.tables import BatchTable, KeyedTable
 from tripkit.sources.trip_files import read_lines, records_of
 from tripkit.streaming.runner import Batch, Schedule, drop_repeats
 from tripkit.workspace import literal_rows
@@ -36,19 +38,29 @@ class Progress:
 Subscriber = Callable[[Progress], object]
 
 
-def progress_table(spark: SparkSession, target: str) -> BatchTable:
-    """The :class:`Progress` of every micro-batch that has written to the table ``target``."""
-    schema = schemas.schema(batch_no=schemas.LONG, accepted_rows=schemas.LONG, quarantined_rows=schemas.LONG)
-    return BatchTable(spark, f"{target}/_ledgers/progress", schema)
+class ProgressLog:
+    """The :class:`Progress` of every micro-batch that has written to the table ``target``, kept per stream."""
 
+    COLUMNS = schemas.schema(batch_no=schemas.LONG, accepted_rows=schemas.LONG, quarantined_rows=schemas.LONG)
 
-def _publish(progress: Progress, batch: Batch, target: str, subscribers: Sequence[Subscriber]) -> None:
-    """Store the progress and push it to the subscribers, who hear of a replayed batch again."""
-    table = progress_table(batch.rows.sparkSession, target)
-    table.put(literal_rows(table.spark, [astuple(progress)], table.schema), batch.name)
-    log.info("%s: %s", target, progress)
-    for subscriber in subscribers:
-        subscriber(progress)
+    def __init__(self, spark: SparkSession, target: str, subscribers: Sequence[Subscriber] = ()):
+        self._spark, self._path, self._subscribers = spark, f"{target}/_ledgers/progress", subscribers
+        self._tables: dict[str, KeyedTable] = {}
+
+    def read(self) -> DataFrame:
+        parts = (self._table(stream_id).read() for stream_id in folders.entries(self._spark, self._path))
+        return reduce(DataFrame.union, parts, literal_rows(self._spark, [], self.COLUMNS))
+
+    def publish(self, progress: Progress, batch: Batch) -> None:
+        """Store the progress and push it to the subscribers, who hear of a replayed batch again."""
+        self._table(batch.stream_id).upsert(literal_rows(self._spark, [astuple(progress)], self.COLUMNS), batch.number)
+        log.info("%s: %s", self._path, progress)
+        for subscriber in self._subscribers:
+            subscriber(progress)
+
+    def _table(self, stream_id: str) -> KeyedTable:
+        table = KeyedTable(self._spark, f"{self._path}/{stream_id}", self.COLUMNS, ["batch_no"])
+        return self._tables.setdefault(stream_id, table)
 
 
 def streamed_trip_table(spark: SparkSession, path: str) -> BatchTable:
@@ -68,11 +80,12 @@ def watch_folder(
 
     Files must appear whole: write them under a name that starts with a dot or an underscore, then rename them.
     """
-    table = streamed_trip_table(spark, target)
+    table, progress = streamed_trip_table(spark, target), ProgressLog(spark, target, subscribers)
 
     def load(batch: Batch) -> None:
-        written = table.put(geocoder.enrich(records_of(batch.rows), keep=["source_file"]), batch.name)
-        _publish(Progress(batch.number, written), batch, target, subscribers)
+        trips = geocoder.enrich(records_of(batch.rows), keep=["source_file"])
+        written = table.put(trips.sortWithinPartitions(*schemas.TRIP_ORDER), batch.name)
+        progress.publish(Progress(batch.number, written), batch)
 
     return schedule.start(read_lines(batch_limited(spark), folder), load)
 
@@ -81,10 +94,11 @@ def validate_arrivals(
     landed: DataFrame, gate: Gate, schedule: Schedule, subscribers: Sequence[Subscriber] = ()
 ) -> StreamingQuery:
     """Send each arriving row through ``gate``. A stop between its two writes is made good by the replay."""
+    progress = ProgressLog(landed.sparkSession, gate.clean.path, subscribers)
 
     def route(batch: Batch) -> None:
         routed = gate.route(spread(batch.rows), batch.name)
-        _publish(Progress(batch.number, *astuple(routed)), batch, gate.clean.path, subscribers)
+        progress.publish(Progress(batch.number, *astuple(routed)), batch)
 
     return schedule.start(landed, route)
 

@@ -85,7 +85,8 @@ class Alerts:
 
     def _update(self, batch: Batch) -> None:
         key, changed = list(self.KEY), checkpoint(batch.rows)
-        waiting = self._waiting.read_batches([f"after-{batch.number - 1}"] if batch.number else []).drop("batch")
+        previous, current = (f"before-{number:012d}" for number in (batch.number, batch.number + 1))
+        waiting = self._waiting.read_batches([previous] if batch.number else []).drop("batch")
         candidates = changed.unionByName(waiting.join(changed, key, "left_anti"))
         clock = candidates.agg(F.max("logged_at").cast("string")).first()[0]
         is_due = F.isnull("due_at") | (F.col("due_at") < F.lit(clock).cast(TIME))
@@ -94,4 +95,5 @@ class Alerts:
         standing = self._alerts.read(before=batch.number).where("is_raised")
         withdrawn = judged.where("NOT is_raised").join(standing, key, "left_semi")
         self._alerts.upsert(judged.where("is_raised").unionByName(withdrawn), batch.number)
-        self._waiting.put(candidates.where(~is_due), f"after-{batch.number}")
+        self._waiting.put(candidates.where(~is_due), current)
+        self._waiting.discard_before(previous)

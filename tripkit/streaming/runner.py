@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripkit.session import session_settings
@@ -27,11 +28,16 @@ STATE_DEFAULTS = {
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. Its ``name`` is the same on a replay, and differs from that of any other stream's batch."""
+    """One micro-batch of a stream."""
 
     rows: DataFrame
     number: int
-    name: str
+    stream_id: str
+
+    @property
+    def name(self) -> str:
+        """The same on a replay, and different from that of any other stream's batch."""
+        return f"stream-{self.stream_id}-{self.number:012d}"
 
 
 @dataclass(frozen=True)
@@ -54,7 +60,7 @@ class Schedule:
 
         def on_batch(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(Batch(rows, number, f"stream-{stream_id}-{number:012d}"))
+            handle(Batch(rows, number, stream_id))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
@@ -92,7 +98,8 @@ def drop_repeats(stream: DataFrame, key: Sequence[str] | None = None) -> DataFra
     """Pass each ``key``, by default the whole row, on once, however late its copies come.
 
     A stream's ``dropDuplicates`` shuffles every row, which would send all copies of a much-repeated one to a
-    single task. So identical rows are first merged where they are read.
+    single task. So identical rows are first merged where they are read. The state keeps a SHA-256 digest of
+    each key, whatever its length.
     """
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,4 +107,6 @@ def drop_repeats(stream: DataFrame, key: Sequence[str] | None = None) -> DataFra
             rows = pa.Table.from_batches([batch])
             yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(distinct, stream.schema).dropDuplicates(list(key or stream.columns))
+    spelt = F.to_json(F.array(*(F.col(name).cast("string") for name in key or stream.columns)))
+    digested = stream.mapInArrow(distinct, stream.schema).withColumn("_digest", F.unhex(F.sha2(spelt, 256)))
+    return digested.dropDuplicates(["_digest"]).drop("_digest")
