@@ -115,6 +115,13 @@ def test_positions_that_differ_in_their_last_bit_get_clusters_of_their_own(spark
     assert_same_rows(clustered.distinct(), [("group", x, number, 0.0) for number, x in enumerate(xs)])
 
 
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    monkeypatch.setattr(kmeans, "SETTLED_SHARE", -1)
+    with pytest.raises(RuntimeError, match="still moving"):
+        kmeans.cluster_groups(frame(spark, "name string, x double", [("a", 1.0), ("a", 2.0)]), ["name"], ["x"], k=2)
+
+
 def test_draws_do_not_depend_on_how_the_work_is_divided(spark, monkeypatch, request):
     values = [("f", f"value {number}", 1) for number in range(3000)] + [("f", "heavy", 6000)]
 

@@ -1,43 +1,45 @@
 """k-means in many groups at once, however uneven their sizes.
 
-Large groups are cut into chunks, and each chunk is condensed to a few hundred weighted points until the
-whole group fits in one task (Guha et al., "Clustering data streams", 2003). Starting centres are fitted to
-that summary. Lloyd passes over all points, as joins and sums, then refine them until hardly any point moves.
+Every group is condensed to a summary of a few hundred weighted points, chunk by chunk so that no task holds more
+than a bounded share of it (Guha et al., "Clustering data streams", 2003). Starting centres are fitted to that
+summary. Lloyd passes over all points, as joins and sums, then refine them until hardly any point moves.
 """
 
 from __future__ import annotations
 
 import heapq
-import logging
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.operators.joins import as_lookup, measured_lookup
+from tripkit.session import session_settings
 from tripkit.workspace import checkpoint
 
-log = logging.getLogger(__name__)
-
 # A task works on about this many points at a time, and condenses them to this many.
 CHUNK_POINTS = 50_000
-SUMMARY_POINTS = 500
+SUMMARY_POINTS = 250
 
-# Refinement ends when at most this share of the weight would change its cluster.
+# Refinement ends when at most this share of the weight would change its cluster, and fails after so many passes.
 SETTLED_SHARE = 0.01
 MAX_PASSES = 100
 
 # Where the missing centres of a group with fewer than k clusters are put.
 FAR_AWAY = 1e150
 
+# The JVM compiles no longer method than this, so beyond it Spark should generate several short ones.
+SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def cluster_groups(rows: DataFrame, keys: Sequence[str], axes: Sequence[str], k: int) -> DataFrame:
     """Add ``cluster_no``, from 0, and the ``distance`` to the mean of that cluster's rows.
 
     Each group of equal, non-null ``keys`` is split by its ``axes`` into ``k`` non-empty clusters, or one per
-    distinct position if it has fewer. Equal positions share a cluster.
+    distinct position if it has fewer. Equal positions share a cluster. Raises ``RuntimeError`` rather than return
+    clusters that have not settled.
     """
     if not 1 <= k <= SUMMARY_POINTS:
         raise ValueError(f"the number of clusters must lie between 1 and {SUMMARY_POINTS}")
@@ -58,27 +60,27 @@ def cluster_groups(rows: DataFrame, keys: Sequence[str], axes: Sequence[str], k:
             break
         model = following
     else:
-        log.warning("the clusters were still moving after %d passes", MAX_PASSES)
+        raise RuntimeError(f"the clusters were still moving after {MAX_PASSES} passes")
+
+    assigned = _assigned(rows.join(model.select(*keys, "centres", "means"), keys), axes, k)
+    return assigned.selectExpr(*rows.columns, "by_centres AS cluster_no", "sqrt(squared) AS distance")
 
-    judged = _judged(rows.join(model.select(*keys, "centres", "means"), keys), axes)
-    return judged.selectExpr(*rows.columns, "by_centres AS cluster_no", "sqrt(squared) AS distance")
 
+def _assigned(points: DataFrame, axes: list[str], k: int) -> DataFrame:
+    """Add each point's cluster ``by_centres``, and how far, ``squared``, that cluster's mean is."""
+    placed = points.withColumn("by_centres", _nearest("centres", axes, k))
+    return placed.withColumn("squared", F.expr(_squared_distance("means", "by_centres", axes)))
 
-def _judged(points: DataFrame, axes: list[str]) -> DataFrame:
-    """Add each point's cluster ``by_centres`` and ``by_means``, and how far, ``squared``, the former's mean is."""
 
-    @F.arrow_udf("by_centres int, by_means int, squared double")
-    def judge(position: pa.Array, centres: pa.Array, means: pa.Array) -> pa.Array:
-        def unpacked(column: pa.Array) -> np.ndarray:
-            return column.flatten().to_numpy().reshape(len(position), -1, len(axes))
+def _nearest(positions: str, axes: list[str], k: int) -> Column:
+    """The number of the nearest of the ``k`` packed ``positions``; the first, if several are as near."""
+    choices = (f"({_squared_distance(positions, number, axes)} AS squared, {number} AS number)" for number in range(k))
+    return F.expr(f"array_min(array({', '.join(choices)})).number")
 
-        offsets = (unpacked(column) - unpacked(position) for column in (centres, means))
-        to_centres, to_means = (np.einsum("pca,pca->pc", offset, offset) for offset in offsets)
-        by_centres, by_means = (squared.argmin(axis=1).astype(np.int32) for squared in (to_centres, to_means))
-        own = to_means[np.arange(len(position)), by_centres]
-        return pa.StructArray.from_arrays([by_centres, by_means, own], ["by_centres", "by_means", "squared"])
 
-    return points.withColumn("judged", judge(F.array(*axes), "centres", "means")).select("*", "judged.*")
+def _squared_distance(positions: str, number: int | str, axes: list[str]) -> str:
+    offsets = (f"get({positions}, {number} * {len(axes)} + {place}) - {axis}" for place, axis in enumerate(axes))
+    return " + ".join(f"pow({offset}, 2)" for offset in offsets)
 
 
 def _packed(positions: str, axes: list[str], k: int) -> str:
@@ -90,7 +92,8 @@ def _lloyd_pass(
     points: DataFrame, model: DataFrame, keys: list[str], axes: list[str], k: int
 ) -> tuple[DataFrame, dict]:
     """Assign by the model's means. Returns the next model, the weight that ``moved`` and the ``empty`` clusters."""
-    assigned = _judged(points.join(model.select(*keys, "centres", "means"), keys), axes)
+    assigned = _assigned(points.join(model.select(*keys, "centres", "means"), keys), axes, k)
+    assigned = assigned.withColumn("by_means", _nearest("means", axes, k))
     farthest = [f"max_by({axis}, squared)" for axis in axes]
     # A lone point is its own mean to the last bit, or a neighbour a hair's breadth away could seem nearer.
     mean = [f"if(count(*) = 1, {lone}, sum({axis} * weight) / sum(weight))" for axis, lone in zip(axes, farthest)]
@@ -118,26 +121,28 @@ def _lloyd_pass(
         "moved",
     )
     totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("empty", "weight", "moved")}
-    return measured_lookup(following, **totals)
+    with session_settings(points.sparkSession, SHORT_METHODS):
+        return measured_lookup(following, **totals)
 
 
 def _summarised(points: DataFrame, keys: list[str], axes: list[str]) -> DataFrame:
-    """Condense the large groups, chunk by chunk, until every group is a single chunk."""
+    """Condense all chunks of all groups, again and again until a group's summary comes from a single chunk."""
     while True:
-        sizes = points.groupBy(*keys).agg(F.ceil(F.count("*") / CHUNK_POINTS).alias("chunks")).where("chunks > 1")
-        large, found = measured_lookup(sizes, count=F.count("*"))
-        if not found["count"]:
+        sizes = points.groupBy(*keys).agg(F.ceil(F.count("*") / CHUNK_POINTS).alias("chunks"))
+        sizes, found = measured_lookup(sizes, most=F.coalesce(F.max("chunks"), F.lit(1)))
+        chunked = points.join(sizes, keys).withColumn("chunk", F.pmod(F.xxhash64(*axes), "chunks"))
+        points = _condense(chunked, [*keys, "chunk"], axes, SUMMARY_POINTS, refine=False).drop("chunk")
+        if found["most"] == 1:
             return points
-        marked = points.join(large, keys, "left")
-        chunked = marked.where("chunks IS NOT NULL").withColumn("chunks", F.pmod(F.xxhash64(*axes), "chunks"))
-        summaries = _condense(chunked, [*keys, "chunks"], axes, SUMMARY_POINTS, refine=False)
-        points = checkpoint(marked.where("chunks IS NULL").unionByName(summaries).drop("chunks"))
+        points = checkpoint(points)
 
 
 def _condense(points: DataFrame, keys: list[str], axes: list[str], count: int, refine: bool) -> DataFrame:
     """Replace the points of each group, which must be of bounded size, by at most ``count`` weighted means."""
 
     def condense(group: pa.Table) -> pa.Table:
+        if len(group) <= count:
+            return group
         group = group.sort_by([(axis, "ascending") for axis in axes])
         positions = np.column_stack([group[axis].to_numpy() for axis in axes])
         weights = group["weight"].to_numpy()
