@@ -65,23 +65,19 @@ def hour_of_week_profile(trips: DataFrame) -> DataFrame:
 
 
 def daily_counts(trips: DataFrame, first: date, last: date) -> DataFrame:
-    """Every named region's ``trip_count`` on each ``trip_date`` from ``first`` to ``last``, zeros included.
-
-    ``first_departure`` is the region's earliest departure of all, also outside these dates.
-    """
+    """Every named region's ``trip_count`` on each ``trip_date`` from ``first`` to ``last``, zeros included."""
     time = F.col("departure_time")
     in_period = (time >= midnight(first)) & (time < midnight(last + timedelta(days=1)))
     days = (
         trips.where("region IS NOT NULL")
         .groupBy("region", F.when(in_period, F.to_date(time)).alias("day"))
-        .agg(F.count("*").alias("trips"), F.min(time).alias("first_departure"))
+        .agg(F.count("*").alias("trips"))
     )
     regions = days.groupBy("region").agg(
-        F.expr("map_from_entries(collect_list(struct(day, trips)) FILTER (WHERE day IS NOT NULL))").alias("counts"),
-        F.min("first_departure").alias("first_departure"),
+        F.expr("map_from_entries(collect_list(struct(day, trips)) FILTER (WHERE day IS NOT NULL))").alias("counts")
     )
     calendar = regions.withColumn("trip_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
-    return calendar.selectExpr("region", "trip_date", "coalesce(counts[trip_date], 0) AS trip_count", "first_departure")
+    return calendar.selectExpr("region", "trip_date", "coalesce(counts[trip_date], 0) AS trip_count")
 
 
 def anomalies(trips: DataFrame, first: date, last: date) -> DataFrame:

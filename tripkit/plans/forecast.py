@@ -1,5 +1,6 @@
 """A forecast of each region's daily trips: a weekly level with a cautious trend, spread over the weekdays.
 
+* Every earlier trip counts, but the older its week, the less.
 * Odd days, such as a festival or an outage, are pulled in toward their weekday's median before fitting.
 * The trend is shrunk toward zero by as much as the weekly totals are noisy.
 * A quiet region borrows most of its weekday pattern from all regions together; a busy one keeps its own.
@@ -7,18 +8,21 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripkit.functions.times import DAYS_PER_WEEK, midnight
-from tripkit.plans.demand import daily_counts
+from tripkit.functions.times import DAYS_PER_WEEK
 from tripkit.workspace import checkpoint_measuring
 
-# The weeks that are learned from. Those before a region's first trip are left out, down to the minimum.
-MAX_WEEKS = 12
-MIN_WEEKS = 8
+# A week weighs this much of the week after it, but never less than the least weight.
+WEEKLY_DECAY = 0.9
+LEAST_WEIGHT = 1e-12
+
+# Every day of the latest weeks is learned from. An earlier day is if any region has a trip on it, from the region's
+# own first trip on. So a stray date in 1970 adds one day and not fifty years of zeros.
+RECENT_WEEKS = 8
 
 # A day counts as at most this many Poisson deviations, plus this share, away from its weekday's median.
 ODD_DAY_DEVIATIONS = 3.0
@@ -35,53 +39,75 @@ def forecast_daily_trips(trips: DataFrame, start: date, days: int = 14) -> DataF
     """``predicted_trips`` beside ``actual_trips`` for ``days`` dates from ``start``, learned from earlier trips."""
     if days < 1:
         raise ValueError("the forecast must cover at least one day")
-    calendar = daily_counts(trips, start - timedelta(weeks=MAX_WEEKS), start + timedelta(days=days - 1))
-    calendar = calendar.where(F.col("first_departure") < midnight(start)).withColumns(
-        {
-            "week_no": F.floor(F.datediff("trip_date", F.lit(start)) / DAYS_PER_WEEK),
-            "first_week_no": F.floor(F.datediff(F.to_date("first_departure"), F.lit(start)) / DAYS_PER_WEEK),
-            "weekday": F.weekday("trip_date"),
-        }
-    )
+    day = F.datediff(F.to_date("departure_time"), F.lit(start)).alias("day")
+    counts = trips.select("region", day).dropna().where(F.col("day") < days).groupBy("region", "day").count()
     # One imagined trip on each weekday keeps the pattern defined when there is no history at all.
-    past = "1 + coalesce(sum(if(week_no < 0 AND weekday = {day}, trip_count, 0)), 0)"
-    per_weekday = F.array(*(F.expr(past.format(day=day)) for day in range(DAYS_PER_WEEK)))
-    calendar, found = checkpoint_measuring(calendar, per_weekday=per_weekday)
+    past = "1 + coalesce(sum(if(day < 0 AND pmod(day, 7) = {weekday}, count, 0)), 0)"
+    per_weekday = F.array(*(F.expr(past.format(weekday=weekday)) for weekday in range(DAYS_PER_WEEK)))
+    counts, found = checkpoint_measuring(counts, per_weekday=per_weekday, present=F.collect_set("day"))
     common_pattern = F.lit([count / sum(found["per_weekday"]) for count in found["per_weekday"]])
 
-    history = _without_odd_days(calendar.where(f"week_no < 0 AND week_no >= least(first_week_no, -{MIN_WEEKS})"))
-    own_pattern = history.groupBy("region", "weekday").agg(F.sum("trips").alias("on_weekday"))
-    ahead = calendar.where("week_no >= 0").join(_trends(history), "region").join(own_pattern, ["region", "weekday"])
-
+    calendar = _without_odd_days(_calendar(counts, found["present"], days))
+    on_weekday = Window.partitionBy("region", "weekday")
+    weeks_seen = F.sum("weight").over(on_weekday)
+    typical = calendar.withColumn("typical", F.sum(F.expr("weight * trips")).over(on_weekday) / weeks_seen)
+    in_region = Window.partitionBy("region")
+    per_week = F.sum(F.when(F.col("week_no") == -1, F.col("typical"))).over(in_region)
+    own_trips = F.sum(F.expr("weight * trips")).over(in_region)
+    own = F.coalesce(F.try_divide("typical", per_week), F.lit(0.0)) * own_trips
     borrowed = common_pattern[F.col("weekday")] * PATTERN_PRIOR_TRIPS
-    share = (F.col("on_weekday") + borrowed) / (F.col("total") + PATTERN_PRIOR_TRIPS)
-    weekly = F.expr("greatest(level + growth * (week_no - middle_week), 0D)")
+    shared = typical.withColumn("share", (own + borrowed) / (own_trips + PATTERN_PRIOR_TRIPS))
+
+    ahead = shared.where("day >= 0").join(_trends(shared.where("day < 0")), "region")
     return ahead.select(
-        "region", "trip_date", (weekly * share).alias("predicted_trips"), F.col("trip_count").alias("actual_trips")
+        "region",
+        F.date_add(F.lit(start), "day").alias("trip_date"),
+        F.expr("share * greatest(level + growth * (week_no - middle_week), 0D) AS predicted_trips"),
+        F.col("trip_count").alias("actual_trips"),
     )
 
 
-def _without_odd_days(history: DataFrame) -> DataFrame:
-    usual = F.median("trip_count").over(Window.partitionBy("region", "weekday"))
+def _calendar(counts: DataFrame, present: list[int], days: int) -> DataFrame:
+    """Each region's ``trip_count`` and ``weight`` on the days it learns from, and on those ahead, which weigh 0."""
+    recent = -RECENT_WEEKS * DAYS_PER_WEEK
+    listed = ",".join(map(str, sorted({*present, *range(recent, days)})))
+    by_day = F.map_from_entries(F.collect_list(F.struct("day", "count"))).alias("by_day")
+    regions = counts.groupBy("region").agg(by_day, F.min("day").alias("first")).where("first < 0")
+    dated = regions.withColumn("day", F.explode(F.split(F.lit(listed), ",").cast("array<int>")))
+    return dated.where(f"day >= least(first, {recent})").selectExpr(
+        "region",
+        "day",
+        "coalesce(by_day[day], 0) AS trip_count",
+        "pmod(day, 7) AS weekday",
+        "floor(day / 7) AS week_no",
+        f"if(day < 0, greatest(pow({WEEKLY_DECAY}D, -1 - floor(day / 7)), {LEAST_WEIGHT}D), 0D) AS weight",
+    )
+
+
+def _without_odd_days(calendar: DataFrame) -> DataFrame:
+    usual = F.percentile("trip_count", 0.5, F.ceil(F.col("weight") * 1e6)).over(Window.partitionBy("region", "weekday"))
     leeway = f"({ODD_DAY_DEVIATIONS}D * sqrt(usual + 1) + {ODD_DAY_SHARE}D * usual)"
     pulled_in = F.expr(f"least(greatest(trip_count, usual - {leeway}), usual + {leeway})")
-    return history.withColumn("usual", usual).withColumn("trips", pulled_in)
+    return calendar.withColumn("usual", usual).withColumn("trips", pulled_in)
 
 
 def _trends(history: DataFrame) -> DataFrame:
     """Each region's mean weekly ``level``, which holds in its ``middle_week``, and its ``growth`` per week."""
-    weeks = history.groupBy("region", "week_no").agg(F.sum("trips").alias("trips"))
-    lines = weeks.groupBy("region").agg(
-        F.sum("trips").alias("total"),
-        F.avg("trips").alias("level"),
-        F.avg("week_no").alias("middle_week"),
-        F.regr_slope("trips", "week_no").alias("slope"),
-        F.regr_sxx("trips", "week_no").alias("sxx"),
-        F.regr_syy("trips", "week_no").alias("syy"),
-        F.count("*").alias("weeks"),
+    # A week of which only some days were seen is scaled up to a whole one, and weighs that much less.
+    weeks = history.groupBy("region", "week_no").agg(
+        F.expr("sum(trips) / sum(share) AS trips"), F.expr("sum(weight * share) AS weight")
+    )
+    terms = {"level": "trips", "middle_week": "week_no", "xx": "pow(week_no, 2)", "xy": "week_no * trips"}
+    means = (F.expr(f"sum(weight * {term}) / sum(weight) AS {name}") for name, term in terms.items())
+    moments = weeks.groupBy("region").agg(
+        *means,
+        F.expr("sum(weight * pow(trips, 2)) / sum(weight) AS yy"),
+        F.expr("pow(sum(weight), 2) / sum(pow(weight, 2)) AS weeks"),
     )
+    spread = F.expr("xx - pow(middle_week, 2)")
+    slope = F.expr("xy - middle_week * level") / spread
     # Counts scatter at least as much as a Poisson variable does.
-    slope_variance = F.expr("greatest((syy - slope * slope * sxx) / (weeks - 2), level, 1D) / sxx")
+    scatter = F.greatest(F.expr("yy - pow(level, 2)") - slope * slope * spread, F.col("level"), F.lit(1.0))
     prior_variance = F.pow(F.col("level") * USUAL_WEEKLY_GROWTH, 2.0)
-    growth = F.col("slope") * prior_variance / (prior_variance + slope_variance)
-    return lines.select("region", "total", "level", "middle_week", growth.alias("growth"))
+    growth = slope * prior_variance / (prior_variance + scatter / (spread * F.col("weeks")))
+    return moments.select("region", "level", "middle_week", growth.alias("growth"))
