@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripkit.functions.text import is_missing
+from tripkit.functions.text import is_missing, quoted
 from tripkit.functions.times import format_time
 from tripkit.operators.draws import Domains, random_below
 from tripkit.plans.cleaning import conform
@@ -43,10 +43,7 @@ class Resampler:
 
     def __init__(self, source: DataFrame):
         self._spark = source.sparkSession
-        self._span = None
-        if "departure_time" in source.columns:
-            whole_days = "coalesce(extract(DAY FROM max_time - min_time), 0) AS whole_days"
-            self._span = departure_range(source).selectExpr("string(min_time) AS earliest", whole_days).first()
+        self._span = _Span(source) if "departure_time" in source.columns else None
         fields = EVEN_FIELDS if self._span else (*EVEN_FIELDS, "datetime")
         lacking = {name: F.lit(None).cast("string") for name in fields if name not in source.columns}
         counts = value_counts(source.withColumns(lacking), fields)
@@ -55,16 +52,49 @@ class Resampler:
 
     def draw(self, rows: int, seed: int = 0) -> DataFrame:
         """``rows`` trips, numbered by ``sample_no`` from 1. The same seed and source rows give the same trips."""
-        if rows < 0:
-            raise ValueError("the number of rows cannot be negative")
-        tasks = max(self._spark.sparkContext.defaultParallelism, rows // SAMPLES_PER_TASK)
-        numbers = self._spark.range(1, rows + 1, numPartitions=tasks).toDF("sample_no")
-        samples = self._domains.draw(numbers, "sample_no", seed)
+        samples = self._domains.draw(_sample_numbers(self._spark, rows), "sample_no", seed)
         if self._span:
-            samples = samples.withColumn("datetime", format_time(self._fresh_time(seed)))
+            samples = samples.withColumn("datetime", format_time(self._span.fresh_time(seed)))
         return samples.select("sample_no", *RAW_TRIP.names)
 
-    def _fresh_time(self, seed: int) -> Column:
-        days = random_below(self._span.whole_days + 1, seed, "day", "sample_no").cast("int")
+
+def resample_columns(source: DataFrame, rows: int, seed: int = 0) -> DataFrame:
+    """``rows`` rows, numbered by ``sample_no`` from 1, in which every column of ``source`` is drawn independently.
+
+    The :data:`EVEN_FIELDS` and ``city`` are drawn evenly from their distinct values, ``departure_time`` afresh over
+    its span, and all others by frequency. Only nulls are left out; a column that has nothing else stays null.
+    """
+    # Columns of all types share one pass as text, under names that cannot clash with anything.
+    drawn = {f"field_{place}": field for place, field in enumerate(source.schema) if field.name != "departure_time"}
+    samples = _sample_numbers(source.sparkSession, rows)
+    if drawn:
+        texts = source.select(*(F.col(quoted(field.name)).cast("string").alias(name) for name, field in drawn.items()))
+        counts = texts.unpivot([], list(drawn), "field", "value").dropna().groupBy("field", "value").count()
+        is_even = F.col("field").isin([name for name, field in drawn.items() if field.name in (*EVEN_FIELDS, "city")])
+        weighted = counts.select("field", "value", F.when(is_even, 1).otherwise(F.col("count")).alias("weight"))
+        samples = Domains(weighted, list(drawn)).draw(samples, "sample_no", seed)
+
+    values = {field.name: F.col(name).cast(field.dataType) for name, field in drawn.items()}
+    if "departure_time" in source.columns:
+        values["departure_time"] = _Span(source.select("departure_time")).fresh_time(seed)
+    return samples.select("sample_no", *(values[name].alias(name) for name in source.columns))
+
+
+def _sample_numbers(spark: SparkSession, rows: int) -> DataFrame:
+    if rows < 0:
+        raise ValueError("the number of rows cannot be negative")
+    tasks = max(spark.sparkContext.defaultParallelism, rows // SAMPLES_PER_TASK)
+    return spark.range(1, rows + 1, numPartitions=tasks).toDF("sample_no")
+
+
+class _Span:
+    """A source's earliest departure, cut to whole seconds, and the whole days from it to the latest."""
+
+    def __init__(self, source: DataFrame):
+        bounds = ["substring_index(string(min_time), '.', 1)", "coalesce(extract(DAY FROM max_time - min_time), 0)"]
+        self._earliest, self._whole_days = departure_range(source).selectExpr(*bounds).first()
+
+    def fresh_time(self, seed: int) -> Column:
+        days = random_below(self._whole_days + 1, seed, "day", "sample_no").cast("int")
         seconds = random_below(SECONDS_PER_DAY, seed, "second", "sample_no")
-        return F.lit(self._span.earliest).cast("timestamp_ntz") + F.make_dt_interval(days=days, secs=seconds)
+        return F.lit(self._earliest).cast("timestamp_ntz") + F.make_dt_interval(days=days, secs=seconds)

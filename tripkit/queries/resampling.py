@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripkit.jobs.throughput import measure_loads
@@ -9,11 +11,14 @@ from tripkit.plans import resampling
 from tripkit.plans.enrichment import Geocoder
 from tripkit.queries import shared_sql as sql
 from tripkit.sources.dataset import read_table
-from tripkit.sources.trip_files import write_trip_files
-from tripkit.workspace import checkpoint, new_folder
+from tripkit.sources.trip_files import write_csv_files, write_trip_files
+from tripkit.workspace import new_folder
 
 MILLION = 1_000_000
 
+# A tenfold ladder that one machine climbs in a few minutes. A cluster can be given sizes of 100 million and more.
+LOAD_TEST_SIZES = (MILLION, 3 * MILLION, 10 * MILLION)
+
 
 def column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct regions, datasources and point texts of the landed rows, from which resampling draws."""
@@ -40,13 +45,19 @@ FROM {sql.cleaned()}
 
 def resample_domains(spark: SparkSession, data_dir: str, rows: int = MILLION, seed: int = 42) -> DataFrame:
     """Draw ``rows`` raw trips field by field from the landed rows, write them as trip files, and return them."""
-    samples = checkpoint(resampling.Resampler(read_table(spark, data_dir, "raw_trips")).draw(rows, seed))
+    samples = resampling.Resampler(read_table(spark, data_dir, "raw_trips")).draw(rows, seed)
     write_trip_files(samples, new_folder(spark, "resampled"))
     return samples
 
 
-def ingest_scale_proof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time the load of a million resampled records, and of ten times the landed rows, from 2 to 100 million."""
-    landed = read_table(spark, data_dir, "raw_trips")
-    sizes = [MILLION, min(max(10 * landed.count(), 2 * MILLION), 100 * MILLION)]
-    return measure_loads(landed, Geocoder(read_table(spark, data_dir, "gazetteer")), sizes)
+def resample_all_columns(spark: SparkSession, data_dir: str, rows: int = MILLION, seed: int = 42) -> DataFrame:
+    """Draw ``rows`` rows with all 13 columns of the stored trips, write them as CSV files, and return them."""
+    samples = resampling.resample_columns(read_table(spark, data_dir, "trips").drop("trip_id"), rows, seed)
+    write_csv_files(samples.drop("sample_no"), new_folder(spark, "resampled"))
+    return samples
+
+
+def ingest_scale_proof(spark: SparkSession, data_dir: str, sizes: Sequence[int] = LOAD_TEST_SIZES) -> DataFrame:
+    """Time the load of trip files of each of ``sizes`` records, resampled from the landed rows."""
+    geocoder = Geocoder(read_table(spark, data_dir, "gazetteer"))
+    return measure_loads(read_table(spark, data_dir, "raw_trips"), geocoder, sizes)
