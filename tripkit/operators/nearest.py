@@ -170,7 +170,12 @@ def _in_label_order(places: pa.Table) -> tuple[np.ndarray, pa.Table]:
 
 
 def _answers(points: np.ndarray, places: np.ndarray, labels: pa.Table) -> pa.StructArray:
-    found, km = nearest_positions(points, places)
+    """The nearest place of each point. Points that repeat, such as stops and cell centres, are searched once."""
+    packed = pa.Array.from_buffers(pa.binary(24), points.shape[1], [None, pa.py_buffer(points.T.tobytes())])
+    spots = packed.dictionary_encode()
+    distinct, codes = np.empty((len(AXES), len(spots.dictionary))), spots.indices.to_numpy()
+    distinct[:, codes] = points
+    found, km = (values[codes] for values in nearest_positions(distinct, places))
     fields = [column.combine_chunks() for column in labels.take(pa.array(found, mask=found < 0)).columns]
     return pa.StructArray.from_arrays([*fields, pa.array(km, mask=found < 0)], [*labels.column_names, "distance_km"])
 

@@ -103,11 +103,13 @@ def outages(trips: DataFrame) -> DataFrame:
 def arrival_delays(landed: DataFrame) -> DataFrame:
     """Each datasource's rows by ``days_late``, the calendar days from departure to arrival.
 
-    ``share_so_far`` is the share of its timed rows that had arrived by then. Rows dated ahead count as day 0.
+    ``share_so_far`` is the share of its timed rows that had arrived by then. Rows dated after the day of their
+    arrival cannot be right, so they are counted apart, with nulls in both columns, and are in no share.
     """
-    days_late = F.greatest(F.datediff(F.to_date("received_at"), F.to_date("departure_time")), F.lit(0))
+    days = F.datediff(F.to_date("received_at"), F.to_date("departure_time"))
     timed = clean(landed, keep=["received_at"]).where("departure_time IS NOT NULL")
-    days = timed.groupBy("datasource", days_late.alias("days_late")).agg(F.count("*").alias("row_count"))
-    sender = Window.partitionBy("datasource")
+    counts = timed.groupBy("datasource", F.when(days >= 0, days).alias("days_late")).agg(F.count("*").alias("row_count"))
+    is_plausible = F.isnotnull("days_late")
+    sender = Window.partitionBy("datasource", is_plausible)
     share = F.sum("row_count").over(sender.orderBy("days_late")) / F.sum("row_count").over(sender)
-    return days.withColumn("share_so_far", share)
+    return counts.withColumn("share_so_far", F.when(is_plausible, share))

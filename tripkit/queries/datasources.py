@@ -74,7 +74,8 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ARRIVAL_DELAYS_SQL = f"""
 SELECT DISTINCT datasource, days_late, count(*) OVER (PARTITION BY datasource, days_late) AS row_count,
-       cume_dist() OVER (PARTITION BY datasource ORDER BY days_late) AS share_so_far
-FROM (SELECT datasource, greatest(received_at::DATE - departure_time::DATE, 0)::INTEGER AS days_late
+       if(days_late IS NULL, NULL,
+          cume_dist() OVER (PARTITION BY datasource, days_late IS NULL ORDER BY days_late)) AS share_so_far
+FROM (SELECT datasource, nullif(greatest(received_at::DATE - departure_time::DATE, -1), -1)::INTEGER AS days_late
       FROM {sql.cleaned()} WHERE departure_time IS NOT NULL)
 """
