@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.llm.hilbert import hilbert_keys
-from tripkit.llm.tables import scratch_tables, stored, with_total_before
+from tripkit.llm.tables import per_document, scratch_tables, stored, with_total_before
 from tripkit.llm.texts import bounds_of, identified_texts, slices
 from tripkit.llm.tokenizing import Encoder
 
@@ -63,7 +63,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
     with scratch_tables(docs.sparkSession, "packing") as store:
         laid = with_total_before(tokenized.drop("ids"), F.col("doc_tokens"), ["curve_key", "doc_id", "row"], store)
         places = stored(laid.select("row", "total_before"), "token-places")
-    return tokenized.join(places, "row").mapInArrow(partial(_cut, length=length, stored_as=stored_as), PIECE)
+    placed = tokenized.join(per_document(places), "row")
+    return placed.mapInArrow(partial(_cut, length=length, stored_as=stored_as), PIECE)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, length: int = 2048) -> DataFrame:
