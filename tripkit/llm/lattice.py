@@ -61,7 +61,7 @@ class Segmenter:
     def log_probabilities(self, words: list[bytes]) -> np.ndarray:
         """The natural logarithm of each word's marginal probability."""
         lattice = self._lattice(words)
-        return self._forward(lattice)[lattice.last_nodes]
+        return np.bincount(lattice.word, self._forward(lattice)[lattice.last_nodes], len(words))
 
     def expected_counts(self, words: list[bytes], occurrences: np.ndarray) -> np.ndarray:
         """How often each piece is used, on average over all segmentations, if the words occur so often."""
@@ -69,25 +69,30 @@ class Segmenter:
         reached = self._forward(lattice)
         uses = np.exp(reached[lattice.source] + self._weights[lattice.piece] - reached[lattice.target])
         passing = np.zeros(len(reached))
-        passing[lattice.last_nodes] = occurrences
+        passing[lattice.last_nodes] = occurrences[lattice.word]
         for step in reversed(lattice.steps):
             uses[step] *= passing[lattice.target[step]]
             passing[lattice.source[step]] += uses[step]
         return np.bincount(lattice.piece, uses, len(self._weights))
 
     def _lattice(self, words: list[bytes]) -> _Lattice:
-        spelt = (b" " + b"\n ".join(words)).decode("latin-1")
-        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-        bounds = bounds_of(sizes)
+        spelt = (b" " + b" ".join(words)).decode("latin-1")
         last_byte, piece = np.fromiter(chain.from_iterable(self._automaton.iter(spelt)), np.int32).reshape(-1, 2).T
-        depth = last_byte - np.repeat(bounds[:-1], sizes)[last_byte]
-        order = np.argsort(depth.astype(np.min_scalar_type(sizes.max())), kind="stable")
-        target, piece = last_byte[order] + 1, piece[order]
+        source, target = last_byte + 1 - self._lengths[piece], last_byte + 1
+
+        # Every path goes through a position that no piece spans, so the stretches between those are independent.
+        spanning = np.cumsum(np.bincount(source + 1, minlength=len(spelt) + 1) - np.bincount(target))
+        cuts = np.flatnonzero(spanning == 0)
+        source[spanning[source] == 0] = 0
+        word = np.searchsorted(bounds_of([len(word) + 1 for word in words]), cuts[1:]) - 1
+
+        depth = last_byte - np.repeat(cuts[:-1], np.diff(cuts))[last_byte]
+        order = np.argsort(depth.astype(np.min_scalar_type(depth.max())), kind="stable")
         steps = [slice(*ends) for ends in pairwise(bounds_of(np.bincount(depth)).tolist())]
-        return _Lattice(target - self._lengths[piece], target, piece, steps, bounds[1:] - 1)
+        return _Lattice(source[order], target[order], piece[order], steps, cuts[1:], word)
 
     def _forward(self, lattice: _Lattice) -> np.ndarray:
-        """For every node, the log of the summed probability of all paths to it from the start of its word."""
+        """For every node, the log of the summed probability of all paths to it from the start of its stretch."""
         reached = np.zeros(lattice.last_nodes[-1] + 1)
         weights, leads = self._weights[lattice.piece], np.diff(lattice.target, prepend=-1) != 0
         for step in lattice.steps:
@@ -98,10 +103,14 @@ class Segmenter:
 
 
 class _Lattice(NamedTuple):
-    """Edges between the byte positions of words. Each of ``steps`` holds those that end equally deep in a word."""
+    """Edges between byte positions. Every stretch starts at node 0, and has a last node and a ``word``.
+
+    Each of ``steps`` holds the edges that end equally deep in their stretch.
+    """
 
     source: np.ndarray
     target: np.ndarray
     piece: np.ndarray
     steps: list[slice]
     last_nodes: np.ndarray
+    word: np.ndarray
