@@ -68,7 +68,8 @@ def test_the_query_on_sample_documents(spark, data_root, path):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_encoder_agrees_with_the_tokenizer_while_it_learns_and_forgets(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 150)
-    encoder, tokenizer = Encoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    encoder = Encoder(tokenizer.to_str())
     parts = [*"aAΣς'sİ7. \t\n\x0b\x1c\x85\xa0́ 😀\0", "<|endoftext|>", " the ", "'LL"]
     draw = random.Random(0)
     for _ in range(20):

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -42,14 +43,16 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
     """
     if length < 1 or end_id < 0:
         raise ValueError("a sequence must hold at least one token, and token ids are not negative")
-    encoder = Encoder(tokenizer_path)
-    stored_as = np.dtype("<u2" if max(encoder.vocabulary_size, end_id + 1) <= 1 << 16 else "<u4")
-    # A worker keeps a broadcast value between tasks, and with it the words that the encoder has learnt.
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    stored_as = np.dtype("<u2" if max(Encoder(definition).vocabulary_size, end_id + 1) <= 1 << 16 else "<u4")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker keeps a broadcast value between tasks, and so keeps the words that its encoder has learnt.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
         for batch in slices(batches, "text"):
-            ids, bounds = shared.value.encode(batch["text"])
+            ids, bounds = shared.value["encoder"].encode(batch["text"])
             ended, sizes = np.insert(ids, bounds[1:], end_id).astype(stored_as), np.diff(bounds) + 1
             tokens = pa.array([ended[a:b].tobytes() for a, b in pairwise(bounds_of(sizes).tolist())], pa.binary())
             columns = [batch["doc_id"], curve_keys(ids, bounds, seed), sizes, tokens]

@@ -27,14 +27,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Gives the ids that a ``tokenizers`` file gives without special tokens.
+    """Gives the ids that the JSON ``definition`` of a tokenizer gives without special tokens.
 
     A tokenizer that drops white space encodes each word by itself. Words recur so often that looking them up is
     then many times faster than running it, so only new words reach it. Other tokenizers get whole texts.
     """
 
-    def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
