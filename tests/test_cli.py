@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import re
 import shlex
 
 import pytest
@@ -103,3 +104,22 @@ def test_the_monitor_reports_how_logged_loads_ended(run, tmp_path):
     outcomes = {row["file_name"].rpartition("/")[2]: (row["status"], row["rows_inserted"]) for row in runs}
     assert outcomes == {"files": ("completed", 3), "broken": ("failed", 0)}
     assert run("build-marts --marts ~/marts")[0]["row_count"] == 3
+
+
+def test_upkeep_and_undoing_a_load(run):
+    weeks = run("maintain --source ~/files --landed ~/raw_trips.parquet --compacted ~/compacted --marts ~/marts")
+    assert (sum(week["removed_rows"] for week in weeks), sum(week["trip_count"] for week in weeks)) == (1, 5)
+    assert run("undo-load --target ~/compacted --load-id 1 --marts ~/marts") == [{"rows_removed": 3}]
+
+
+def test_loading_and_publishing_by_name(run, spark, tmp_path):
+    spark.sql("CREATE NAMESPACE from_commands LOCATION :location", {"location": str(tmp_path / "tables")})
+    run("load-named --source ~/files --namespace from_commands")
+    assert [model["trip_total"] for model in run("publish --namespace from_commands")] == [3, 3, 3, 3]
+
+
+def test_a_file_with_any_columns_is_resampled_under_its_own_header(run, tmp_path):
+    write_files(tmp_path / "other", fares='fare,departure_time,note\n7,2025-03-03 08:00:00,"a,b"\n')
+    run("resample-columns --source ~/other --output ~/resampled --rows 1")
+    text = max((path.read_text() for path in (tmp_path / "resampled").glob("*.csv")), key=len)
+    assert re.fullmatch(r'fare,departure_time,note\n7,2025-03-0[34] \d\d:\d\d:\d\d,"a,b"\n', text)

@@ -16,8 +16,10 @@ from dataclasses import asdict, is_dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripkit.jobs import answers, load, upkeep
+from tripkit.functions.csv_text import CSV_OPTIONS
+from tripkit.jobs import answers, load, maintenance, upkeep
 from tripkit.jobs import marts as mart_jobs
+from tripkit.jobs.named_tables import NamedTables
 from tripkit.jobs.quarantine import Gate, LayeredLoad
 from tripkit.jobs.throughput import measure_loads
 from tripkit.plans import averages, datasources, resampling
@@ -27,7 +29,7 @@ from tripkit.schemas import BOX, LANDED_TRIP, LOAD_EVENT
 from tripkit.session import build_session
 from tripkit.sources import uploads as upload_source
 from tripkit.sources.dataset import stream_parquet
-from tripkit.sources.trip_files import read_trip_files, write_trip_files
+from tripkit.sources.trip_files import read_trip_files, write_csv_files, write_trip_files
 from tripkit.streaming import monitoring, summaries
 from tripkit.streaming.ingest import watch_folder
 from tripkit.streaming.runner import Schedule, await_all
@@ -63,6 +65,11 @@ OPTIONS = {
     "run_log": {"help": "the table in which loads log their progress"},
     "strict": {"action": "store_true", "help": "load nothing if any record is malformed"},
     "fresh_times": {"action": "store_true", "help": "draw new times over the input's span, not the times it has"},
+    "compacted": {"help": "the new path at which the trip table goes on"},
+    "namespace": {"help": "the catalog namespace; by default TRIPKIT_NAMESPACE or 'tripkit'"},
+    "table": {"help": "the trip table's name there; by default TRIPKIT_TABLE_NAME or 'trips'"},
+    "parquet": {"action": "store_true", "help": "the source is a Parquet table, not CSV"},
+    "load_id": {"type": int},
     "rows": {"type": int},
     "sizes": {"type": int, "nargs": "+", "help": "the numbers of records to time"},
     "seed": {"type": int},
@@ -159,7 +166,30 @@ def repair(spark, target, gazetteer):
 
 def compact(spark, trips, output):
     """Write the trips week by week to a new table, without copies."""
-    return upkeep.compact(upkeep.history_table(spark, trips).read(), output)
+    return upkeep.compact(upkeep.history_table(spark, trips).read_all_columns(), output)
+
+
+def maintain(spark, source, landed, target, compacted, marts, gazetteer):
+    """Load files, repair, compact, load landed rows and rebuild the marts, and print a line for every week."""
+    geocoder = _geocoder(spark, gazetteer)
+    return maintenance.maintain(source, spark.read.parquet(landed), target, compacted, marts, geocoder)
+
+
+def undo_load(spark, target, load_id, marts):
+    """Take one landed load back out of the trip table and the marts."""
+    return {"rows_removed": maintenance.undo_load(spark, target, load_id, marts)}
+
+
+def load_named(spark, source, gazetteer, namespace=None, table=None):
+    """Append CSV files to the trip table of this name in the catalog, which is created if absent."""
+    NamedTables(spark, namespace, table).load_files(source, _geocoder(spark, gazetteer))
+
+
+def publish(spark, namespace=None, table=None):
+    """Define the staging view and rebuild both marts in the catalog, beside the named trip table."""
+    tables = NamedTables(spark, namespace, table)
+    tables.rebuild()
+    return tables.describe()
 
 
 def export(spark, trips, output):
@@ -204,6 +234,13 @@ def resample(spark, source, output, rows, seed=0, fresh_times=False):
     write_trip_files(resampling.Resampler(records).draw(rows, seed), output)
 
 
+def resample_columns(spark, source, output, rows, seed=0, parquet=False):
+    """Write any number of rows as CSV files, with every column of the source, each drawn independently."""
+    dialect = {name: CSV_OPTIONS[name] for name in ("header", "quote", "escape")}
+    values = spark.read.parquet(source) if parquet else spark.read.options(**dialect).csv(source, multiLine=True)
+    write_csv_files(resampling.resample_columns(values, rows, seed).drop("sample_no"), output)
+
+
 def measure_load(spark, source, gazetteer, sizes, seed=0):
     """Resample the input to several sizes and print how fast each loads."""
     return measure_loads(read_trip_files(spark, source), _geocoder(spark, gazetteer), sizes, seed)
@@ -216,7 +253,7 @@ def query(spark, name, data, output=None):
 
 def sql(spark, trips, statement, marts=None, output=None):
     """Run Spark SQL over the views trips and stg_trips and, with --marts, both marts."""
-    spark.read.parquet(trips).createOrReplaceTempView("trips")
+    spark.read.parquet(trips).drop("batch").createOrReplaceTempView("trips")
     mart_jobs.create_staging_view(spark.table("trips"))
     for mart in mart_jobs.MARTS if marts else ():
         mart(spark, marts).read().createOrReplaceTempView(mart.NAME)
@@ -237,6 +274,10 @@ COMMANDS = (
     merge,
     repair,
     compact,
+    maintain,
+    undo_load,
+    load_named,
+    publish,
     export,
     build_marts,
     weekly_average,
@@ -244,6 +285,7 @@ COMMANDS = (
     latest_datasource,
     regions,
     resample,
+    resample_columns,
     measure_load,
     query,
     sql,

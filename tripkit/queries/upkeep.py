@@ -14,6 +14,7 @@ from tripkit.plans import audits
 from tripkit.plans.enrichment import Geocoder
 from tripkit.plans.marts import ROUTE_KEY
 from tripkit.queries import shared_sql as sql
+from tripkit.queries.rides import TRIP_MATCH_CLUSTERS_SQL
 from tripkit.schemas import ENDS, RAW_TRIP
 from tripkit.sources.dataset import read_table
 from tripkit.sources.tables import BatchTable
@@ -122,6 +123,27 @@ def maintain_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.maintain(f"{folder}/inbox", landed, table, f"{folder}/compacted", f"{folder}/marts", geocoder)
 
 
+MAINTAIN_TRIP_TABLE_SQL = f"""
+WITH loaded AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY trip_id) AS trip_id, {sql.TRIP_COLUMNS}
+    FROM (FROM trips UNION ALL BY NAME FROM {sql.enriched(sql.UPLOAD_RECORDS)})),
+changes AS MATERIALIZED (WITH trips AS (FROM loaded) {REGEOCODE_BACKFILL_SQL}),
+compacted AS (
+    SELECT min(trip_id) AS trip_id, count(is_repaired) AS repaired, count(*) - 1 AS removed, {sql.TRIP_COLUMNS}
+    FROM (SELECT * FROM loaded ANTI JOIN changes USING (trip_id) UNION ALL BY NAME
+          SELECT {sql.SENT_COLUMNS}, changes.*, true AS is_repaired FROM loaded JOIN changes USING (trip_id))
+    GROUP BY {sql.TRIP_COLUMNS}),
+final AS MATERIALIZED (
+    SELECT * REPLACE (row_number() OVER (ORDER BY trip_id, row_id) AS trip_id), {sql.WEEK} AS week
+    FROM (FROM compacted UNION ALL BY NAME FROM {sql.enriched()})),
+rides AS (WITH trips AS (FROM final) FROM ({TRIP_MATCH_CLUSTERS_SQL}))
+SELECT week, coalesce(sum(repaired), 0)::BIGINT AS repaired_rows, coalesce(sum(removed), 0)::BIGINT AS removed_rows,
+       count(*) AS trip_count, count(*) AS distinct_ids, count(DISTINCT (origin_city, destination_city)) AS route_count,
+       count(*) FILTER (trip_id = ride_id) AS ride_count
+FROM final JOIN rides USING (trip_id) GROUP BY week
+"""
+
+
 def undo_load(spark: SparkSession, data_dir: str, load_id: int | None = None) -> DataFrame:
     """Take one load, by default the largest, back out of the table and marts, and show what each route lost."""
     table, marts = _copy_of_history(spark, data_dir), new_folder(spark, "marts")
