@@ -13,9 +13,13 @@ from tests.llm.corpus import CLASHING, records, sample_rows, with_clashing_colum
 from tripkit.llm import queries
 from tripkit.llm.html_text import extract_text, render_page
 
+TAGS = "p b div li ul table tr td caption tbody pre h1 a br".split()
+
 LAYOUTS = {
     "a <b> b</b>c\n\t<i> </i> d": "a bc d",
-    "<h1>T</h2><p>one<br>two<p><b>three<p>four</p>five<div>six</div>seven": "T\n\none\ntwo\n\nthree\n\nfour\n\nfive\nsix\nseven",
+    "<h1>T</h2><p>one<br>two<p><b>three<p>four</p>five<div>six</div>seven": (
+        "T\n\none\ntwo\n\nthree\n\nfour\n\nfive\nsix\nseven"
+    ),
     "1 < 2 &amp; &lt;p&gt; &copy &#x41; &nosuch;": "1 < 2 & <p> © A &nosuch;",
     "<script>x = '</p><!--'</SCRIPT >a<!-- <p>no --><style>p{}</style><template><p>no</template>b": "ab",
     "<a title='1 > 0' href=x>link</a><img alt=no><p class=": "link",
@@ -42,7 +46,7 @@ def test_layout(page):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.tuples(st.sampled_from("p b div li ul table tr td caption tbody pre h1 a br".split()), st.booleans())))
+@given(st.lists(st.tuples(st.sampled_from(TAGS), st.booleans())))
 def test_no_visible_word_is_lost_or_repeated_in_any_tag_soup(soup):
     page = "".join(f"<{'/' * closing}{tag}> w{i} " for i, (tag, closing) in enumerate(soup))
     assert sorted(map(int, re.findall(r"w(\d+)", render_page(page)[1]))) == list(range(len(soup)))

@@ -72,7 +72,8 @@ def test_the_lattice_sums_over_all_segmentations(words):
 @pytest.mark.parametrize("common_words", [0, 40])
 def test_scores_do_not_depend_on_which_words_are_joined(spark, vocabulary, monkeypatch, common_words):
     monkeypatch.setattr(language_model, "COMMON_WORDS", common_words)
-    texts = [None, "", " \n", "The THE the É é", "x" * 5000, "😀\0▁ 漢字", prose(0, 3000), *(prose(i, 30) for i in range(20))]
+    texts = [None, "", " \n", "The THE the É é", "x" * 5000, "😀\0▁ 漢字", prose(0, 3000)]
+    texts += [prose(i, 30) for i in range(20)]
     rows = [*enumerate(texts), (3, texts[3])]
     found = score_documents(documents(spark, [*rows, (None, "no id")]), vocabulary, F.col("doc_id") % 4 == 1)
     assert_same_rows(found, expected_scores([(i, text, i % 4 == 1) for i, text in rows], vocabulary))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -17,8 +18,8 @@ from tripkit.llm.licenses import NOTICES, scan_licenses
 def plain_places(text: str | None, phrases) -> tuple[int, list[tuple]]:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
     wanted = {phrase: phrase.split() for phrase in phrases}
-    places = [(i, phrase) for i in range(len(words)) for phrase, run in wanted.items() if words[i : i + len(run)] == run]
-    return len(words), sorted(places)
+    tried = product(range(len(words)), wanted.items())
+    return len(words), sorted((i, phrase) for i, (phrase, run) in tried if words[i : i + len(run)] == run)
 
 
 def test_notices_equal_those_of_a_plain_search(spark):
@@ -35,7 +36,8 @@ def test_notices_equal_those_of_a_plain_search(spark):
 
 def test_tags_are_evaluated_and_the_strictest_statement_holds(spark):
     text = "é /* SPDX-License-Identifier: MIT OR GPL-3.0+ */ x\n# spdx-license-identifier:(MPL-2.0)\n"
-    row = scan_licenses(documents(spark, [(1, text + "SPDX-License-Identifier: (MIT\nan SPDX license identifier")])).first()
+    text += "SPDX-License-Identifier: (MIT\nan SPDX license identifier"
+    row = scan_licenses(documents(spark, [(1, text)])).first()
     assert [(found.word, found.labels, found.terms) for found in row.findings] == [
         (1, ["mit", "gpl-3"], "permissive"),
         (10, ["mpl-2"], "weak_copyleft"),

@@ -40,7 +40,8 @@ def test_sequences_are_full_and_hold_every_token_once(spark, path):
     assert firsts == sorted(firsts) and Counter(doc_id for _, doc_id in firsts) == Counter(row[0] for row in rows[:-1])
     stream = [token for _, doc_id in firsts for token in expected[doc_id]]
     sequences = records(assemble_sequences(pieces, pad_id=7, length=64).orderBy("sequence_id"))
-    assert np.frombuffer(b"".join(row["ids"] for row in sequences), "<u4").tolist() == stream + [7] * (-len(stream) % 64)
+    packed = np.frombuffer(b"".join(row["ids"] for row in sequences), "<u4")
+    assert packed.tolist() == stream + [7] * (-len(stream) % 64)
     assert all(len(row["ids"]) == 4 * 64 for row in sequences)
 
 
@@ -70,7 +71,7 @@ def test_the_encoder_agrees_with_the_tokenizer_while_it_learns_and_forgets(name,
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 150)
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = Encoder(tokenizer.to_str())
-    parts = [*"aAΣς'sİ7. \t\n\x0b\x1c\x85\xa0́ 😀\0", "<|endoftext|>", " the ", "'LL"]
+    parts = [*"aAΣς'sİ7. \t\n\x0b\x1c\x85\xa0\u0301\u2003😀\0", "<|endoftext|>", " the ", "'LL"]
     draw = random.Random(0)
     for _ in range(20):
         texts = ["".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(20)]

@@ -71,7 +71,7 @@ def test_masking_replaces_spans_and_nothing_else(spark):
         (None, None),
         ("", ""),
         ("nothing here", "nothing here"),
-        ("﻿😀 a@b.example﻿ é 10.0.0.1", "﻿😀 [EMAIL]﻿ é [IP]"),
+        ("\ufeff😀 a@b.example\ufeff é 10.0.0.1", "\ufeff😀 [EMAIL]\ufeff é [IP]"),
         ("to a@10.0.0.1.example, +1 (555) 555-0100!", "to [EMAIL], [PHONE]!"),
         ("é a@b.c" * 5000, "é [EMAIL]" * 5000),
         ("1" * 300_000 + "a" * 300_000 + " @" + "1 " * 100_000,) * 2,

@@ -68,6 +68,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_query_on_sample_documents(spark, data_root):
     found = queries.host_quality(spark, str(data_root / "sf0.001"))
-    assert_same_rows(found.select(MEASURES), [expected_measures(r["doc_id"], r["text"]) for r in sample_rows(data_root)])
+    expected = [expected_measures(row["doc_id"], row["text"]) for row in sample_rows(data_root)]
+    assert_same_rows(found.select(MEASURES), expected)
     assert found.where("kept AND base_failed").isEmpty()
     assert found.where("NOT (kept OR base_failed) AND n_symbols + n_dup_lines = 0").isEmpty()

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
+from hashlib import sha256
 from itertools import groupby, pairwise
 from os.path import commonprefix
 
@@ -72,7 +72,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_query_on_sample_documents(spark, data_root):
     expected = expected_removals([(row["doc_id"], row["text"]) for row in sample_rows(data_root)], 100)
-    digests = [(i, size, size - len(kept), len(cut), hashlib.sha256(kept).hexdigest()) for i, size, cut, kept in expected]
+    digests = [(i, size, size - len(kept), len(cut), sha256(kept).hexdigest()) for i, size, cut, kept in expected]
     assert_same_rows(queries.suffix_dedup(spark, str(data_root / "sf0.001")), digests)
 
 

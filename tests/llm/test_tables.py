@@ -46,7 +46,7 @@ def test_running_values_of_an_array_cross_its_blocks(spark):
     assert (sums, peaks) == (list(accumulate(values)), list(accumulate(values, max)))
 
 
-@given(st.lists(st.text("ab é\t\n\r\x0b\x0c\x1c\xa0 ", max_size=12)))
+@given(st.lists(st.text("ab é\t\n\r\x0b\x0c\x1c\xa0\u2003", max_size=12)))
 def test_words_are_split_at_ascii_white_space_only(texts):
     found = []
     for batch in slices([pa.record_batch({"text": pa.array(texts, pa.string())})], "text", size=16):

@@ -10,13 +10,14 @@ import math
 import re
 from collections.abc import Iterator, Mapping
 from itertools import islice
+from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tripkit.llm.license_expressions import evaluate, terms_of, to_postfix
+from tripkit.llm.license_expressions import Terms, evaluate, terms_of, to_postfix
 from tripkit.llm.texts import identified_texts, slices
 
 # Notice phrases as lower-case words, each with its label and how surely it means a licence statement.
@@ -87,6 +88,14 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, tuple[str, float]] = NO
     return identified_texts(docs).mapInArrow(scan, from_arrow_schema(RESULT))
 
 
+class _Finding(NamedTuple):
+    word: int
+    phrase: str
+    labels: list[str]
+    terms: Terms
+    confidence: float
+
+
 class _Scanner:
     """Works on UTF-8 bytes, read as one character each."""
 
@@ -99,13 +108,13 @@ class _Scanner:
     def scan(self, data: bytes) -> dict:
         words = data.translate(FOLDED).split()
         places = sorted(self._places(words))
-        found = [(word, phrase, *self._notice(phrase)) for word, phrase in places if phrase != TAG]
-        found += _read_tags(data, [word for word, phrase in places if phrase == TAG])
+        notices = (self._notice(word, phrase) for word, phrase in places if phrase != TAG)
+        found = sorted([*notices, *_read_tags(data, [word for word, phrase in places if phrase == TAG])])
         return {
             "n_words": len(words),
-            "findings": [(word, phrase, labels, terms.name.lower()) for word, phrase, labels, terms, _ in sorted(found)],
-            "terms": max(terms for *_, terms, _ in found).name.lower() if found else None,
-            "score": 1.0 - math.prod(1 - confidence for *_, confidence in found),
+            "findings": [(one.word, one.phrase, one.labels, one.terms.name.lower()) for one in found],
+            "terms": max(one.terms for one in found).name.lower() if found else None,
+            "score": 1.0 - math.prod(1 - one.confidence for one in found),
         }
 
     def _places(self, words: list[bytes]) -> Iterator[tuple[int, str]]:
@@ -115,16 +124,16 @@ class _Scanner:
             passed, counted_to = passed + spaced.count(" ", counted_to, end), end
             yield passed - phrase.count(" ") - 1, phrase
 
-    def _notice(self, phrase: str) -> tuple:
+    def _notice(self, word: int, phrase: str) -> _Finding:
         label, confidence = self._notices[phrase]
-        return [label], terms_of(label), confidence
+        return _Finding(word, phrase, [label], terms_of(label), confidence)
 
 
-def _read_tags(data: bytes, first_words: list[int]) -> Iterator[tuple]:
+def _read_tags(data: bytes, first_words: list[int]) -> Iterator[_Finding]:
     """Evaluate the expressions after the tags that start at these words, where their punctuation is still intact."""
     text, words, passed = data.decode("latin-1"), WORD.finditer(data), 0
     for word in first_words:
         last = word + TAG.count(" ")
         tag_end, passed = next(islice(words, last - passed, None)).end(), last + 1
         if (colon := COLON.match(text, tag_end)) and (postfix := to_postfix(text, colon.end())):
-            yield word, TAG, *evaluate(postfix), TAG_CONFIDENCE
+            yield _Finding(word, TAG, *evaluate(postfix), TAG_CONFIDENCE)
