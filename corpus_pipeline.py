@@ -2,10 +2,14 @@
 
 Each stage takes ``(spark, docs, sf_dir)``. Its result is written as Parquet to the shared folder and read again
 as the next stage's documents. All stages but the last return the columns that they were given.
+
+Run it as ``python corpus_pipeline.py DATA_DIR OUTPUT``, or through ``spark-submit``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from tripkit.llm.pii import mask_pii
 from tripkit.llm.quality import keep_good_documents
 from tripkit.llm.tables import stored
 from tripkit.llm.tokenizing import tokenizer_file
+from tripkit.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into the pieces of packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the Parquet folder to write")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
