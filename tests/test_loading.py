@@ -141,7 +141,7 @@ def test_a_load_that_gains_rows_is_completed(spark, geocoder, target):
     assert tuples(job.summary()) == [(1, 5, 5, 5, 0)]
 
 
-def test_progress_is_readable_while_the_load_runs_and_rows_only_afterwards(spark, geocoder, tmp_path, target, monkeypatch):
+def test_progress_shows_while_a_load_runs_and_rows_only_after_it(spark, geocoder, tmp_path, target, monkeypatch):
     text = trip_file(*[record()] * 8, record(origin="unknown"))
     monkeypatch.setattr(chunked_load, "CHUNK_RECORDS", 2)
     monkeypatch.setattr(chunked_load, "WAVE_BYTES_PER_CORE", len(text) // spark.sparkContext.defaultParallelism)

@@ -77,8 +77,9 @@ def test_near_copies_from_two_senders_form_one_ride(spark):
 
 def test_the_pairs_of_one_crowded_cell_are_compared_in_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_BLOCK", 100)
-    reports = rides._reports(crowd(spark, 1200, datasource="string(trip_id % 2)", origin_latitude="45 + trip_id * 1e-9"))
-    per_task = [row["count"] for row in rides._links(reports, reports).groupBy(F.spark_partition_id()).count().collect()]
+    near_copies = crowd(spark, 1200, datasource="string(trip_id % 2)", origin_latitude="45 + trip_id * 1e-9")
+    reports = rides._reports(near_copies)
+    per_task = [count for _, count in rides._links(reports, reports).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 600 * 600 and max(per_task) < 0.3 * sum(per_task)
 
 

@@ -80,7 +80,8 @@ def test_upload_header_audit(run):
 
 
 def test_validation_summary(run):
-    raw = rows({}, {"region": "", "datetime": "soon"}, {"datasource": "NA"}, {"datasource": None, "origin_coord": "91,0"})
+    nameless = [{"datasource": "NA"}, {"datasource": None, "origin_coord": "91,0"}]
+    raw = rows({}, {"region": "", "datetime": "soon"}, *nameless)
     assert_same_rows(
         run("validation_summary", raw_trips=raw),
         [
@@ -108,7 +109,8 @@ def test_stored_trips_audit(run):
     blank = dict.fromkeys(["origin_city", "origin_country", "origin_latitude", "origin_longitude"])
     changes = [origin(45.01 + 1e-10, 7.01), origin(45.01 + 1e-8, 7.01), {"origin_country": None}, blank]
     found = run("stored_trips_audit", trips=trips(*changes, {"origin_coord": "?"}, blank | {"origin_coord": None}))
-    origins = {"ok": (1, 1), "mismatch": (2, 2), "not_enriched": (1, 4), "orphan_enrichment": (1, 5), "no_point": (1, 6)}
+    origins = {"ok": (1, 1), "mismatch": (2, 2), "not_enriched": (1, 4)}
+    origins |= {"orphan_enrichment": (1, 5), "no_point": (1, 6)}
     sides = {"origin": origins, "destination": dict.fromkeys(origins, (0, None)) | {"ok": (6, 1)}}
     assert_same_rows(found, [(side, finding, *sides[side][finding]) for side in sides for finding in origins])
 
@@ -139,7 +141,8 @@ def test_datasource_coverage(run):
 def test_datasource_outages(run):
     # Exactly a day is no outage. Clocks in the session's zone skip an hour on 9 March, which must not matter.
     times = [at("2025-03-07 12:00"), at("2025-03-08 12:00"), at("2025-03-08 12:00"), at("2025-03-09 12:30"), None]
-    history = trips(*leaving(*times), *leaving(at("2025-03-09"), datasource="Cabs"), *leaving(MAR_3, MAR_31, datasource=None))
+    others = leaving(at("2025-03-09"), datasource="Cabs") + leaving(MAR_3, MAR_31, datasource=None)
+    history = trips(*leaving(*times), *others)
     assert tuples(run("datasource_outages", trips=history)) == [("cabs", times[1], times[3], 24.5)]
 
 
@@ -208,8 +211,9 @@ def test_demand_forecast_learns_from_old_weeks_but_not_from_later_ones(run):
     def daily(region: str, days: range, count: int) -> list[dict]:
         return leaving(*[FEB_24 + timedelta(days=day) for day in days] * count, region=region)
 
-    steady = daily("steady", range(-140, 0), 2) + daily("steady", range(1), 50) + leaving(at("1970-01-01"), region="steady")
-    found = run("demand_forecast", trips=trips(*steady, *daily("gone", range(-140, -91), 2), *daily("new", range(3), 1)))
+    steady = daily("steady", range(-140, 0), 2) + daily("steady", range(1), 50)
+    others = daily("gone", range(-140, -91), 2) + daily("new", range(3), 1)
+    found = run("demand_forecast", trips=trips(*steady, *leaving(at("1970-01-01"), region="steady"), *others))
     predicted = {(row.region, row.trip_date): (row.predicted_trips, row.actual_trips) for row in found.collect()}
     assert len(predicted) == 28 and predicted["steady", date(2025, 2, 24)] == (pytest.approx(2, rel=0.01), 50)
     assert 0.1 < predicted["gone", date(2025, 2, 24)][0] < 0.5
@@ -260,7 +264,7 @@ def test_place_catchment(run):
 
 
 def test_misplaced_trips(run):
-    # Two cells tie, and the southern one is the centre. A right angle of sides 10 and 10 gives the last distance.
+    # Two cells tie, and the southern one is the centre. The swapped point is 10 degrees off both ways.
     history = trips(*[origin(0.05, 10.05), origin(1.05, 10.05)] * 2, origin(10.05, 0.05), origin(50, 50, region=None))
     found = run("misplaced_trips", trips=history).selectExpr("trip_id", "region", "round(distance_km)", "looks_swapped")
     assert_same_rows(found, [(2, "North", 111.0, False), (4, "North", 111.0, False), (5, "North", 1568.0, True)])
@@ -292,7 +296,8 @@ def test_travel_zones(run):
 
 
 def test_stream_weekly_counts(run):
-    raw = rows({}, {"datetime": "2025-03-09 23:59:59"}, {"datetime": "1970-01-01 00:00:00"}, {"region": "NA", "datetime": ""})
+    times = [{"datetime": "2025-03-09 23:59:59"}, {"datetime": "1970-01-01 00:00:00"}]
+    raw = rows({}, *times, {"region": "NA", "datetime": ""})
     expected = [("North", MAR_3, 2, 2 / 7), ("North", at("1969-12-29"), 1, 1 / 7), (None, None, 1, 1 / 7)]
     assert_same_rows(run("stream_weekly_counts", raw_trips=raw), expected)
 
@@ -313,7 +318,7 @@ def test_stream_tod_mart(run):
 
 def test_stream_bbox_averages(run):
     point = (45.01, 45.01, 7.01, 7.01)
-    boxes = [("bbox", point), ("bbox", point), ("bbox", (46, 45, 7, 8)), ("bbox", (0, math.inf, 0, 9)), ("BBOX", (0, 90, 0, 9))]
+    boxes = [("bbox", box) for box in (point, point, (46, 45, 7, 8), (0, math.inf, 0, 9))] + [("BBOX", (0, 90, 0, 9))]
     requests = [(number, MAR_3, mode, None, *box) for number, (mode, box) in enumerate(boxes)]
     raw = rows({}, {}, {"datetime": None}, {"origin_coord": BRILL}, {"origin_coord": None})
     expected = [(*point, MAR_3, 2, 2 / 7), (*point, None, 1, 1 / 7)]
@@ -321,7 +326,8 @@ def test_stream_bbox_averages(run):
 
 
 def test_stream_dedup_trips(run):
-    raw = rows({}, {"load_id": 9, "received_at": MAR_31}, {"origin_coord": "45.01,7.01"}, {"region": "NA"}, {"region": None})
+    resent = {"load_id": 9, "received_at": MAR_31}
+    raw = rows({}, resent, {"origin_coord": "45.01,7.01"}, {"region": "NA"}, {"region": None})
     starts = [("North", ASTON), ("North", "45.01,7.01"), (None, ASTON)]
     assert_same_rows(run("stream_dedup_trips", raw_trips=raw), [(*start, BRILL, MORNING, "cabs") for start in starts])
 

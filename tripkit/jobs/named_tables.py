@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripkit.functions.text import quoted
 from tripkit.jobs.marts import STAGING_VIEW, RouteMart, WeeklyMart
 from tripkit.plans.enrichment import Geocoder
-from tripkit.plans.marts import STAGED_COLUMNS, route_counts, weekly_counts
+from tripkit.plans.marts import STAGED_CASTS, route_counts, weekly_counts
 from tripkit.schemas import TRIP, TRIP_ORDER
 from tripkit.sources.trip_files import read_trip_files
 from tripkit.workspace import checkpoint
@@ -50,8 +50,7 @@ class NamedTables:
 
     def rebuild(self) -> None:
         """Define the view over the table, and replace the contents of both marts from the view."""
-        columns = ", ".join(f"CAST({name} AS {TRIP[name].dataType.simpleString()}) AS {name}" for name in STAGED_COLUMNS)
-        view = self._named(STAGING_VIEW)
+        view, columns = self._named(STAGING_VIEW), ", ".join(STAGED_CASTS)
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {self._named(self.table)}")
         for name, count in MART_PLANS.items():
             counts = count(self.spark.table(view))

@@ -108,7 +108,8 @@ def arrival_delays(landed: DataFrame) -> DataFrame:
     """
     days = F.datediff(F.to_date("received_at"), F.to_date("departure_time"))
     timed = clean(landed, keep=["received_at"]).where("departure_time IS NOT NULL")
-    counts = timed.groupBy("datasource", F.when(days >= 0, days).alias("days_late")).agg(F.count("*").alias("row_count"))
+    days_late = F.when(days >= 0, days).alias("days_late")
+    counts = timed.groupBy("datasource", days_late).agg(F.count("*").alias("row_count"))
     is_plausible = F.isnotnull("days_late")
     sender = Window.partitionBy("datasource", is_plausible)
     share = F.sum("row_count").over(sender.orderBy("days_late")) / F.sum("row_count").over(sender)

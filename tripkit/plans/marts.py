@@ -15,13 +15,14 @@ STAGED_COLUMNS = [
     *(f"{end}_{part}" for end in ENDS for part in ("city", "country")),
     *(f"{end}_{part}" for end in ENDS for part in ("latitude", "longitude")),
 ]
+STAGED_CASTS = [f"CAST({name} AS {TRIP[name].dataType.simpleString()}) AS {name}" for name in STAGED_COLUMNS]
 
 ROUTE_KEY = ["origin_city", "destination_city", "time_of_day"]
 
 
 def staged(trips: DataFrame) -> DataFrame:
     """The 13 trip columns with fixed types, names before coordinates. No value is filtered or altered."""
-    return trips.selectExpr(*(f"CAST({name} AS {TRIP[name].dataType.simpleString()})" for name in STAGED_COLUMNS))
+    return trips.selectExpr(*STAGED_CASTS)
 
 
 def weekly_counts(trips: DataFrame, by: Sequence[str] = ("region",)) -> DataFrame:
