@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -76,3 +77,21 @@ def either_join(request: pytest.FixtureRequest) -> None:
     """Run a test once with broadcasts and once without."""
     if request.param == "partitioned":
         request.getfixturevalue("without_broadcast")
+
+
+@pytest.fixture
+def losing_shuffle_files(spark):
+    """Make Spark forget all shuffle output again and again, as it does when the executor that holds it dies."""
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def forget() -> None:
+        pause = 0.2
+        # The pauses grow, so that even a slow machine gets its stages through in the end.
+        while not finished.wait(pause := pause * 1.1):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=forget)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()

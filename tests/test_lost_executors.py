@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import threading
-
 import pytest
 
 from tests.comparing import assert_matches_sql
@@ -11,24 +9,6 @@ from tripkit.operators import joins
 from tripkit.queries.catalog import all_queries, sql_of
 
 
-@pytest.fixture
-def losing_shuffle_files(spark):
-    """Make Spark forget all shuffle output again and again, as it does when the executor that holds it dies."""
-    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-
-    def forget() -> None:
-        pause = 0.2
-        # The pauses grow, so that even a slow machine gets its stages through in the end.
-        while not finished.wait(pause := pause * 1.1):
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=forget)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.parametrize(
     "name", ["ingest_trip_files", "mart_refresh_incremental", "travel_zones", "stream_load_alerts"]
 )

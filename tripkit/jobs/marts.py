@@ -11,7 +11,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +22,7 @@ from tripkit.plans.enrichment import Geocoder
 from tripkit.plans.marts import ROUTE_KEY, route_counts, staged, weekly_counts
 from tripkit.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema
 from tripkit.sources.tables import BatchTable, KeyedTable, Ledger, Table, new_batch_name
-from tripkit.workspace import checkpoint, literal_rows
+from tripkit.workspace import checkpoint_measuring, literal_rows
 
 STAGING_VIEW = "stg_trips"
 
@@ -117,16 +117,15 @@ class WeeklyMart(CountMart):
     def merge(self, trips: DataFrame, name: str, sign: int = 1) -> None:
         """Only the touched weeks are read and replaced."""
         self.table.finish_replacing()
-        added = checkpoint(weekly_counts(trips)).select("region", "week", (sign * F.col("trip_count")).alias("added"))
-
-        # The calendar bounds this list. It is noted first, so that a repeat also finds this attempt's weeks.
-        tried = self._merges.read().where(F.col("name") == name).select("monday")
-        mondays = {row.monday for row in tried.union(added.selectExpr("string(date(week))")).distinct().collect()}
+        # The calendar bounds the list of weeks. It is noted first, so that a repeat also finds this attempt's weeks.
+        added, found = checkpoint_measuring(weekly_counts(trips), weeks=F.collect_set(_day_name("week")))
+        added = added.select("region", "week", (sign * F.col("trip_count")).alias("added"))
+        tried = self._merges.read().where(F.col("name") == name).collect()
+        mondays = sorted({*found["weeks"], *(row.monday for row in tried)})
         noted = literal_rows(trips.sparkSession, [(monday, name) for monday in mondays], self._merges.schema)
         self._merges.upsert_named(noted.coalesce(1), new_batch_name())
 
-        monday = F.col("monday")
-        is_touched = monday.cast("string").isin(list(mondays - {None})) | (monday.isNull() & F.lit(None in mondays))
+        is_touched = _day_name("monday").isin(mondays)
         taken_back = F.when(F.col("last_merge") == name, F.col("last_added")).otherwise(0)
         earlier = (F.col("trip_count") - taken_back).alias("earlier")
         stored = self.table.read().where(is_touched).select("region", "week", earlier)
@@ -141,6 +140,10 @@ class WeeklyMart(CountMart):
         return completed.hint("rebalance", "monday").sortWithinPartitions("monday", "region")
 
 
+def _day_name(time: str) -> Column:
+    return F.coalesce(F.to_date(time).cast("string"), F.lit("none"))
+
+
 class _Sums(KeyedTable):
     """A keyed table whose versions add up."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.functions.times import epoch_micros, seconds_between
-from tripkit.operators.joins import as_lookup, join_matching_nulls
+from tripkit.operators.joins import join_matching_nulls
 from tripkit.plans.cleaning import clean
 
 SECONDS_PER_HOUR = 3600
@@ -34,7 +34,7 @@ def latest_of_commonest_regions(trips: DataFrame, k: int = 2) -> DataFrame:
         F.count("*").alias("trip_count"), F.max("departure_time").alias("departure_time")
     )
     top = regions.orderBy(*_commonest_first()).limit(k).where("region IS NOT NULL").drop("trip_count")
-    latest = join_matching_nulls(trips, as_lookup(top), ["region", "departure_time"], "left_semi")
+    latest = join_matching_nulls(trips, F.broadcast(top), ["region", "departure_time"], "left_semi")
     winners = latest.groupBy("region", "departure_time").agg(F.min("datasource").alias("datasource"))
     return winners.select("region", "datasource", "departure_time")
 

@@ -29,7 +29,7 @@ MAX_RECORD_BYTES = 256 << 20
 TEXTS_PER_BATCH = 16
 
 # Lists have one entry for a block that begins outside quotes and one for a block that begins inside.
-_SURVEY = pa.schema(
+_SUMMARY = pa.schema(
     {
         "source_file": pa.string(),
         "block": pa.int64(),
@@ -88,10 +88,10 @@ def whole_record_texts(lines: DataFrame) -> DataFrame:
     if cut.isEmpty():
         return _texts(marked, {}, limit, whole=True).drop("block")
 
-    surveyed = checkpoint(cut.mapInArrow(_survey, from_arrow_schema(_SURVEY)))
-    places = _places(surveyed)
+    summaries = checkpoint(cut.mapInArrow(_summarise, from_arrow_schema(_SUMMARY)))
+    places = _places(summaries)
     texts = _texts(marked, places, limit, whole=True).drop("block")
-    begun = surveyed.where("records[0] > 0").groupBy("source_file")
+    begun = summaries.where("records[0] > 0").groupBy("source_file")
     openings = begun.agg(F.min_by("opening", "block").cast("string").alias("known")).dropna()
     if any(place.inside for place in places.values()):
         crossing = checkpoint(_joined(_texts(cut, places, limit, whole=False)))
@@ -107,9 +107,9 @@ def within_limit(text: Column, record_bytes: Column) -> Column:
     return F.when(record_bytes > MAX_RECORD_BYTES, refusal).otherwise(text)
 
 
-def _places(surveyed: DataFrame) -> dict[int, _Place]:
+def _places(summaries: DataFrame) -> dict[int, _Place]:
     """Where each block begins. These are a few numbers for each input split, all of which the plan lists anyway."""
-    blocks = surveyed.drop("opening").toArrow().sort_by([("source_file", "ascending"), ("block", "ascending")])
+    blocks = summaries.drop("opening").toArrow().sort_by([("source_file", "ascending"), ("block", "ascending")])
     places = {}
     for _, of_file in groupby(blocks.to_pylist(), key=lambda block: block["source_file"]):
         place = _Place()
@@ -153,7 +153,7 @@ def _refusal(source_file: str, limit: int) -> str:
     return f"{source_file} has a record of more than {limit} bytes, or a quote that is never closed"
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block, runs in _blocks(batches):
         ends, reader, found = [_Place(False), _Place(True)], _Reader(_Place()), []
         for run in runs:
@@ -161,7 +161,7 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = [_Place(*(values[-1].item() for values in _follow(run, place))) for place in ends]
         inside, records = zip(*ends)
         summary = {"ends_inside": inside, "records": records, "opening": found[0].text if found else None}
-        yield pa.RecordBatch.from_pylist([block | summary], _SURVEY)
+        yield pa.RecordBatch.from_pylist([block | summary], _SUMMARY)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[pa.RecordBatch]]]:
