@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import corpus_pipeline
+from tests.comparing import assert_same_rows, tuples
 from tests.llm.corpus import documents, prose, records
 from tripkit.llm.tables import stored
 
@@ -35,3 +36,14 @@ def test_stages_in_order(spark):
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_mixing_and_packing_give_the_same_when_shuffle_files_are_lost(spark, request):
+    docs = documents(spark, [(i, prose(i, 40 + i), f"source {i % 3}") for i in range(150)]).repartition(4)
+
+    def pieces():
+        return tuples(corpus_pipeline.pack(spark, corpus_pipeline.mix(spark, docs, ""), ""))
+
+    undisturbed = pieces()
+    request.getfixturevalue("losing_shuffle_files")
+    assert_same_rows(pieces(), undisturbed)

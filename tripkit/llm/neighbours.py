@@ -33,7 +33,7 @@ FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.flo
 class PermutationIndex:
     """An index of every usable row of ``vectors(vec_id, embedding)``, stored in the shared folder.
 
-    The pivots are chosen from a sample of twice ``pivots`` rows; nothing else comes to the driver.
+    The pivots are chosen from a sample of twice ``pivots`` rows, which is all that is ever collected.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, take no part, and nor do rows
     without an id. Shorter vectors are padded with zeros. Of rows that repeat an id, the greatest vector stands
