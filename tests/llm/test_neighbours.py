@@ -44,6 +44,7 @@ def test_recall_over_several_shards_and_blocks(spark, monkeypatch, shape):
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     if shape == "uneven lengths":
         vectors *= draw.lognormal(0, 0.5, (len(vectors), 1))
+        vectors[1:9] *= 1e9
     rows = spark.createDataFrame(pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors)}))
     found = PermutationIndex(rows).search(rows.where("vec_id % 100 = 0"), 20)
     assert recall(found, vectors, range(0, len(vectors), 100)) >= 0.9

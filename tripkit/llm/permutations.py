@@ -72,9 +72,7 @@ class InvertedFile:
         Where lengths differ, a vector's lead over the average counts in proportion to its length.
         """
         closeness = self.closeness(permutation)
-        promise = (closeness - closeness.mean()) * self._norms
-        grades = (promise.max() - promise) * (65535 / (np.ptp(promise) or 1))
-        queue = np.argsort(grades.astype(np.uint16), kind="stable")
+        queue = np.argsort((closeness.mean() - closeness) * self._norms, kind="stable")
         queue = queue[self._ids[queue] != skip]
 
         best, scores = queue[:0], np.zeros(0)
