@@ -83,6 +83,47 @@ def test_masking_replaces_spans_and_nothing_else(spark):
     assert [row.text for row in found.collect()] == [masked for _, masked in cases]
 
 
+def masks_of(spark, texts) -> dict[str, str]:
+    found = mask_pii(documents(spark, enumerate(texts))).orderBy("doc_id")
+    return {text: row["text"] for text, row in zip(texts, records(found))}
+
+
+def test_numbers_are_masked_whatever_stands_next_to_them(spark):
+    cases = {
+        "4111111111111111 5555555555554444": "[CARD] [CARD]",
+        "4111111111111112 5555555555554444": "4111111111111112 [CARD]",
+        "4111 1111 1111 1111 12/29": "[CARD] 12/29",
+        "7 3782-822463-10005 1234": "7 [CARD] 1234",
+        "10.0.0.1 4111111111111111": "[IP] [CARD]",
+        "+1 (555) 555-0100 4111111111111111": "[PHONE] [CARD]",
+        "+1 (555) 555-0100. 192.168.100.200": "[PHONE]. [IP]",
+        "BE68 5390 0754 7034 BIC GEBABEBB": "[IBAN] BIC GEBABEBB",
+        "AT611904300234573201 100 EUR": "[IBAN] 100 EUR",
+    }
+    assert masks_of(spark, cases) == cases
+
+
+def test_other_notations_are_masked_as_their_kind(spark):
+    cases = {
+        "call (555) 555-0100 or fax 555.555.0101.": "call [PHONE] or fax [PHONE].",
+        "from 2001:db8::8a2e:370:7334: refused": "from [IP]: refused",
+        "[2001:0DB8:0:0:0:ff00:42:8329]:80": "[[IP]]:80",
+    }
+    assert masks_of(spark, cases) == cases
+    assert [span["kind"] for span in spans_of(spark, ["call +1 (555) 555-0100"])[0]] == ["phone"]
+
+
+def test_lookalikes_are_left_alone(spark):
+    texts = [
+        "2019 2020 2021 2022 2023 2024 2025 2026",
+        "part 555-555-0100",
+        "invoice 12 4111111111111111",
+        "at 12:30:45 from 00:1a:2b:3c:4d:5e",
+        "std::vector, Face::add, x[1::2] and 1::2::3:4",
+    ]
+    assert masks_of(spark, texts) == {text: text for text in texts}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_pii(documents(spark, [])).count() == mask_pii(documents(spark, [])).count() == 0
 

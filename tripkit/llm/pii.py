@@ -24,6 +24,34 @@ CONTEXT_CHARS = 40
 SUPPORT, DOUBT = 0.25, 0.2
 MIN_SCORE = 0.5
 
+# A card number as it is usually written: unbroken, in fours, or as four, six and five digits.
+CARD_SHAPE = r"(?:[0-9]{13,19}|[3-6][0-9]{3}(?:(?:[\x20-][0-9]{4}){3}|[\x20-][0-9]{6}[\x20-][0-9]{5}))"
+
+# A phone number in groups of three, three and four digits, and the country code that may precede it.
+PHONE_SHAPE = r"(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
+COUNTRY_CODE = r"\+[0-9]{1,3}[\x20.-]?"
+
+# The countries whose IBANs have so many characters (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+}
+
 
 def _digits(found: Column) -> Column:
     return F.regexp_replace(found, "[^0-9]", "")
@@ -47,6 +75,19 @@ def _passes_mod_97(found: Column) -> Column:
     return F.length(rotated).between(15, 34) & (F.aggregate(values, F.lit(0), append) == 1)
 
 
+def _iban_pattern() -> str:
+    """Where the country fixes the length, a proposal cannot run on into the amount or bank code that follows."""
+    known = (rf"(?:{codes})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items())
+    other = r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?"
+    return rf"(?=[A-Z]{{2}}[0-9])(?<![A-Za-z0-9])(?:{'|'.join(known)}|{other})(?![A-Za-z0-9])"
+
+
+def _has_eight_groups(found: Column) -> Column:
+    """All eight are written out, or at least three are and one ``::`` stands for the rest."""
+    groups, gaps = F.regexp_count(found, F.lit("[^:]+")), F.regexp_count(found, F.lit(":(?=:)"))
+    return ((gaps == 0) & (groups == 8)) | ((gaps == 1) & groups.between(3, 7))
+
+
 def _has_byte_sized_parts(found: Column) -> Column:
     return F.forall(F.split(found, r"\."), lambda part: part.try_cast("int") <= 255)
 
@@ -64,7 +105,10 @@ def _mixes_letters_and_digits(found: Column) -> Column:
 
 
 class Recognizer(NamedTuple):
-    """One kind of personal data. Texts without a match of the cheap pattern ``needs`` are not searched."""
+    """One kind of personal data. Texts without a match of the cheap pattern ``needs`` are not searched.
+
+    A ``kind`` such as ``ip_v6`` is another notation of the kind before its first underscore, and is masked as that.
+    """
 
     kind: str
     needs: str
@@ -75,7 +119,34 @@ class Recognizer(NamedTuple):
     confirms: Callable[[Column], Column] | None = None
 
 
-# At the default threshold, doubt never hides one of the first four kinds, and the last two need support.
+IP = Recognizer(
+    "ip",
+    needs="[0-9]",
+    pattern=r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+    score=0.75,
+    supported_by="ip|address|host|server|client|login",
+    doubted_by="version|release|section",
+    confirms=_has_byte_sized_parts,
+)
+CARD = Recognizer(
+    "card",
+    needs="[0-9]",
+    pattern=r"[0-9](?:[\x20-]?[0-9]){12,}+",
+    score=0.75,
+    supported_by="card|credit|debit|visa|mastercard|amex|payment",
+    doubted_by="isbn|order|invoice|tracking|serial",
+    confirms=_passes_luhn,
+)
+PHONE = Recognizer(
+    "phone",
+    needs="[0-9]",
+    pattern=r"\+[0-9][\x20().0-9-]+[0-9]",
+    score=0.75,
+    supported_by="phone|tel|telephone|mobile|call|fax",
+    confirms=_has_phone_length,
+)
+
+# At the default threshold a score of 0.75 survives doubt, one of 0.6 does not, and one of 0.4 needs support.
 RECOGNIZERS = (
     Recognizer(
         "email",
@@ -84,36 +155,30 @@ RECOGNIZERS = (
         score=0.85,
         supported_by="e-?mail|contact|write|mailto",
     ),
-    Recognizer(
-        "ip",
-        needs="[0-9]",
-        pattern=r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-        score=0.75,
-        supported_by="ip|address|host|server|client|login",
-        doubted_by="version|release|section",
-        confirms=_has_byte_sized_parts,
+    IP,
+    CARD,
+    PHONE,
+    # The two before take a whole run of digits, which fails if an expiry date or a second number is part of it.
+    CARD._replace(
+        kind="card_in_run",
+        pattern=rf"(?=[0-9])(?:(?<=[0-9][\x20-]){CARD_SHAPE}(?![0-9])|(?<![0-9]){CARD_SHAPE}(?=[\x20-][0-9]))",
+        score=0.6,
     ),
-    Recognizer(
-        "card",
-        needs="[0-9]",
-        pattern=r"[0-9](?:[\x20-]?[0-9]){12,}+",
-        score=0.75,
-        supported_by="card|credit|debit|visa|mastercard|amex|payment",
-        doubted_by="isbn|order|invoice|tracking|serial",
-        confirms=_passes_luhn,
+    PHONE._replace(kind="phone_in_run", pattern=rf"{COUNTRY_CODE}{PHONE_SHAPE}(?=[\x20().-]++[0-9])", score=0.6),
+    PHONE._replace(
+        kind="phone_national",
+        pattern=rf"(?=[(0-9])(?<![0-9-])(?<!{COUNTRY_CODE}){PHONE_SHAPE}(?![0-9-])",
+        score=0.4,
     ),
-    Recognizer(
-        "phone",
-        needs="[0-9]",
-        pattern=r"\+[0-9][\x20().0-9-]+[0-9]",
-        score=0.75,
-        supported_by="phone|tel|telephone|mobile|call|fax",
-        confirms=_has_phone_length,
+    IP._replace(
+        kind="ip_v6",
+        pattern=r"(?<![0-9A-Za-z:])(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4}+(?!:?[0-9A-Za-z])",
+        confirms=_has_eight_groups,
     ),
     Recognizer(
         "iban",
         needs="[0-9]",
-        pattern=r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        pattern=_iban_pattern(),
         score=0.75,
         supported_by="iban|bank|account|transfer",
         confirms=_passes_mod_97,
@@ -164,7 +229,7 @@ def masked(text: Column, spans: Column) -> Column:
     def rebuild(ordered: Column, reach: Column, wide: Column) -> Column:
         def up_to(span: Column, i: Column) -> Column:
             done = F.coalesce(F.get(reach, i - 1), F.lit(0))
-            mark = F.format_string("[%s]", F.upper(span.kind))
+            mark = F.format_string("[%s]", F.upper(F.substring_index(span.kind, "_", 1)))
             return F.when(span.start >= done, F.concat(part(wide, done, span.start), mark))
 
         return F.concat_ws("", F.transform(ordered, up_to), part(wide, F.element_at(reach, -1), F.length(text)))
