@@ -27,6 +27,15 @@ def test_a_hot_key_is_joined_in_many_tasks_and_loses_no_row(spark, without_broad
     assert "salt" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_long_hot_keys_are_joined_without_broadcasting_them(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_SALT", 1)
+    rows = spark.range(16).selectExpr("id", "repeat(string(id % 8), 1 << 20) AS key")
+    counted = tables.stored(rows.groupBy("key").agg(F.count("*").alias("frequency")), "counts")
+    with tables.session_settings(spark, {"spark.sql.maxBroadcastTableSize": "4m"}):
+        joined = tables.join_salted(rows, counted, "key", F.col("id"), counted)
+        assert_same_rows(joined.drop("key"), [(i, 2) for i in range(16)])
+
+
 def test_running_totals_cross_blocks_and_restart_with_each_group(spark):
     rows = spark.range(600).selectExpr("id", "if(id % 7 = 0, NULL, if(id % 7 = 1, 'small', 'hot')) AS source")
     with tables.scratch_tables(spark, "totals") as store:

@@ -71,14 +71,17 @@ def join_salted(
     """Join on ``key``, whose ``frequency`` among ``rows`` is given in ``counts``.
 
     The rows of a frequent key are dealt out by the hash of ``salt``, and its row of ``lookup`` is copied to each of
-    those tasks.
+    those tasks. Only hashes of the frequent keys are broadcast, so that is bounded however long a key may be.
     """
-    salts = F.ceil(F.col("frequency") / ROWS_PER_SALT).cast("int").alias("salts")
-    hot = F.broadcast(counts.select(key, salts).where("salts > 1").orderBy(F.desc("salts"), key).limit(HEAVIEST_KEYS))
-    ways = F.coalesce("salts", F.lit(1))
-    dealt = rows.join(hot, key, "left").select(*rows.columns, F.pmod(F.hash(salt), ways).alias("salt"))
+    hashed, salts = F.xxhash64(key), F.ceil(F.col("frequency") / ROWS_PER_SALT).cast("int")
+    heavy = counts.select(hashed.alias("hot_hash"), salts.alias("salts")).where("salts > 1")
+    heaviest = heavy.orderBy(F.desc("salts"), "hot_hash").limit(HEAVIEST_KEYS)
+    hot = F.broadcast(heaviest.groupBy("hot_hash").agg(F.max("salts").alias("salts")))
+
+    is_hot, ways = hashed == F.col("hot_hash"), F.coalesce("salts", F.lit(1))
+    dealt = rows.join(hot, is_hot, "left").select(*rows.columns, F.pmod(F.hash(salt), ways).alias("salt"))
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1)).alias("salt")
-    copied = lookup.join(hot, key, "left").select(*lookup.columns, every_salt)
+    copied = lookup.join(hot, is_hot, "left").select(*lookup.columns, every_salt)
     return dealt.join(copied.hint("merge"), [key, "salt"], how).drop("salt")
 
 
