@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, prose, sample_rows, words_of
-from tripkit.llm import language_model, queries
+from tripkit.llm import language_model, queries, tables
 from tripkit.llm.language_model import PRIOR_PIECES, score_documents
 from tripkit.llm.lattice import Segmenter, Vocabulary, read_vocabulary
 from tripkit.llm.tokenizing import tokenizer_file
@@ -79,6 +79,13 @@ def test_scores_do_not_depend_on_which_words_are_joined(spark, vocabulary, monke
     assert_same_rows(found, expected_scores([(i, text, i % 4 == 1) for i, text in rows], vocabulary))
 
 
+def test_a_frequent_word_too_long_to_broadcast_is_salted_and_counts_in_full(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_SALT", 5)
+    rows = [(i, f"{'=' * 100} {prose(i, 5)} {'=' * 100}") for i in range(30)]
+    found = score_documents(documents(spark, rows), vocabulary, F.lit(False))
+    assert_same_rows(found, expected_scores([(i, text, False) for i, text in rows], vocabulary))
+
+
 def test_fitting_raises_the_score_of_held_out_text_like_the_corpus_only(spark, vocabulary):
     docs = documents(spark, [(0, "the quick brown fox jumps over it"), *((i, prose(i, 400)) for i in range(1, 40))])
     before, after = (

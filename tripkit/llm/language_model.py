@@ -2,7 +2,8 @@
 
 No piece reaches across white space, so a document's lattice is the chain of its words' lattices and its log
 probability is the sum of theirs. Each distinct word of the corpus is therefore scored once. The commonest words,
-which would be hot keys in a join, are looked up where the texts are read; all others are joined.
+which would be hot keys in a join, are looked up where the texts are read. All others are joined, with a salt for
+those that are frequent but too long to be sent everywhere.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.llm.lattice import Segmenter, Vocabulary
-from tripkit.llm.tables import scratch_tables, stored
+from tripkit.llm.tables import join_salted, per_document, scratch_tables, stored
 from tripkit.llm.texts import bounds_of, slices, split_words
 
 # At most so many words, of at most so many bytes each, are sent to every executor.
@@ -70,9 +71,10 @@ def score_documents(docs: DataFrame, vocabulary: Vocabulary, held_out: Column, r
         partly = _sum_common_words(texts, scored.where(common).select("word", *SUMS).toArrow())
         partly = store(partly.withColumn("row", F.monotonically_increasing_id()))
 
-        rare = partly.select("row", F.explode("rare").alias("word")).join(scored.where(~common), "word")
+        rare, others = partly.select("row", F.explode("rare").alias("word")), scored.where(~common)
+        rare = join_salted(rare, others.select("word", *SUMS), "word", F.col("row"), others)
         sums = rare.select("row", *SUMS).union(partly.select("row", *SUMS)).groupBy("row").agg(*_summed(*SUMS))
-        result = partly.drop(*SUMS).join(sums, "row").select(
+        result = partly.drop(*SUMS).join(per_document(sums), "row").select(
             "doc_id",
             "held_out",
             (F.col("n_words") + 1).alias("n_tokens"),
