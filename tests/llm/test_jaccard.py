@@ -87,6 +87,14 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert verified == [999]
 
 
+def test_the_greatest_text_stands_for_an_id_that_has_several(spark):
+    lesser, greater = "a " + prose(1, 60), "b " + prose(2, 60)
+    docs = documents(spark, [(1, lesser), (1, greater), (1, None), (2, f"{greater} more"), (3, lesser), (4, None)])
+    assert_same_rows(jaccard.similarity_groups(docs), [(1, 57, 1)] * 3 + [(2, 58, 1), (3, 57, 3), (4, 0, 4)])
+    kept = jaccard.drop_near_duplicates(docs).select("doc_id", "text")
+    assert_same_rows(kept, [(1, greater), (3, lesser), (4, None)])
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert jaccard.similarity_groups(documents(spark, [])).count() == 0
 

@@ -45,8 +45,8 @@ def similarity_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     union in common. A group is named after its smallest id.
 
     A null or wordless text has no shingles and is a group by itself. Texts count whole, however long. Rows
-    without an id are left out, and rows that repeat a document each get its result. Other columns are ignored,
-    and an empty table gives an empty result.
+    without an id are left out. Rows that share an id are one document and each get its result; if their texts
+    differ, the greatest stands for all. Other columns are ignored, and an empty table gives an empty result.
     """
     with scratch_tables(docs.sparkSession, "jaccard") as store:
         join = _PrefixJoin(docs, words, percent, store)
@@ -79,10 +79,12 @@ def similar_pairs(docs: DataFrame, words: int = 5, percent: int = 80) -> tuple[D
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row of ``docs`` for each of their :func:`similarity_groups`: that with the smallest id.
 
-    All columns are kept. Of rows that repeat an id one stays, and rows without an id go.
+    All columns are kept. Of rows that repeat an id, one with the greatest text stays. Rows without an id go.
     """
     firsts = similarity_groups(docs, words, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(per_document(firsts), "doc_id", "semi").dropDuplicates(["doc_id"]).to(docs.schema)
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(per_document(firsts), "doc_id", "semi")
+    greatest = F.max_by("row", F.coalesce("row.text", F.lit("")))
+    return rows.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
 
 
 class _PrefixJoin:
@@ -92,9 +94,15 @@ class _PrefixJoin:
         if words < 1 or not 0 < percent <= 100:
             raise ValueError("shingles need at least one word, and the similarity must be from 1 to 100 per cent")
         self._words, self._percent, self._store = words, percent, store
-        texts = identified_texts(docs)
+        texts, low_share = identified_texts(docs), PREFIXES_IN_LOW_RANGE * (101 - percent) / 100
+
+        self._low = store(self._shingled(texts, low_share))
+        versions = self._low.groupBy("doc_id").agg((F.min("digest") != F.max("digest")).alias("differ"))
+        ambiguous = store(versions.where("differ").select("doc_id"))
+        if not ambiguous.isEmpty():
+            texts = _with_greatest_text(texts, ambiguous)
+            self._low = store(self._shingled(texts, low_share))
 
-        self._low = store(self._shingled(texts, share=PREFIXES_IN_LOW_RANGE * (101 - percent) / 100))
         # Empty sets are equal but not linked, so their class has no id.
         class_id = F.min(F.when(F.col("size") > 0, F.col("doc_id"))).alias("class_id")
         self.classes = store(self._low.groupBy("digest", "size").agg(class_id, F.count("*").alias("frequency")))
@@ -206,6 +214,12 @@ class _PrefixJoin:
         return loaded.mapInArrow(_verify, "a long, b long")
 
 
+def _with_greatest_text(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``texts``, in which all rows of each of ``ids`` have the greatest of their texts."""
+    greatest = texts.join(per_document(ids), "doc_id", "semi").groupBy("doc_id").agg(F.max("text").alias("greatest"))
+    return texts.join(per_document(greatest), "doc_id", "left").selectExpr("doc_id", "coalesce(greatest, text) AS text")
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = numpy_lists(batch["tokens_a"]), numpy_lists(batch["tokens_b"])
