@@ -45,6 +45,31 @@ def test_layout(page):
     assert render_page(page)[1] == LAYOUTS[page]
 
 
+@pytest.mark.parametrize(
+    ("sheet", "inline", "shows"),
+    [
+        (".b{display:none} .a{display:block}", "", True),
+        (".a{display:block} .b{display:none}", "", False),
+        ("P.a.b{display:none} .a{display:block}", "", False),
+        ("#c{display:none} p.a.b{display:block}", "", False),
+        ("div.a, .z.a, .A, .a .b, .a:hover, .a::before {display:none}", "", True),
+        ("#c{display:none}", "display:block", True),
+        ("p{display:none ! important; display:block} #c{display:block}", "display:block", False),
+        ("#c{display:none!important}", "display:block!important", True),
+        ("<!-- @charset 'utf-8'; /* } */ .a{color:red; visibility:hidden} -->", "", False),
+        ("@media print, screen {.z{color:red} .a{display:none}}", "", False),
+        ("@media screen {.z{color:red}} @media screen and (max-width: 9em) {.a{display:none}}", "", True),
+    ],
+)
+def test_the_cascade_decides_what_shows(sheet, inline, shows):
+    assert render_page(f"<style>{sheet}</style><p class='a b' id=c style='{inline}'>text")[1] == "text" * shows
+
+
+@given(st.lists(st.sampled_from([*"{};,.#! ", "@media", "screen", "/*", "*/", "b", "display:none"])))
+def test_no_broken_style_sheet_hides_what_it_does_not_select(pieces):
+    assert render_page(f"<style>{''.join(pieces)}</style><p>text")[1] == "text"
+
+
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.tuples(st.sampled_from(TAGS), st.booleans())))
 def test_no_visible_word_is_lost_or_repeated_in_any_tag_soup(soup):

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from itertools import zip_longest
 from typing import NamedTuple
 
+from tripkit.llm.html_styles import StyleSheets
 from tripkit.llm.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, Element, tags
 
 # The default style sheet of the HTML standard, as far as it matters for text.
@@ -22,8 +23,6 @@ COLUMN_GAP = 2
 LONGEST_SPAN = 100
 
 WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*:\s*([a-z-]+)")
-CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
 
 class _Inherited(NamedTuple):
@@ -65,15 +64,11 @@ class _Lines:
 
 
 class Layout:
-    """Renders one page. Of its style sheets, top-level rules for a lone tag, class or id count."""
+    """Renders one page."""
 
     def __init__(self, root: Element):
         self._root = root
-        self._rules: dict[str, dict[str, str]] = {}
-        for sheet in root.descendants("style"):
-            if "print" not in sheet.attributes.get("media", ""):
-                for selector, declarations in _style_rules("".join(sheet.children)):
-                    self._rules.setdefault(selector, {}).update(declarations)
+        self._sheets = StyleSheets(root)
 
     def text(self) -> str:
         return self._boxed(self._root, _Inherited())
@@ -101,13 +96,7 @@ class Layout:
             style["white-space"] = "pre"
         if "hidden" in attributes or (element.tag == "dialog" and "open" not in attributes):
             style["display"] = "none"
-        if self._rules:
-            classes = (f".{name}" for name in attributes.get("class", "").split())
-            for selector in (element.tag, *classes, f"#{attributes.get('id', '')}"):
-                style.update(self._rules.get(selector, {}))
-        if "style" in attributes:
-            style.update(DECLARATION.findall(attributes["style"].lower()))
-        return style
+        return style | self._sheets.style_of(element)
 
     def _contents(self, element: Element, inherited: _Inherited, lines: _Lines) -> None:
         for place, (child, own, display) in enumerate(self._shown(element, inherited)):
@@ -178,14 +167,6 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(value) if re.fullmatch("-?[0-9]{1,9}", value) else default
 
 
-def _style_rules(sheet: str) -> Iterator[tuple[str, dict[str, str]]]:
-    parts, depth = re.split("([{}])", CSS_COMMENT.sub("", sheet)), 0
-    for before, brace, after in zip(parts[::2], parts[1::2], parts[2::2]):
-        if brace == "{" and not depth and (declarations := dict(DECLARATION.findall(after.lower()))):
-            yield from ((selector.strip(), declarations) for selector in before.split(","))
-        depth = max(depth + (1 if brace == "{" else -1), 0)
-
-
 def _width(line: str) -> int:
     if line.isascii():
         return len(line)
