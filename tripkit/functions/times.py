@@ -63,6 +63,11 @@ def epoch_micros(time: Column) -> Column:
     return ((time - midnight(date(1970, 1, 1))).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("long")
 
 
+def epoch_seconds(time: Column) -> Column:
+    """The whole seconds from 1970-01-01 00:00:00 to ``time``. Unlike :func:`epoch_micros`, this needs no decimals."""
+    return (time - midnight(date(1970, 1, 1))).cast("long")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end`` minus ``start`` in seconds, with fractions."""
     return (end - start).cast("decimal(18,6)").cast("double")

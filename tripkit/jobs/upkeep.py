@@ -17,7 +17,7 @@ from tripkit.schemas import TRIP, TRIP_IDENTITY, TRIP_ORDER
 from tripkit.sources import folders
 from tripkit.sources.tables import BatchTable, Table
 from tripkit.sources.trip_files import write_trip_files
-from tripkit.workspace import checkpoint_measuring, stage
+from tripkit.workspace import checkpoint_measuring
 
 # What a row holding one 64-bit hash takes in memory.
 HASH_ROW_BYTES = 16
@@ -76,16 +76,10 @@ def repair_enrichment(history: BatchTable, geocoder: Geocoder, keep: Sequence[st
 
     Returns the columns ``keep`` and the new enrichment of the changed trips.
 
-    A first pass keeps only the changes. The batches that have any are then enriched once more as they are
-    rewritten, which spares the shuffle of joining the changes back. Rebuild the marts afterwards.
+    Every row is enriched once, into a temporary copy of the table, from which only the batches that have changes
+    are rewritten. Rebuild the marts afterwards.
     """
-    history.prepare_rewrite()
-    checked = geocoder.repair(spread(history.read_with_batch()))
-    changes = stage(checked.where("changed").select("batch", *keep, *schemas.ENRICHMENT_COLUMNS), "repair")
-    batches = [row.batch for row in changes.select("batch").distinct().collect()]
-    if batches:
-        history.rewrite_batches(batches, lambda trips: geocoder.repair(spread(trips)))
-    return changes.drop("batch")
+    return history.revise(lambda trips: geocoder.repair(spread(trips)), [*keep, *schemas.ENRICHMENT_COLUMNS])
 
 
 def compact(trips: DataFrame, target: str) -> DataFrame:

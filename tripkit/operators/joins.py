@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Any
 
@@ -77,6 +77,13 @@ def numbered(rows: DataFrame, name: str) -> DataFrame:
     return as_lookup(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
+def hot_keys(rows: DataFrame, hashes_of: Callable[[DataFrame], DataFrame]) -> list[int]:
+    """The hashes of the keys that have too many rows for one task. ``hashes_of`` turns rows into one column of them."""
+    counts = hashes_of(rows.sample(HOT_KEY_PROBE, seed=0)).toDF("key").groupBy("key").count()
+    hot = counts.where(F.col("count") > HOT_KEY_PROBE * ROWS_PER_SALT).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    return [row.key for row in hot.collect()]
+
+
 def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named ``keys`` in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -7,17 +7,23 @@ times wider than the tolerance keep the number of those probes low.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions.geometry import Point
+from tripkit.operators.joins import hot_keys
 
 # Keeps floating-point error from hiding a neighbour that lies exactly at the radius.
 SLACK_KM = 1e-6
 
+# In looking for its company, a row is compared with at most this many rows before and after it.
+NEIGHBOURS = 64
+
 
 class Axis(NamedTuple):
     """A number, the width of its cells, and how far below and above it a partner may lie."""
@@ -60,3 +66,51 @@ def in_reachable_cells(rows: DataFrame, axes: Sequence[Axis]) -> DataFrame:
     for name in names:
         rows = rows.withColumn(name, F.explode_outer(name))
     return rows
+
+
+def accompanied(rows: DataFrame, axes: Sequence[Axis], kind: str) -> DataFrame:
+    """The distinct rows, with their number of ``copies``, that may have one of another ``kind`` within reach.
+
+    None that has such company is left out, and its ``copies`` are exact. Some that have none remain: those in
+    crowds and at the ends of a task's batches. This takes one shuffle, and spares a join all the other rows.
+    """
+    reach = np.array([max(axis.below, axis.above) for axis in axes])
+    # Two rows within reach of each other both come within half of it of the cell that lies midway.
+    halves = [axis._replace(below=half, above=half) for axis, half in zip(axes, (reach / 2).tolist())]
+    names, values = [*rows.columns, "_cell"], {f"_axis_{number}": axis.value for number, axis in enumerate(axes)}
+
+    def in_cells(some: DataFrame) -> DataFrame:
+        return in_reachable_cells(some, halves).withColumn("_cell", F.xxhash64(*cell_columns(axes))).select(*names)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            kinds = batch[kind].dictionary_encode(null_encoding="encode").indices.to_numpy()
+            positions = np.stack([batch[name].to_numpy() for name in value_names])
+            yield batch.select(names).filter(_may_have_company(batch["_cell"].to_numpy(), kinds, positions, reach))
+
+    placed, value_names = in_cells(rows), list(values)
+    is_hot = F.col("_cell").isin(hot_keys(rows, lambda some: in_cells(some).select("_cell")))
+    ordered = placed.where(~is_hot).repartition("_cell").sortWithinPartitions("_cell", axes[0].value)
+    kept = ordered.withColumns(values).mapInArrow(sift, placed.schema).union(placed.where(is_hot))
+    return kept.groupBy(*names).count().groupBy(*rows.columns).agg(F.max("count").alias("copies"))
+
+
+def _may_have_company(cells: np.ndarray, kinds: np.ndarray, positions: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Which rows of a batch cannot be shown to be alone. They are sorted by cell, then along the first axis."""
+
+    def abreast(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
+        return (cells[a] == cells[b]) & (np.abs(positions[0, a] - positions[0, b]) <= reach[0])
+
+    rows = np.arange(len(cells))
+    kept = abreast(rows, 0) | abreast(rows, -1)
+    for gap in range(1, NEIGHBOURS + 2):
+        rows = rows[rows + gap < len(cells)]
+        close = rows = rows[abreast(rows, rows + gap)]
+        if not rows.size:
+            break
+        if gap <= NEIGHBOURS:
+            close = close[kinds[close] != kinds[close + gap]]
+            for along, limit in zip(positions[1:], reach[1:]):
+                close = close[np.abs(along[close] - along[close + gap]) <= limit]
+        kept[close] = kept[close + gap] = True
+    return kept

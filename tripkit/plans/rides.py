@@ -7,14 +7,14 @@ well as their destinations lie within 100 m. Records that agree in all of these
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions.geometry import Point, both_ends_usable
-from tripkit.functions.times import MICROS_PER_SECOND, epoch_micros, per_day, week_of
+from tripkit.functions.times import MICROS_PER_SECOND, epoch_micros, epoch_seconds, per_day, week_of
 from tripkit.operators import proximity
 from tripkit.operators.components import connected_components
 from tripkit.operators.joins import join_in_blocks, join_lookup, measured_lookup
@@ -30,6 +30,9 @@ class CellSize(NamedTuple):
     km: float
 
 
+# Most records match nothing. They are sorted out first, in cells so large that few records lie near a border.
+COARSE_CELLS = CellSize(60 * MAX_MICROS, 64 * MAX_KM)
+
 # On average a report looks into 3 wide cells or 17 narrow ones. So narrow cells are used only to cut up the wide
 # ones in which a sender has more reports than a crowd.
 WIDE_CELLS = CellSize(3 * MAX_MICROS, 16 * MAX_KM)
@@ -67,7 +70,27 @@ def assign_rides(trips: DataFrame) -> DataFrame:
     everything first, and reports that this connects are not compared with each other. Matches are merged into
     components in the task that finds them, so the pairs are never stored or shuffled.
     """
-    reports, ends = _reports(trips), ["a.report_id AS a", "b.report_id AS b"]
+    return _with_rides(_identified(trips), _reports(trips))
+
+
+def weekly_rides(trips: DataFrame) -> DataFrame:
+    """Per region and week: the stored records, the rides among them, and the daily average of rides.
+
+    A ride counts where its first record does, even if its others name another region or fall in another week.
+    """
+    # Every record counts as a ride, and those that follow another in theirs are taken off again.
+    records = checkpoint(_accompanied(trips, keep=["region"]))
+    followers = _with_rides(records, _merged(records)).where("trip_id != ride_id")
+    stored = _identified(trips).groupBy("region", week_of()).agg(F.count("trip_id").alias("trip_count"))
+    tallies = stored.withColumn("ride_count", F.col("trip_count"))
+    tallies = tallies.union(followers.select("region", week_of(), F.lit(0), -F.col("copies")))
+    counted = tallies.groupBy("region", "week").agg(*(F.sum(name).alias(name) for name in tallies.columns[2:]))
+    return counted.select("*", per_day("ride_count").alias("avg_rides_per_day"))
+
+
+def _with_rides(records: DataFrame, reports: DataFrame) -> DataFrame:
+    """Connect ``reports`` into rides and add these to ``records``. A record without a link is a ride of its own."""
+    ends = ["a.report_id AS a", "b.report_id AS b"]
     witness_ids, found = measured_lookup(_witness_ids(reports), count=F.count("*"))
     if found["count"]:
         witnesses = reports.join(witness_ids, "report_id", "left_semi")
@@ -80,21 +103,11 @@ def assign_rides(trips: DataFrame) -> DataFrame:
     linked = checkpoint(reports.join(components.toDF("report_id", "component"), "report_id"))
     totals = linked.groupBy("component").agg(F.min("report_id").alias("ride_id"), F.sum("copies").alias("ride_size"))
     rides = join_lookup(linked, totals, ["component"]).select(*_REPORT, "ride_id", "ride_size")
-    return join_lookup(_identified(trips), rides, _REPORT, "left").selectExpr(
-        *trips.columns, "coalesce(ride_id, trip_id) AS ride_id", "coalesce(ride_size, 1) AS ride_size"
+    return join_lookup(records, rides, _REPORT, "left").selectExpr(
+        *records.columns, "coalesce(ride_id, trip_id) AS ride_id", "coalesce(ride_size, 1) AS ride_size"
     )
 
 
-def weekly_rides(trips: DataFrame) -> DataFrame:
-    """Per region and week: the stored records, the rides among them, and the daily average of rides.
-
-    A ride counts where its first record does, even if its others name another region or fall in another week.
-    """
-    weeks = assign_rides(trips).groupBy("region", week_of())
-    counted = weeks.agg(F.count("*").alias("trip_count"), F.expr("count_if(trip_id = ride_id) AS ride_count"))
-    return counted.select("*", per_day("ride_count").alias("avg_rides_per_day"))
-
-
 def _identified(trips: DataFrame) -> DataFrame:
     refusal = F.raise_error("a trip has no trip_id; read a loaded table through history_table")
     return trips.withColumn("trip_id", F.coalesce("trip_id", refusal))
@@ -104,13 +117,26 @@ def _matchable(trips: DataFrame) -> DataFrame:
     return _identified(trips).dropna(subset=["datasource", "departure_time"]).where(both_ends_usable())
 
 
+def _accompanied(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The distinct records that may have a match, with their ``copies``."""
+    # Times at most a minute apart are still so when cut to whole seconds.
+    micros = (epoch_seconds(F.col("departure_time")) * MICROS_PER_SECOND).alias("micros")
+    records = _matchable(trips).select("trip_id", *keep, *_REPORT, micros)
+    return proximity.accompanied(records, _axes("", COARSE_CELLS, both_ways=True), "datasource").drop("micros")
+
+
 def _reports(trips: DataFrame) -> DataFrame:
+    """The reports of ``trips`` that may have a match."""
+    return _merged(_accompanied(trips))
+
+
+def _merged(records: DataFrame) -> DataFrame:
     """The distinct reports, each with the id of its first record, its ``copies`` and its time in ``micros``.
 
     Reports that are known to be of one ride have the same ``part``. So far it is null in all.
     """
-    grouped = _matchable(trips).groupBy(*_REPORT)
-    reports = grouped.agg(F.min("trip_id").alias("report_id"), F.count("*").alias("copies"))
+    grouped = records.groupBy(*_REPORT)
+    reports = grouped.agg(F.min("trip_id").alias("report_id"), F.sum("copies").alias("copies"))
     timed = reports.withColumn("micros", epoch_micros(F.col("departure_time")))
     return checkpoint(timed.withColumn("part", F.lit(None).cast("long")))
 
@@ -168,11 +194,17 @@ def _in_cells(
     both_ways: bool = False,
 ) -> DataFrame:
     """``place`` the struct column ``report`` in cells of time and space. Rows that fail ``only`` share one cell."""
-    # Time reaches a millisecond too far, because cells are worked out in doubles, which blur distant years.
-    reach = MAX_MICROS + 1000
-    axes = [proximity.Axis(F.col(f"{report}.micros"), size.micros, reach if both_ways else 0, reach)]
-    for end in ENDS:
-        axes += proximity.axes_around(Point.of(f"{report}.{end}"), MAX_KM, size.km)
+    axes = _axes(f"{report}.", size, both_ways)
     if only is not None:
         axes = [axis.only_where(only) for axis in axes]
     return place(rows, axes).select(*rows.columns, F.xxhash64(*proximity.cell_columns(axes)).alias(output))
+
+
+def _axes(prefix: str, size: CellSize, both_ways: bool) -> list[proximity.Axis]:
+    """Time, then the space around both ends, for a report whose column names start with ``prefix``."""
+    # Time reaches a millisecond too far, because cells are worked out in doubles, which blur distant years.
+    reach = MAX_MICROS + 1000
+    axes = [proximity.Axis(F.col(f"{prefix}micros"), size.micros, reach if both_ways else 0, reach)]
+    for end in ENDS:
+        axes += proximity.axes_around(Point.of(f"{prefix}{end}"), MAX_KM, size.km)
+    return axes

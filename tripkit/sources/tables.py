@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripkit import schemas
+from tripkit.operators.joins import join_matching_nulls
 from tripkit.session import session_settings
 from tripkit.sources import folders
-from tripkit.workspace import literal_rows
+from tripkit.workspace import literal_rows, stage
 
 _LEDGER_BATCH = re.compile(r"ledger-(?P<ledger>\w+)-\d+")
 
@@ -71,20 +72,40 @@ class Table:
         job that dies in between loses nothing: :meth:`finish_replacing` puts them in place.
         """
         _write(rows.selectExpr(*self.schema.names), self._incoming)
-        self.finish_replacing()
-        # The mark of completeness goes first, so that a half-removed copy is never put in place.
-        _remove_own(self.spark, f"{self._incoming}/_SUCCESS")
-        _remove_own(self.spark, self._incoming)
+        self._take_incoming()
+
+    def revise_partitions(self, rows: DataFrame, report: Sequence[str]) -> DataFrame:
+        """:meth:`replace_partitions` for only those in which one of the ``rows`` is marked as ``changed``.
+
+        Returns the columns ``report`` of the changed rows. All rows are computed just once.
+        """
+        marked = rows.selectExpr(*self.schema.names, "changed AS _changed")
+        _write(marked, self._incoming)
+        saved = self.spark.read.schema(marked.schema).parquet(self._incoming)
+        changes = stage(saved.where("_changed").select(*report), "changes")
+        self._take_incoming()
+        return changes
 
     def finish_replacing(self) -> None:
         """Complete an interrupted :meth:`replace_partitions`. Call this before deriving new rows from the table."""
         found = folders.entries(self.spark, self._incoming)
         if "_SUCCESS" in found and "_in_place" not in found:
+            rows = self.spark.read.parquet(self._incoming)
+            if "_changed" in rows.columns:
+                changed = F.broadcast(rows.where("_changed").select(*self.partition_by).distinct())
+                rows = join_matching_nulls(rows.drop("_changed"), changed, self.partition_by, "left_semi")
             # A task's rows come from few partitions, so keeping a few files open spares it a sort.
             with session_settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
-                _write(self.spark.read.parquet(self._incoming), self.path, self.partition_by, "dynamic")
+                _write(rows, self.path, self.partition_by, "dynamic")
             folders.create(self.spark, f"{self._incoming}/_in_place")
 
+    def _take_incoming(self) -> None:
+        """Put the rows that were just saved in place, and remove the saved copy."""
+        self.finish_replacing()
+        # The mark of completeness goes first, so that a half-removed copy is never put in place.
+        _remove_own(self.spark, f"{self._incoming}/_SUCCESS")
+        _remove_own(self.spark, self._incoming)
+
 
 class BatchTable:
     """A table that grows by named batches, each in a partition ``batch=<name>``.
@@ -176,6 +197,17 @@ class BatchTable:
         rows = self.read_all_columns(names)
         Table(self.spark, self.path, rows.schema, ["batch"]).replace_partitions(change(rows))
 
+    def revise(self, check: Callable[[DataFrame], DataFrame], report: Sequence[str]) -> DataFrame:
+        """Pass all rows through ``check``, and rewrite the batches in which it marks any as ``changed``.
+
+        Returns the columns ``report`` of the changed rows.
+        """
+        self.prepare_rewrite()
+        rows = self.read_all_columns()
+        if not self.names():
+            return check(rows).select(*report)
+        return Table(self.spark, self.path, rows.schema, ["batch"]).revise_partitions(check(rows), report)
+
     def remove_rows(self, names: Sequence[str], condition: Column) -> None:
         """Take the rows that meet ``condition`` out of some batches."""
         stays = ~condition.eqNullSafe(True)

@@ -4,6 +4,7 @@ Spark's CSV reader binds all files to one header, and gives a whole file to one
 are allowed inside quotes. Senders differ in their headers and one file can dwarf the rest, so files are read
 as lines instead, which Spark splits into blocks of bounded size. :mod:`tripkit.sources.blocks` puts those
 together into texts of whole records. One pattern then splits all texts, of files and uploads of any size alike.
+Where files are very many, the small ones are read whole, which spares setting up a line reader for each.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from tripkit.workspace import estimated_bytes
 
 LEAST_TASKS = "spark.sql.files.minPartitionNum"
 
+# More files than this for each core are very many. They are read by several tasks for each that works on records.
+MANY_FILES_PER_CORE = 128
+READERS_PER_TASK = 4
+
 
 def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
     """The records of the file, folder or pattern ``path``, each file read by its own header.
@@ -31,7 +36,20 @@ def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
     # Left unset, the size of a block follows the number of executors, which may change between the two passes.
     if spark.conf.get(LEAST_TASKS, None) is None:
         spark.conf.set(LEAST_TASKS, spark.sparkContext.defaultParallelism)
-    return records_of(read_lines(spark.read, path))
+    lines = read_lines(spark.read, path)
+    if len(lines._jdf.inputFiles()) <= MANY_FILES_PER_CORE * spark.sparkContext.defaultParallelism:
+        return records_of(lines)
+
+    # These files would be neither cut nor unpacked.
+    uncut_bytes = min(spark._jconf.filesMaxPartitionBytes(), spark._jconf.filesOpenCostInBytes())
+    is_small = (F.col("file_size") <= uncut_bytes) & F.col("source_file").endswith(".csv")
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS source_file", "_metadata.file_size", "string(content) AS csv_text"
+    )
+    tasks = _task_count(lines)
+    small = with_header(files.where(is_small).coalesce(READERS_PER_TASK * tasks))
+    texts = small.selectExpr("source_file", "0L AS first_record_no", "csv_text AS text", "header")
+    return _records(texts.union(_headed_texts(lines.where(~is_small), READERS_PER_TASK * tasks)), dealt_to=tasks)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -47,17 +65,34 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 
 def records_of(lines: DataFrame) -> DataFrame:
     """Turn the result of :func:`read_lines`, or one micro-batch of it, into records."""
-    # Spark gives a task only some thirty files however tiny they are, and every task of a load writes a file.
-    spark = lines.sparkSession
-    tasks = spark.sparkContext.defaultParallelism + estimated_bytes(lines) // spark._jconf.filesMaxPartitionBytes()
-    texts = whole_record_texts(lines.coalesce(min(tasks, 1 << 30)))
+    tasks = _task_count(lines)
+    if lines.rdd.getNumPartitions() <= READERS_PER_TASK * tasks:
+        return _records(_headed_texts(lines, tasks))
+    return _records(_headed_texts(lines, READERS_PER_TASK * tasks), dealt_to=tasks)
+
+
+def _headed_texts(lines: DataFrame, tasks: int) -> DataFrame:
     # The file's own byte-order mark is gone by now. After a line end, any other is left alone.
     opening, text = (F.concat(F.lit("\n"), name) for name in ("opening", "text"))
-    headed = texts.select("*", computed_once(header=csv_text.first_record(opening)))
-    records = _split(headed, ["source_file"], text, F.col("first_record_no"))
+    texts, header = whole_record_texts(lines.coalesce(tasks)), computed_once(header=csv_text.first_record(opening))
+    return texts.select("source_file", "first_record_no", text.alias("text"), header)
+
+
+def _records(headed: DataFrame, dealt_to: int | None = None) -> DataFrame:
+    if dealt_to:
+        # Files come in order of size, so the first reader gets all the largest. Their texts are dealt out evenly.
+        headed = headed.repartition(dealt_to, "source_file", "first_record_no")
+    records = _split(headed, ["source_file"], F.col("text"), F.col("first_record_no"))
     return pick_fields(records.withColumn("record", within_limit(F.col("record"), F.octet_length("record"))))
 
 
+def _task_count(lines: DataFrame) -> int:
+    # Spark gives a task only some thirty files however tiny they are, and every task of a load writes a file.
+    spark = lines.sparkSession
+    tasks = spark.sparkContext.defaultParallelism + estimated_bytes(lines) // spark._jconf.filesMaxPartitionBytes()
+    return min(tasks, (1 << 30) // READERS_PER_TASK)
+
+
 def records_of_texts(files: DataFrame) -> DataFrame:
     """Replace ``csv_text`` by one row per ``record``, with its ``record_no`` and its header's ``layout``."""
     kept = [name for name in files.columns if name != "csv_text"]
