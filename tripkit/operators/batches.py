@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sized
+from collections.abc import Callable, Iterable, Iterator, Sized
 from typing import TypeVar
 
 Batch = TypeVar("Batch", bound=Sized)
 
 
-def gathered(batches: Iterable[Batch], rows: int) -> Iterator[list[Batch]]:
-    """Runs of neighbouring batches, each but the last with at least ``rows`` rows and no batch to spare."""
+def gathered(batches: Iterable[Batch], least: int, size: Callable[[Batch], int] = len) -> Iterator[list[Batch]]:
+    """Runs of neighbouring batches, each but the last with a ``size`` of at ``least`` so much and no batch to spare."""
     waiting, count = [], 0
     for batch in batches:
         waiting.append(batch)
-        count += len(batch)
-        if count >= rows:
+        count += size(batch)
+        if count >= least:
             yield waiting
             waiting, count = [], 0
     if count:

@@ -34,6 +34,9 @@ SLACK_KM = 1e-6
 # A task searches about this many rows together; more points share the cost of narrowing the candidates.
 ROWS_PER_SEARCH = 100_000
 
+# Searching and labelling a point takes some hundred bytes, so a task labels no more than about this many together.
+POINTS_PER_ANSWER = 40_000
+
 # Up to this many distances are computed in one go.
 DIRECT_COMPARISONS = 25_000
 
@@ -67,11 +70,12 @@ class BroadcastSearch:
     def attach(self, rows: DataFrame, points: Mapping[str, Point]) -> DataFrame:
         """Add one struct per entry of ``points``: the nearest place's labels and its ``distance_km``."""
         candidates, names = self._candidates, list(points)
+        together = min(ROWS_PER_SEARCH, POINTS_PER_ANSWER // len(names))
 
         @F.arrow_udf(schema(**dict.fromkeys(names, self._answer)))
         def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             positions, labels = candidates.value
-            for batch in map(pa.concat_arrays, gathered(batches, max(ROWS_PER_SEARCH, len(labels)))):
+            for batch in map(pa.concat_arrays, gathered(batches, max(together, len(labels)))):
                 columns = [column.to_numpy(zero_copy_only=False) for column in batch.flatten()]
                 wanted = np.stack([np.concatenate(columns[axis::3]) for axis in range(3)])
                 answers = _answers(wanted, positions, labels)

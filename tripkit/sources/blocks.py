@@ -9,7 +9,7 @@ records that cross the border of a block are then shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from itertools import groupby, islice, pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripkit.functions import csv_text
+from tripkit.operators.batches import gathered
 from tripkit.operators.joins import join_lookup
 from tripkit.workspace import checkpoint
 
 # A longer record, or a quote that stays open for longer, fails the read.
 MAX_RECORD_BYTES = 256 << 20
 
-TEXTS_PER_BATCH = 16
+# A task hands its texts on as soon as they have this many bytes together.
+BATCH_BYTES = 1 << 20
 
 # Lists have one entry for a block that begins outside quotes and one for a block that begins inside.
 _SUMMARY = pa.schema(
@@ -133,14 +135,17 @@ def _texts(marked: DataFrame, places: Mapping[int, _Place], limit: int, whole: b
                     yield {**block, **found._asdict(), "opening": opening}
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = rows(batches)
-        while some := list(islice(found, TEXTS_PER_BATCH)):
+        for some in gathered(rows(batches), BATCH_BYTES, _text_bytes):
             yield pa.RecordBatch.from_pylist(some, _TEXT)
 
     assembled = marked.mapInArrow(assemble, from_arrow_schema(_TEXT))
     return assembled.withColumns({name: F.col(name).cast("string") for name in ("opening", "text")})
 
 
+def _text_bytes(row: dict) -> int:
+    return sum(len(row[name]) for name in ("source_file", "opening", "text"))
+
+
 def _joined(parts: DataFrame) -> DataFrame:
     record = ["source_file", "first_record_no"]
     size = F.sum(F.octet_length("text")).over(Window.partitionBy(*record))

@@ -11,12 +11,16 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripkit.session import session_settings
 from tripkit.sources import folders
 from tripkit.sources.trip_files import pick_fields, records_of_texts
 
 # The records of an upload are handed out to tasks in runs of this many.
 RECORDS_PER_RUN = 1000
 
+# Uploads are saved in pieces and batches of about this size, however large or many they are.
+PIECE_BYTES = 1 << 20
+
 
 def read_uploads(uploads: DataFrame, keep: Sequence[str] = ("upload_id",)) -> DataFrame:
     """One row per record: its upload's columns ``keep``, the five raw fields and ``surplus_fields``.
@@ -38,15 +42,26 @@ def land_uploads(uploads: DataFrame, folder: str) -> int:
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = pyarrow.fs.FileSystem.from_uri(address)
-        for batch in batches:
-            for upload_id, text in zip(batch["upload_id"], batch["csv_text"]):
-                draft = f"{root}/.{uuid.uuid4().hex}"
-                with file_system.open_output_stream(draft) as file:
-                    file.write(text.as_buffer())
-                file_system.move(draft, f"{root}/upload-{upload_id}.csv")
-            yield batch.select(["upload_id"])
-
-    return uploads.select("upload_id", "csv_text").mapInArrow(save, "upload_id long").count()
+        pieces, saved = (piece for batch in batches for piece in batch.to_pylist()), 0
+        for piece in pieces:
+            draft = f"{root}/.{uuid.uuid4().hex}"
+            with file_system.open_output_stream(draft) as file:
+                file.write(piece["bytes"])
+                while piece["goes_on"]:
+                    piece = next(pieces)
+                    file.write(piece["bytes"])
+            file_system.move(draft, f"{root}/upload-{piece['upload_id']}.csv")
+            saved += 1
+        yield pa.record_batch({"saved": [saved]})
+
+    whole = uploads.selectExpr("upload_id", "binary(csv_text) AS bytes")
+    cut = whole.selectExpr("*", f"explode(sequence(1, greatest(length(bytes), 1), {PIECE_BYTES})) AS start").selectExpr(
+        "upload_id",
+        f"substring(bytes, start, {PIECE_BYTES}) AS bytes",
+        f"length(bytes) - start >= {PIECE_BYTES} AS goes_on",
+    )
+    with session_settings(uploads.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(PIECE_BYTES)}):
+        return cut.mapInArrow(save, "saved long").agg(F.sum("saved")).first()[0] or 0
 
 
 def landed_upload_id() -> Column:
